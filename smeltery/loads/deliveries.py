@@ -1,0 +1,262 @@
+"""Merging a delivery of CSV files into stored tables, in place of a full reload.
+
+Each job publishes all its tables and its quarantine in one release, so a stop leaves the old
+state whole. Applying the same delivery again changes nothing.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.functions.text import match_key, split_key
+from smeltery.loads.upsert import stage_upsert
+from smeltery.operators.joins import Lookup, enrich, flag_matches, orphans
+from smeltery.operators.ordering import surrogate_key
+from smeltery.operators.reshape import label, stack
+from smeltery.plans.silver import (
+    CATEGORY_CODE_LENGTH,
+    clean_customers,
+    clean_products,
+    clean_sales,
+    stamp_load_time,
+)
+from smeltery.schemas import CUSTOMERS, PRODUCTS, SALES, Feed, Table
+from smeltery.session import in_parallel, materialize
+from smeltery.sources.feeds import read_feed
+from smeltery.sources.files import Location
+from smeltery.sources.warehouse import Change, Release, Warehouse
+
+DAILY_SALES = Table("gold", "daily_sales", "order_date date, line_count bigint, total_amount bigint")
+CUSTOMER_KEYS = Table("gold", "customer_keys", "customer_id bigint, customer_key bigint")
+PENDING_SALES = Table("silver", "pending_sales", SALES.silver.ddl)
+RELEASED_SALES = Table("silver", "released_sales", f"{SALES.silver.ddl}, customer_number string")
+
+
+@dataclass(frozen=True)
+class _Delivery:
+    """A feed's accepted rows, its staged quarantine and the release that they are merged into."""
+
+    rows: DataFrame
+    quarantine: Change
+    release: Release
+
+
+def merge_customers(warehouse: Warehouse, source_dir: str, as_of: datetime) -> DataFrame:
+    """Upsert delivered customers. The later record wins, and on equal dates the delivered one.
+
+    Returns the merged table with a ``merge_action``: ``inserted``, ``updated``, ``unchanged``,
+    ``stale`` (an older record was delivered) or ``kept`` (none was).
+    """
+    delivery = _receive(warehouse, source_dir, CUSTOMERS)
+    record = F.struct(*CUSTOMERS.clean_columns)
+    delivered = clean_customers(delivery.rows).select("cst_id", record.alias("new"))
+    stored = warehouse.read(CUSTOMERS.silver, delivery.release)
+    action = """
+        CASE WHEN old IS NULL THEN 'inserted'
+             WHEN new.cst_create_date < old.cst_create_date THEN 'stale'
+             WHEN new.cst_create_date IS NULL AND old.cst_create_date IS NOT NULL THEN 'stale'
+             WHEN new = old THEN 'unchanged'
+             ELSE 'updated' END AS merge_action
+    """
+    concerned = flag_matches(stored, delivery.rows, ("cst_id", "cst_id"), "is_delivered")
+    concerned = concerned.where("is_delivered").select("cst_id", record.alias("old"))
+    decisions = materialize(delivered.join(concerned, "cst_id", "left").selectExpr("new.*", action))
+
+    winners = stamp_load_time(decisions.where("merge_action IN ('inserted', 'updated')"), as_of)
+    upsert = stage_upsert(warehouse, delivery.release, CUSTOMERS.silver, winners, F.col("cst_id"))
+    merged = warehouse.read(CUSTOMERS.silver, warehouse.publish(upsert.change, delivery.quarantine))
+    actions = Lookup.scan(decisions, "cst_id", ["merge_action"])
+    return enrich(merged, ("cst_id", actions)).fillna("kept", ["merge_action"])
+
+
+def merge_products(warehouse: Warehouse, source_dir: str, as_of: datetime) -> DataFrame:
+    """Replace and add product versions by their id, and redo the histories that this affects.
+
+    The raw versions are merged too, because silver no longer has the times of day that order a
+    history. Returns the merged silver table, flagged ``delivered`` where a row is new.
+    """
+    delivery = _receive(warehouse, source_dir, PRODUCTS, required_column="prd_id")
+    upsert = partial(stage_upsert, warehouse, delivery.release)
+    raw = upsert(PRODUCTS.bronze, delivery.rows, F.col("prd_id"))
+
+    # A version that moves to another product also changes the history that it leaves.
+    raw_number = _product_number(split_key("prd_key", CATEGORY_CODE_LENGTH)[1])
+    affected = Lookup.of_keys(delivery.rows.unionByName(raw.replaced), raw_number, "is_affected")
+    versions = enrich(warehouse.preview(raw.change), (raw_number, affected))
+    histories = clean_products(versions.where("is_affected").drop("is_affected"))
+    clean = upsert(
+        PRODUCTS.silver,
+        stamp_load_time(histories, as_of),
+        _product_number("prd_key"),
+        replacing=affected.table("number").select("number"),
+    )
+    release = warehouse.publish(raw.change, clean.change, delivery.quarantine)
+    merged = warehouse.read(PRODUCTS.silver, release)
+    return flag_matches(merged, delivery.rows, ("prd_id", "prd_id"), "delivered")
+
+
+@dataclass(frozen=True)
+class SalesMerge:
+    """The sales table after a merge, with the lines that came and those that went."""
+
+    merged: DataFrame
+    delivered: DataFrame
+    replaced: DataFrame
+
+    def with_origin(self) -> DataFrame:
+        """The merged lines with their ``origin``: ``stored``, ``resent`` or ``new``."""
+        order = F.col("sls_ord_num")
+        orders = (
+            stack([label(self.delivered, origin="new"), label(self.replaced, origin="resent")])
+            .groupBy(order)
+            .agg(F.expr("if(bool_or(origin = 'resent'), 'resent', 'new') AS origin"))
+        )
+        origins = Lookup.compute(orders, order, ["origin"])
+        return enrich(self.merged, (order, origins)).fillna("stored", ["origin"])
+
+
+def merge_sales(warehouse: Warehouse, source_dir: str, as_of: datetime) -> SalesMerge:
+    """Add delivered orders. An order that is sent again replaces all its stored lines.
+
+    Where the warehouse keeps ``DAILY_SALES``, the same release adjusts it by just the lines that
+    came and went.
+    """
+    delivery = _receive(warehouse, source_dir, SALES, required_column="sls_ord_num")
+    delivered = stamp_load_time(clean_sales(delivery.rows), as_of)
+    upsert = stage_upsert(warehouse, delivery.release, SALES.silver, delivered, F.col("sls_ord_num"))
+    changes = [upsert.change, delivery.quarantine]
+    if DAILY_SALES in delivery.release:
+        summary = warehouse.read(DAILY_SALES, delivery.release)
+        movements = [summary, _as_days(delivered, +1), _as_days(upsert.replaced, -1)]
+        changes.append(warehouse.stage(DAILY_SALES, _sum_days(stack(movements))))
+    merged = warehouse.read(SALES.silver, warehouse.publish(*changes))
+    return SalesMerge(merged, delivered, upsert.replaced)
+
+
+def rebuild_daily_sales(warehouse: Warehouse) -> DataFrame:
+    """Compute ``DAILY_SALES`` from the stored sales, as is needed after each full load."""
+    return warehouse.replace(DAILY_SALES, _sum_days(_as_days(warehouse.read(SALES.silver), +1)))
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of ``DAILY_SALES`` side by side. A day is restated if reported figures changed."""
+    sides = [
+        before.toDF("order_date", "old_lines", "old_amount"),
+        after.toDF("order_date", "new_lines", "new_amount"),
+    ]
+    figures = [name for side in sides for name in side.columns[1:]]
+    days = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("order_date")
+    return days.agg(*(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in figures)).selectExpr(
+        "*", "old_lines > 0 AND (new_lines != old_lines OR new_amount != old_amount) AS restated"
+    )
+
+
+def assign_customer_keys(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Give customers who have none yet the next free keys in ``CUSTOMER_KEYS``, by ascending id.
+
+    Unlike the dimension's keys, these never change. Returns the map, flagged ``is_new``.
+    """
+    return _extend_key_map(warehouse, warehouse.release(), customers)
+
+
+def assign_delivered_customer_keys(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    """``assign_customer_keys`` for the customers of a delivery."""
+    delivery = _receive(warehouse, source_dir, CUSTOMERS)
+    return _extend_key_map(warehouse, delivery.release, delivery.rows, delivery.quarantine)
+
+
+def hold_unknown_customers(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> None:
+    """Start ``PENDING_SALES`` afresh with the lines whose customer record has not arrived yet."""
+    named = sales.where("sls_cust_id IS NOT NULL")
+    pending = warehouse.stage(PENDING_SALES, orphans(named, customers, ("sls_cust_id", "cst_id")))
+    warehouse.publish(pending, Change.emptying(RELEASED_SALES))
+
+
+def release_pending_sales(warehouse: Warehouse, source_dir: str) -> None:
+    """Move the pending lines of delivered customers to ``RELEASED_SALES``.
+
+    Both tables change in one release, so each line is always in exactly one of them.
+    """
+    delivery = _receive(warehouse, source_dir, CUSTOMERS)
+    customers = clean_customers(delivery.rows).withColumnRenamed("cst_key", "customer_number")
+    arrived = Lookup.compute(customers, "cst_id", ["cst_id", "customer_number"])
+    lines = enrich(warehouse.read(PENDING_SALES, delivery.release), ("sls_cust_id", arrived))
+    waiting, released = lines.where("cst_id IS NULL"), lines.where("cst_id IS NOT NULL")
+    writes = [
+        partial(warehouse.stage, PENDING_SALES, waiting),
+        partial(warehouse.stage_append, RELEASED_SALES, released, delivery.release),
+    ]
+    warehouse.publish(*in_parallel(warehouse.spark, writes), delivery.quarantine)
+
+
+def late_customers(warehouse: Warehouse) -> DataFrame:
+    """Each customer whose sales were held back, with their totals and whether they are released."""
+    release = warehouse.release()
+    pending = warehouse.read(PENDING_SALES, release).withColumn("resolved", F.lit(False))
+    released = warehouse.read(RELEASED_SALES, release).withColumn("resolved", F.lit(True))
+    state = ["resolved", "customer_number"]
+    return (
+        pending.unionByName(released, allowMissingColumns=True)
+        .groupBy(F.expr("sls_cust_id AS customer_id"), *state)
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(sls_sales) AS total_amount"),
+            F.expr("min(sls_order_dt) AS first_order_date"),
+        )
+        .select("customer_id", "line_count", "total_amount", "first_order_date", *state)
+    )
+
+
+def _receive(
+    warehouse: Warehouse, source_dir: str, feed: Feed, required_column: str | None = None
+) -> _Delivery:
+    """Parse a feed. Its rejects replace those that the same folder produced before."""
+    spark, release = warehouse.spark, warehouse.release()
+    with read_feed(spark, source_dir, feed, required_column=required_column, missing_ok=True) as read:
+        rejects = label(read.rejects, delivery=str(Location(spark, source_dir)))
+        quarantine = (feed.delivery_quarantine, rejects, F.col("delivery"))
+        rows, upsert = in_parallel(
+            spark,
+            [partial(materialize, read.rows), partial(stage_upsert, warehouse, release, *quarantine)],
+        )
+    return _Delivery(rows, upsert.change, release)
+
+
+def _extend_key_map(
+    warehouse: Warehouse, release: Release, customers: DataFrame, *companions: Change
+) -> DataFrame:
+    ids = customers.selectExpr("cst_id AS customer_id").dropna().distinct()
+    last_key = 0
+    if CUSTOMER_KEYS in release:
+        known = warehouse.read(CUSTOMER_KEYS, release)
+        ids = ids.join(known, "customer_id", "left_anti")
+        last_key = known.select(F.max("customer_key")).collect()[0][0] or 0
+    added = surrogate_key(ids, ["customer_id"], "position")
+    added = added.withColumn("customer_key", F.col("position") + last_key)
+    release = warehouse.publish(warehouse.stage_append(CUSTOMER_KEYS, added, release), *companions)
+    key_map = warehouse.read(CUSTOMER_KEYS, release)
+    return key_map.withColumn("is_new", F.col("customer_key") > last_key)
+
+
+def _product_number(number: Column | str) -> Column:
+    """A key that all versions of a product share, raw or cleansed, even without a number."""
+    return F.coalesce(match_key(number), F.lit(""))
+
+
+def _as_days(sales: DataFrame, sign: int) -> DataFrame:
+    return sales.selectExpr(
+        "sls_order_dt AS order_date",
+        f"{sign}L AS line_count",
+        f"{sign}L * zeroifnull(sls_sales) AS total_amount",
+    )
+
+
+def _sum_days(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("order_date").agg(
+        F.expr("sum(line_count) AS line_count"), F.expr("sum(total_amount) AS total_amount")
+    )

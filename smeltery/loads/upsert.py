@@ -1,0 +1,53 @@
+"""Replacing rows of a stored table by key, without rewriting the files that hold none of them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from smeltery.functions.quoting import one_of
+from smeltery.operators.joins import Lookup, enrich
+from smeltery.schemas import Table
+from smeltery.sources.warehouse import FILE_NAME, Change, Release, Warehouse
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """A change that is ready to publish, and the stored rows that it takes out."""
+
+    change: Change
+    replaced: DataFrame
+
+
+def stage_upsert(
+    warehouse: Warehouse,
+    release: Release,
+    table: Table,
+    rows: DataFrame,
+    key: Column,
+    replacing: DataFrame | None = None,
+) -> Upsert:
+    """Add ``rows`` in place of all stored rows that share a key with them.
+
+    ``replacing``, a table of one column, gives the keys to take out where these are not just
+    the keys of ``rows``. Null keys replace nothing.
+
+    The stored table is searched by its key column alone, and only the names of the files with
+    a hit are collected. Those files are written again without the replaced rows.
+    """
+    rows = rows.selectExpr(*table.columns)
+    if not release.contents(table).loads:
+        return Upsert(warehouse.stage_append(table, rows, release), rows.limit(0))
+
+    keys = (rows.select(key) if replacing is None else replacing).toDF("key")
+    outgoing = (key, Lookup.of_keys(keys, F.col("key"), "_outgoing"))
+    stored = warehouse.read(table, release)
+    hits = enrich(stored.withColumn("_file", F.col(FILE_NAME)), outgoing).where("_outgoing")
+    files = sorted(hit["_file"] for hit in hits.select("_file").distinct().collect())
+
+    touched = enrich(stored.where(one_of(FILE_NAME, files)), outgoing)
+    survivors = touched.where("_outgoing IS NULL").drop("_outgoing")
+    change = warehouse.stage_append(table, survivors.unionByName(rows), release, retire=files)
+    return Upsert(change, touched.where("_outgoing").drop("_outgoing"))
