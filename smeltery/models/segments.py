@@ -39,16 +39,15 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
     customers = materialize(
         customers.observe(
             moments,
-            F.expr("count(*) AS customers"),
             *(F.expr(f"avg(log1p({name})) AS mean_{name}") for name in _FEATURES),
             *(F.expr(f"stddev_pop(log1p({name})) AS spread_{name}") for name in _FEATURES),
         )
     )
-    if not moments.get["customers"]:
+    coordinates = _standardized(moments.get)
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0))
 
-    point = array_to_vector(F.array(*(_standardized(name, moments.get) for name in _FEATURES)))
-    points = customers.withColumn("features", point)
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in _SEEDS]
     models = in_parallel(sales.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -60,6 +59,10 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5) -> DataF
     )
 
 
-def _standardized(name: str, moments: dict[str, float]) -> Column:
-    mean, spread = moments[f"mean_{name}"], moments[f"spread_{name}"]
-    return (F.log1p(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
+def _standardized(moments: dict[str, float | None]) -> list[Column]:
+    """The features as z-scores, less those that don't vary and so tell nobody apart."""
+    return [
+        (F.log1p(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"]
+        for name in _FEATURES
+        if (moments[f"spread_{name}"] or 0) > 1e-12
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.functions.quoting import identifier, literal, one_of
 from smeltery.schemas import Table
 
+# A session has one current database for all its threads.
+_current_database_lock = threading.Lock()
+
 
 class Catalog:
     """One database per layer, named ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``."""
@@ -58,12 +62,13 @@ class Catalog:
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which unqualified names mean the gold layer."""
-        previous = self._spark.catalog.currentDatabase()
-        self._spark.catalog.setCurrentDatabase(self.database("gold"))
-        try:
-            return self._spark.sql(query)
-        finally:
-            self._spark.catalog.setCurrentDatabase(previous)
+        with _current_database_lock:
+            previous = self._spark.catalog.currentDatabase()
+            self._spark.catalog.setCurrentDatabase(self.database("gold"))
+            try:
+                return self._spark.sql(query)
+            finally:
+                self._spark.catalog.setCurrentDatabase(previous)
 
     def _create_layer(self, layer: str) -> None:
         location = literal(f"{self._root}/{layer}")
