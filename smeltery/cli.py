@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -9,14 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.loads import deliveries
 from smeltery.loads.audit import AuditLog
 from smeltery.loads.bronze import DEFAULT_REJECT_LIMIT, load_bronze
-from smeltery.loads.gold import publish_reports, publish_star, publish_views
+from smeltery.loads.gold import MARTS, publish_marts, publish_reports, publish_star, publish_views
+from smeltery.loads.merge import merge_delivery
 from smeltery.loads.refresh import full_refresh
 from smeltery.loads.silver import load_silver
 from smeltery.operators.reshape import stack
 from smeltery.plans.quality import gold_report, silver_report
+from smeltery.schemas import FEEDS
 from smeltery.session import build_session
 from smeltery.sources.layers import stored_silver
 from smeltery.sources.warehouse import Warehouse
@@ -28,10 +30,18 @@ CHECKS_FAILED = 3
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(args.master), args.warehouse, args.catalog_prefix)
     return args.command(warehouse, args) or 0
 
 
+def init(warehouse: Warehouse, args: Namespace) -> None:
+    """Create the raw and the cleansed tables, without rows."""
+    tables = [table for feed in FEEDS for table in (feed.bronze, feed.silver)]
+    warehouse.define(*tables, reset=args.reset)
+
+
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild all three layers and their reports from CSV files."""
     reports = full_refresh(
@@ -60,10 +70,14 @@ def gold(warehouse: Warehouse, args: Namespace) -> None:
     publish_star(warehouse)
 
 
+def marts(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the dashboard tables from the stored star schema."""
+    publish_marts(warehouse, args.as_of, args.only)
+
+
 def merge(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge a delivery of customers, products and sales into the cleansed tables."""
-    for job in (deliveries.merge_customers, deliveries.merge_products, deliveries.merge_sales):
-        job(warehouse, args.source, args.as_of)
+    """Merge a delivery of new and corrected records into the raw and cleansed tables."""
+    merge_delivery(warehouse, args.source, args.as_of)
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -95,6 +109,20 @@ def audit(warehouse: Warehouse, args: Namespace) -> None:
     AuditLog(warehouse).history().orderBy(F.desc("recorded_at")).show(args.rows, truncate=60)
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite a table that merges or streams have left in many small files."""
+    tables = {str(table): table for table in warehouse.tables()}
+    if args.table not in tables:
+        raise SystemExit(f"There is no table {args.table}. Choose from: {', '.join(tables)}")
+    warehouse.compact(tables[args.table])
+
+
+def superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the data folders that no table uses any more."""
+    for folder in warehouse.superseded_folders():
+        print(folder)
+
+
 def _show_failed_checks(report: DataFrame) -> bool:
     failed = report.where("NOT passed").orderBy("table_name", "check_name").collect()
     for each in failed:
@@ -110,6 +138,9 @@ def _parser() -> ArgumentParser:
     options = {
         "source": {"help": "folder that holds source_crm and source_erp"},
         "query": {"help": "any Spark SQL query"},
+        "table": {"help": "layer and name, such as silver.crm_sales_details"},
+        "--reset": {"action": "store_true", "help": "also empty the tables that exist"},
+        "--only": {"nargs": "+", "choices": MARTS, "default": MARTS, "help": "default: all"},
         "--as-of": {
             "type": datetime.fromisoformat,
             "default": datetime.now(),
@@ -127,15 +158,19 @@ def _parser() -> ArgumentParser:
         "--rows": {"type": int, "default": 50, "help": "rows to show (default: %(default)s)"},
     }
     commands: dict[Callable, list[str]] = {
+        init: ["--reset"],
         refresh: ["source", "--as-of", "--reject-limit"],
         bronze: ["source", "--reject-limit"],
         silver: ["--as-of", "--strict-dates", "--resume"],
         gold: [],
+        marts: ["--only", "--as-of"],
         merge: ["source", "--as-of"],
         ingest: ["source", "--interval"],
         check: ["--as-of"],
         sql: ["query", "--views", "--rows"],
         audit: ["--rows"],
+        compact: ["table"],
+        superseded: [],
     }
     parser = ArgumentParser(prog="smeltery", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")

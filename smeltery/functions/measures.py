@@ -15,11 +15,10 @@ class Measures:
     """
 
     def __init__(self, amount: str, quantity: str, price: str) -> None:
+        self._amount, self._quantity, self._price = map(identifier, (amount, quantity, price))
         # Widened, so that comparing with a product never overflows.
-        self._amount = f"bigint({identifier(amount)})"
-        self._quantity = f"bigint({identifier(quantity)})"
-        self._price = f"bigint({identifier(price)})"
-        self._implied_amount = f"{self._quantity} * abs({self._price})"
+        self._product = f"{self._quantity} * bigint({self._price})"
+        self._implied_amount = f"{self._quantity} * abs(bigint({self._price}))"
 
     def amount_fault(self) -> Column:
         """Why the amount needs repair: ``missing``, ``not_positive``, ``mismatch`` or null."""
@@ -38,17 +37,28 @@ class Measures:
 
     def repaired_amount(self) -> Column:
         """What quantity and price imply; where either is unknown, the given amount if positive."""
-        given = f"if({self._amount} > 0, {self._amount}, NULL)"
-        return _checked_int(f"coalesce({self._implied_amount}, {given})")
+        return F.expr(f"""
+            CASE WHEN {self._quantity} IS NOT NULL AND {self._price} IS NOT NULL
+                     THEN {_checked_int(self._implied_amount)}
+                 WHEN {self._amount} > 0 THEN {self._amount} END
+        """)
 
     def repaired_price(self) -> Column:
         """The given price if positive, else amount per unit, truncated toward zero."""
-        per_unit = f"if({self._quantity} = 0, NULL, {self._amount} div {self._quantity})"
-        return _checked_int(f"if({self._price} > 0, {self._price}, {per_unit})")
+        return F.expr(f"""
+            CASE WHEN {self._price} > 0 THEN {self._price}
+                 WHEN {self._amount} IS NOT NULL AND {self._quantity} != 0
+                     THEN {_checked_int(f"{self._amount} div {self._quantity}")} END
+        """)
+
+    def is_consistent(self) -> Column:
+        """Whether all three are present and positive, and obey the rule. Never null."""
+        are_positive = f"{self._quantity} > 0 AND {self._amount} > 0"
+        return F.expr(f"({are_positive} AND {self._amount} = {self._product}) IS TRUE")
 
     def inconsistency(self) -> Column:
-        """Why the three don't fit together: ``missing``, ``not_positive``, ``mismatch`` or null."""
-        difference = f"{self._amount} - {self._quantity} * {self._price}"
+        """Why the three don't fit: ``missing``, ``not_positive``, ``mismatch`` or null."""
+        difference = f"{self._amount} - {self._product}"
         smallest = f"least({self._amount}, {self._quantity}, {self._price})"
         return F.expr(f"""
             CASE WHEN {difference} IS NULL THEN 'missing'
@@ -57,10 +67,6 @@ class Measures:
         """)
 
 
-def _checked_int(wide: str) -> Column:
-    """Narrow to 32 bits, raising on overflow whether or not the session is in ANSI mode."""
-    return F.expr(f"""
-        CASE WHEN {wide} < {-(2**31)} OR {wide} >= {2**31}
-             THEN raise_error(concat('Measure overflows 32 bits: ', string({wide})))
-             ELSE int({wide}) END
-    """)
+def _checked_int(wide: str) -> str:
+    """Narrow a non-null number to 32 bits, raising on overflow even outside ANSI mode."""
+    return f"coalesce(try_cast({wide} AS int), raise_error('A repair overflows 32 bits.'))"

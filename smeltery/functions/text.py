@@ -13,6 +13,11 @@ def match_key(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
+def letters_and_digits(text: Column | str) -> Column:
+    """A key in upper case, without any blanks or punctuation."""
+    return F.regexp_replace(F.upper(text), r"[^\p{L}\p{N}]", "")
+
+
 def strip_prefix(text: Column, prefix: str) -> Column:
     """Remove one leading ``prefix``, written in any letter case."""
     has_prefix = F.upper(F.substring(text, 1, len(prefix))) == prefix.upper()

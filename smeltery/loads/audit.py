@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -23,12 +24,14 @@ from smeltery.sources.warehouse import Change, Warehouse
 LOADED, FAILED, NOT_RUN = "loaded", "failed", "not_run"
 
 AUDIT_DDL = (
-    "run_id string, layer string, table_name string, load_order int, as_of timestamp_ntz, "
-    "status string, seconds double, file_count bigint, rows_read bigint, rows_written bigint, "
-    "rows_rejected bigint, error_class string, sql_state string, message string, "
-    "recorded_at timestamp"
+    "run_id string, job string, layer string, table_name string, load_order int, "
+    "as_of timestamp_ntz, status string, seconds double, file_count bigint, rows_read bigint, "
+    "rows_written bigint, rows_rejected bigint, error_class string, sql_state string, "
+    "message string, recorded_at timestamp"
 )
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -68,6 +71,7 @@ class AuditLog:
 
 def run_load(
     warehouse: Warehouse,
+    job: str,
     steps: Mapping[Table, Callable[[], Staged]],
     *,
     as_of: datetime | None = None,
@@ -82,7 +86,7 @@ def run_load(
     left as they are.
     """
     log = AuditLog(warehouse)
-    run = {"run_id": uuid.uuid4().hex, "layer": next(iter(steps)).layer, "as_of": as_of}
+    run = {"run_id": uuid.uuid4().hex, "job": job, "layer": next(iter(steps)).layer, "as_of": as_of}
     entries = {
         table: {**run, "table_name": table.name, "load_order": order}
         for order, table in enumerate(steps, start=1)
@@ -91,15 +95,20 @@ def run_load(
     log.record(*({**entry, "status": NOT_RUN} for entry in entries.values()))
     run_start = time.monotonic()
 
-    def timed(table: Table) -> list[Change]:
+    def elapsed() -> dict[str, float]:
+        return {"seconds": time.monotonic() - run_start}
+
+    def write(table: Table) -> list[Change]:
+        entry = entries[table]
         try:
             staged = steps[table]()
         finally:
-            entries[table]["seconds"] = time.monotonic() - run_start
-        entries[table].update(staged.counts, rows_written=staged.change.rows_written)
+            entry.update(elapsed())
+        entry.update(staged.counts, rows_written=staged.change.rows_written)
+        logger.info("%s: wrote %d rows in %.1f s", table, entry["rows_written"], entry["seconds"])
         return [staged.change, *staged.companions]
 
-    with started(warehouse.spark, [partial(timed, table) for table in entries]) as futures:
+    with started(warehouse.spark, [partial(write, table) for table in entries]) as futures:
         changes, finished = [], []
         for entry, future in zip(entries.values(), futures):
             try:
@@ -111,9 +120,10 @@ def run_load(
                     changes, finished = [], []
             except Exception as error:
                 failure = {"status": FAILED, **_describe(error)}
-                log.record(entry | failure, run | failure | {"seconds": time.monotonic() - run_start})
+                log.record(entry | failure, run | failure | elapsed())
                 raise
-    log.record({**run, "status": LOADED, "seconds": time.monotonic() - run_start})
+    log.record(run | {"status": LOADED} | elapsed())
+    logger.info("%s: published after %.1f s", job, elapsed()["seconds"])
 
 
 def _describe(error: Exception) -> dict[str, str | None]:

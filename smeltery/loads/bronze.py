@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from smeltery.loads.audit import Staged, run_load
 from smeltery.operators.reshape import stack
 from smeltery.schemas import FEEDS, Feed
-from smeltery.session import in_parallel
-from smeltery.sources.feeds import read_feed
+from smeltery.sources.feeds import count_files, is_rejected, read_feed
 from smeltery.sources.warehouse import Warehouse
 
 DEFAULT_REJECT_LIMIT = 10
@@ -37,10 +36,10 @@ def load_bronze(
     """
 
     def stage(feed: Feed) -> Staged:
-        with read_feed(warehouse.spark, source_dir, feed, missing_ok=missing_ok) as parsed:
-            outputs = {feed.bronze: parsed.rows, feed.quarantine: parsed.rejects}
-            writes = [partial(warehouse.stage, *output) for output in outputs.items()]
-            rows, rejects = in_parallel(warehouse.spark, writes)
+        lines = read_feed(warehouse.spark, source_dir, feed, missing_ok=missing_ok)
+        rows, rejects = warehouse.stage_with_rejects(
+            feed.bronze, feed.quarantine, lines, is_rejected()
+        )
         if reject_limit is not None and rejects.rows_written > reject_limit:
             warehouse.publish(rejects)
             raise RejectLimitError(
@@ -48,14 +47,14 @@ def load_bronze(
                 f"allowed. They are listed in {feed.quarantine}."
             )
         counts = {
-            "file_count": parsed.file_count,
-            "rows_read": parsed.data_lines,
+            "file_count": count_files(lines),
+            "rows_read": rows.rows_written + rejects.rows_written,
             "rows_rejected": rejects.rows_written,
         }
         return Staged(rows, [rejects], counts)
 
     warehouse.define(*(table for feed in feeds for table in (feed.bronze, feed.quarantine)))
-    run_load(warehouse, {feed.bronze: partial(stage, feed) for feed in feeds})
+    run_load(warehouse, "load_bronze", {feed.bronze: partial(stage, feed) for feed in feeds})
 
 
 def rejected_lines(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

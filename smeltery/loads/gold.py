@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from smeltery.loads.audit import Staged, run_load
-from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar
+from smeltery.plans import marts
+from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar, Star, StoredStar
 from smeltery.plans.views import star_views
 from smeltery.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Table
+from smeltery.session import in_parallel, scratch_scope
 from smeltery.sources.layers import Layer, stored_silver
 from smeltery.sources.warehouse import Warehouse, table_for
 
+# The tables that dashboards read, each built from the star and the day of the run.
+MARTS: dict[str, Callable[[Star, date], DataFrame]] = {
+    "flat_sales": lambda star, _: marts.flat_sales(star),
+    "sales_by_country_category": lambda star, _: marts.sales_summary(star, "country", "category"),
+    "sales_kpis": lambda star, _: marts.sales_kpis(star),
+    "monthly_sales": lambda star, _: marts.monthly_sales(star),
+    "sales_cube": lambda star, _: marts.sales_cube(star),
+    "customer_report": marts.customer_report,
+    "product_report": lambda star, _: marts.product_report(star),
+    "top_products_by_country": lambda star, _: marts.top_products_by_country(star),
+    "sales_by_demographics": lambda star, _: marts.sales_by_demographics(star),
+    "shipping_performance": lambda star, _: marts.shipping_performance(star),
+}
+
 
 def publish_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
     """Store both dimensions and the fact, built from ``silver``, by default the stored one.
@@ -26,7 +43,8 @@ def publish_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
         DIM_PRODUCTS: partial(star.dimension, PRODUCT),
         FACT_SALES: star.facts,
     }
-    _publish_together(warehouse, builders)
+    with scratch_scope(warehouse.spark):
+        _publish_together(warehouse, "publish_star", builders)
 
 
 def publish_views(warehouse: Warehouse) -> None:
@@ -35,18 +53,27 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.catalog.publish_view(table, query)
 
 
+def publish_marts(warehouse: Warehouse, as_of: date, names: Iterable[str] = tuple(MARTS)) -> None:
+    """Store some of the ``MARTS``, built from the stored star."""
+    star = StoredStar(warehouse)
+    plans = {name: partial(MARTS[name], star, as_of) for name in names}
+    with scratch_scope(warehouse.spark):
+        publish_reports(warehouse, **dict(zip(plans, in_parallel(warehouse.spark, plans.values()))))
+
+
 def publish_reports(warehouse: Warehouse, **reports: DataFrame) -> dict[str, DataFrame]:
     """Store results as gold tables of the given names, all at once, and read them back."""
     tables = {table_for("gold", name, rows): rows for name, rows in reports.items()}
-    _publish_together(warehouse, {table: partial(tables.get, table) for table in tables})
+    builders = {table: partial(tables.get, table) for table in tables}
+    _publish_together(warehouse, "publish_reports", builders)
     release = warehouse.release()
     return {table.name: warehouse.read(table, release) for table in tables}
 
 
 def _publish_together(
-    warehouse: Warehouse, builders: Mapping[Table, Callable[[], DataFrame]]
+    warehouse: Warehouse, job: str, builders: Mapping[Table, Callable[[], DataFrame]]
 ) -> None:
     def stage(table: Table) -> Staged:
         return Staged(warehouse.stage(table, builders[table]()))
 
-    run_load(warehouse, {table: partial(stage, table) for table in builders}, together=True)
+    run_load(warehouse, job, {table: partial(stage, table) for table in builders}, together=True)

@@ -12,7 +12,7 @@ from smeltery.loads.silver import load_silver
 from smeltery.plans.marts import sales_summary
 from smeltery.plans.quality import gold_report, silver_report
 from smeltery.plans.star import StoredStar
-from smeltery.session import in_parallel
+from smeltery.session import in_parallel, scratch_scope
 from smeltery.sources.layers import stored_silver
 from smeltery.sources.warehouse import Warehouse
 
@@ -43,4 +43,6 @@ def full_refresh(
         "gold_quality": lambda: gold_report(spark, warehouse.catalog.name),
         "sales_summary": lambda: sales_summary(star, "order_month", "country", "category"),
     }
-    return publish_reports(warehouse, **dict(zip(reports, in_parallel(spark, reports.values()))))
+    with scratch_scope(spark):
+        planned = in_parallel(spark, reports.values())
+        return publish_reports(warehouse, **dict(zip(reports, planned)))

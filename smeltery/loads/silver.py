@@ -13,6 +13,8 @@ from smeltery.session import in_parallel
 from smeltery.sources.layers import Layer, stored_bronze
 from smeltery.sources.warehouse import Warehouse
 
+_JOB = "load_silver"
+
 
 def load_silver(
     warehouse: Warehouse,
@@ -39,9 +41,13 @@ def load_silver(
 
     warehouse.define(*(feed.silver for feed in feeds))
     steps = {feed.silver: partial(stage, feed) for feed in feeds}
-    run_load(warehouse, steps, as_of=as_of, skip=_finished(warehouse, as_of) if resume else ())
+    finished = _finished(warehouse, as_of) if resume else ()
+    run_load(warehouse, _JOB, steps, as_of=as_of, skip=finished)
 
 
 def _finished(warehouse: Warehouse, as_of: datetime) -> Collection[str]:
-    tables = AuditLog(warehouse).status("silver").collect()
-    return {each.table_name for each in tables if (each.status, each.as_of) == (LOADED, as_of)}
+    return {
+        entry.table_name
+        for entry in AuditLog(warehouse).status("silver").collect()
+        if (entry.job, entry.status, entry.as_of) == (_JOB, LOADED, as_of)
+    }

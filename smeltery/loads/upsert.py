@@ -35,19 +35,23 @@ def stage_upsert(
     the keys of ``rows``. Null keys replace nothing.
 
     The stored table is searched by its key column alone, and only the names of the files with
-    a hit are collected. Those files are written again without the replaced rows.
+    a hit are collected. Those files are written again without the replaced rows. Once most of
+    the table's files would be retired, all are written again, which keeps their list short.
     """
-    rows = rows.selectExpr(*table.columns)
-    if not release.contents(table).loads:
-        return Upsert(warehouse.stage_append(table, rows, release), rows.limit(0))
+    rows, contents = rows.selectExpr(*table.columns), release.contents(table)
+    if not contents.loads:
+        return Upsert(warehouse.stage(table, rows).added_to(release), rows.limit(0))
 
     keys = (rows.select(key) if replacing is None else replacing).toDF("key")
     outgoing = (key, Lookup.of_keys(keys, F.col("key"), "_outgoing"))
     stored = warehouse.read(table, release)
     hits = enrich(stored.withColumn("_file", F.col(FILE_NAME)), outgoing).where("_outgoing")
     files = sorted(hit["_file"] for hit in hits.select("_file").distinct().collect())
+    rewrites_all = 2 * (len(files) + len(contents.retired_files)) > len(stored.inputFiles())
 
-    touched = enrich(stored.where(one_of(FILE_NAME, files)), outgoing)
+    touched = enrich(stored if rewrites_all else stored.where(one_of(FILE_NAME, files)), outgoing)
     survivors = touched.where("_outgoing IS NULL").drop("_outgoing")
-    change = warehouse.stage_append(table, survivors.unionByName(rows), release, retire=files)
+    # The new rows go first, because Spark's first task writes a file even if it has no rows.
+    written = warehouse.stage(table, rows.unionByName(survivors))
+    change = written.derived_from(release) if rewrites_all else written.added_to(release, files)
     return Upsert(change, touched.where("_outgoing").drop("_outgoing"))

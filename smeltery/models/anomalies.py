@@ -1,4 +1,4 @@
-"""Order lines that pass every rule and are odd all the same, such as a price with a zero too many."""
+"""Order lines that pass every rule and are odd all the same, such as a tenfold price."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def score_anomalies(silver: Layer, threshold: float = 3.0) -> DataFrame:
     names its signal where the line is flagged. Quantiles keep the outliers from setting the norm.
     """
     sales = ordered_before_delivery(silver[SALES]).compliant_rows()
-    sales = sales.where(F.isnull(SALES_MEASURES.inconsistency()))
+    sales = sales.where(SALES_MEASURES.is_consistent())
     priced = enrich(sales, ("sls_prd_key", _typical_prices(sales, silver)))
     signals = priced.selectExpr("*", *(f"{value} AS {name}" for name, value in _SIGNALS.items()))
 
@@ -47,25 +47,30 @@ def score_anomalies(silver: Layer, threshold: float = 3.0) -> DataFrame:
     quantiles = F.expr("percentile(value, array(0.05, 0.5, 0.95), count)")
     norms = dict(histograms.groupBy("signal").agg(quantiles).collect())
 
-    scored = signals.withColumns({name: _distance(name, norms.get(name)) for name in _SIGNALS})
-    score = F.greatest(*_SIGNALS, F.lit(0.0))
-    strongest = F.coalesce(*(F.when(F.col(name) == score, name) for name in _SIGNALS))
-    return scored.select(
-        *SALES.clean_columns,
-        "typical_price",
-        score.alias("anomaly_score"),
-        (score >= threshold).alias("is_anomaly"),
-        F.when(score >= threshold, strongest).alias("reason"),
+    distances = F.array(*(_distance(name, norms.get(name)) for name in _SIGNALS))
+    score = F.col("anomaly_score")
+    strongest = F.lit(list(_SIGNALS))[F.array_position("distances", score) - 1]
+    return (
+        signals.withColumn("distances", distances)
+        .withColumn("anomaly_score", F.array_max("distances"))
+        .select(
+            *SALES.clean_columns,
+            "typical_price",
+            score,
+            (score >= threshold).alias("is_anomaly"),
+            F.when(score >= threshold, strongest).alias("reason"),
+        )
     )
 
 
 def _typical_prices(sales: DataFrame, silver: Layer) -> Lookup:
     """Each product's median price. One that hardly sells gets its cost at the usual markup."""
+    # Steps of one percent leave even a product with billions of lines a short list of prices.
     medians = (
-        sales.groupBy(match_key("sls_prd_key").alias("product"), "sls_price")
-        .count()
+        sales.groupBy(match_key("sls_prd_key").alias("product"), F.expr("int(100 * ln(sls_price))"))
+        .agg(F.expr("min(sls_price) AS price"), F.expr("count(*) AS lines"))
         .groupBy("product")
-        .agg(F.expr("percentile(sls_price, 0.5, count) AS median"), F.expr("sum(count) AS lines"))
+        .agg(F.expr("percentile(price, 0.5, lines) AS median"), F.expr("sum(lines) AS lines"))
     )
     products = enrich(medians, ("product", single_valued(silver, PRODUCT, "cost")))
     products = Lookup.compute(products, "product", ["median", "lines", "cost"]).table("product")
@@ -80,4 +85,4 @@ def _distance(signal: str, norm: list[float] | None) -> Column:
     if not norm:
         return F.lit(0.0)
     low, median, high = norm
-    return F.abs(F.col(signal) - median) / max(high - low, _MIN_SPREAD)
+    return F.abs(F.col(signal) - median) * (1 / max(high - low, _MIN_SPREAD))

@@ -46,7 +46,8 @@ def forecast_demand(star: Star, first_month: date, months: int = 3) -> DataFrame
         )
         .where("has_history")
     )
-    pooled = dict(series.groupBy("step").agg(F.expr("try_divide(sum(followed), sum(base))")).collect())
+    pooled_ratio = F.expr("try_divide(sum(followed), sum(base))")
+    pooled = dict(series.groupBy("step").agg(pooled_ratio).collect())
     flat = 1 / 12
     common = [flat if pooled.get(step) is None else pooled[step] for step in range(months)]
     prior = F.lit(common)[F.col("step")] * _PRIOR_UNITS

@@ -67,17 +67,16 @@ def _orders(silver: Layer) -> DataFrame:
     )
     category_mix = F.expr("bit_or(shiftleft(1L, pmod(hash(category), 64))) AS category_mix")
     orders = order_summary(enrich(silver[SALES], ("sls_prd_key", categories)), category_mix)
-    return enrich(orders.where("shipped_late IS NOT NULL"), ("customer_id", countries)).select(
-        "order_number", "order_date", "due_date", "line_count", "shipped_late", "category_mix", "country"
-    )
+    orders = enrich(orders.where("shipped_late IS NOT NULL"), ("customer_id", countries))
+    return orders.drop("customer_id", "shipping_date", "total_amount", "total_quantity")
 
 
 def _learn_risks(orders: DataFrame, late_share: float) -> Lookup:
     """For each value of each trait, its log-odds of lateness relative to all orders."""
-    values = orders.select(F.explode(F.array(*map(_trait_value, _TRAITS))), "shipped_late")
+    values = orders.withColumn("value", F.explode(F.array(*map(_trait_value, _TRAITS))))
     late = F.count_if("shipped_late") / late_share + _PRIOR_ORDERS
     on_time = F.count_if(~F.col("shipped_late")) / (1 - late_share) + _PRIOR_ORDERS
-    risks = values.toDF("value", "shipped_late").groupBy("value").agg(F.log(late / on_time).alias("risk"))
+    risks = values.groupBy("value").agg(F.log(late / on_time).alias("risk"))
     return Lookup.compute(risks, F.col("value"), ["risk"])
 
 

@@ -20,8 +20,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     counted per cell in one pass; the iterations of the fit then read only those counts.
     """
     snapped = [F.round(F.col(name) / _GRID_STEP) * _GRID_STEP for name in features]
+    label = F.col(outcome).cast("double").alias("label")
     cells = (
-        examples.groupBy(F.array(*snapped).alias("cell"), F.col(outcome).cast("double").alias("label"))
+        examples.groupBy(F.array(*snapped).alias("cell"), label)
         .count()
         .sortWithinPartitions("cell", "label")
         .withColumn("features", array_to_vector("cell"))

@@ -28,7 +28,7 @@ _BLOCK = 32
 def recommend_products(
     sales: DataFrame, cutoff: date, picks: int = 10, tastes: int = 32, passes: int = 1
 ) -> DataFrame:
-    """``picks`` products for each customer that they hadn't bought before ``cutoff``, best first."""
+    """For each customer, the ``picks`` best products that they hadn't bought by ``cutoff``."""
     if not 1 <= picks <= _BLOCK:
         raise ValueError(f"Between 1 and {_BLOCK} products can be picked.")
     lines = sales.where(F.col("sls_order_dt") < day_literal(cutoff)).select(
@@ -40,10 +40,11 @@ def recommend_products(
     prior_weight = _PRIOR_PURCHASES / max(counted.get["purchases"], 1)
 
     members = _seed_tastes(purchases, tastes)
+    appeal = _appeal(purchases, members, tastes, prior_weight)
     for _ in range(passes):
-        members = _likeliest_tastes(purchases, _appeal(purchases, members, tastes, prior_weight), tastes)
+        members = _likeliest_tastes(purchases, appeal, tastes)
+        appeal = _appeal(purchases, members, tastes, prior_weight)
 
-    appeal = _appeal(purchases, members, tastes, prior_weight)
     range_size = appeal.count()
     rankings = surrogate_key(
         appeal.select("product_number", F.posexplode("appeal").alias("taste", "appeal")),
@@ -56,8 +57,8 @@ def recommend_products(
 
 def _seed_tastes(purchases: DataFrame, tastes: int) -> Lookup:
     """Start one taste from each best seller, with the customers who bought it most often."""
-    buyers = purchases.groupBy("product_number").count()
-    best_sellers = [row[0] for row in buyers.orderBy(F.desc("count"), "product_number").take(tastes)]
+    buyers = purchases.groupBy("product_number").count().orderBy(F.desc("count"), "product_number")
+    best_sellers = [row.product_number for row in buyers.take(tastes)]
     seed = F.array_position(F.lit(best_sellers).cast("array<string>"), F.col("product_number")) - 1
     favourites = (
         purchases.withColumn("taste", seed.cast("int"))

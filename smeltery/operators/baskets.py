@@ -1,4 +1,4 @@
-"""Market-basket analysis. The input has one row per ``basket`` and ``item``; repeats don't count."""
+"""Market-basket analysis on lines of a ``basket`` and an ``item``. Repeated lines don't count."""
 
 from __future__ import annotations
 
@@ -57,23 +57,25 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
     Gives the sorted ``items``, their ``baskets`` and their ``support``. Rare items are dropped
     before a basket is gathered into a row, and parallel FP-growth enumerates no subsets.
     """
-    baskets = _summarize(lines, min_baskets, TILE_ITEMS)
-    needed = max(min_baskets, math.ceil(min_share * baskets.count))
-    common = enrich(baskets.members, (F.col("item"), baskets.common_items))
+    members = materialize(lines.select("basket", "item").dropna())
+    [(total,)] = members.select(F.count_distinct("basket")).collect()
+    needed = max(min_baskets, math.ceil(min_share * total))
+    # An item has no more baskets than lines, and only few items can have this many lines.
+    common = members.groupBy("item").count().where(F.col("count") >= needed)
+    item = F.col("item")
     gathered = Observation()
-    rows = materialize(
-        common.where(F.col("baskets") >= needed)
+    baskets = materialize(
+        enrich(members, (item, Lookup.compute(common, item, ["count"])))
+        .where("count IS NOT NULL")
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_set("item").alias("items"))
         .select("items")
         .observe(gathered, F.expr("count(*) AS rows"))
     )
     # FP-growth takes a share and rounds the count up; the half keeps that clear of float error.
     share = (needed - 0.5) / max(gathered.get["rows"], needed)
-    return FPGrowth(minSupport=share).fit(rows).freqItemsets.selectExpr(
-        "sort_array(items) AS items",
-        "freq AS baskets",
-        f"try_divide(freq, {baskets.count}L) AS support",
+    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.selectExpr(
+        "sort_array(items) AS items", "freq AS baskets", f"try_divide(freq, {total}L) AS support"
     )
 
 
@@ -83,7 +85,8 @@ def _summarize(lines: DataFrame, min_baskets: int, tile_items: int) -> _Baskets:
     sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
     counted = Observation()
     sizes = sizes.observe(counted, F.expr("count(*) AS baskets"))
-    common, oversized = items.where(f"baskets >= {min_baskets}"), sizes.where(f"size > {tile_items}")
+    common = items.where(f"baskets >= {min_baskets}")
+    oversized = sizes.where(f"size > {tile_items}")
     lookups = in_parallel(
         lines.sparkSession,
         [
@@ -124,7 +127,8 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
 
 def _count_pairs_with_skipping(members: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
     in_oversized = members.where("size IS NOT NULL")
-    largest = top_per_group(in_oversized, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "n")
+    by_size = [F.desc("size"), "basket"]
+    largest = top_per_group(in_oversized, ["item"], by_size, min_baskets - 1, "nth")
     per_item = largest.groupBy("item").agg(F.collect_list("basket").alias("skipped"))
     skips = Lookup.compute(per_item, F.col("item"), ["skipped"])
     contents = Lookup.of_keys(in_oversized, F.expr("to_json(struct(basket, item))"), "is_shared")

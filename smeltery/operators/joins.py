@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @cached_property
+    def hot_keys(self) -> list:
+        """The keys that hold many of the entries, found on first use."""
+        return _hot_keys(self.entries, F.col(_KEY))
+
     def renamed(self, **names: str) -> Lookup:
         """The same lookup with other column names, to join it a second time."""
         return Lookup(self.entries.withColumnsRenamed(names), self.size_bytes)
@@ -86,17 +91,16 @@ def enrich(rows: DataFrame, *lookups: tuple[Column | str, Lookup]) -> DataFrame:
     Keys given by name are compared by ``join_key``; expressions are compared exactly. A row
     without a match stays, with nulls, and a row with several matches is repeated for each.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    enriched = rows
+    spark, enriched = rows.sparkSession, rows
+    limit = broadcast_limit(spark)
     for on, lookup in lookups:
         key = _as_key(rows, on)
         keyed = enriched.withColumn(_KEY, key)
         if lookup.size_bytes <= limit:
             joined = keyed.join(F.broadcast(lookup.entries), _KEY, "left")
         else:
-            sides = (rows.select(key.alias(_KEY)), lookup.entries)
-            hot = in_parallel(rows.sparkSession, [partial(_hot_keys, side) for side in sides])
-            joined = _salted_left_join(keyed, lookup.entries, *hot)
+            samples = [partial(_hot_keys, rows, key), partial(getattr, lookup, "hot_keys")]
+            joined = _salted_left_join(keyed, lookup.entries, *in_parallel(spark, samples))
         enriched = joined.drop(_KEY)
     return enriched
 
@@ -144,11 +148,11 @@ def _size_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([fixed, *texts])}), 0L) AS size_bytes")
 
 
-def _hot_keys(rows: DataFrame) -> list:
+def _hot_keys(rows: DataFrame, key: Column) -> list:
     """The heaviest keys, from a sample. They steer the partitioning and never the result."""
     hot_rows = int(rows.sparkSession.conf.get("smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(_KEY).sample(fraction, seed=0).dropna().groupBy(_KEY).count()
+    counts = rows.sample(fraction, seed=0).select(key.alias(_KEY)).dropna().groupBy(_KEY).count()
     heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
     return [row[_KEY] for row in heavy.take(_MAX_HOT_KEYS)]
 

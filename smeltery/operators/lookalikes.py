@@ -57,13 +57,14 @@ def _similar_spellings(records: DataFrame) -> DataFrame:
         .where("is_varied")
         .selectExpr("block", "text", f"explode(array_distinct({_WILDCARD_PATTERNS})) AS pattern")
     )
+    variants = patterns.withColumnRenamed("text", "variant")
     near = (
-        patterns.join(patterns.withColumnRenamed("text", "variant").hint("merge"), ["pattern", "block"])
+        patterns.join(variants.hint("merge"), ["pattern", "block"])
         .where("text < variant AND levenshtein(text, variant) = 1")
-        .selectExpr("concat(block, text) AS one", "concat(block, variant) AS other", "1 AS distance")
+        .selectExpr("block || text AS one", "block || variant AS other", "1 AS distance")
         .distinct()
     )
     equal = spellings.where("count > 1").selectExpr(
-        "concat(block, text) AS one", "concat(block, text) AS other", "0 AS distance"
+        "block || text AS one", "block || text AS other", "0 AS distance"
     )
     return near.unionByName(equal)

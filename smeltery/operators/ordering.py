@@ -18,7 +18,7 @@ from smeltery.session import materialize
 ROWS_PER_SLICE = 1_000_000
 
 # monotonically_increasing_id keeps the position in these low bits and the partition above them.
-_POSITION_BITS = 33
+POSITION_BITS = 33
 
 
 def surrogate_key(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -36,20 +36,28 @@ def surrogate_key(rows: DataFrame, order_by: Sequence[Column | str], name: str)
         .orderBy(*order_by, *tie_breakers, "_origin")
         .selectExpr(*map(identifier, rows.columns), "monotonically_increasing_id() AS _place")
     )
-    rows_before = _total_before(placed, f"shiftright(_place, {_POSITION_BITS})", "1")
-    number = f"{rows_before} + _place % {2**_POSITION_BITS} + 1 AS {identifier(name)}"
+    [rows_before] = _totals_before(placed, f"shiftright(_place, {POSITION_BITS})", ["1"])
+    number = f"{rows_before} + _place % {2**POSITION_BITS} + 1 AS {identifier(name)}"
     return placed.selectExpr(number, *map(identifier, rows.columns))
 
 
 def running_total(
-    rows: DataFrame, position: str, value: str, name: str, rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame, position: str, rows_per_slice: int = ROWS_PER_SLICE, **values: str
 ) -> DataFrame:
-    """Add the sum of an integer ``value`` up to each row's ``position``, a ``surrogate_key``."""
+    """Add the sums of integer columns up to each row's ``position``, as in ``total="value"``.
+
+    Positions are distinct and count up from about 0, like a ``surrogate_key``.
+    """
     slice_number = f"{identifier(position)} div {rows_per_slice:d}"
-    addend = f"coalesce({identifier(value)}, 0)"
+    addends = [f"coalesce({identifier(value)}, 0)" for value in values.values()]
     in_slice = Window.partitionBy(F.expr(slice_number)).orderBy(position)
-    before_slice = F.expr(_total_before(rows, slice_number, addend))
-    return rows.withColumn(name, before_slice + F.sum(F.expr(addend)).over(in_slice))
+    before_slice = _totals_before(rows, slice_number, addends)
+    return rows.withColumns(
+        {
+            name: F.expr(before) + F.sum(F.expr(addend)).over(in_slice)
+            for name, addend, before in zip(values, addends, before_slice)
+        }
+    )
 
 
 def top_per_group(
@@ -64,9 +72,10 @@ def top_per_group(
     return rows.withColumn(name, rank).where(f"{identifier(name)} <= {limit:d}")
 
 
-def _total_before(rows: DataFrame, slice_number: str, addend: str) -> str:
-    """SQL for the sum of ``addend`` over all slices before the row's own."""
-    slices = rows.groupBy(F.expr(slice_number)).agg(F.expr(f"sum({addend})"))
-    totals = dict(slices.collect())
-    offsets = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
-    return f"array({', '.join(map(literal, offsets))})[int({slice_number})]"
+def _totals_before(rows: DataFrame, slice_number: str, addends: Sequence[str]) -> list[str]:
+    """For each addend, SQL for its sum over all slices before the row's own."""
+    sums = ", ".join(f"sum({addend})" for addend in addends)
+    totals = dict(rows.groupBy(F.expr(slice_number)).agg(F.expr(f"array({sums})")).collect())
+    slices = [totals.get(n, [0] * len(addends)) for n in range(max(totals, default=0) + 1)]
+    offsets = (", ".join(map(literal, accumulate(each, initial=0))) for each in zip(*slices))
+    return [f"array({each})[int({slice_number})]" for each in offsets]

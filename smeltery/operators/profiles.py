@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier, literal
 from smeltery.functions.sketches import distinct_sketch
-from smeltery.functions.text import shape
-from smeltery.operators.joins import flag_matches
+from smeltery.functions.text import match_key, shape
+from smeltery.operators.joins import Lookup, enrich, flag_matches
 from smeltery.operators.ordering import surrogate_key
+from smeltery.operators.reshape import label, stack
 
 _ROW_COUNT = "count(*) AS row_count"
 
@@ -44,7 +45,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
 
 
 def value_domain(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each exact ``value`` occurs in each of some text columns. Null is a value."""
+    """How often each exact ``value`` occurs in some columns of one type. Null is a value."""
     cells = rows.unpivot([], list(columns), "column_name", "value")
     return cells.groupBy("column_name", "value").agg(F.expr(_ROW_COUNT))
 
@@ -64,6 +65,61 @@ def key_coverage(
     return flag_matches(counts, parent, on, "is_matched")
 
 
+def near_misses(
+    child: DataFrame, parent: DataFrame, on: tuple[str, str], loosen: Callable[[str], Column]
+) -> DataFrame:
+    """The unmatched text keys of ``child`` that would match if ``loosen`` were applied to both.
+
+    Gives each ``key_value`` with its ``row_count`` and the smallest ``suggested_key``, which
+    ``is_ambiguous`` if another fits too.
+    """
+    child_key, parent_key = on
+    lowest, highest = F.min(match_key(parent_key)), F.max(match_key(parent_key))
+    candidates = parent.groupBy(loosen(parent_key).alias("form")).agg(
+        lowest.alias("suggested_key"), (lowest != highest).alias("is_ambiguous")
+    )
+    suggestion = ["suggested_key", "is_ambiguous"]
+    by_form = Lookup.compute(candidates.where("form != ''"), F.col("form"), suggestion)
+    unmatched = key_coverage(child, parent, on).where("NOT is_matched")
+    return (
+        enrich(unmatched, (loosen(child_key), by_form))
+        .where("suggested_key IS NOT NULL")
+        .select(F.col(child_key).alias("key_value"), "row_count", *suggestion)
+    )
+
+
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column that the tables share, ``<table>_rows`` and ``<table>_nulls``."""
+    rows = stack(label(table, _table=name) for name, table in tables.items())
+
+    def profile(column: str) -> str:
+        counted = {"_rows": "true", "_nulls": f"{identifier(column)} IS NULL"}
+        counts = [
+            f"count_if(_table = {literal(name)} AND {condition}) AS {identifier(name + suffix)}"
+            for name in tables
+            for suffix, condition in counted.items()
+        ]
+        return f"struct({literal(column)} AS column_name, {', '.join(counts)})"
+
+    profiles = ", ".join(map(profile, rows.columns[1:]))
+    return rows.agg(F.expr(f"array({profiles}) AS all")).select(F.inline("all"))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The size of a table in two states, and how many rows came and went. Repeats count."""
+    rows = stack([label(before, _state="before"), label(after, _state="after")])
+    copies = rows.groupBy(*before.columns).agg(
+        F.expr("count_if(_state = 'before') AS _before"),
+        F.expr("count_if(_state = 'after') AS _after"),
+    )
+    return copies.selectExpr(
+        "zeroifnull(sum(_before)) AS rows_before",
+        "zeroifnull(sum(_after)) AS rows_after",
+        "zeroifnull(sum(greatest(_after - _before, 0))) AS rows_added",
+        "zeroifnull(sum(greatest(_before - _after, 0))) AS rows_removed",
+    )
+
+
 def mapping_audit(rows: DataFrame, column: str, rule: Callable[[Column], Column]) -> DataFrame:
     """Each ``old_value`` and the ``new_value`` that a rule makes of it, numbered by the latter."""
     counts = rows.groupBy(F.col(column).alias("old_value")).agg(F.expr(_ROW_COUNT))

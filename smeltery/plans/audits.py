@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import prefer_source
 from smeltery.functions.dates import month_start, parse_int_date
-from smeltery.functions.text import match_key
+from smeltery.functions.text import letters_and_digits, match_key
 from smeltery.operators import profiles
+from smeltery.operators.history import close_intervals, current_versions
 from smeltery.operators.joins import Lookup, enrich, join_key
 from smeltery.operators.reshape import conform, label, stack
 from smeltery.plans.quality import before_and_after, lenient_demographics
-from smeltery.plans.silver import SALES_MEASURES, UNKNOWN, clean_sales, country_name
+from smeltery.plans.silver import (
+    ERP_ID_PREFIX,
+    SALES_DATES,
+    SALES_MEASURES,
+    UNKNOWN,
+    clean_sales,
+    country_name,
+)
 from smeltery.plans.star import DIMENSIONS, SALES_NAMES, Dimension, Star
 from smeltery.schemas import (
     CATEGORIES,
@@ -24,6 +32,7 @@ from smeltery.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Feed,
 )
 from smeltery.session import in_parallel
 from smeltery.sources.layers import Layer
@@ -38,9 +47,11 @@ CODED_COLUMNS = {
 
 def code_value_domains(bronze: Layer, silver: Layer) -> DataFrame:
     """The values of each coded column and their frequencies, before and after cleansing."""
-    domains = before_and_after(
-        bronze, silver, CODED_COLUMNS, lambda rows, feed: profiles.value_domain(rows, CODED_COLUMNS[feed])
-    )
+
+    def inspect(rows: DataFrame, feed: Feed) -> DataFrame:
+        return profiles.value_domain(rows, CODED_COLUMNS[feed])
+
+    domains = before_and_after(bronze, silver, CODED_COLUMNS, inspect)
     return domains.withColumnRenamed("value", "code_value")
 
 
@@ -54,11 +65,33 @@ def column_profiles(silver: Layer) -> DataFrame:
 
 def erp_key_coverage(silver: Layer) -> DataFrame:
     """Every customer id in the two ERP tables, and whether the CRM knows it."""
-    erp_tables = {DEMOGRAPHICS: lenient_demographics(silver), LOCATIONS: silver[LOCATIONS]}
-    ids = stack(label(rows.select("cid"), table_name=feed.name) for feed, rows in erp_tables.items())
+    tables = {DEMOGRAPHICS: lenient_demographics(silver), LOCATIONS: silver[LOCATIONS]}
+    ids = stack(label(rows.select("cid"), table_name=feed.name) for feed, rows in tables.items())
     return profiles.key_coverage(ids, silver[CUSTOMERS], ("cid", "cst_key"), by=["table_name"])
 
 
+def near_miss_keys(silver: Layer) -> DataFrame:
+    """References that fail only for a stray blank, dash or prefix, and the key that they mean.
+
+    They are worth correcting at the source first: each costs the star a match that does exist.
+    """
+
+    def bare_number(column: str) -> Column:
+        return F.regexp_replace(letters_and_digits(column), f"^({ERP_ID_PREFIX})+", "")
+
+    def search(feed: Feed) -> DataFrame:
+        return label(profiles.near_misses(silver[feed], *references[feed]), table_name=feed.name)
+
+    customer = (silver[CUSTOMERS], ("cid", "cst_key"), bare_number)
+    products = current_versions(silver[PRODUCTS], "prd_end_dt")
+    references = {
+        DEMOGRAPHICS: customer,
+        LOCATIONS: customer,
+        SALES: (products, ("sls_prd_key", "prd_key"), letters_and_digits),
+    }
+    return stack(in_parallel(silver.spark, [partial(search, feed) for feed in references]))
+
+
 def location_id_patterns(bronze: Layer, silver: Layer) -> DataFrame:
     """The formats of the location ids. Cleansing should leave none with a dash."""
     patterns = before_and_after(
@@ -119,12 +152,63 @@ def sales_repairs(raw_sales: DataFrame) -> DataFrame:
             F.expr("count(*) AS line_count"),
             F.expr("zeroifnull(sum(given_amount)) AS raw_amount"),
             F.expr("zeroifnull(sum(sls_sales)) AS repaired_amount"),
-            F.count(SALES_MEASURES.inconsistency()).alias("still_invalid"),
+            F.count_if(~SALES_MEASURES.is_consistent()).alias("still_invalid"),
         )
         .fillna("none", faults)
     )
 
 
+def sales_date_outcomes(raw_sales: DataFrame) -> DataFrame:
+    """How many values of each sales date are ``valid``, and why cleansing blanks the others.
+
+    They are ``missing``, ``not_positive``, ``day_first`` (a real day if read as ddmmyyyy), of the
+    ``wrong_length``, or ``impossible``.
+    """
+    day_first = """
+        if(value BETWEEN 1 AND 99999999,
+           value % 10000 * 10000 + value div 10000 % 100 * 100 + value div 1000000, NULL)
+    """
+    outcome = (
+        F.when(F.isnull("value"), "missing")
+        .when(parse_int_date("value").isNotNull(), "valid")
+        .when(F.col("value") <= 0, "not_positive")
+        .when(parse_int_date("day_first").isNotNull(), "day_first")
+        .when(F.expr("length(string(value)) != 8"), "wrong_length")
+        .otherwise("impossible")
+    )
+    return (
+        profiles.value_domain(raw_sales, SALES_DATES)
+        .withColumn("day_first", F.expr(day_first))
+        .groupBy("column_name", outcome.alias("outcome"))
+        .agg(
+            F.expr("sum(row_count) AS line_count"),
+            F.expr("min(value) AS smallest"),
+            F.expr("max(value) AS largest"),
+        )
+    )
+
+
+def product_end_dates(raw_products: DataFrame) -> DataFrame:
+    """How the source's own end dates compare with the derived ones that silver keeps instead.
+
+    An end date ``agrees``, is ``missing``, lies ``before_start``, ``closes_latest`` version (the
+    product may be discontinued), or leaves a ``gap`` or an ``overlap`` with the next version.
+    """
+    verdict = """
+        CASE WHEN date(prd_end_dt) <=> derived_end THEN 'agrees'
+             WHEN prd_end_dt IS NULL THEN 'missing'
+             WHEN date(prd_end_dt) < date(prd_start_dt) THEN 'before_start'
+             WHEN derived_end IS NULL THEN 'closes_latest'
+             WHEN date(prd_end_dt) < derived_end THEN 'gap'
+             ELSE 'overlap' END AS verdict
+    """
+    return (
+        close_intervals(raw_products, match_key("prd_key"), "prd_start_dt", "derived_end")
+        .groupBy(F.expr(verdict))
+        .agg(F.expr("count(*) AS version_count"), F.expr("min(prd_id) AS example_id"))
+    )
+
+
 def join_fanout(silver: Layer) -> DataFrame:
     """Business keys with several dimension rows, and the facts and money that this adds."""
     lines = conform(silver[SALES], SALES_NAMES)

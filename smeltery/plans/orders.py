@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import match_key
 from smeltery.operators.baskets import frequent_pairs, frequent_sets
 from smeltery.operators.history import attach_version
+from smeltery.operators.ordering import running_total
 from smeltery.operators.reshape import conform
 from smeltery.plans.star import Star
+from smeltery.session import materialize
 
 
 def order_summary(sales: DataFrame, *more_aggregates: Column) -> DataFrame:
@@ -30,6 +32,26 @@ def order_summary(sales: DataFrame, *more_aggregates: Column) -> DataFrame:
     )
 
 
+def order_backlog(sales: DataFrame) -> DataFrame:
+    """The lines and the money that await shipment at the end of each day with a movement.
+
+    A line enters on its order date and leaves on its shipping date, so it costs two events however
+    long it waits. Lines that lack either date, or shipped before their order, never enter.
+    """
+    events = sales.where("sls_ship_dt >= sls_order_dt").selectExpr(
+        "stack(2, sls_order_dt, 1L, sls_ship_dt, -1L) AS (day, step)", "sls_sales"
+    )
+    movements = events.groupBy("day").agg(
+        F.expr("count_if(step > 0) AS ordered_lines"),
+        F.expr("count_if(step < 0) AS shipped_lines"),
+        F.expr("sum(step) AS net_lines"),
+        F.expr("sum(step * sls_sales) AS net_amount"),
+    )
+    days = materialize(movements).withColumn("position", F.expr("datediff(day, DATE '1000-01-01')"))
+    days = running_total(days, "position", open_lines="net_lines", open_amount="net_amount")
+    return days.select("day", "ordered_lines", "shipped_lines", "open_lines", "open_amount")
+
+
 def margin_at_historical_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Gross margin by year and product line, at the cost that was valid on each order date.
 
@@ -79,7 +101,7 @@ def frequent_subcategory_sets(
     star: Star, min_orders: int = 10, min_share: Fraction = Fraction("0.002")
 ) -> DataFrame:
     """Sets of subcategories, of any size, that often share an order."""
-    lines = star.sales("order_number", "category_id").select(
+    lines = star.sales("order_number", "category_id", all_repeats=False).select(
         F.expr("order_number AS basket"), match_key("category_id").alias("item")
     )
     return frequent_sets(lines, min_orders, min_share).selectExpr(

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import strip_prefix
 from smeltery.operators import checks
 from smeltery.operators.checks import Check, RowCheck, quality_report
 from smeltery.operators.joins import Lookup, enrich
@@ -17,10 +16,10 @@ from smeltery.operators.profiles import value_domain
 from smeltery.operators.reshape import label, stack
 from smeltery.plans.silver import (
     CRM_GENDERS,
-    ERP_ID_PREFIX,
     MARITAL_STATUSES,
     SALES_MEASURES,
     UNKNOWN,
+    demographics_id,
 )
 from smeltery.plans.star import CUSTOMER, DIMENSIONS, PRODUCT, DerivedStar
 from smeltery.schemas import (
@@ -232,6 +231,28 @@ def inconsistent_sales(silver: Layer) -> DataFrame:
     return offending.select(*SALES.clean_columns, SALES_MEASURES.inconsistency().alias("reason"))
 
 
+def repeated_sales(raw_sales: DataFrame) -> DataFrame:
+    """Raw lines that were sent more than once, and the repaired money that the surplus adds."""
+    repeated = raw_sales.groupBy(*raw_sales.columns).agg(F.expr("count(*) AS copies"))
+    surplus = SALES_MEASURES.repaired_amount() * (F.col("copies") - 1)
+    return repeated.where("copies > 1").withColumn("surplus_amount", surplus)
+
+
+def contradictory_orders(silver: Layer) -> DataFrame:
+    """Orders whose lines name different customers or order dates. Nulls contradict nothing."""
+    return (
+        silver[SALES]
+        .where("sls_ord_num IS NOT NULL")
+        .groupBy(F.expr("sls_ord_num AS order_number"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("(min(sls_cust_id) < max(sls_cust_id)) IS TRUE AS several_customers"),
+            F.expr("(min(sls_order_dt) < max(sls_order_dt)) IS TRUE AS several_dates"),
+        )
+        .where("several_customers OR several_dates")
+    )
+
+
 def orphaned_facts(silver: Layer) -> DataFrame:
     """Facts without a product or a customer, with the source keys that failed to resolve."""
     shown = ["order_number", "order_date", "sales_amount", "source_product", "source_customer"]
@@ -254,7 +275,7 @@ def ordered_before_delivery(sales: DataFrame) -> RowCheck:
 
 def lenient_demographics(silver: Layer) -> DataFrame:
     """Demographics less a second id prefix, which a comparison with the CRM forgives."""
-    return silver[DEMOGRAPHICS].withColumn("cid", strip_prefix(F.col("cid"), ERP_ID_PREFIX))
+    return silver[DEMOGRAPHICS].withColumn("cid", demographics_id())
 
 
 def _known_customer(silver: Layer) -> RowCheck:

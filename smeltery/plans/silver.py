@@ -21,6 +21,7 @@ from smeltery.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Feed,
 )
 from smeltery.sources.layers import Layer
 
@@ -43,6 +44,13 @@ SALES_MEASURES = Measures("sls_sales", "sls_quantity", "sls_price")
 
 def cleanse(bronze: Layer, as_of: datetime, strict_dates: bool = False) -> Layer:
     """The silver form of all six raw tables. ``as_of`` is the one clock reading of the run."""
+    return Layer(bronze.spark, lambda feed: clean_table(feed, bronze[feed], as_of, strict_dates))
+
+
+def clean_table(
+    feed: Feed, raw: DataFrame, as_of: datetime, strict_dates: bool = False
+) -> DataFrame:
+    """The silver form of one feed's raw rows."""
     rules = {
         CUSTOMERS: clean_customers,
         PRODUCTS: clean_products,
@@ -51,7 +59,7 @@ def cleanse(bronze: Layer, as_of: datetime, strict_dates: bool = False) -> Layer
         LOCATIONS: clean_locations,
         CATEGORIES: lambda unchanged: unchanged,
     }
-    return Layer(bronze.spark, lambda feed: stamp_load_time(rules[feed](bronze[feed]), as_of))
+    return stamp_load_time(rules[feed](raw), as_of)
 
 
 def stamp_load_time(rows: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,7 +121,7 @@ def clean_demographics(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Demographics under the CRM's form of the customer number, without future birth dates."""
     return raw.withColumns(
         {
-            "cid": strip_prefix(F.col("cid"), ERP_ID_PREFIX),
+            "cid": demographics_id(),
             "bdate": null_if_future(F.col("bdate"), as_of),
             "gen": map_codes("gen", ERP_GENDERS, UNKNOWN),
         }
@@ -122,7 +130,17 @@ def clean_demographics(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 def clean_locations(raw: DataFrame) -> DataFrame:
     """Locations under the CRM's form of the customer number, with standard country names."""
-    return raw.withColumns({"cid": remove_chars("cid", "-"), "cntry": country_name("cntry")})
+    return raw.withColumns({"cid": location_id(), "cntry": country_name("cntry")})
+
+
+def demographics_id() -> Column:
+    """The customer number in a demographics row's ``cid``, which may carry a prefix."""
+    return strip_prefix(F.col("cid"), ERP_ID_PREFIX)
+
+
+def location_id() -> Column:
+    """The customer number in a location row's ``cid``, which may be broken up by dashes."""
+    return remove_chars("cid", "-")
 
 
 def country_name(country: Column | str) -> Column:

@@ -152,10 +152,11 @@ class Star(ABC):
         """All rows of a dimension, with their surrogate keys."""
 
     @abstractmethod
-    def sales(self, *columns: str) -> DataFrame:
+    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
         """One row per fact, with the named columns of the fact and of its dimensions.
 
-        Naming them up front keeps lookups narrow, and so within reach of a broadcast.
+        Naming them up front keeps lookups narrow, and so within reach of a broadcast. A caller
+        who doesn't need ``all_repeats`` of equal rows is spared joins that would only add some.
         """
 
     def facts(self) -> DataFrame:
@@ -180,14 +181,11 @@ class DerivedStar(Star):
                 self._keyed[dimension] = dimension.with_keys(self._silver)
             return self._keyed[dimension]
 
-    def sales(self, *columns: str) -> DataFrame:
+    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
+        needed = [each for each in DIMENSIONS if all_repeats or each.among(columns)]
+        tasks = [partial(self._lookup, each, each.among(columns)) for each in needed]
         lines = conform(self._silver[SALES], SALES_NAMES)
-        return self.resolve(lines, columns).selectExpr(*columns)
-
-    def resolve(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Repeat each line for its matches in both dimensions, and add their ``columns``."""
-        tasks = [partial(self._lookup, each, each.among(columns)) for each in DIMENSIONS]
-        return enrich(lines, *in_parallel(self._silver.spark, tasks))
+        return enrich(lines, *in_parallel(self._silver.spark, tasks)).selectExpr(*columns)
 
     def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:
         if dimension.key in columns or dimension in self._keyed:
@@ -208,7 +206,7 @@ class StoredStar(Star):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._warehouse.read(dimension.table, self._release)
 
-    def sales(self, *columns: str) -> DataFrame:
+    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
         attributes = [name for name in columns if name not in FACT_SALES.columns]
         needed = [each for each in DIMENSIONS if each.among(attributes)]
         tasks = [partial(self._lookup, each, each.among(attributes)) for each in needed]

@@ -39,17 +39,18 @@ def star_views(name: Callable[[Table], str]) -> dict[Table, str]:
     """The query behind each view, in order of dependency. ``name`` gives a table's SQL name."""
     unknown = literal(UNKNOWN)
     gender = f"coalesce(nullif(cst_gndr, {unknown}), gen, {unknown})"
+    current_products = f"(SELECT * FROM {name(PRODUCTS.silver)} WHERE prd_end_dt IS NULL)"
+    product_rank = f"struct(prd_start_dt, {_match_key('prd_key')} AS number, prd_id)"
     customers = f"""
-        SELECT {_renamed(CUSTOMER_NAMES, cst_gndr=gender)}
-        FROM {name(CUSTOMERS.silver)}
+        SELECT slice, {_renamed(CUSTOMER_NAMES, cst_gndr=gender)}
+        FROM ({_sliced(name(CUSTOMERS.silver), "cst_id")})
         LEFT JOIN {name(DEMOGRAPHICS.silver)} AS person ON {_matches("cst_key", "person.cid")}
         LEFT JOIN {name(LOCATIONS.silver)} AS place ON {_matches("cst_key", "place.cid")}
     """
     products = f"""
-        SELECT {_renamed(PRODUCT_NAMES)}
-        FROM {name(PRODUCTS.silver)}
+        SELECT slice, {_renamed(PRODUCT_NAMES)}
+        FROM ({_sliced(current_products, product_rank)})
         LEFT JOIN {name(CATEGORIES.silver)} ON {_matches("cat_id", "id")}
-        WHERE prd_end_dt IS NULL
     """
     facts = f"""
         SELECT {", ".join(FACT_SALES.columns)}
@@ -66,39 +67,46 @@ def star_views(name: Callable[[Table], str]) -> dict[Table, str]:
     }
 
 
-def _numbered(members: str, dimension: Dimension, order_by: Sequence[str]) -> str:
-    """Number rows 1..N in one query, without sending them through a single task.
+def _sliced(table: str, sort_key: str) -> str:
+    """The table with a ``slice`` number that rises with ``sort_key`` and spreads the rows evenly.
 
     The sort keys with the smallest hashes are a repeatable sample. They serve as fences between
-    slices, which each row locates by binary search. Rows are numbered within their slice, after
-    the rows of all earlier slices.
+    the slices, and each row finds its place among them by binary search.
+    """
+    sample = f"""
+        SELECT {sort_key} AS fence FROM {table}
+        ORDER BY xxhash64(fence), fence LIMIT {2**_SLICE_BITS - 1}
     """
     steps = ", ".join(str(2**bit) for bit in reversed(range(_SLICE_BITS)))
-    sort_key = ", ".join(f"{column} AS by_{index}" for index, column in enumerate(order_by))
+    search = f"""
+        aggregate(array({steps}), 0, (low, step) ->
+            if(get(fences, low + step - 1) <= sort_key, low + step, low))
+    """
+    fences = f"(SELECT sort_array(collect_list(fence)) FROM ({sample}))"
+    # Named only once, the fences are inlined into the search instead of being copied into each row.
+    return f"""
+        SELECT * EXCEPT (fences), transform(array({sort_key}), sort_key -> {search})[0] AS slice
+        FROM (SELECT *, {fences} AS fences FROM {table})
+    """
+
+
+def _numbered(members: str, dimension: Dimension, order_by: Sequence[str]) -> str:
+    """Number rows 1..N without sending them through a single task.
+
+    Rows are numbered within their slice, after the rows of all earlier slices. Only the table
+    with one count per slice is summed in one place and broadcast.
+    """
     return f"""
-        WITH members AS (SELECT *, struct({sort_key}) AS sort_key FROM ({members})),
-        sampled AS (
-            SELECT sort_key FROM members
-            ORDER BY xxhash64(sort_key), sort_key LIMIT {2**_SLICE_BITS - 1}
-        ),
-        fenced AS (
-            SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM sampled) AS fences
-            FROM members
-        ),
-        sliced AS (
-            SELECT * EXCEPT (fences), aggregate(array({steps}), 0, (low, step) ->
-                if(try_element_at(fences, low + step) <= sort_key, low + step, low)) AS slice
-            FROM fenced
-        ),
+        WITH members AS ({members}),
         offsets AS (
             SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS rows_before
-            FROM sliced GROUP BY slice
+            FROM members GROUP BY slice
         )
         SELECT /*+ BROADCAST(offsets) */
-            rows_before + row_number() OVER (PARTITION BY slice ORDER BY sort_key)
+            rows_before + row_number() OVER (PARTITION BY slice ORDER BY {", ".join(order_by)})
                 AS {dimension.key},
             {", ".join(dimension.attributes)}
-        FROM sliced LEFT JOIN offsets USING (slice)
+        FROM members LEFT JOIN offsets USING (slice)
     """
 
 

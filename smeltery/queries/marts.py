@@ -94,6 +94,11 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.shipping_performance(star_of(spark, data_dir))
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines and the money that await shipment, day by day."""
+    return orders.order_backlog(silver_of(spark, data_dir)[SALES])
+
+
 def margin_at_historical_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin at the product cost that was valid on each order date."""
     silver = silver_of(spark, data_dir)

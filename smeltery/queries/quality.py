@@ -8,7 +8,7 @@ from smeltery.loads.gold import publish_star
 from smeltery.plans import audits, quality
 from smeltery.plans.star import DerivedStar
 from smeltery.queries.inputs import EXTRACTED_AT, fresh_warehouse, layers_of, silver_of
-from smeltery.schemas import SALES
+from smeltery.schemas import PRODUCTS, SALES
 from smeltery.sources.layers import read_extract
 
 
@@ -18,7 +18,7 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star, then check by name that it exists, is complete and that its keys resolve."""
+    """Publish the star, then check by name that it is complete and that its keys resolve."""
     warehouse = fresh_warehouse(spark, in_catalog=True)
     publish_star(warehouse, silver_of(spark, data_dir))
     report = quality.gold_report(spark, warehouse.catalog.name)
@@ -60,6 +60,16 @@ def check_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_sales(silver_of(spark, data_dir))
 
 
+def check_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that were sent more than once, and the money that their copies add."""
+    return quality.repeated_sales(read_extract(spark, data_dir)[SALES])
+
+
+def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or on the order date."""
+    return quality.contradictory_orders(silver_of(spark, data_dir))
+
+
 def check_future_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP customers born in the future, before and after cleansing."""
     return quality.future_birthdates(*layers_of(spark, data_dir), EXTRACTED_AT)
@@ -85,6 +95,11 @@ def erp_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.erp_key_coverage(silver_of(spark, data_dir))
 
 
+def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched customer and product keys that are only misspelled, with their likely match."""
+    return audits.near_miss_keys(silver_of(spark, data_dir))
+
+
 def location_id_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats of the location ids, before and after cleansing."""
     return audits.location_id_patterns(*layers_of(spark, data_dir))
@@ -106,6 +121,16 @@ def sales_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sales_repairs(read_extract(spark, data_dir)[SALES])
 
 
+def sales_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order, shipping and due dates cleansing blanks, by kind of fault."""
+    return audits.sales_date_outcomes(read_extract(spark, data_dir)[SALES])
+
+
+def product_end_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the source's end dates, which cleansing discards, agree with the derived ones."""
+    return audits.product_end_dates(read_extract(spark, data_dir)[PRODUCTS])
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that stand twice in a dimension, with the sales that they inflate."""
     return audits.join_fanout(silver_of(spark, data_dir))

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, to test them against.
 
-Each lies in ``sql/<name>.sql`` and reads the data folder's tables by name. A first line
+Each lies in ``sql/<name>.sql`` and reads the data folder's tables by name. A line
 ``-- uses: a, b`` lets a statement read other statements as if they were tables. ``${name}``
 repeats a statement in place, where it reads the tables that an enclosing ``WITH`` substitutes.
 """
@@ -13,21 +13,16 @@ from importlib import resources
 _FOLDER = resources.files(__package__) / "sql"
 
 
-def has_reference_sql(name: str) -> bool:
-    """Whether SQL can state the job's result. For estimates and models it cannot."""
-    return (_FOLDER / f"{name}.sql").is_file()
-
-
 def reference_sql(name: str) -> str:
     """A statement together with all that it uses, as one query."""
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
         text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
-        uses = re.match(r"-- uses: (.*)", text)
-        for used in uses[1].split(", ") if uses else []:
-            if used not in steps:
-                include(used)
+        for line in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
+            for used in line.split(", "):
+                if used not in steps:
+                    include(used)
         text = re.sub(r"\$\{(\w+)\}", lambda inlined: reference_sql(inlined[1]), text)
         steps[step] = f"{step} AS (\n{text})"
 

@@ -11,7 +11,7 @@ from smeltery.plans.star import DIMENSIONS, Dimension, product_rows
 from smeltery.queries.inputs import delivery_of, fresh_warehouse, silver_of
 from smeltery.schemas import CUSTOMERS, FACT_SALES, LOAD_TIME, SALES, Feed
 from smeltery.session import in_parallel, scratch_path
-from smeltery.sources.feeds import count_files
+from smeltery.sources.feeds import read_feed
 from smeltery.sources.layers import read_extract
 from smeltery.streaming import customers, sales
 from smeltery.streaming.inbox import replay
@@ -22,7 +22,8 @@ _BATCHES = 3
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales that result from ingesting the delivered CSV files one batch at a time."""
     warehouse, source_dir = fresh_warehouse(spark), delivery_of(spark, data_dir, SALES)
-    files_per_batch = math.ceil(count_files(spark, source_dir, SALES) / _BATCHES) or 1
+    files = read_feed(spark, source_dir, SALES, missing_ok=True).inputFiles()
+    files_per_batch = math.ceil(len(files) / _BATCHES) or 1
     sales.ingest_sales_files(warehouse, source_dir, files_per_batch).awaitTermination()
     return warehouse.read(SALES.silver).drop(LOAD_TIME)
 

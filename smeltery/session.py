@@ -1,4 +1,4 @@
-"""The Spark session, the shared work folder and concurrent job submission."""
+"""The Spark session, the shared scratch folder and concurrent job submission."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,19 +18,26 @@ from smeltery.sources.files import Location
 
 T = TypeVar("T")
 
+# None of these changes a result, so the library also runs in a session that lacks them.
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column operation slows planning severalfold.
+    # Recording call sites and rendering each plan in full slow planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # The JVM never compiles a longer method, so Spark had better generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates more classes than the default cache holds, and streams should share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A megabyte of Parquet holds some 100,000 order lines, which is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
-_work_folders: dict[tuple[str, str], Location] = {}
-_work_folder_lock = threading.Lock()
+_scratch_folders: dict[tuple[str, str], Location] = {}
+_scratch_folder_lock = threading.Lock()
+_scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
 
 
 def build_session(
@@ -45,15 +53,30 @@ def build_session(
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name an unused folder that every executor can reach.
 
-    It lies in a folder of this application's own beneath ``spark.checkpoint.dir``, and that
-    folder is removed when the application ends.
+    It lies in a folder of this application's own beneath ``spark.checkpoint.dir``. That folder is
+    removed when the application ends, or sooner by an enclosing ``scratch_scope``.
     """
-    with _work_folder_lock:
+    return f"{_scoped_folder.get() or _scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends, so long runs don't hoard them."""
+    with _scratch_folder(spark).temporary_folder("scope") as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> Location:
+    with _scratch_folder_lock:
         shared = _checkpoint_dir(spark)
         owner = (spark.sparkContext.applicationId, shared)
-        if owner not in _work_folders:
-            _work_folders[owner] = Location(spark, shared).new_temporary_folder("smeltery")
-        return f"{_work_folders[owner]}/{label}-{uuid.uuid4().hex}"
+        if owner not in _scratch_folders:
+            _scratch_folders[owner] = Location(spark, shared).new_folder_until_exit("smeltery")
+        return _scratch_folders[owner]
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -63,17 +86,17 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    local = Location(spark, f"file://{tempfile.gettempdir()}").new_temporary_folder("smeltery")
+    local = Location(spark, f"file://{tempfile.gettempdir()}").new_folder_until_exit("smeltery")
     context.setCheckpointDir(str(local))
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them back, by default in their session.
 
     This cuts the lineage in a way that survives the loss of any executor.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -93,7 +116,10 @@ def started(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> Iterator[l
 
     tasks = list(tasks)
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), task) for task in tasks]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), task)
+            for task in tasks
+        ]
         try:
             yield futures
         finally:

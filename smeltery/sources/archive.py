@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.schemas import FEEDS, Feed
@@ -12,7 +12,7 @@ from smeltery.sources.feeds import folder_label
 from smeltery.sources.files import Location
 
 ARCHIVE_DDL = "file_name string, line_no bigint, feed string, line_text string"
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 500_000
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -37,18 +37,17 @@ def restore_delivery(
         F.coalesce("feed", F.lit("")).alias("feed"),
         F.coalesce(folder_label("file_name"), F.lit("")).alias("file"),
         F.expr(f"line_no div {lines_per_part:d} AS part"),
+        F.expr("line_no != 1 AS is_data"),
         "line_no",
         "line_text",
     )
-    headers = lines.groupBy(*part).agg(
-        F.expr("max(if(line_no = 1, line_text, '')) AS line_text"),
-    )
+    header_first = ["is_data", "line_no"]
+    position = F.row_number().over(Window.partitionBy(*part).orderBy(*header_first))
+    text = r"if(position = 1 AND is_data, concat('\n', line_text), line_text)"
     (
-        lines.where("line_no != 1")
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
-        .select(*part, "line_text")
+        lines.withColumn("position", position)
+        .sortWithinPartitions(*part, *header_first)
+        .selectExpr(*part, f"{text} AS line_text")
         .write.partitionBy(*part)
         .options(lineSep="\n", maxRecordsPerFile=0)
         .text(source_dir)

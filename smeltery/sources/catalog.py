@@ -15,7 +15,7 @@ _current_database_lock = threading.Lock()
 
 
 class Catalog:
-    """One database per layer, named ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``."""
+    """A database per layer, named ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str) -> None:
         self._spark = spark
@@ -48,7 +48,10 @@ class Catalog:
             f"USING parquet PARTITIONED BY (load_id) LOCATION {location}"
         )
         if loads:
-            partitions = " ".join(f"PARTITION (load_id = {literal(load)})" for load in loads)
+            partitions = " ".join(
+                f"PARTITION (load_id = {literal(load)}) LOCATION {literal(f'{self._root}/{load}')}"
+                for load in loads
+            )
             self._spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partitions}")
         self._spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} AS "

@@ -2,48 +2,29 @@
 
 The feeds are not quoted: each comma separates fields, and the first line of a file is its header.
 They are read as lines of text because Spark's CSV reader skips blank lines silently and checks
-only the columns that a query happens to select. Large files are still split across tasks.
+only the columns that a query happens to select. Parsing takes one pass and no shuffle, and large
+files are split across tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+import re
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_field
-from smeltery.functions.quoting import identifier, one_of
+from smeltery.functions.quoting import identifier
+from smeltery.operators.ordering import POSITION_BITS
 from smeltery.schemas import MAX_TEXT_LENGTH, Feed
 from smeltery.sources.files import Location, glob_escape
 
 _LINE_SCHEMA = "value string"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LABELLED_PART = "/file=(@[^/]*)/.*"
 
 
-@dataclass(frozen=True)
-class ParsedFeed:
-    """The data lines of some files, split into typed rows and rejected lines."""
-
-    rows: DataFrame
-    rejects: DataFrame
-    file_count: int
-    data_lines: int
-
-
-def feed_pattern(feed: Feed) -> str:
-    """Where a feed's files lie in a source folder, as a glob that ignores letter case.
-
-    They are called ``<stem>*.csv``, possibly gzipped, or lie anywhere in a folder ``<stem>``.
-    """
-    names = f"{feed.file_stem}{{,*.csv,*.csv.gz}}"
-    any_case = "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in names)
-    return f"{feed.folder}/{any_case}"
-
-
-@contextmanager
 def read_feed(
     spark: SparkSession,
     source_dir: str,
@@ -51,70 +32,92 @@ def read_feed(
     *,
     required_column: str | None = None,
     missing_ok: bool = False,
-) -> Iterator[ParsedFeed]:
-    """Parse a feed's files in ``source_dir``. See ``parse_lines``.
+) -> DataFrame:
+    """The data lines of a feed's files in ``source_dir``, as ``parse_lines`` describes them.
 
-    A feed without files is an error unless ``missing_ok``, which treats it as empty.
+    A feed without files is an error unless ``missing_ok``, which treats it as empty. The result
+    belongs to a session with ``line_settings``, so store it before joining it to other tables.
     """
-    lines = _with_origin(_open_files(spark, source_dir, feed, missing_ok))
-    with parse_lines(lines, feed, required_column) as parsed:
-        yield parsed
-
-
-def count_files(spark: SparkSession, source_dir: str, feed: Feed) -> int:
-    """The number of files, or parts of files, that a feed has in ``source_dir``."""
-    return len(_open_files(spark, source_dir, feed, missing_ok=True).inputFiles())
+    reader = _session_with(spark, frozenset((spark.conf.getAll | line_settings(spark)).items()))
+    lines = _with_origin(_open_files(reader, source_dir, feed, missing_ok))
+    return parse_lines(lines, feed, required_column)
 
 
 def stream_lines(
     spark: SparkSession, source_dir: str, feed: Feed, files_per_batch: int
 ) -> DataFrame:
-    """The lines of a feed's files as they land. Hand each batch to ``parse_lines``."""
+    """The lines of a feed's files as they land.
+
+    Start the stream with ``line_settings``, and hand each batch to ``parse_lines``.
+    """
     reader = spark.readStream.schema(_LINE_SCHEMA)
     reader = reader.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _with_origin(reader.text(f"{glob_escape(source_dir)}/{feed_pattern(feed)}"))
+    return _with_origin(reader.text(f"{glob_escape(source_dir)}/{_file_pattern(feed)}"))
 
 
-@contextmanager
-def parse_lines(
-    lines: DataFrame, feed: Feed, required_column: str | None = None
-) -> Iterator[ParsedFeed]:
-    """Validate every field of every line. Use the result inside the ``with`` block only.
+def line_settings(spark: SparkSession) -> dict[str, str]:
+    """The session settings under which lines are parsed.
 
-    A line is rejected for the first of ``field_count``, ``too_long``, ``bad_value`` and, where
-    ``required_column`` is empty, ``missing_key``.
+    A header is told by its position, since data can look just like it. With these settings no
+    task reads two files, so the header is the first line of the task that starts a file.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        # Lets a task write rows and rejects side by side instead of sorting them apart.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
 
-    Headers are told by position, not by content. The parsed lines are cached, which parses them
-    once for both outputs and pins how files are split, so a block that is lost with its executor
-    comes back with the same positions. One summary row per file is collected.
+
+def parse_lines(lines: DataFrame, feed: Feed, required_column: str | None = None) -> DataFrame:
+    """Drop the headers and validate every field of every other line.
+
+    Gives the feed's typed columns and those of its quarantine, which are null for a good line.
+    The ``reason`` of a reject is the first of ``field_count``, ``too_long``, ``bad_value`` and,
+    where ``required_column`` is empty, ``missing_key``.
     """
-    positioned = lines.withColumn("position", F.monotonically_increasing_id())
-    parsed = _validate(positioned, feed, required_column).persist()
-    try:
-        files = (
-            parsed.groupBy("path")
-            .agg(
-                F.expr("min(position) FILTER (WHERE in_first_split) AS header"),
-                F.expr("count(*) - 1 AS data_lines"),
-            )
-            .select(_file_name(feed).alias("name"), "header", "data_lines")
-            .collect()
-        )
-        data = parsed.where(f"NOT {one_of('position', (file.header for file in files))}")
-        yield ParsedFeed(
-            rows=data.where("reason IS NULL").selectExpr(*feed.bronze.columns),
-            rejects=data.where("reason IS NOT NULL").select(
-                F.lit(feed.name).alias("feed"),
-                _file_name(feed).alias("file_name"),
-                "line_text",
-                "field_count",
-                "reason",
-            ),
-            file_count=len({file.name for file in files}),
-            data_lines=sum(file.data_lines for file in files),
-        )
-    finally:
-        parsed.unpersist()
+    spark = lines.sparkSession
+    if any(spark.conf.get(key, None) != value for key, value in line_settings(spark).items()):
+        raise ValueError("Headers can only be told apart in a session with line_settings.")
+    is_header = f"starts_file AND monotonically_increasing_id() % {2**POSITION_BITS} = 0"
+
+    types = feed.bronze.types
+    raw_fields = [f"get(fields, {index}) AS raw_{name}" for index, name in enumerate(types)]
+    evidence = {
+        "feed": F.lit(feed.name),
+        "file_name": _file_name(feed),
+        "line_text": F.col("line_text"),
+        "field_count": F.col("field_count"),
+    }
+    return (
+        lines.where(f"NOT ({is_header})")
+        .selectExpr("*", "split(line_text, ',') AS fields")
+        .selectExpr("*", "size(fields) AS field_count", *raw_fields)
+        .withColumns({name: parse_field(f"raw_{name}", kind) for name, kind in types.items()})
+        .withColumn("reason", _reason(types, required_column))
+        .withColumns({name: F.when(is_rejected(), value) for name, value in evidence.items()})
+        .selectExpr(*types, *feed.quarantine.columns)
+    )
+
+
+def is_rejected() -> Column:
+    """Whether a parsed line belongs in the quarantine."""
+    return F.expr("reason IS NOT NULL")
+
+
+def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The typed rows among parsed lines."""
+    return parsed.where(~is_rejected()).selectExpr(*feed.bronze.columns)
+
+
+def rejected_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The rejects among parsed lines, with their file and reason."""
+    return parsed.where(is_rejected()).selectExpr(*feed.quarantine.columns)
+
+
+def count_files(parsed: DataFrame) -> int:
+    """The number of files behind ``read_feed``. All parts of a file count as one."""
+    return len({re.sub(_LABELLED_PART, r"/\1", path) for path in parsed.inputFiles()})
 
 
 def folder_label(file_name: Column | str) -> Column:
@@ -129,7 +132,7 @@ def folder_label(file_name: Column | str) -> Column:
 
 def _file_name(feed: Feed) -> Column:
     """The name by which the source knows the file at ``path``."""
-    label = F.regexp_extract("path", "/file=(@[^/]*)/", 1)
+    label = F.regexp_extract("path", _LABELLED_PART, 1)
     relative_path = F.regexp_extract("path", f".*/({feed.folder}/.*)", 1)
     escaped = F.when(label != "", F.translate(label, "~@", "%")).otherwise(
         F.replace(relative_path, F.lit("+"), F.lit("%2B"))
@@ -137,10 +140,29 @@ def _file_name(feed: Feed) -> Column:
     return F.url_decode(escaped)
 
 
+def _file_pattern(feed: Feed) -> str:
+    """Where a feed's files lie in a source folder, as a glob that ignores letter case.
+
+    They are called ``<stem>*.csv``, possibly gzipped, or lie anywhere in a folder ``<stem>``.
+    """
+    names = f"{feed.file_stem}{{,*.csv,*.csv.gz}}"
+    any_case = "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in names)
+    return f"{feed.folder}/{any_case}"
+
+
+@lru_cache(maxsize=4)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """A second session of the same application, so that the caller's settings stay as they are."""
+    session = spark.newSession()
+    for key, value in settings - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def _open_files(spark: SparkSession, source_dir: str, feed: Feed, missing_ok: bool) -> DataFrame:
     source = Location(spark, source_dir)
-    paths = [f"{glob_escape(str(source))}/{feed_pattern(feed)}"]
-    if source.last_match(feed_pattern(feed)) is None:
+    paths = [f"{glob_escape(str(source))}/{_file_pattern(feed)}"]
+    if source.last_match(_file_pattern(feed)) is None:
         if not missing_ok:
             raise FileNotFoundError(f"No {feed.folder}/{feed.file_stem}*.csv in {source}")
         paths = []
@@ -151,39 +173,18 @@ def _with_origin(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         "_metadata.file_path AS path",
-        "_metadata.file_block_start = 0 AS in_first_split",
+        "_metadata.file_block_start = 0 AS starts_file",
     )
 
 
-def _validate(lines: DataFrame, feed: Feed, required_column: str | None) -> DataFrame:
-    """Add the typed columns and the reason for rejection; only rejects keep their text."""
-    types = feed.bronze.types
-    too_long = [
-        f"length(raw_{name}) > {MAX_TEXT_LENGTH}" for name in types if types[name] == "string"
-    ]
-    unconverted = [
-        f"(raw_{name} != '' AND {name} IS NULL)" for name in types if types[name] != "string"
-    ]
+def _reason(types: dict[str, str], required_column: str | None) -> Column:
+    texts = [name for name, kind in types.items() if kind == "string"]
+    too_long = [f"length(raw_{name}) > {MAX_TEXT_LENGTH}" for name in texts]
+    unconverted = [f"(raw_{name} != '' AND {name} IS NULL)" for name in types if name not in texts]
     keyless = f"{identifier(required_column)} IS NULL" if required_column else "false"
-    reason = f"""
+    return F.expr(f"""
         CASE WHEN field_count != {len(types)} THEN 'field_count'
              WHEN {" OR ".join(too_long) or "false"} THEN 'too_long'
              WHEN {" OR ".join(unconverted) or "false"} THEN 'bad_value'
              WHEN {keyless} THEN 'missing_key' END
-    """
-    raw_fields = [f"get(fields, {index}) AS raw_{name}" for index, name in enumerate(types)]
-    return (
-        lines.selectExpr("*", "split(line_text, ',') AS fields")
-        .selectExpr("*", "size(fields) AS field_count", *raw_fields)
-        .withColumns({name: parse_field(f"raw_{name}", kind) for name, kind in types.items()})
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            *types,
-            "if(reason IS NULL, NULL, line_text) AS line_text",
-            "field_count",
-            "reason",
-            "path",
-            "in_first_split",
-            "position",
-        )
-    )
+    """)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +38,24 @@ class Location:
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
+    def new_folder_until_exit(self, prefix: str) -> Location:
         """Create a fresh subfolder that is removed when the application ends."""
+        folder = self._new_folder(prefix)
+        self._storage.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Create a fresh subfolder that is removed when the ``with`` block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._storage.delete(folder._path, True)
+
+    def _new_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
-        self._storage.deleteOnExit(folder._path)
         return folder
 
     def glob(self, pattern: str) -> list[str]:

@@ -16,10 +16,10 @@ import json
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import one_of
@@ -36,7 +36,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """The files of a table: whole loads, less the files that merges have rewritten since."""
+    """The files of a table: whole loads, less the files that merges have rewritten since.
+
+    A load is the folder of one write, relative to the warehouse's root.
+    """
 
     ddl: str
     loads: list[str] = field(default_factory=list)
@@ -76,6 +79,19 @@ class Change:
         """A change that leaves the table with its declared columns and no rows."""
         return cls(table, Contents(table.ddl))
 
+    def derived_from(self, release: Release) -> Change:
+        """The same change, to be refused if the table has moved on since ``release``."""
+        return replace(self, based_on=release.contents(self.table))
+
+    def added_to(self, release: Release, retire: Sequence[str] = ()) -> Change:
+        """Add the rows to those that the table has in ``release``, less the files to ``retire``."""
+        base = release.contents(self.table)
+        if base.ddl != self.table.ddl:
+            raise TypeError(f"{self.table} is stored as ({base.ddl}); replace it to change that")
+        loads = [*base.loads, *self.contents.loads]
+        contents = Contents(base.ddl, loads, [*base.retired_files, *retire])
+        return replace(self, contents=contents, based_on=base)
+
 
 class Warehouse:
     """The tables beneath one root folder on shared storage.
@@ -112,39 +128,52 @@ class Warehouse:
         release = release or self.release()
         if table not in release:
             raise LookupError(f"{table} does not exist in {self.root}")
-        return self._open(table, release.contents(table))
+        return self._open(release.contents(table))
 
     def preview(self, change: Change) -> DataFrame:
         """The rows that the table will have once the change is published."""
-        return self._open(change.table, change.contents)
+        return self._open(change.contents)
 
-    def define(self, *tables: Table) -> None:
-        """Create those of the tables that don't exist yet, without rows."""
+    def define(self, *tables: Table, reset: bool = False) -> None:
+        """Create the tables without rows. Those that exist are left alone, unless ``reset``."""
         release = self.release()
-        missing = {table: Contents(table.ddl) for table in tables if table not in release}
-        if missing:
-            self.publish(*(Change(table, empty, based_on=empty) for table, empty in missing.items()))
+        wanted = [table for table in tables if reset or table not in release]
+        if wanted:
+            self.publish(*(Change.emptying(table).derived_from(release) for table in wanted))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full and return its stored rows. A failure keeps the old ones."""
         return self.read(table, self.publish(self.stage(table, rows)))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that merges or streams have scattered over many small files."""
+        release = self.release()
+        rows = self.read(table, release).hint("rebalance")
+        self.publish(self.stage(table, rows).derived_from(release))
+
     def stage(self, table: Table, rows: DataFrame) -> Change:
         """Write a full replacement of the table. Columns are matched by name."""
-        load, row_count = self._write(table, rows)
-        return Change(table, Contents(table.ddl, [load]), row_count)
-
-    def stage_append(
-        self, table: Table, rows: DataFrame, onto: Release, retire: Sequence[str] = ()
-    ) -> Change:
-        """Write rows to add to the table, optionally in place of some of its files."""
-        base = onto.contents(table)
-        if base.ddl != table.ddl:
-            raise TypeError(f"{table} is stored as ({base.ddl}); replace it to change its schema")
-        load, row_count = self._write(table, rows)
-        loads = [*base.loads, load] if row_count else base.loads
-        contents = Contents(table.ddl, loads, [*base.retired_files, *retire])
-        return Change(table, contents, row_count, based_on=base)
+        load, written = _new_load(table), Observation()
+        rows = _declared_columns(table, rows).observe(written, F.expr("count(*) AS rows"))
+        rows.write.parquet(f"{self.root}/{load}")
+        return _replacement(table, load, written.get["rows"])
+
+    def stage_with_rejects(
+        self, table: Table, quarantine: Table, rows: DataFrame, is_rejected: Column
+    ) -> tuple[Change, Change]:
+        """Write replacements of a table and of its quarantine in one pass over ``rows``.
+
+        ``rows`` has the columns of both. Each goes to a subfolder of the same load.
+        """
+        both = Table(table.layer, table.name, f"{table.ddl}, {quarantine.ddl}, rejected boolean")
+        rows = _declared_columns(both, rows.withColumn("rejected", is_rejected))
+        load, written = _new_load(table), Observation()
+        counts = F.expr("count_if(NOT rejected) AS rows"), F.expr("count_if(rejected) AS rejects")
+        rows.observe(written, *counts).write.partitionBy("rejected").parquet(f"{self.root}/{load}")
+        return (
+            _replacement(table, f"{load}/rejected=false", written.get["rows"]),
+            _replacement(quarantine, f"{load}/rejected=true", written.get["rejects"]),
+        )
 
     def publish(self, *changes: Change, batches: Mapping[str, int] | None = None) -> Release:
         """Make the changes visible all at once, together with the progress of streams."""
@@ -182,33 +211,36 @@ class Warehouse:
         Loads that are still being written are among them. Each name starts with its UTC start
         time, so keep those younger than the longest load or query.
         """
-        release = self.release()
         live = {
-            self._folder(table, load)
-            for table in self.tables(release)
-            for load in release.contents(table).loads
+            f"{self.root}/{load.partition('/rejected=')[0]}"
+            for contents in self.release().tables.values()
+            for load in contents.loads
         }
         return [folder for folder in self.root.glob("*/*/load_id=*") if folder not in live]
 
-    def _open(self, table: Table, contents: Contents) -> DataFrame:
-        folders = [glob_escape(self._folder(table, load)) for load in contents.loads]
+    def _open(self, contents: Contents) -> DataFrame:
+        folders = [glob_escape(f"{self.root}/{load}") for load in contents.loads]
         rows = self.spark.read.schema(contents.ddl).parquet(*folders)
         return rows.where(contents.file_filter) if contents.retired_files else rows
 
     def _register(self, table: Table, contents: Contents) -> None:
         self.catalog.publish_table(table, contents.loads, contents.file_filter)
 
-    def _folder(self, table: Table, load: str) -> str:
-        return f"{self.root}/{table.layer}/{table.name}/load_id={load}"
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, int]:
-        rows = rows.selectExpr(*table.columns)
-        if dict(rows.dtypes) != table.types:
-            raise TypeError(f"{table} is declared as ({table.ddl}), not {rows.dtypes}")
-        load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(self._folder(table, load))
-        return load, written.get["rows"]
+
+def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
+    rows = rows.selectExpr(*table.columns)
+    if dict(rows.dtypes) != table.types:
+        raise TypeError(f"{table} is declared as ({table.ddl}), not {rows.dtypes}")
+    return rows
+
+
+def _new_load(table: Table) -> str:
+    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{table.layer}/{table.name}/load_id={load_id}"
+
+
+def _replacement(table: Table, load: str, row_count: int) -> Change:
+    return Change(table, Contents(table.ddl, [load] if row_count else []), row_count)
 
 
 def _apply(release: Release, changes: Sequence[Change], batches: Mapping[str, int]) -> Release:

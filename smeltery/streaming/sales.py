@@ -17,7 +17,7 @@ from smeltery.plans.silver import SALES_MEASURES, clean_sales
 from smeltery.plans.star import DIMENSIONS, SALES_NAMES
 from smeltery.schemas import CUSTOMERS, FACT_SALES, LOAD_TIME, PRODUCTS, SALES, Table
 from smeltery.session import in_parallel
-from smeltery.sources.feeds import parse_lines, stream_lines
+from smeltery.sources.feeds import is_rejected, line_settings, parse_lines, stream_lines
 from smeltery.sources.layers import Layer
 from smeltery.sources.warehouse import Change, Release, Warehouse
 from smeltery.streaming.inbox import FILES_PER_BATCH
@@ -30,7 +30,9 @@ DAILY_CATEGORY_SALES = Table(
     "total_quantity bigint",
 )
 SALES_MONITOR = Table(
-    "gold", "sales_monitor", "check_name string, lines_seen bigint, violations bigint, passed boolean"
+    "gold",
+    "sales_monitor",
+    "check_name string, lines_seen bigint, violations bigint, passed boolean",
 )
 
 
@@ -41,19 +43,21 @@ def ingest_sales_files(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Validate and cleanse sales CSV files as they land, and append them to the silver table."""
+    spark, tables = warehouse.spark, (SALES.silver, SALES.delivery_quarantine)
 
     def stage_batch(lines: DataFrame, release: Release) -> list[Change]:
-        with parse_lines(lines, SALES) as parsed:
-            outputs = {
-                SALES.silver: clean_sales(parsed.rows).withColumn(LOAD_TIME, F.localtimestamp()),
-                SALES.delivery_quarantine: label(parsed.rejects, delivery=source_dir),
-            }
-            writes = [partial(warehouse.stage_append, *each, release) for each in outputs.items()]
-            return in_parallel(warehouse.spark, writes)
-
-    warehouse.define(SALES.silver, SALES.delivery_quarantine)
-    stream = stream_lines(warehouse.spark, source_dir, SALES, files_per_batch)
-    return start_stream(stream, warehouse, "sales_files", stage_batch, interval)
+        parsed = label(parse_lines(lines, SALES), delivery=source_dir)
+        # Without a quantity nothing is repaired, so a reject's values cannot overflow.
+        parsed = parsed.withColumn("sls_quantity", F.when(~is_rejected(), F.col("sls_quantity")))
+        cleansed = clean_sales(parsed).withColumn(LOAD_TIME, F.localtimestamp())
+        changes = warehouse.stage_with_rejects(*tables, cleansed, is_rejected())
+        return [change.added_to(release) for change in changes]
+
+    warehouse.define(*tables)
+    lines = stream_lines(spark, source_dir, SALES, files_per_batch)
+    return start_stream(
+        lines, warehouse, "sales_files", stage_batch, interval, settings=line_settings(spark)
+    )
 
 
 def append_facts(
@@ -63,7 +67,8 @@ def append_facts(
     keys = _StoredKeys(warehouse)
 
     def stage_batch(lines: DataFrame, release: Release) -> list[Change]:
-        return [warehouse.stage_append(FACT_SALES, enrich(lines, *keys.lookups(release)), release)]
+        facts = enrich(lines, *keys.lookups(release))
+        return [warehouse.stage(FACT_SALES, facts).added_to(release)]
 
     warehouse.define(FACT_SALES)
     stream = conform(clean_sales(raw_sales), SALES_NAMES)
@@ -87,17 +92,20 @@ def maintain_daily_sales(
             "sls_sales AS total_amount",
             "sls_quantity AS total_quantity",
         )
-        totals = _add_up(warehouse, release, DAILY_CATEGORY_SALES, arrived, ["order_date", "category"])
-        return [warehouse.stage(DAILY_CATEGORY_SALES, totals)]
+        keys = ["order_date", "category"]
+        totals = _add_up(warehouse, release, DAILY_CATEGORY_SALES, arrived, keys)
+        return [warehouse.stage(DAILY_CATEGORY_SALES, totals).derived_from(release)]
 
-    stream = clean_sales(raw_sales).select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
+    warehouse.define(DAILY_CATEGORY_SALES)
+    needed = ["sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"]
+    stream = clean_sales(raw_sales).select(*needed)
     return start_stream(stream, warehouse, "daily_sales", stage_batch, interval)
 
 
 def monitor_sales(
     warehouse: Warehouse, raw_sales: DataFrame, masters: Layer, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep running counts of bad dates, bad measures, unknown keys and repeats in ``SALES_MONITOR``.
+    """Keep running counts of faulty, unmatched and repeated lines in ``SALES_MONITOR``.
 
     Keys are looked up in the silver tables ``masters``. To notice a repeat however far apart its
     copies come, the state store remembers every distinct raw line.
@@ -114,18 +122,23 @@ def monitor_sales(
     def stage_batch(batch: DataFrame, release: Release) -> list[Change]:
         batch.persist()
         try:
-            lines = clean_sales(batch.where("NOT is_first_copy"))
-            lines = enrich(lines, ("sls_cust_id", customers), ("sls_prd_key", products))
-            found = _count_faults(lines, distinct_lines=batch.where("is_first_copy").count())
+            lines = enrich(batch, ("sls_cust_id", customers), ("sls_prd_key", products))
+            found = _count_faults(lines)
             totals = _add_up(warehouse, release, SALES_MONITOR, found, ["check_name"])
-            return [warehouse.stage(SALES_MONITOR, totals.selectExpr("*", "violations = 0 AS passed"))]
+            report = totals.selectExpr("*", "violations = 0 AS passed")
+            return [warehouse.stage(SALES_MONITOR, report).derived_from(release)]
         finally:
             batch.unpersist()
 
-    # Each batch holds all its lines, and one marker row for each line that was never seen before.
-    markers = raw_sales.dropDuplicates().selectExpr("true AS is_first_copy")
-    lines = raw_sales.selectExpr("*", "false AS is_first_copy")
-    stream = lines.unionByName(markers, allowMissingColumns=True)
+    cleansed = clean_sales(raw_sales)
+    verdicts = cleansed.select(
+        "sls_cust_id",
+        "sls_prd_key",
+        ordered_before_delivery(cleansed).offends.alias("is_misdated"),
+        checks.check_measures(cleansed, SALES_MEASURES).offends.alias("is_inconsistent"),
+        F.lit(True).alias("is_line"),
+    )
+    stream = verdicts.unionByName(_first_sightings(raw_sales), allowMissingColumns=True)
     return start_stream(stream, warehouse, "sales_monitor", stage_batch, interval)
 
 
@@ -150,16 +163,32 @@ class _StoredKeys:
         return [(each.line_key, lookup) for each, lookup in zip(DIMENSIONS, self._lookups)]
 
 
-def _count_faults(lines: DataFrame, distinct_lines: int) -> DataFrame:
+def _first_sightings(raw_sales: DataFrame) -> DataFrame:
+    """One marker row for each distinct line of a batch that no earlier batch had.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a line that is
+    sent a billion times doesn't flood one task. In a stream, the clock tells the batches apart.
+    """
+    return (
+        raw_sales.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*raw_sales.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .selectExpr("false AS is_line")
+    )
+
+
+def _count_faults(batch: DataFrame) -> DataFrame:
+    """The violations of each check among the lines and markers of one batch."""
     faults = {
-        "sales_dates": ordered_before_delivery(lines).violation_count,
-        "sales_measures": checks.check_measures(lines, SALES_MEASURES).violation_count,
-        "unknown_customer": checks.check_not_null(lines, "known_customer").violation_count,
-        "unknown_product": checks.check_not_null(lines, "known_product").violation_count,
-        "repeated_line": F.count("*") - distinct_lines,
+        "sales_dates": "count_if(is_misdated)",
+        "sales_measures": "count_if(is_inconsistent)",
+        "unknown_customer": "count_if(is_line) - count(known_customer)",
+        "unknown_product": "count_if(is_line) - count(known_product)",
+        "repeated_line": "count_if(is_line) - count_if(NOT is_line)",
     }
-    counts = lines.agg(
-        F.expr("count(*) AS lines_seen"), *(count.alias(name) for name, count in faults.items())
+    counts = batch.selectExpr(
+        "count_if(is_line) AS lines_seen", *(f"{count} AS {name}" for name, count in faults.items())
     )
     return counts.unpivot("lines_seen", list(faults), "check_name", "violations")
 

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.session import scratch_scope
 from smeltery.sources.warehouse import Change, Release, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data. Unless the session says otherwise it is kept on disk, and each batch
+# uploads only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
 
 
 def start_stream(
@@ -20,12 +31,14 @@ def start_stream(
     name: str,
     stage_batch: Callable[[DataFrame, Release], Sequence[Change]],
     interval: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Publish what ``stage_batch`` makes of each batch, and resume where ``name`` last stopped.
 
     The stream ends once it has caught up, unless an ``interval`` such as ``"1 minute"`` keeps it
     polling. A batch's number is published in the same release as its rows, so a batch that Spark
-    replays after a crash is recognized and not applied twice.
+    replays after a crash is recognized and not applied twice. ``settings`` hold for this stream
+    alone.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +49,8 @@ def start_stream(
         if batch_id == applied:
             # The tables have this batch already, but the state store must still see it.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(warehouse.spark):
             warehouse.publish(*stage_batch(batch, release), batches={name: batch_id})
 
     checkpoint = warehouse.root / f"_streams/{name}"
@@ -44,18 +58,23 @@ def start_stream(
         raise RuntimeError(f"Stream {name} has lost its checkpoint {checkpoint}.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-    with _state_on_disk(warehouse.spark):
+    with _stream_settings(stream.sparkSession, settings or {}):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB, since state that grows with the data would not fit the executors' heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend settings to the session for the moment in which a starting stream copies them."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in (*_STATE_DEFAULTS, *settings)}
+        defaults = {key: value for key, value in _STATE_DEFAULTS.items() if before[key] is None}
+        try:
+            for key, value in {**defaults, **settings}.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -74,7 +74,9 @@ def csv_line(row: Sequence) -> str:
     return ",".join("" if value is None else str(value) for value in row)
 
 
-def write_data_folder(folder: Path, tables: Mapping[str, Sequence], base: Path | None = None) -> str:
+def write_data_folder(
+    folder: Path, tables: Mapping[str, Sequence], base: Path | None = None
+) -> str:
     """Write a data folder with the given rows, after those of the folder ``base``."""
     for name, ddl in DATA_FOLDER_TABLES.items():
         table = arrow_table(ddl, tables.get(name, []))
@@ -94,9 +96,9 @@ def run_sql(data_dir: Path | str, query: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

@@ -19,11 +19,13 @@ from tests.helpers import csv_line
 _IDS = [*range(-1, 30), 2**40]
 _NUMBERS = [f"K{n}" for n in range(25)]
 _PRODUCTS = ["P1", "p1 ", " P1", "P2", "P3", "P4", "Pé", "P😀", "P￿", ""]
+_CATEGORY_CODES = ["AA-BB", "aa-bb", "CC-DD"]
 _DAYS = ["2020-02-29", "2023-12-31", "2024-01-01", "2024-02-29", "2025-06-01"]
 _MOMENTS = [f"{day} {time}" for day in _DAYS for time in ("00:00:00", "13:30:00")]
 _INT_DAYS = [20200229, 20231231, 20240101, 20240228, 20240229, 20240301, 20241105, 20250228]
 _BAD_INT_DAYS = [0, -2024011, 2024011, 202401011, 20230229, 20241301, 10000101, 15821010, 99991231]
-_BAD_FIELDS = [" 7 ", "+7", "7.0", "1e3", "\t7", " ", "٧", "9" * 20, "x" * 51, "😀" * 50, '"a"', "a\rb"]
+_ODD_NUMBERS = [" 7 ", "+7", "7.0", "1e3", "\t7", " ", "٧", "9" * 20]
+_ODD_TEXTS = ["x" * 51, "😀" * 50, '"a"', "a\rb"]
 _BAD_DATES = ["2023-02-29", "0000-01-01", "0001-01-01", " 2024-01-01 ", "2024-01-01 24:00:00"]
 
 _VALUES = {
@@ -38,7 +40,7 @@ _VALUES = {
     ],
     PRODUCTS: [
         _IDS,
-        [*(f"{code}-{n}" for code in ("AA-BB", "aa-bb", "CC-DD") for n in _PRODUCTS), "AB", "", " "],
+        [*(f"{code}-{n}" for code in _CATEGORY_CODES for n in _PRODUCTS), "AB", "", " "],
         ["Lamp", " Lamp", "Lamp ", ""],
         [-5, 0, 7, 2_000_000_000],
         ["M", "r ", " T", "S", "Road"],
@@ -97,7 +99,8 @@ def _rows(random: Random, feed) -> list[tuple]:
 def _corrupt(random: Random, row: tuple) -> str:
     fields = list(row)
     if random.random() < 0.3:
-        fields[random.randrange(len(fields))] = random.choice(_BAD_FIELDS + _BAD_DATES)
+        odd_value = random.choice(_ODD_NUMBERS + _ODD_TEXTS + _BAD_DATES)
+        fields[random.randrange(len(fields))] = odd_value
     if random.random() < 0.1:
         fields = random.choice([[], fields[1:], [*fields, ""]])
     return csv_line(fields) + random.choice(["", "", "\r", "\r", "\r\r"])

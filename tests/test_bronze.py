@@ -1,4 +1,4 @@
-"""Reading CSV feeds and loading them. All lines are made up, and the bad ones are so on purpose."""
+"""Reading CSV feeds and loading them. All lines are made up, and some are corrupted on purpose."""
 
 import gzip
 from random import Random
@@ -9,8 +9,14 @@ from smeltery.loads.audit import AuditLog
 from smeltery.loads.bronze import RejectLimitError, load_bronze, rejected_lines
 from smeltery.schemas import CATEGORIES, DEMOGRAPHICS, LOCATIONS
 from smeltery.sources.archive import ARCHIVE_DDL, restore_delivery
-from smeltery.sources.feeds import read_feed
-from tests.helpers import bag, frame, settings, write_feed
+from smeltery.sources.feeds import (
+    accepted_rows,
+    count_files,
+    parse_lines,
+    read_feed,
+    rejected_rows,
+)
+from tests.helpers import bag, frame, plan_of, settings, write_feed
 
 
 def test_every_line_is_either_a_row_or_a_reject(spark, tmp_path):
@@ -29,27 +35,40 @@ def test_every_line_is_either_a_row_or_a_reject(spark, tmp_path):
     }
     write_feed(tmp_path, DEMOGRAPHICS, [*accepted, *refused], suffix=" 100%+")
 
-    with read_feed(spark, str(tmp_path), DEMOGRAPHICS) as parsed:
-        assert (parsed.file_count, parsed.data_lines) == (1, 9)
-        assert bag(parsed.rows) == bag(accepted.values())
-        assert bag(parsed.rejects) == bag(
-            ("erp_cust_az12", "source_erp/CUST_AZ12 100%+.csv", line, line.count(",") + 1, reason)
-            for line, reason in refused.items()
-        )
+    parsed = read_feed(spark, str(tmp_path), DEMOGRAPHICS)
+    assert (count_files(parsed), parsed.count()) == (1, 9)
+    assert bag(accepted_rows(parsed, DEMOGRAPHICS)) == bag(accepted.values())
+    assert bag(rejected_rows(parsed, DEMOGRAPHICS)) == bag(
+        ("erp_cust_az12", "source_erp/CUST_AZ12 100%+.csv", line, line.count(",") + 1, reason)
+        for line, reason in refused.items()
+    )
+    assert "Exchange" not in plan_of(parsed)
 
 
-@pytest.mark.parametrize("split_bytes", ["300", "1000000"])
-def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("split_bytes", ["7", "300", "1000000"])
+def test_only_first_lines_are_headers_however_files_are_split(spark, tmp_path, split_bytes):
     lines = ["cid,cntry", "a,b"] * 60
     for suffix in ("_1", "_2", "_3"):
         write_feed(tmp_path, LOCATIONS, lines, suffix)
     write_feed(tmp_path, LOCATIONS, [], "_header_only")
 
-    splits = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, splits | {"spark.sql.files.minPartitionNum": "1"}):
-        with read_feed(spark, str(tmp_path), LOCATIONS) as parsed:
-            assert bag(parsed.rows) == bag(line.split(",") for line in lines * 3)
-            assert (parsed.file_count, parsed.data_lines) == (4, 360)
+    tight_packing = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionNum": "2",
+    }
+    with settings(spark, tight_packing):
+        parsed = read_feed(spark, str(tmp_path), LOCATIONS)
+        assert bag(accepted_rows(parsed, LOCATIONS)) == bag(line.split(",") for line in lines * 3)
+        assert (count_files(parsed), parsed.count()) == (4, 360)
+        assert parsed.where("cid = 'a'").count() == 180
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
+
+
+def test_lines_are_not_parsed_where_a_task_might_read_two_files(spark):
+    with pytest.raises(ValueError, match="line_settings"):
+        parse_lines(spark.range(1), LOCATIONS)
 
 
 def test_files_are_found_in_any_case_and_gzipped_but_not_half_uploaded(spark, tmp_path):
@@ -58,8 +77,8 @@ def test_files_are_found_in_any_case_and_gzipped_but_not_half_uploaded(spark, tm
     (folder / "loc_a101_3.csv.gz").write_bytes(gzip.compress(b"cid,cntry\nc,zipped\n"))
     (folder / "loc_a101_4.csv.partial").write_text("cid,cntry\nd,unfinished\n")
 
-    with read_feed(spark, str(tmp_path), LOCATIONS) as parsed:
-        assert sorted(row.cid for row in parsed.rows.collect()) == ["a", "b", "c"]
+    rows = accepted_rows(read_feed(spark, str(tmp_path), LOCATIONS), LOCATIONS)
+    assert sorted(row.cid for row in rows.collect()) == ["a", "b", "c"]
 
 
 def test_an_archived_file_is_restored_byte_for_byte(spark, tmp_path):
@@ -78,10 +97,10 @@ def test_a_file_restored_in_parts_still_loads_as_one(spark, tmp_path):
     restore_delivery(frame(spark, ARCHIVE_DDL, archived), f"{tmp_path}/source", lines_per_part=10)
 
     assert len(list(tmp_path.rglob("part-*"))) == 3
-    with read_feed(spark, f"{tmp_path}/source", LOCATIONS) as parsed:
-        assert parsed.file_count == 1
-        assert bag(parsed.rows) == bag((str(n), "x") for n in range(2, 25))
-        assert parsed.rejects.first().file_name == name
+    parsed = read_feed(spark, f"{tmp_path}/source", LOCATIONS)
+    assert count_files(parsed) == 1
+    assert bag(accepted_rows(parsed, LOCATIONS)) == bag((str(n), "x") for n in range(2, 25))
+    assert rejected_rows(parsed, LOCATIONS).first().file_name == name
 
 
 def test_loading_twice_equals_loading_once(warehouse, tmp_path):

@@ -14,6 +14,8 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
         write_feed(tmp_path / "full", feed, map(csv_line, BRONZE[feed]))
     write_feed(tmp_path / "delivery", SALES, ["SO9,P1,2,20250102,,,4321,1,4321"])
 
+    assert main([*common, "init"]) == 0
+    assert len(warehouse.tables()) == 12
     assert main([*common, "refresh", f"{tmp_path}/full", "--as-of", "2025-01-01"]) == 0
     for table in STAR_TABLES:
         assert bag(warehouse.read(table)) == bag(GOLD[table])
@@ -25,5 +27,13 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
     assert main([*common, "sql", "SELECT max(sales_amount) FROM fact_sales"]) == 0
     assert "4321" in capsys.readouterr().out
 
+    assert main([*common, "compact", str(SALES.silver)]) == 0
+    assert main([*common, "superseded"]) == 0
+    assert "silver/crm_sales_details/load_id=" in capsys.readouterr().out
+
+    assert main([*common, "marts", "--only", "sales_kpis"]) == 0
+    assert main([*common, "sql", "SELECT concat(order_count, ' orders') FROM sales_kpis"]) == 0
+    assert "9 orders" in capsys.readouterr().out
+
     assert main([*common, "audit", "--rows", "3"]) == 0
     assert "loaded" in capsys.readouterr().out

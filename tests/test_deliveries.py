@@ -5,12 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from smeltery.loads import deliveries
+from smeltery.loads import customer_keys, daily_sales, pending_sales
+from smeltery.loads.audit import AuditLog
+from smeltery.loads.bronze import load_bronze
+from smeltery.loads.merge import merge_delivery, with_actions, with_delivered_flag, with_origins
 from smeltery.loads.silver import load_silver
-from smeltery.plans.silver import clean_products
-from smeltery.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
-from smeltery.sources.layers import stored_silver
+from smeltery.plans.silver import clean_products, cleanse
+from smeltery.schemas import CUSTOMERS, FEEDS, LOAD_TIME, LOCATIONS, PRODUCTS, SALES
+from smeltery.sources.layers import stored_bronze, stored_silver
 from tests.helpers import bag, csv_line, frame, raw_layer, write_feed
+from tests.odd_rows import odd_tables
 from tests.shop import AS_OF, BRONZE
 
 LATER = datetime(2025, 4, 1)
@@ -41,6 +45,10 @@ def apply_twice(job, warehouse, *arguments):
     return result
 
 
+def merge_twice(warehouse, source_dir, feed):
+    return apply_twice(merge_delivery, warehouse, source_dir, LATER, [feed])[feed]
+
+
 def test_the_later_customer_record_wins(warehouse, deliver):
     lines = [
         "1,CU01,Older,Diaz,M,F,2024-02-29",
@@ -50,7 +58,7 @@ def test_the_later_customer_record_wins(warehouse, deliver):
         "6,CU06,Fay,Ho,S,F,",
         "not a customer",
     ]
-    merged = apply_twice(deliveries.merge_customers, warehouse, deliver(CUSTOMERS, lines), LATER)
+    merged = with_actions(merge_twice(warehouse, deliver(CUSTOMERS, lines), CUSTOMERS))
 
     assert bag(merged.select("cst_id", "cst_firstname", "merge_action", LOAD_TIME)) == bag(
         [
@@ -73,7 +81,7 @@ def test_a_product_merge_equals_cleansing_everything_again(spark, warehouse, del
     ]
     source_dir = deliver(PRODUCTS, [*map(csv_line, delivered), ",BI-RB-P1,No id,1,R,,"])
     warehouse.replace(PRODUCTS.bronze, raw_layer(spark, BRONZE)[PRODUCTS])
-    merged = apply_twice(deliveries.merge_products, warehouse, source_dir, LATER)
+    merged = with_delivered_flag(merge_twice(warehouse, source_dir, PRODUCTS), "prd_id")
 
     raw = [*(row for row in BRONZE[PRODUCTS] if row[0] not in (30, 41)), *delivered]
     rebuilt = clean_products(frame(spark, PRODUCTS.raw_ddl, raw))
@@ -84,38 +92,78 @@ def test_a_product_merge_equals_cleansing_everything_again(spark, warehouse, del
 
 
 def test_a_resent_order_replaces_all_its_lines_and_restates_its_day(warehouse, deliver):
-    lines = ["SO1,P1,1,20240110,,,5,1,5", "so2,P1,2,,,,9,1,9", "so2,P1,2,,,,9,1,9", ",P1,2,,,,1,1,1"]
+    lines = ["SO1,P1,1,20240110,,,5,1,5", *["so2,P1,2,,,,9,1,9"] * 2, ",P1,2,,,,1,1,1"]
     source_dir = deliver(SALES, lines)
-    before = deliveries.rebuild_daily_sales(warehouse)
-    merge = apply_twice(deliveries.merge_sales, warehouse, source_dir, LATER)
+    before = daily_sales.rebuild_daily_sales(warehouse)
+    merge = merge_twice(warehouse, source_dir, SALES)
 
-    origins = merge.with_origin().where("upper(sls_ord_num) IN ('SO1', 'SO2')")
+    origins = with_origins(merge).where("upper(sls_ord_num) IN ('SO1', 'SO2')")
     assert bag(origins.select("sls_ord_num", "origin")) == bag(
         [("SO1", "resent"), ("SO2", "stored"), ("so2", "new"), ("so2", "new")]
     )
-    after = warehouse.read(deliveries.DAILY_SALES)
-    assert bag(deliveries.restated_days(before, after).where("restated")) == bag(
+    after = warehouse.read(daily_sales.DAILY_SALES)
+    assert bag(daily_sales.restated_days(before, after).where("restated")) == bag(
         [
             ("2021-06-01", 2, 230, 0, 0, True),
             ("2024-01-10", 1, 40, 2, 45, True),
             (None, 1, 100, 3, 118, True),
         ]
     )
-    assert bag(after.where("line_count > 0")) == bag(deliveries.rebuild_daily_sales(warehouse))
+    assert bag(after.where("line_count > 0")) == bag(daily_sales.rebuild_daily_sales(warehouse))
+
+
+def test_erp_rows_replace_all_rows_of_their_customer_however_the_id_is_written(warehouse, deliver):
+    source_dir = deliver(LOCATIONS, ["cu0-1 ,US", "CU-01,France", "CU-09,DE", ",DE"])
+    merge = merge_twice(warehouse, source_dir, LOCATIONS)
+
+    assert bag(merge.replaced.select("cid", "cntry")) == bag([("CU01", "Germany")])
+    assert merge.merged.count() == len(BRONZE[LOCATIONS]) + 2
+    [entry] = AuditLog(warehouse).status("silver").collect()
+    assert (entry.job, entry.rows_read, entry.rows_rejected) == ("merge_delivery", 4, 1)
+
+
+def test_a_corrected_delivery_clears_its_quarantined_lines(warehouse, deliver):
+    merge_delivery(warehouse, deliver(LOCATIONS, ["CU-09;DE"]), LATER, [LOCATIONS])
+    assert warehouse.read(LOCATIONS.delivery_quarantine).count() == 1
+
+    merge_delivery(warehouse, deliver(LOCATIONS, ["CU-09,DE"]), LATER, [LOCATIONS])
+    assert warehouse.read(LOCATIONS.delivery_quarantine).isEmpty()
+
+
+def test_after_a_merge_silver_is_what_a_rebuild_from_bronze_gives(warehouse, tmp_path):
+    for folder, tables in (("full", odd_tables(5)), ("delivery", odd_tables(6))):
+        for feed in FEEDS:
+            rows = tables[feed.name][:: 1 if folder == "full" else 4]
+            write_feed(tmp_path / folder, feed, map(csv_line, rows))
+    load_bronze(warehouse, f"{tmp_path}/full")
+    load_silver(warehouse, LATER)
+    before = stored_silver(warehouse)
+    merge_delivery(warehouse, f"{tmp_path}/delivery", LATER)
+
+    merged, rebuilt = stored_silver(warehouse), cleanse(stored_bronze(warehouse), LATER)
+    for feed in FEEDS:
+        assert bag(before[feed]) != bag(merged[feed]) == bag(rebuilt[feed])
 
 
 def test_a_merge_that_fails_midway_changes_nothing(warehouse, deliver):
+    deliver(CUSTOMERS, ["6,CU06,Fay,Ho,S,F,"])
     source_dir = deliver(SALES, [f"SO1,P1,1,,,,1,2,{2**31 - 1}", "not a sale"])
     before = contents(warehouse)
     with pytest.raises(PySparkException, match="overflows"):
-        deliveries.merge_sales(warehouse, source_dir, LATER)
+        merge_delivery(warehouse, source_dir, LATER, [CUSTOMERS, SALES])
     assert contents(warehouse) == before
 
 
+def test_product_versions_are_not_merged_without_their_raw_history(warehouse, deliver):
+    source_dir = deliver(PRODUCTS, ["12,BI-RB-P1,New,110,R,2024-03-01,"])
+    with pytest.raises(LookupError, match="bronze.crm_prd_info"):
+        merge_delivery(warehouse, source_dir, LATER, [PRODUCTS])
+
+
 def test_new_customers_get_the_next_keys_even_with_smaller_ids(spark, warehouse, deliver):
     source_dir = deliver(CUSTOMERS, [f"{customer},,,,,," for customer in (9, 0, 0, 3, "")])
-    deliveries.assign_customer_keys(warehouse, raw_layer(spark, BRONZE)[CUSTOMERS])
-    keys = apply_twice(deliveries.assign_delivered_customer_keys, warehouse, source_dir)
+    customer_keys.assign_customer_keys(warehouse, raw_layer(spark, BRONZE)[CUSTOMERS])
+    keys = apply_twice(customer_keys.assign_delivered_customer_keys, warehouse, source_dir)
 
     assert bag(keys) == bag([*((n, n, False) for n in range(1, 6)), (0, 6, True), (9, 7, True)])
 
@@ -124,9 +172,10 @@ def test_pending_lines_are_released_once_their_customer_arrives(spark, warehouse
     source_dir = deliver(CUSTOMERS, ["9,OLD,,,,,2024-01-01", "9,CU09,,,,,2024-01-02"])
     load_silver(warehouse, AS_OF, raw_layer(spark, BRONZE), [SALES])
     silver = stored_silver(warehouse)
-    deliveries.hold_unknown_customers(warehouse, silver[SALES], silver[CUSTOMERS].where("cst_id > 1"))
-    apply_twice(deliveries.release_pending_sales, warehouse, source_dir)
+    known = silver[CUSTOMERS].where("cst_id > 1")
+    pending_sales.hold_unknown_customers(warehouse, silver[SALES], known)
+    apply_twice(pending_sales.release_pending_sales, warehouse, source_dir)
 
-    assert bag(deliveries.late_customers(warehouse)) == bag(
+    assert bag(pending_sales.late_customers(warehouse)) == bag(
         [(1, 3, 240, "2021-06-01", False, None), (9, 1, None, "2024-05-01", True, "CU09")]
     )

@@ -77,7 +77,8 @@ def test_heavy_keys_of_the_sample(spark, data_dir):
            WHERE key IS NOT NULL GROUP BY kind, key""",
     )
     shares = {row[:2]: row[2] for row in exact}
-    found = {row[:2]: row[2] / row[3] for row in estimates.approx_heavy_keys(spark, data_dir).collect()}
+    listed = estimates.approx_heavy_keys(spark, data_dir).collect()
+    found = {row[:2]: row[2] / row[3] for row in listed}
 
     assert {key for key in shares if shares[key] >= 0.01} <= set(found)
     assert all(shares[key] >= 0.005 and abs(shares[key] - found[key]) <= 0.0025 for key in found)

@@ -86,13 +86,19 @@ def test_the_consistency_check_never_overflows(spark):
         (6, 0, 3, "not_positive"),
         (1, 2**31 - 1, 2**31 - 1, "mismatch"),
     ]
-    assert bag(frame(spark, MEASURES_DDL, cases).select("*", MEASURES.inconsistency())) == bag(cases)
+    lines = frame(spark, MEASURES_DDL, cases)
+    assert bag(lines.select("*", MEASURES.inconsistency())) == bag(cases)
+    assert bag(lines.where(~MEASURES.is_consistent())) == bag(case[:3] for case in cases[1:])
 
 
 @pytest.mark.parametrize(
     ("data_type", "accepted", "refused"),
     [
-        ("int", {" +7 ": 7, "-007": -7}, ["", " ", "1e3", "12.50", "\t7", "7\r", "٧", "2147483648"]),
+        (
+            "int",
+            {" +7 ": 7, "-007": -7},
+            ["", " ", "1e3", "12.50", "\t7", "7\r", "٧", "2147483648"],
+        ),
         ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "- 1"]),
         (
             "date",

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.errors import PySparkException
 
-from smeltery.loads.gold import publish_star, publish_views
+from smeltery.loads.gold import MARTS, publish_marts, publish_star, publish_views
 from smeltery.loads.silver import load_silver
 from smeltery.plans import marts
 from smeltery.plans.quality import gold_report
@@ -72,6 +72,16 @@ def test_stored_derived_and_view_stars_agree_on_odd_data(spark, catalogued, tmp_
         assert (view.dtypes, bag(view)) == (rows.dtypes, bag(rows))
 
 
+def test_all_marts_are_built_from_the_stored_star(spark, catalogued):
+    publish_star(catalogued, silver_with(spark, {}))
+    publish_marts(catalogued, AS_OF)
+
+    for name in MARTS:
+        assert not catalogued.catalog.sql(f"TABLE {name}").isEmpty()
+    kpis = catalogued.catalog.sql("TABLE sales_kpis")
+    assert bag(kpis) == bag([(9, 417, 20, 8, 5, 4, 417 / 8)])
+
+
 def test_views_follow_a_silver_reload(spark, catalogued):
     load_silver(catalogued, AS_OF, raw_layer(spark, {}))
     publish_views(catalogued)

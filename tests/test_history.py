@@ -43,7 +43,7 @@ def test_intervals_close_the_same_however_versions_are_spread(spark, many_tasks,
     random = Random(4)
     starts = [None, *(datetime(2024, 2, 27) + timedelta(hours=9 * n) for n in range(12))]
     entities = ["hot"] * 20 + [None, *"abcdefghijklmnopqrst"]
-    rows = [(random.choice(entities), random.choice(starts), random.randrange(3)) for _ in range(300)]
+    rows = [tuple(map(random.choice, (entities, starts, range(3)))) for _ in range(300)]
 
     histories = defaultdict(list)
     for row in sorted(rows, key=nulls_first):

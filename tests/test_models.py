@@ -122,7 +122,7 @@ def test_the_forecast_beats_a_flat_one_from_the_past_alone(spark, data_dir):
     _, expected = run_sql(
         data_dir,
         f"""SELECT upper(rtrim(category_id, ' ')) AS series, make_date(2024, target, 1) AS month,
-                   sum(if(date_trunc('month', order_date) = make_date(2024, target, 1), quantity, 0)),
+                   sum(if(year(order_date) = 2024 AND month(order_date) = target, quantity, 0)),
                    sum(if(order_date BETWEEN '2023-10-01' AND '2024-09-30', quantity, 0)) / 12
             FROM (SELECT *, unnest([10, 11, 12]) AS target FROM ({reference_sql("flat_sales")}))
             WHERE category_id IS NOT NULL AND quantity > 0
@@ -143,7 +143,8 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, dat
         data_dir,
         f"""SELECT sls_cust_id, upper(rtrim(sls_prd_key, ' ')), sls_order_dt < '2024-07-01'
             FROM {SILVER_SALES}
-            WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL AND year(sls_order_dt) < 2025""",
+            WHERE sls_cust_id IS NOT NULL AND sls_prd_key IS NOT NULL
+              AND year(sls_order_dt) < 2025""",
     )
     owned, later, picks = defaultdict(set), defaultdict(set), defaultdict(dict)
     for customer, product, is_training in lines:

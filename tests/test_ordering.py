@@ -23,7 +23,8 @@ def test_keys_are_dense_and_follow_the_order(spark, many_tasks, partitions):
 
 
 def test_identical_rows_are_numbered_by_several_tasks(spark, many_tasks):
-    numbered = surrogate_key(spark.range(8000, numPartitions=8).selectExpr("'x' AS a"), ["a"], "key")
+    copies = spark.range(8000, numPartitions=8).selectExpr("'x' AS a")
+    numbered = surrogate_key(copies, ["a"], "key")
 
     assert sorted(row.key for row in numbered.collect()) == list(range(1, 8001))
     assert len(numbered.inputFiles()) >= 4
@@ -37,7 +38,7 @@ def test_running_totals_carry_over_between_slices(spark):
     values = Random(3).choices([None, -5, 0, 3, 2**40], k=50)
     table = frame(spark, "position bigint, value bigint", enumerate(values, start=1))
 
-    totals = running_total(table, "position", "value", "total", rows_per_slice=7)
+    totals = running_total(table, "position", rows_per_slice=7, total="value")
     expected = list(accumulate(value or 0 for value in values))
     assert [row.total for row in totals.orderBy("position").collect()] == expected
 

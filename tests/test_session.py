@@ -1,11 +1,14 @@
 """The shared folder and concurrent jobs."""
 
 import time
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from smeltery.session import in_parallel, materialize, scratch_path
+from smeltery.session import in_parallel, materialize, scratch_path, scratch_scope
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -15,6 +18,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_discards_its_own_results_and_no_others(spark):
+    def is_stored(rows) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = in_parallel(spark, [partial(materialize, spark.range(3))])
+        assert is_stored(inside)
+    later = materialize(spark.range(3))
+
+    assert [is_stored(rows) for rows in (earlier, inside, later)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -33,7 +33,7 @@ def arriving(spark, tmp_path):
 
 @pytest.fixture
 def run_with_crashes(warehouse, monkeypatch):
-    """Run a stream that dies right after publishing batch 0, and right before publishing batch 1."""
+    """Run a stream that dies right after publishing batch 0, and again right before batch 1."""
     publish = warehouse.publish
 
     def publish_and_crash(*changes, batches=None):
@@ -71,6 +71,18 @@ def test_each_sales_file_and_reject_is_taken_once(warehouse, tmp_path, run_with_
     )
 
 
+def test_a_rejected_line_cannot_stop_the_stream(spark, warehouse, tmp_path):
+    overflowing = f"SO1,P1,no id,,,,1,2,{2**31 - 1}"
+    for suffix in ("_1", "_2"):
+        write_feed(tmp_path, SALES, [overflowing], suffix)
+    before = spark.conf.getAll
+    sales.ingest_sales_files(warehouse, str(tmp_path)).awaitTermination()
+
+    rejects = warehouse.read(SALES.delivery_quarantine)
+    assert bag(rejects.select("line_text")) == bag([(overflowing,)] * 2)
+    assert spark.conf.getAll == before
+
+
 def test_streamed_facts_equal_the_batch_fact(spark, warehouse, arriving, run_with_crashes):
     for table in (DIM_CUSTOMERS, DIM_PRODUCTS):
         warehouse.replace(table, frame(spark, table.ddl, GOLD[table]))

@@ -32,6 +32,9 @@ def test_defining_creates_empty_tables_and_spares_existing_ones(warehouse, items
     assert warehouse.read(OTHERS).dtypes == [("id", "int"), ("name", "string")]
     assert warehouse.read(OTHERS).isEmpty()
 
+    warehouse.define(ITEMS, reset=True)
+    assert warehouse.read(ITEMS).isEmpty()
+
 
 def test_an_unknown_table_cannot_be_read(warehouse):
     with pytest.raises(LookupError, match="gold.items"):
@@ -69,7 +72,7 @@ def test_staged_tables_appear_together_and_earlier_readers_are_undisturbed(wareh
 
 
 def test_an_update_to_a_table_that_changed_meanwhile_is_refused(warehouse, items):
-    update = warehouse.stage_append(ITEMS, items((1, "late")), warehouse.release())
+    update = warehouse.stage(ITEMS, items((1, "late"))).added_to(warehouse.release())
     warehouse.replace(ITEMS, items((2, "first")))
     with pytest.raises(ConcurrentWriteError):
         warehouse.publish(update)
@@ -79,7 +82,7 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(warehouse, items,
     warehouse = with_catalog(warehouse)
     untouched = warehouse.replace(ITEMS, items((1, "a"), (None, "no key"))).inputFiles()
     more = items((2, "b"), (2, "b again"), (3, "c"))
-    release = warehouse.publish(warehouse.stage_append(ITEMS, more, warehouse.release()))
+    release = warehouse.publish(warehouse.stage(ITEMS, more).added_to(warehouse.release()))
 
     upsert = stage_upsert(warehouse, release, ITEMS, items((2, "B"), (None, "new")), F.col("id"))
     warehouse.publish(upsert.change)
@@ -91,6 +94,39 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(warehouse, items,
     assert set(untouched) <= set(warehouse.read(ITEMS).inputFiles())
 
 
+def test_repeated_upserts_do_not_pile_up_retired_files(warehouse, items):
+    warehouse.replace(ITEMS, items((1, "stays")))
+    for version in range(5):
+        rows = items((2, f"version {version}"))
+        upsert = stage_upsert(warehouse, warehouse.release(), ITEMS, rows, F.col("id"))
+        assert len(warehouse.publish(upsert.change).contents(ITEMS).retired_files) <= 2
+
+    assert bag(warehouse.read(ITEMS)) == bag([(1, "stays"), (2, "version 4")])
+
+
+def test_compacting_gathers_small_files(warehouse, items):
+    for number in range(3):
+        change = warehouse.stage(ITEMS, items((number, "a")))
+        warehouse.publish(change.added_to(warehouse.release()))
+    warehouse.compact(ITEMS)
+
+    assert len(warehouse.read(ITEMS).inputFiles()) == 1
+    assert bag(warehouse.read(ITEMS)) == bag((number, "a") for number in range(3))
+    assert len(warehouse.superseded_folders()) == 3
+
+
+def test_rows_and_rejects_share_one_load_and_stay_apart(warehouse, items):
+    warehouse, refused = with_catalog(warehouse), Table("gold", "refused", "reason string")
+    rows = items((1, "a"), (None, "b")).withColumn("reason", F.lit("no id"))
+    warehouse.publish(*warehouse.stage_with_rejects(ITEMS, refused, rows, F.isnull("id")))
+    assert bag(warehouse.read(ITEMS)) == bag([(1, "a")])
+    assert bag(warehouse.catalog.sql("TABLE items")) == bag([(1, "a")])
+
+    warehouse.replace(ITEMS, items((2, "c")))
+    assert bag(warehouse.catalog.sql("TABLE refused")) == bag([("no id",)])
+    assert warehouse.superseded_folders() == []
+
+
 def test_sql_follows_replacements_even_with_other_columns(warehouse, items):
     warehouse = with_catalog(warehouse)
     warehouse.define(ITEMS)
