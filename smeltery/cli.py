@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.loads.audit import AuditLog
-from smeltery.loads.bronze import DEFAULT_REJECT_LIMIT, load_bronze
+from smeltery.loads.bronze import DEFAULT_REJECT_LIMIT, RejectLimitError, load_bronze
 from smeltery.loads.gold import MARTS, publish_marts, publish_reports, publish_star, publish_views
 from smeltery.loads.merge import merge_delivery
 from smeltery.loads.refresh import full_refresh
@@ -21,10 +22,13 @@ from smeltery.plans.quality import gold_report, silver_report
 from smeltery.schemas import FEEDS
 from smeltery.session import build_session
 from smeltery.sources.layers import stored_silver
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
 from smeltery.streaming.sales import ingest_sales_files
 
-CHECKS_FAILED = 3
+FAILED, CHECKS_FAILED = 1, 3
+
+# Problems with the input, which need no traceback.
+_INPUT_ERRORS = (ConcurrentWriteError, FileNotFoundError, MissingTableError, RejectLimitError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,7 +37,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(args.master), args.warehouse, args.catalog_prefix)
-    return args.command(warehouse, args) or 0
+    try:
+        return args.command(warehouse, args) or 0
+    except _INPUT_ERRORS as error:
+        print(f"smeltery: {error}", file=sys.stderr)
+        return FAILED
 
 
 def init(warehouse: Warehouse, args: Namespace) -> None:
@@ -106,14 +114,15 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
 
 def audit(warehouse: Warehouse, args: Namespace) -> None:
     """Show the latest entries of the load log."""
-    AuditLog(warehouse).history().orderBy(F.desc("recorded_at")).show(args.rows, truncate=60)
+    entries = AuditLog(warehouse).history().withColumn("seconds", F.round("seconds", 1))
+    entries.orderBy(F.desc("recorded_at")).drop("run_id").show(args.rows, truncate=120)
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite a table that merges or streams have left in many small files."""
     tables = {str(table): table for table in warehouse.tables()}
     if args.table not in tables:
-        raise SystemExit(f"There is no table {args.table}. Choose from: {', '.join(tables)}")
+        raise MissingTableError(f"{args.table} is none of {', '.join(tables)}")
     warehouse.compact(tables[args.table])
 
 

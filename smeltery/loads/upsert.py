@@ -39,11 +39,12 @@ def stage_upsert(
     the table's files would be retired, all are written again, which keeps their list short.
     """
     rows, contents = rows.selectExpr(*table.columns), release.contents(table)
-    if not contents.loads:
+    keys = (rows.select(key) if replacing is None else replacing).toDF("key")
+    lookup = Lookup.of_keys(keys, F.col("key"), "_outgoing") if contents.loads else None
+    if lookup is None or lookup.is_empty:
         return Upsert(warehouse.stage(table, rows).added_to(release), rows.limit(0))
 
-    keys = (rows.select(key) if replacing is None else replacing).toDF("key")
-    outgoing = (key, Lookup.of_keys(keys, F.col("key"), "_outgoing"))
+    outgoing = (key, lookup)
     stored = warehouse.read(table, release)
     hits = enrich(stored.withColumn("_file", F.col(FILE_NAME)), outgoing).where("_outgoing")
     files = sorted(hit["_file"] for hit in hits.select("_file").distinct().collect())

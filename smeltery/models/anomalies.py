@@ -33,10 +33,12 @@ def score_anomalies(silver: Layer, threshold: float = 3.0) -> DataFrame:
     the middle 90% of all lines. ``anomaly_score`` is the largest such distance, and ``reason``
     names its signal where the line is flagged. Quantiles keep the outliers from setting the norm.
     """
-    sales = ordered_before_delivery(silver[SALES]).compliant_rows()
-    sales = sales.where(SALES_MEASURES.is_consistent())
-    priced = enrich(sales, ("sls_prd_key", _typical_prices(sales, silver)))
-    signals = priced.selectExpr("*", *(f"{value} AS {name}" for name, value in _SIGNALS.items()))
+    sales = silver[SALES]
+    passes = ordered_before_delivery(sales).passes & SALES_MEASURES.is_consistent()
+    priced = enrich(sales, ("sls_prd_key", _typical_prices(sales.where(passes), silver)))
+    measured = F.struct(*(F.expr(value).alias(name) for name, value in _SIGNALS.items()))
+    # A failing line generates no row. A filter would be pushed down and cleanse each line twice.
+    signals = priced.select("*", F.inline(F.when(passes, F.array(measured))))
 
     # Counting rounded values first leaves only a small histogram to take the quantiles from.
     histograms = (
@@ -72,7 +74,7 @@ def _typical_prices(sales: DataFrame, silver: Layer) -> Lookup:
         .groupBy("product")
         .agg(F.expr("percentile(price, 0.5, lines) AS median"), F.expr("sum(lines) AS lines"))
     )
-    products = enrich(medians, ("product", single_valued(silver, PRODUCT, "cost")))
+    products = enrich(medians, ("product", single_valued(silver, PRODUCT, "cost")), costly=True)
     products = Lookup.compute(products, "product", ["median", "lines", "cost"]).table("product")
     well_sold = products.where(f"lines >= {_MIN_LINES} AND cost > 0")
     markup = well_sold.select(F.expr("approx_percentile(median / cost, 0.5)")).collect()[0][0]

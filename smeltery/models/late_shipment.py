@@ -67,8 +67,9 @@ def _orders(silver: Layer) -> DataFrame:
     )
     category_mix = F.expr("bit_or(shiftleft(1L, pmod(hash(category), 64))) AS category_mix")
     orders = order_summary(enrich(silver[SALES], ("sls_prd_key", categories)), category_mix)
-    orders = enrich(orders.where("shipped_late IS NOT NULL"), ("customer_id", countries))
-    return orders.drop("customer_id", "shipping_date", "total_amount", "total_quantity")
+    orders = orders.drop("shipping_date", "total_amount", "total_quantity")
+    settled = orders.where("shipped_late IS NOT NULL")
+    return enrich(settled, ("customer_id", countries), costly=True).drop("customer_id")
 
 
 def _learn_risks(orders: DataFrame, late_share: float) -> Lookup:
@@ -77,7 +78,7 @@ def _learn_risks(orders: DataFrame, late_share: float) -> Lookup:
     late = F.count_if("shipped_late") / late_share + _PRIOR_ORDERS
     on_time = F.count_if(~F.col("shipped_late")) / (1 - late_share) + _PRIOR_ORDERS
     risks = values.groupBy("value").agg(F.log(late / on_time).alias("risk"))
-    return Lookup.compute(risks, F.col("value"), ["risk"])
+    return Lookup.compute(risks, F.col("value"), ["risk"], unique=True)
 
 
 def _trait_value(name: str) -> Column:

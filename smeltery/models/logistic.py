@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.session import materialize
+
 _GRID_STEP = 0.2
 _RIDGE_PENALTY = 1e-4
+# Further digits would only reflect the order in which tasks happened to finish.
+_DIGITS = 5
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
@@ -21,22 +25,23 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     """
     snapped = [F.round(F.col(name) / _GRID_STEP) * _GRID_STEP for name in features]
     label = F.col(outcome).cast("double").alias("label")
-    cells = (
+    seen = Observation()
+    cells = materialize(
         examples.groupBy(F.array(*snapped).alias("cell"), label)
         .count()
         .sortWithinPartitions("cell", "label")
-        .withColumn("features", array_to_vector("cell"))
-        .persist()
-    )
-    try:
-        seen = dict(cells.groupBy("label").sum("count").collect())
-        if len(seen) < 2:
-            return F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2))
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-4
+        .observe(
+            seen,
+            F.expr("zeroifnull(sum(count)) AS examples"),
+            F.expr("zeroifnull(sum(if(label = 1, count, 0))) AS positives"),
         )
-        model = regression.fit(cells)
-    finally:
-        cells.unpersist()
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    )
+    total, positives = seen.get["examples"], seen.get["positives"]
+    if positives in (0, total):
+        return F.lit((positives + 1) / (total + 2))
+
+    regression = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-4)
+    model = regression.fit(cells.withColumn("features", array_to_vector("cell")))
+    weights = [round(float(weight), _DIGITS) for weight in model.coefficients]
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DIGITS)))))

@@ -1,16 +1,15 @@
 """Product recommendations from groups of customers with a common taste.
 
 Tastes are a mixture of multinomials over the products, fitted by expectation-maximization. Each
-taste ranks the whole range once, and a customer gets the best products of their taste that they
-lack. No step scores customers against products or pairs products up, so the work is linear in
-the purchases.
+taste has a shortlist, and a customer gets the best products on it that they lack. No step scores
+customers against products or pairs products up, so the work is linear in the purchases.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day_literal
@@ -21,16 +20,25 @@ from smeltery.session import materialize
 
 # Each taste starts out with this many purchases in the proportions of overall popularity.
 _PRIOR_PURCHASES = 200
-# A customer's purchases are kept as bit masks over blocks of this many ranks.
+# A large account's purchases are kept as bit masks over blocks of this many ranks.
 _BLOCK = 32
 
 
 def recommend_products(
-    sales: DataFrame, cutoff: date, picks: int = 10, tastes: int = 32, passes: int = 1
+    sales: DataFrame,
+    cutoff: date,
+    picks: int = 10,
+    tastes: int = 32,
+    passes: int = 1,
+    shortlist: int = 256,
 ) -> DataFrame:
-    """For each customer, the ``picks`` best products that they hadn't bought by ``cutoff``."""
-    if not 1 <= picks <= _BLOCK:
-        raise ValueError(f"Between 1 and {_BLOCK} products can be picked.")
+    """For each customer, the ``picks`` best products that they hadn't bought by ``cutoff``.
+
+    An account that owns so much that a ``shortlist`` might not do has no one taste anyway. It gets
+    the most popular products that it lacks, searched for in the whole range.
+    """
+    if not 1 <= picks <= _BLOCK or passes < 1:
+        raise ValueError(f"Between 1 and {_BLOCK} products can be picked, in at least one pass.")
     lines = sales.where(F.col("sls_order_dt") < day_literal(cutoff)).select(
         F.expr("sls_cust_id AS customer_id"), match_key("sls_prd_key").alias("product_number")
     )
@@ -38,43 +46,45 @@ def recommend_products(
     purchases = lines.dropna().groupBy("customer_id", "product_number").count()
     purchases = materialize(purchases.observe(counted, F.expr("count(*) AS purchases")))
     prior_weight = _PRIOR_PURCHASES / max(counted.get["purchases"], 1)
+    buyers = purchases.groupBy("product_number").count()
+    popularity = surrogate_key(buyers, [F.desc("count"), "product_number"], "place")
+    popularity = popularity.selectExpr("product_number", "place - 1 AS rank")
 
-    members = _seed_tastes(purchases, tastes)
+    members = _seed_tastes(purchases, popularity, tastes)
     appeal = _appeal(purchases, members, tastes, prior_weight)
     for _ in range(passes):
         members = _likeliest_tastes(purchases, appeal, tastes)
         appeal = _appeal(purchases, members, tastes, prior_weight)
 
-    range_size = appeal.count()
-    rankings = surrogate_key(
-        appeal.select("product_number", F.posexplode("appeal").alias("taste", "appeal")),
-        ["taste", F.desc("appeal"), "product_number"],
-        "slot",
-    )
-    rankings = rankings.withColumn("rank", F.expr(f"slot - 1 - taste * {range_size}L"))
-    return _best_unbought(enrich(purchases, ("customer_id", members)), rankings, picks)
+    owners = enrich(purchases, ("customer_id", members))
+    is_large = F.col("owned") + picks > shortlist
+    by_taste = _pick_by_taste(owners.where(~is_large), appeal, picks, shortlist)
+    return by_taste.unionByName(_pick_by_popularity(owners.where(is_large), popularity, picks))
 
 
-def _seed_tastes(purchases: DataFrame, tastes: int) -> Lookup:
+def _seed_tastes(purchases: DataFrame, popularity: DataFrame, tastes: int) -> Lookup:
     """Start one taste from each best seller, with the customers who bought it most often."""
-    buyers = purchases.groupBy("product_number").count().orderBy(F.desc("count"), "product_number")
-    best_sellers = [row.product_number for row in buyers.take(tastes)]
-    seed = F.array_position(F.lit(best_sellers).cast("array<string>"), F.col("product_number")) - 1
+    best_sellers = popularity.where(F.col("rank") < tastes)
+    # The broadcast holds one row per taste.
     favourites = (
-        purchases.withColumn("taste", seed.cast("int"))
+        purchases.join(F.broadcast(best_sellers), "product_number")
         .groupBy("customer_id")
-        .agg(F.expr(f"max_by(taste, if(taste < 0, 0, count * {tastes} + taste)) AS taste"))
+        .agg(F.expr(f"int(max(count * {tastes} + rank) % {tastes}) AS taste"))
     )
-    return Lookup.compute(favourites, "customer_id", ["taste"])
+    return Lookup.compute(favourites, "customer_id", ["taste"], unique=True)
 
 
 def _appeal(purchases: DataFrame, members: Lookup, tastes: int, prior_weight: float) -> DataFrame:
     """For each product, its smoothed number of buyers within each taste."""
-    counts = (f"count_if(taste = {n}) + count(*) * {prior_weight}D" for n in range(tastes))
+    counts = (f"sum(if(taste = {n}, count, 0))" for n in range(tastes))
     return materialize(
         enrich(purchases, ("customer_id", members))
+        .groupBy("product_number", "taste")
+        .count()
         .groupBy("product_number")
-        .agg(F.expr(f"array({', '.join(counts)}) AS appeal"))
+        .agg(F.expr(f"array({', '.join(counts)}) AS buyers"), F.expr("sum(count) AS total"))
+        .withColumn("appeal", F.expr(f"transform(buyers, n -> n + total * {prior_weight}D)"))
+        .select("product_number", "appeal")
     )
 
 
@@ -83,55 +93,69 @@ def _likeliest_tastes(purchases: DataFrame, appeal: DataFrame, tastes: int) -> L
     totals = appeal.selectExpr(*(f"sum(appeal[{n}])" for n in range(tastes))).collect()[0]
     logs = [f"ln(appeal[{n}] / {total or 1.0}D) AS fit_{n}" for n, total in enumerate(totals)]
     fits = appeal.selectExpr("product_number", *logs)
-    product = F.col("product_number")
+    product, sums = F.col("product_number"), ", ".join(f"sum({name})" for name in fits.columns[1:])
     likelihoods = (
         enrich(purchases, (product, Lookup.scan(fits, product, fits.columns[1:])))
         .groupBy("customer_id")
-        .agg(F.expr(f"array({', '.join(f'sum({name})' for name in fits.columns[1:])}) AS fits"))
+        .agg(F.expr(f"array({sums}) AS fits"), F.expr("count(*) AS owned"))
         .withColumn("taste", F.expr("int(array_position(fits, array_max(fits)) - 1)"))
     )
-    return Lookup.compute(likelihoods, "customer_id", ["taste"])
+    return Lookup.compute(likelihoods, "customer_id", ["taste", "owned"], unique=True)
+
+
+def _pick_by_taste(purchases: DataFrame, appeal: DataFrame, picks: int, length: int) -> DataFrame:
+    """Strike each customer's purchases, of which there are under ``length``, off a shortlist."""
+    scores = appeal.select("product_number", F.posexplode("appeal").alias("taste", "score"))
+    shortlists = (
+        top_per_group(scores, ["taste"], [F.desc("score"), "product_number"], length, "nth")
+        .groupBy("taste")
+        .agg(F.expr("sort_array(collect_list(struct(nth, product_number))).product_number AS best"))
+    )
+    unbought = f"array_except(slice(best, 1, size(bought) + {picks}), bought)"
+    # The broadcast holds ``length`` product numbers per taste.
+    return (
+        purchases.groupBy("customer_id", "taste")
+        .agg(F.collect_list("product_number").alias("bought"))
+        .join(F.broadcast(shortlists), "taste")
+        .selectExpr("*", f"posexplode(slice({unbought}, 1, {picks})) AS (index, product_number)")
+        .selectExpr("customer_id", "index + 1 AS pick_rank", "product_number")
+    )
 
 
-def _best_unbought(purchases: DataFrame, rankings: DataFrame, picks: int) -> DataFrame:
-    """Find the first gaps that each customer's purchases leave in their taste's ranking.
+def _pick_by_popularity(purchases: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
+    """Find the first gaps that each customer's purchases leave in the ranking of all products.
 
     A first gap lies in the first block, in a block with a purchase or in the one after it. Only
     these blocks are listed, so the search is exact even for a customer who owns nearly everything.
     """
-
-    def in_taste(column: str) -> Column:
-        return F.concat_ws(":", "taste", column)
-
-    by_product, by_rank = in_taste("product_number"), in_taste("rank")
-    customer = ["customer_id", "taste"]
+    product = F.col("product_number")
     blocks = (
-        enrich(purchases, (by_product, Lookup.scan(rankings, by_product, ["rank"])))
+        enrich(purchases, (product, Lookup.scan(popularity, product, ["rank"])), costly=True)
         .selectExpr(
-            *customer,
+            "customer_id",
             f"""stack(3, 0L, 0L, rank div {_BLOCK} + 1, 0L,
                 rank div {_BLOCK}, shiftleft(1L, int(rank % {_BLOCK}))) AS (block, bought)""",
         )
-        .groupBy(*customer, "block")
+        .groupBy("customer_id", "block")
         .agg(F.expr("bit_or(bought) AS bought"))
         .withColumn("gaps", F.expr(f"{_BLOCK} - bit_count(bought)"))
     )
-    in_order = Window.partitionBy(*customer).orderBy("block")
+    in_order = Window.partitionBy("customer_id").orderBy("block")
     gaps = (
-        top_per_group(blocks.where("gaps > 0"), customer, ["block"], picks, "nth")
+        top_per_group(blocks.where("gaps > 0"), ["customer_id"], ["block"], picks, "nth")
         .withColumn("earlier_gaps", F.sum("gaps").over(in_order) - F.col("gaps"))
         .where(f"earlier_gaps < {picks}")
         .selectExpr("*", f"explode(sequence(0, {_BLOCK - 1})) AS bit")
         .where("getbit(bought, bit) = 0")
         .selectExpr(
-            *customer,
+            "customer_id",
             f"block * {_BLOCK} + bit AS rank",
             "int(earlier_gaps + bit + 1 - bit_count(bought % shiftleft(1L, bit))) AS pick_rank",
         )
         .where(f"pick_rank <= {picks}")
     )
     return (
-        enrich(gaps, (by_rank, Lookup.scan(rankings, by_rank, ["product_number"])))
+        enrich(gaps, ("rank", Lookup.scan(popularity, "rank", ["product_number"])), costly=True)
         .where("product_number IS NOT NULL")
         .select("customer_id", "pick_rank", "product_number")
     )

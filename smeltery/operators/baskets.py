@@ -1,18 +1,15 @@
-"""Market-basket analysis on lines of a ``basket`` and an ``item``. Repeated lines don't count."""
+"""Pairs of items that share baskets. Lines have a ``basket`` and an ``item``, and may repeat."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.ordering import top_per_group
-from smeltery.session import in_parallel, materialize
+from smeltery.session import in_parallel, materialize, shuffle_partitions
 
 TILE_ITEMS = 256
 
@@ -46,39 +43,12 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, tile_items: int = TILE_IT
         pairs.where(F.col("pair_baskets") >= min_baskets),
         (F.col("item_a"), baskets.common_items.renamed(baskets="baskets_a")),
         (F.col("item_b"), baskets.common_items.renamed(baskets="baskets_b")),
+        costly=True,
     ).selectExpr(
         "*", f"double(pair_baskets) * {baskets.count}L / (double(baskets_a) * baskets_b) AS lift"
     )
 
 
-def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
-    """Every set of items within ``min_baskets`` baskets and within ``min_share`` of all baskets.
-
-    Gives the sorted ``items``, their ``baskets`` and their ``support``. Rare items are dropped
-    before a basket is gathered into a row, and parallel FP-growth enumerates no subsets.
-    """
-    members = materialize(lines.select("basket", "item").dropna())
-    [(total,)] = members.select(F.count_distinct("basket")).collect()
-    needed = max(min_baskets, math.ceil(min_share * total))
-    # An item has no more baskets than lines, and only few items can have this many lines.
-    common = members.groupBy("item").count().where(F.col("count") >= needed)
-    item = F.col("item")
-    gathered = Observation()
-    baskets = materialize(
-        enrich(members, (item, Lookup.compute(common, item, ["count"])))
-        .where("count IS NOT NULL")
-        .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-        .select("items")
-        .observe(gathered, F.expr("count(*) AS rows"))
-    )
-    # FP-growth takes a share and rounds the count up; the half keeps that clear of float error.
-    share = (needed - 0.5) / max(gathered.get["rows"], needed)
-    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.selectExpr(
-        "sort_array(items) AS items", "freq AS baskets", f"try_divide(freq, {total}L) AS support"
-    )
-
-
 def _summarize(lines: DataFrame, min_baskets: int, tile_items: int) -> _Baskets:
     members = materialize(lines.select("basket", "item").dropna().distinct())
     items = members.groupBy("item").agg(F.expr("count(*) AS baskets"))
@@ -90,8 +60,8 @@ def _summarize(lines: DataFrame, min_baskets: int, tile_items: int) -> _Baskets:
     lookups = in_parallel(
         lines.sparkSession,
         [
-            lambda: Lookup.compute(common, F.col("item"), ["baskets"]),
-            lambda: Lookup.compute(oversized, F.col("basket"), ["size"]),
+            lambda: Lookup.compute(common, F.col("item"), ["baskets"], unique=True),
+            lambda: Lookup.compute(oversized, F.col("basket"), ["size"], unique=True),
         ],
     )
     return _Baskets(members, counted.get["baskets"], *lookups)
@@ -100,7 +70,7 @@ def _summarize(lines: DataFrame, min_baskets: int, tile_items: int) -> _Baskets:
 def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
     """Cut each basket into chunks and count the pairs of each two chunks in a tile of their own."""
     chunks = f"ceil(coalesce(size, 1) / {tile_items})"
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["basket", "low", "high"]
     tiles = (
         members.selectExpr(
             "basket",
@@ -109,12 +79,13 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
             f"explode(sequence(0L, {chunks} - 1)) AS partner",
         )
         .selectExpr("*", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
-        .repartition(tasks, "basket", "low", "high")
-        .groupBy("basket", "low", "high")
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .groupBy(*tile)
         .agg(
             F.expr("collect_list(if(chunk = low, item, NULL)) AS ones"),
-            F.expr("collect_list(if(chunk = high, item, NULL)) AS others"),
+            F.expr("collect_list(if(chunk = low, NULL, item)) AS others"),
         )
+        .withColumn("others", F.expr("if(low = high, ones, others)"))
     )
     return (
         tiles.selectExpr("low = high AS is_diagonal", "others", "explode(ones) AS one")
@@ -130,7 +101,7 @@ def _count_pairs_with_skipping(members: DataFrame, min_baskets: int, tile_items:
     by_size = [F.desc("size"), "basket"]
     largest = top_per_group(in_oversized, ["item"], by_size, min_baskets - 1, "nth")
     per_item = largest.groupBy("item").agg(F.collect_list("basket").alias("skipped"))
-    skips = Lookup.compute(per_item, F.col("item"), ["skipped"])
+    skips = Lookup.compute(per_item, F.col("item"), ["skipped"], unique=True)
     contents = Lookup.of_keys(in_oversized, F.expr("to_json(struct(basket, item))"), "is_shared")
 
     kept = enrich(members, (F.col("item"), skips))

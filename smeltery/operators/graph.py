@@ -25,7 +25,7 @@ def linked_groups(links: DataFrame, member: str, token: str) -> Lookup:
     """
     links = links.select(F.col(member).alias("node"), F.col(token).alias("token")).dropna()
     holders = links.groupBy("token").agg(F.min("node").alias("root"), F.max("node").alias("last"))
-    shared = Lookup.compute(holders.where("root < last"), F.col("token"), ["root"])
+    shared = Lookup.compute(holders.where("root < last"), F.col("token"), ["root"], unique=True)
     return _components(enrich(links, (F.col("token"), shared)).where("root < node"))
 
 
@@ -46,7 +46,7 @@ def _components(edges: DataFrame) -> Lookup:
 
 def _flatten(pointers: DataFrame) -> Lookup:
     """Make every node of a forest point straight at the root of its tree."""
-    forest = Lookup.compute(pointers, F.col("node"), ["root"])
+    forest = Lookup.compute(pointers, F.col("node"), ["root"], unique=True)
     while True:
         is_small = forest.size_bytes <= broadcast_limit(pointers.sparkSession)
         upward = (F.col("root"), forest.renamed(root="above"))
@@ -57,7 +57,7 @@ def _flatten(pointers: DataFrame) -> Lookup:
             )
         last_hop = Observation()
         pointers = pointers.observe(last_hop, F.expr("count_if(moved) AS moved"))
-        forest = Lookup.compute(pointers, F.col("node"), ["root"])
+        forest = Lookup.compute(pointers, F.col("node"), ["root"], unique=True)
         if not last_hop.get["moved"]:
             return forest
 

@@ -16,15 +16,14 @@ Session settings:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier
 from smeltery.functions.text import match_key
-from smeltery.session import in_parallel, materialize
+from smeltery.session import in_parallel, materialize, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 10_000
@@ -40,12 +39,13 @@ def join_key(rows: DataFrame, column: str) -> Column:
     return match_key(column) if is_text else F.col(column)
 
 
-@dataclass(frozen=True)
 class Lookup:
     """The right side of a left join, with its measured size. It can serve many joins."""
 
-    entries: DataFrame
-    size_bytes: int
+    def __init__(self, entries: DataFrame, size_bytes: int, hot_keys: list | None = None) -> None:
+        self.entries = entries
+        self.size_bytes = size_bytes
+        self._hot_keys = hot_keys
 
     @classmethod
     def scan(cls, table: DataFrame, key: Column | str, columns: Sequence[str]) -> Lookup:
@@ -54,61 +54,77 @@ class Lookup:
         return cls(entries, entries.select(_size_bytes(entries)).collect()[0].size_bytes)
 
     @classmethod
-    def compute(cls, table: DataFrame, key: Column | str, columns: Sequence[str]) -> Lookup:
-        """Prepare a derived table by computing it once, measuring it on the way."""
+    def compute(
+        cls, table: DataFrame, key: Column | str, columns: Sequence[str], unique: bool = False
+    ) -> Lookup:
+        """Prepare a derived table by computing it once, measuring it on the way.
+
+        A table that is known to be ``unique`` by its key is never searched for hot keys.
+        """
         entries = _entries(table, key, columns)
         measured = Observation()
         entries = materialize(entries.observe(measured, _size_bytes(entries)))
-        return cls(entries, measured.get["size_bytes"])
+        return cls(entries, measured.get["size_bytes"], [] if unique else None)
 
     @classmethod
     def of_keys(cls, table: DataFrame, key: Column | str, flag: str) -> Lookup:
         """Prepare the distinct keys of a table. Joining them adds ``flag``, true or null."""
         keys = _entries(table, key, []).distinct().withColumn(flag, F.lit(True))
-        return cls.compute(keys, F.col(_KEY), [flag])
+        return cls.compute(keys, F.col(_KEY), [flag], unique=True)
 
     @property
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
-    @cached_property
     def hot_keys(self) -> list:
-        """The keys that hold many of the entries, found on first use."""
-        return _hot_keys(self.entries, F.col(_KEY))
+        """The keys that hold many of the entries. They are sampled on first use."""
+        if self._hot_keys is None:
+            self._hot_keys = _hot_keys(self.entries, F.col(_KEY))
+        return self._hot_keys
 
     def renamed(self, **names: str) -> Lookup:
         """The same lookup with other column names, to join it a second time."""
-        return Lookup(self.entries.withColumnsRenamed(names), self.size_bytes)
+        return Lookup(self.entries.withColumnsRenamed(names), self.size_bytes, self._hot_keys)
 
     def table(self, key_name: str) -> DataFrame:
         """The entries as a plain table, with their key under the given name."""
         return self.entries.withColumnRenamed(_KEY, key_name)
 
 
-def enrich(rows: DataFrame, *lookups: tuple[Column | str, Lookup]) -> DataFrame:
+def enrich(
+    rows: DataFrame, *lookups: tuple[Column | str, Lookup], costly: bool = False
+) -> DataFrame:
     """Add the columns of each lookup, given as a pair of the key in ``rows`` and the lookup.
 
     Keys given by name are compared by ``join_key``; expressions are compared exactly. A row
     without a match stays, with nulls, and a row with several matches is repeated for each.
+
+    Before a shuffle, ``rows`` are read once more to sample their keys. If they are ``costly`` to
+    compute, they are stored for that.
     """
-    spark, enriched = rows.sparkSession, rows
+    spark = rows.sparkSession
     limit = broadcast_limit(spark)
+    if costly and any(lookup.size_bytes > limit for _, lookup in lookups):
+        rows = materialize(rows)
+    enriched = rows
     for on, lookup in lookups:
         key = _as_key(rows, on)
         keyed = enriched.withColumn(_KEY, key)
         if lookup.size_bytes <= limit:
             joined = keyed.join(F.broadcast(lookup.entries), _KEY, "left")
         else:
-            samples = [partial(_hot_keys, rows, key), partial(getattr, lookup, "hot_keys")]
+            samples = [partial(_hot_keys, rows, key), lookup.hot_keys]
             joined = _salted_left_join(keyed, lookup.entries, *in_parallel(spark, samples))
         enriched = joined.drop(_KEY)
     return enriched
 
 
-def flag_matches(child: DataFrame, parent: DataFrame, on: tuple[str, str], flag: str) -> DataFrame:
+def flag_matches(
+    child: DataFrame, parent: DataFrame, on: tuple[str, str], flag: str, costly: bool = False
+) -> DataFrame:
     """Add ``flag``: whether the row's key exists in ``parent``. A null key never does."""
     child_key, parent_key = on
-    flagged = enrich(child, (child_key, Lookup.of_keys(parent, parent_key, flag)))
+    flagged = enrich(child, (child_key, Lookup.of_keys(parent, parent_key, flag)), costly=costly)
     return flagged.withColumn(flag, F.isnotnull(flag))
 
 
@@ -165,7 +181,7 @@ def _salted_left_join(
     A row's salt is the number of the partition it sits in. That separates even identical rows,
     and unlike a random number it is the same when a lost task is run again.
     """
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(left.sparkSession)
     key = F.col(_KEY)
     is_hot_left = key.isNull() | key.isin(hot_left)
     is_hot_right = key.isNotNull() & key.isin(hot_right)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, enrich
+from smeltery.session import materialize, shuffle_partitions
 
 # Every way to put one wildcard in place of a character, or between two. Two texts share such a
 # pattern exactly if one edit turns the first into the second.
@@ -27,20 +28,16 @@ def one_edit_pairs(records: DataFrame, key: str, same: Sequence[str], text: str)
     spellings meet on wildcard patterns, where every meeting is a match, so the work follows the
     size of the answer even if a filler value puts most records into one block.
     """
-    records = records.dropna(subset=[key, *same, text]).select(
-        F.col(key).alias("key"),
-        F.to_json(F.struct(*same)).alias("block"),
-        F.col(text).alias("text"),
-    )
-    spelling = F.concat("block", "text")
-    holders = Lookup.compute(records.distinct(), spelling, ["key", "block", "text"])
+    records = records.select(F.col(key).alias("key"), *same, F.col(text).alias("text")).dropna()
+    candidates = _not_alone(materialize(records), same).distinct()
+    candidates = candidates.withColumn("block", F.to_json(F.struct(*same)))
+    holders = Lookup.compute(candidates, F.concat("block", "text"), ["key", "block", "text"])
     keys = Lookup(holders.entries.drop("block", "text"), holders.size_bytes)
 
-    links = _similar_spellings(holders.entries)
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = enrich(_similar_spellings(holders.entries), (F.col("one"), keys), costly=True)
     # Spread by key between the two joins, so that a common spelling's pairs come from all tasks.
-    halves = enrich(links, (F.col("one"), keys)).repartition(tasks, "key")
-    pairs = enrich(halves, (F.col("other"), keys.renamed(key="partner")))
+    halves = halves.repartition(shuffle_partitions(records.sparkSession), "key")
+    pairs = enrich(halves, (F.col("other"), keys.renamed(key="partner")), costly=True)
     return (
         pairs.where("key < partner OR (distance > 0 AND key > partner)")
         .groupBy(F.expr("least(key, partner) AS key_a"), F.expr("greatest(key, partner) AS key_b"))
@@ -48,14 +45,20 @@ def one_edit_pairs(records: DataFrame, key: str, same: Sequence[str], text: str)
     )
 
 
+def _not_alone(records: DataFrame, same: Sequence[str]) -> DataFrame:
+    """Leave out the many records that no other key agrees with on ``same``."""
+    fingerprint = F.xxhash64(*same)
+    blocks = records.groupBy(fingerprint.alias("fingerprint"))
+    shared = blocks.agg(F.expr("min(key) < max(key) AS is_shared")).where("is_shared")
+    lookup = Lookup.compute(shared, "fingerprint", ["is_shared"], unique=True)
+    return enrich(records, (fingerprint, lookup)).where("is_shared").drop("is_shared")
+
+
 def _similar_spellings(records: DataFrame) -> DataFrame:
     """Links between spellings one edit apart, and from each shared spelling to itself."""
     spellings = records.groupBy("block", "text").count()
-    varied = spellings.groupBy("block").count().where("count > 1")
-    patterns = (
-        enrich(spellings, (F.col("block"), Lookup.of_keys(varied, F.col("block"), "is_varied")))
-        .where("is_varied")
-        .selectExpr("block", "text", f"explode(array_distinct({_WILDCARD_PATTERNS})) AS pattern")
+    patterns = spellings.selectExpr(
+        "block", "text", f"explode(array_distinct({_WILDCARD_PATTERNS})) AS pattern"
     )
     variants = patterns.withColumnRenamed("text", "variant")
     near = (

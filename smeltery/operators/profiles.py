@@ -62,7 +62,7 @@ def key_coverage(
 ) -> DataFrame:
     """Each exact key of ``child``, with its frequency and whether ``parent`` knows it."""
     counts = child.groupBy(*by, on[0]).agg(F.expr(_ROW_COUNT))
-    return flag_matches(counts, parent, on, "is_matched")
+    return flag_matches(counts, parent, on, "is_matched", costly=True)
 
 
 def near_misses(
@@ -79,10 +79,10 @@ def near_misses(
         lowest.alias("suggested_key"), (lowest != highest).alias("is_ambiguous")
     )
     suggestion = ["suggested_key", "is_ambiguous"]
-    by_form = Lookup.compute(candidates.where("form != ''"), F.col("form"), suggestion)
+    by_form = Lookup.compute(candidates.where("form != ''"), F.col("form"), suggestion, unique=True)
     unmatched = key_coverage(child, parent, on).where("NOT is_matched")
     return (
-        enrich(unmatched, (loosen(child_key), by_form))
+        enrich(unmatched, (loosen(child_key), by_form), costly=True)
         .where("suggested_key IS NOT NULL")
         .select(F.col(child_key).alias("key_value"), "row_count", *suggestion)
     )

@@ -32,9 +32,10 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     numbers = records.withColumn("number", F.nullif(match_key("cst_key"), F.lit("")))
     masters = linked_groups(numbers, "cst_id", "number")
     sizes = masters.entries.groupBy("root").agg(F.expr("count(*) + 1 AS cluster_size"))
-    ids = enrich(records.select("cst_id").distinct(), ("cst_id", masters))
+    by_master = Lookup.compute(sizes, "root", ["cluster_size"], unique=True)
+    ids = enrich(records.select("cst_id").distinct(), ("cst_id", masters), costly=True)
     ids = ids.selectExpr("cst_id", "coalesce(root, cst_id) AS master_id")
-    clusters = enrich(ids, ("master_id", Lookup.compute(sizes, "root", ["cluster_size"])))
+    clusters = enrich(ids, ("master_id", by_master), costly=True)
     return clusters.fillna(1, ["cluster_size"])
 
 

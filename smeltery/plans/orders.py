@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
-from smeltery.operators.baskets import frequent_pairs, frequent_sets
+from smeltery.operators.baskets import frequent_pairs
 from smeltery.operators.history import attach_version
+from smeltery.operators.itemsets import frequent_sets
 from smeltery.operators.ordering import running_total
 from smeltery.operators.reshape import conform
 from smeltery.plans.star import Star

@@ -141,7 +141,8 @@ def single_valued(silver: Layer, dimension: Dimension, attribute: str) -> Lookup
     """An attribute by business key that never multiplies lines: of several, the smallest."""
     members = dimension.without_keys(silver)
     by_key = members.groupBy(join_key(members, dimension.business_key).alias("key"))
-    return Lookup.compute(by_key.agg(F.min(attribute).alias(attribute)), "key", [attribute])
+    values = by_key.agg(F.min(attribute).alias(attribute))
+    return Lookup.compute(values, "key", [attribute], unique=True)
 
 
 class Star(ABC):

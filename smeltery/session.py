@@ -50,6 +50,11 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name an unused folder that every executor can reach.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.functions.quoting import identifier, literal, one_of
 from smeltery.schemas import Table
+from smeltery.sources.files import Location
 
 # A session has one current database for all its threads.
 _current_database_lock = threading.Lock()
@@ -17,7 +18,7 @@ _current_database_lock = threading.Lock()
 class Catalog:
     """A database per layer, named ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str) -> None:
+    def __init__(self, spark: SparkSession, root: Location, prefix: str) -> None:
         self._spark = spark
         self._root = root
         self._prefix = prefix
@@ -40,13 +41,15 @@ class Catalog:
         The loads are partitions of an external table, and the name is a view that selects the
         live ones. Replacing a view is one catalog operation, so no reader sees a mixture.
         """
-        self._create_layer(table.layer)
         stored = self.name(table, "_loads")
-        location = literal(f"{self._root}/{table.layer}/{table.name}")
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stored} ({table.ddl}, load_id string) "
-            f"USING parquet PARTITIONED BY (load_id) LOCATION {location}"
-        )
+        if not self._spark.catalog.tableExists(stored):
+            folder = self._root / f"{table.layer}/{table.name}"
+            folder.make_folder()
+            self._create_layer(table.layer)
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {stored} ({table.ddl}, load_id string) "
+                f"USING parquet PARTITIONED BY (load_id) LOCATION {literal(str(folder))}"
+            )
         if loads:
             partitions = " ".join(
                 f"PARTITION (load_id = {literal(load)}) LOCATION {literal(f'{self._root}/{load}')}"

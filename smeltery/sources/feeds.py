@@ -66,6 +66,8 @@ def line_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
         # Lets a task write rows and rejects side by side instead of sorting them apart.
         "spark.sql.maxConcurrentOutputFileWriters": "4",
+        # Feeds are no stream's output, and looking for a sink's log in a glob only logs an error.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     }
 
 

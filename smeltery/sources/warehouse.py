@@ -30,6 +30,10 @@ from smeltery.sources.files import Location, glob_escape
 FILE_NAME = "_metadata.file_name"
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that the warehouse doesn't have."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table between the reading and the publishing of an update to it."""
 
@@ -106,7 +110,7 @@ class Warehouse:
         self._publishing = threading.Lock()
         self._catalog = None
         if catalog_prefix is not None:
-            self._catalog = Catalog(spark, str(self.root), catalog_prefix)
+            self._catalog = Catalog(spark, self.root, catalog_prefix)
 
     @property
     def catalog(self) -> Catalog:
@@ -127,7 +131,7 @@ class Warehouse:
         """The table's rows. Later publications don't affect the returned DataFrame."""
         release = release or self.release()
         if table not in release:
-            raise LookupError(f"{table} does not exist in {self.root}")
+            raise MissingTableError(f"{table} does not exist in {self.root}")
         return self._open(release.contents(table))
 
     def preview(self, change: Change) -> DataFrame:
@@ -216,9 +220,12 @@ class Warehouse:
             for contents in self.release().tables.values()
             for load in contents.loads
         }
-        return [folder for folder in self.root.glob("*/*/load_id=*") if folder not in live]
+        return [folder for folder in self.root.glob("[!_]*/*/load_id=*") if folder not in live]
 
     def _open(self, contents: Contents) -> DataFrame:
+        if not contents.loads:
+            no_rows = f"inline(CAST(array() AS array<struct<{contents.ddl}>>))"
+            return self.spark.range(0, numPartitions=1).selectExpr(no_rows)
         folders = [glob_escape(f"{self.root}/{load}") for load in contents.loads]
         rows = self.spark.read.schema(contents.ddl).parquet(*folders)
         return rows.where(contents.file_filter) if contents.retired_files else rows

@@ -7,7 +7,8 @@ from random import Random
 
 import pytest
 
-from smeltery.operators.baskets import frequent_pairs, frequent_sets
+from smeltery.operators.baskets import frequent_pairs
+from smeltery.operators.itemsets import frequent_sets
 from tests.helpers import bag, frame
 
 

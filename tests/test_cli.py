@@ -2,7 +2,7 @@
 
 import uuid
 
-from smeltery.cli import CHECKS_FAILED, main
+from smeltery.cli import CHECKS_FAILED, FAILED, main
 from smeltery.schemas import FEEDS, SALES, STAR_TABLES
 from tests.helpers import bag, csv_line, write_feed
 from tests.shop import BRONZE, GOLD
@@ -22,6 +22,8 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
     assert main([*common, "check", "--as-of", "2025-01-01"]) == CHECKS_FAILED
     assert "FAILED crm_sales_details sales_measures: 5 violations" in capsys.readouterr().out
 
+    assert main([*common, "merge", f"{tmp_path}/mistyped"]) == FAILED
+    assert "There is no delivery at" in capsys.readouterr().err
     assert main([*common, "merge", f"{tmp_path}/delivery"]) == 0
     assert main([*common, "gold"]) == 0
     assert main([*common, "sql", "SELECT max(sales_amount) FROM fact_sales"]) == 0

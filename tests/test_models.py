@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.models.anomalies import score_anomalies
 from smeltery.models.demand import forecast_demand
 from smeltery.models.late_shipment import predict_late_shipments
+from smeltery.models.logistic import fit_probability
 from smeltery.models.recommendations import recommend_products
 from smeltery.models.repeat_purchase import predict_repeat_purchases
 from smeltery.plans.star import DerivedStar
@@ -79,6 +80,14 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_restarts(spark, data_d
     assert distances[np.arange(len(rows)), segments].sum() <= 1.25 * min(restarts)
 
 
+def test_the_logistic_fit_converges_when_each_cell_holds_many_examples(spark):
+    examples = spark.range(2_000_000).selectExpr(
+        "id % 5 AS x", "1 / (1 + exp(4 - x)) AS truth", "id div 5 % 1000 < 1000 * truth AS outcome"
+    )
+    error = F.abs(fit_probability(examples, ["x"], "outcome") - F.col("truth"))
+    assert examples.select(F.max(error)).first()[0] < 0.005
+
+
 def test_repeat_purchases_are_predicted_from_the_past_alone(spark, data_dir):
     rows = models.repeat_purchase_model(spark, data_dir).collect()
     _, expected = run_sql(
@@ -166,14 +175,15 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, dat
     assert hits > 1.2 * baseline_hits
 
 
-def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, join_strategy):
+@pytest.mark.parametrize("shortlist", [11, 256])
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, join_strategy, shortlist):
     left_out = {"P7", "P50", "P99"}
     products = {f"P{n}" for n in range(100)}
     owned = {1: products, 2: products - left_out, 3: {"P1"}}
     lines = [(customer, product, "2024-01-01") for customer in owned for product in owned[customer]]
     sales = frame(spark, "sls_cust_id bigint, sls_prd_key string, sls_order_dt date", lines)
 
-    picks = recommend_products(sales, date(2024, 7, 1), tastes=2).collect()
+    picks = recommend_products(sales, date(2024, 7, 1), tastes=2, shortlist=shortlist).collect()
     assert Counter(row.customer_id for row in picks) == {2: 3, 3: 10}
     assert {row.product_number for row in picks if row.customer_id == 2} == left_out
     assert {row.pick_rank for row in picks if row.customer_id == 2} == {1, 2, 3}
