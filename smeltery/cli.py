@@ -18,10 +18,11 @@ from smeltery.loads.merge import merge_delivery
 from smeltery.loads.refresh import full_refresh
 from smeltery.loads.silver import load_silver
 from smeltery.operators.reshape import stack
+from smeltery.plans.inspections import INSPECTIONS, Loaded
 from smeltery.plans.quality import gold_report, silver_report
-from smeltery.schemas import FEEDS
+from smeltery.schemas import FEEDS, STAR_TABLES
 from smeltery.session import build_session
-from smeltery.sources.layers import stored_silver
+from smeltery.sources.layers import stored_bronze, stored_silver
 from smeltery.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
 from smeltery.streaming.sales import ingest_sales_files
 
@@ -104,6 +105,12 @@ def check(warehouse: Warehouse, args: Namespace) -> int:
     return CHECKS_FAILED if _show_failed_checks(stack(reports.values())) else 0
 
 
+def inspect(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the rows behind a check, or an audit of what cleansing did."""
+    loaded = Loaded(stored_bronze(warehouse), stored_silver(warehouse), args.as_of)
+    INSPECTIONS[args.name](loaded).show(args.rows, truncate=False)
+
+
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Answer a SQL query. Unqualified names mean the gold layer."""
     warehouse.register_tables()
@@ -120,7 +127,7 @@ def audit(warehouse: Warehouse, args: Namespace) -> None:
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite a table that merges or streams have left in many small files."""
-    tables = {str(table): table for table in warehouse.tables()}
+    tables = {str(table): table for table in (*warehouse.tables(), *STAR_TABLES)}
     if args.table not in tables:
         raise MissingTableError(f"{args.table} is none of {', '.join(tables)}")
     warehouse.compact(tables[args.table])
@@ -147,6 +154,7 @@ def _parser() -> ArgumentParser:
     options = {
         "source": {"help": "folder that holds source_crm and source_erp"},
         "query": {"help": "any Spark SQL query"},
+        "name": {"choices": INSPECTIONS, "metavar": "name", "help": "one of: %(choices)s"},
         "table": {"help": "layer and name, such as silver.crm_sales_details"},
         "--reset": {"action": "store_true", "help": "also empty the tables that exist"},
         "--only": {"nargs": "+", "choices": MARTS, "default": MARTS, "help": "default: all"},
@@ -176,6 +184,7 @@ def _parser() -> ArgumentParser:
         merge: ["source", "--as-of"],
         ingest: ["source", "--interval"],
         check: ["--as-of"],
+        inspect: ["name", "--as-of", "--rows"],
         sql: ["query", "--views", "--rows"],
         audit: ["--rows"],
         compact: ["table"],

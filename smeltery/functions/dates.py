@@ -25,12 +25,14 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
 
     With ``strict``, a value of eight characters that is no real day raises instead: it was meant
     as a date, unlike the zeros and stubs that stand for "unknown". The digits are taken apart by
-    arithmetic, which is ten times faster than formatting and parsing text.
+    arithmetic, which is several times faster than formatting and parsing text.
     """
     value = identifier(column)
     # There is no try_make_date, but try_add turns the error of its date operand into null.
+    # Errors are slow, so the common kinds of nonsense are ruled out beforehand.
+    plausible = f"{value} >= 10000101 AND {value} <= 99991231 AND {value} % 10000 <= 1231"
     day = f"try_add(make_date({value} div 10000, {value} div 100 % 100, {value} % 100), 0)"
-    parsed = f"if({value} >= 10000101 AND {value} <= 99991231, {day}, NULL)"
+    parsed = f"if({plausible}, {day}, NULL)"
     if not strict:
         return F.expr(parsed)
     error = f"raise_error(concat({literal(column)}, ' is no real day: ', string({value})))"

@@ -7,6 +7,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import as_completed
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -86,7 +87,12 @@ def run_load(
     left as they are.
     """
     log = AuditLog(warehouse)
-    run = {"run_id": uuid.uuid4().hex, "job": job, "layer": next(iter(steps)).layer, "as_of": as_of}
+    run = {
+        "run_id": uuid.uuid4().hex,
+        "job": job,
+        "layer": next(iter(steps)).layer,
+        "as_of": as_of and as_of.replace(tzinfo=None),
+    }
     entries = {
         table: {**run, "table_name": table.name, "load_order": order}
         for order, table in enumerate(steps, start=1)
@@ -109,12 +115,13 @@ def run_load(
         return [staged.change, *staged.companions]
 
     with started(warehouse.spark, [partial(write, table) for table in entries]) as futures:
-        changes, finished = [], []
-        for entry, future in zip(entries.values(), futures):
+        entry_of, changes, finished = dict(zip(futures, entries.values())), [], []
+        for future in as_completed(futures) if together else futures:
+            entry = entry_of[future]
             try:
                 changes += future.result()
                 finished.append({**entry, "status": LOADED})
-                if not together or future is futures[-1]:
+                if not together or len(finished) == len(futures):
                     warehouse.publish(*changes)
                     log.record(*finished)
                     changes, finished = [], []

@@ -49,5 +49,5 @@ def _finished(warehouse: Warehouse, as_of: datetime) -> Collection[str]:
     return {
         entry.table_name
         for entry in AuditLog(warehouse).status("silver").collect()
-        if (entry.job, entry.status, entry.as_of) == (_JOB, LOADED, as_of)
+        if (entry.job, entry.status, entry.as_of) == (_JOB, LOADED, as_of.replace(tzinfo=None))
     }

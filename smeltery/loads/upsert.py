@@ -34,9 +34,8 @@ def stage_upsert(
     ``replacing``, a table of one column, gives the keys to take out where these are not just
     the keys of ``rows``. Null keys replace nothing.
 
-    The stored table is searched by its key column alone, and only the names of the files with
-    a hit are collected. Those files are written again without the replaced rows. Once most of
-    the table's files would be retired, all are written again, which keeps their list short.
+    The files that hold a replaced row are written again without it. Once most of the table's
+    files would be retired, all are written again, which keeps the list of retired ones short.
     """
     rows, contents = rows.selectExpr(*table.columns), release.contents(table)
     keys = (rows.select(key) if replacing is None else replacing).toDF("key")
@@ -44,15 +43,26 @@ def stage_upsert(
     if lookup is None or lookup.is_empty:
         return Upsert(warehouse.stage(table, rows).added_to(release), rows.limit(0))
 
-    outgoing = (key, lookup)
     stored = warehouse.read(table, release)
-    hits = enrich(stored.withColumn("_file", F.col(FILE_NAME)), outgoing).where("_outgoing")
-    files = sorted(hit["_file"] for hit in hits.select("_file").distinct().collect())
+    files = _files_with(stored, key, lookup)
     rewrites_all = 2 * (len(files) + len(contents.retired_files)) > len(stored.inputFiles())
 
-    touched = enrich(stored if rewrites_all else stored.where(one_of(FILE_NAME, files)), outgoing)
+    touched = stored if rewrites_all else stored.where(one_of(FILE_NAME, files))
+    touched = enrich(touched, (key, lookup))
     survivors = touched.where("_outgoing IS NULL").drop("_outgoing")
     # The new rows go first, because Spark's first task writes a file even if it has no rows.
     written = warehouse.stage(table, rows.unionByName(survivors))
     change = written.derived_from(release) if rewrites_all else written.added_to(release, files)
     return Upsert(change, touched.where("_outgoing").drop("_outgoing"))
+
+
+def _files_with(stored: DataFrame, key: Column, wanted: Lookup) -> list[str]:
+    """The names of the files that hold a wanted key.
+
+    Only the key is read. Where keys rise with time, as order numbers do, Parquet's statistics also
+    skip everything outside their range.
+    """
+    [(lowest, highest)] = wanted.table("key").selectExpr("min(key)", "max(key)").collect()
+    in_range = stored.withColumn("_file", F.col(FILE_NAME)).where(key.between(lowest, highest))
+    hits = enrich(in_range, (key, wanted)).where("_outgoing")
+    return sorted(name for (name,) in hits.select("_file").distinct().collect())

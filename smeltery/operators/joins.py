@@ -6,10 +6,10 @@ cannot split the right side of a left join, nor a join whose input was just aggr
 
 Session settings:
 
-``smeltery.broadcast.maxBytes``
+``spark.smeltery.broadcast.maxBytes``
     The largest lookup to broadcast, uncompressed. Nothing is broadcast while Spark's own
     ``spark.sql.autoBroadcastJoinThreshold`` is negative.
-``smeltery.skew.hotKeyRows``
+``spark.smeltery.skew.hotKeyRows``
     The number of rows from which a key is salted.
 """
 
@@ -35,7 +35,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 def join_key(rows: DataFrame, column: str) -> Column:
     """A column as it is compared in joins: text by ``match_key``, anything else as it is."""
-    is_text = dict(rows.dtypes)[column] == "string"
+    is_text = (column.lower(), "string") in ((name.lower(), kind) for name, kind in rows.dtypes)
     return match_key(column) if is_text else F.col(column)
 
 
@@ -104,27 +104,28 @@ def enrich(
     """
     spark = rows.sparkSession
     limit = broadcast_limit(spark)
-    if costly and any(lookup.size_bytes > limit for _, lookup in lookups):
+    small = [(on, lookup) for on, lookup in lookups if lookup.size_bytes <= limit]
+    large = [(on, lookup) for on, lookup in lookups if lookup.size_bytes > limit]
+    if costly and large:
         rows = materialize(rows)
+
+    # Shuffles come first, while the rows are still narrow.
     enriched = rows
-    for on, lookup in lookups:
+    for on, lookup in large:
         key = _as_key(rows, on)
-        keyed = enriched.withColumn(_KEY, key)
-        if lookup.size_bytes <= limit:
-            joined = keyed.join(F.broadcast(lookup.entries), _KEY, "left")
-        else:
-            samples = [partial(_hot_keys, rows, key), lookup.hot_keys]
-            joined = _salted_left_join(keyed, lookup.entries, *in_parallel(spark, samples))
-        enriched = joined.drop(_KEY)
-    return enriched
-
-
-def flag_matches(
-    child: DataFrame, parent: DataFrame, on: tuple[str, str], flag: str, costly: bool = False
-) -> DataFrame:
+        hot = in_parallel(spark, [partial(_hot_keys, rows, key), lookup.hot_keys])
+        enriched = _salted_left_join(enriched.withColumn(_KEY, key), lookup.entries, *hot)
+    for on, lookup in small:
+        keyed = enriched.withColumn(_KEY, _as_key(rows, on))
+        enriched = keyed.join(F.broadcast(lookup.entries), _KEY, "left")
+    names = [*rows.columns, *(name for _, lookup in lookups for name in lookup.entries.columns)]
+    return enriched.selectExpr(*(identifier(name) for name in names if name != _KEY))
+
+
+def flag_matches(child: DataFrame, parent: DataFrame, on: tuple[str, str], flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key exists in ``parent``. A null key never does."""
     child_key, parent_key = on
-    flagged = enrich(child, (child_key, Lookup.of_keys(parent, parent_key, flag)), costly=costly)
+    flagged = enrich(child, (child_key, Lookup.of_keys(parent, parent_key, flag)))
     return flagged.withColumn(flag, F.isnotnull(flag))
 
 
@@ -142,7 +143,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which this session broadcasts a lookup."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get("smeltery.broadcast.maxBytes", str(BROADCAST_BYTES)))
+    return int(spark.conf.get("spark.smeltery.broadcast.maxBytes", str(BROADCAST_BYTES)))
 
 
 def _as_key(rows: DataFrame, key: Column | str) -> Column:
@@ -166,7 +167,7 @@ def _size_bytes(rows: DataFrame) -> Column:
 
 def _hot_keys(rows: DataFrame, key: Column) -> list:
     """The heaviest keys, from a sample. They steer the partitioning and never the result."""
-    hot_rows = int(rows.sparkSession.conf.get("smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
+    hot_rows = int(rows.sparkSession.conf.get("spark.smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.sample(fraction, seed=0).select(key.alias(_KEY)).dropna().groupBy(_KEY).count()
     heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))

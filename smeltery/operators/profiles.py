@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.quoting import identifier, literal
 from smeltery.functions.sketches import distinct_sketch
 from smeltery.functions.text import match_key, shape
-from smeltery.operators.joins import Lookup, enrich, flag_matches
+from smeltery.operators.joins import join_key
 from smeltery.operators.ordering import surrogate_key
 from smeltery.operators.reshape import label, stack
 
@@ -61,8 +61,12 @@ def key_coverage(
     child: DataFrame, parent: DataFrame, on: tuple[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Each exact key of ``child``, with its frequency and whether ``parent`` knows it."""
-    counts = child.groupBy(*by, on[0]).agg(F.expr(_ROW_COUNT))
-    return flag_matches(counts, parent, on, "is_matched", costly=True)
+    child_key, parent_key = on
+    counts = child.groupBy(*by, child_key).agg(F.expr(_ROW_COUNT))
+    known = parent.select(join_key(parent, parent_key).alias("_known")).distinct()
+    return counts.join(known, join_key(counts, child_key) == F.col("_known"), "left").select(
+        *counts.columns, F.isnotnull("_known").alias("is_matched")
+    )
 
 
 def near_misses(
@@ -78,13 +82,11 @@ def near_misses(
     candidates = parent.groupBy(loosen(parent_key).alias("form")).agg(
         lowest.alias("suggested_key"), (lowest != highest).alias("is_ambiguous")
     )
-    suggestion = ["suggested_key", "is_ambiguous"]
-    by_form = Lookup.compute(candidates.where("form != ''"), F.col("form"), suggestion, unique=True)
-    unmatched = key_coverage(child, parent, on).where("NOT is_matched")
     return (
-        enrich(unmatched, (loosen(child_key), by_form), costly=True)
-        .where("suggested_key IS NOT NULL")
-        .select(F.col(child_key).alias("key_value"), "row_count", *suggestion)
+        key_coverage(child, parent, on)
+        .where("NOT is_matched")
+        .join(candidates.where("form != ''"), loosen(child_key) == F.col("form"))
+        .select(F.col(child_key).alias("key_value"), "row_count", "suggested_key", "is_ambiguous")
     )
 
 

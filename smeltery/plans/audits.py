@@ -12,7 +12,7 @@ from smeltery.functions.dates import month_start, parse_int_date
 from smeltery.functions.text import letters_and_digits, match_key
 from smeltery.operators import profiles
 from smeltery.operators.history import close_intervals, current_versions
-from smeltery.operators.joins import Lookup, enrich, join_key
+from smeltery.operators.joins import join_key
 from smeltery.operators.reshape import conform, label, stack
 from smeltery.plans.quality import before_and_after, lenient_demographics
 from smeltery.plans.silver import (
@@ -89,7 +89,7 @@ def near_miss_keys(silver: Layer) -> DataFrame:
         LOCATIONS: customer,
         SALES: (products, ("sls_prd_key", "prd_key"), letters_and_digits),
     }
-    return stack(in_parallel(silver.spark, [partial(search, feed) for feed in references]))
+    return stack(map(search, references))
 
 
 def location_id_patterns(bronze: Layer, silver: Layer) -> DataFrame:
@@ -216,24 +216,20 @@ def join_fanout(silver: Layer) -> DataFrame:
     def audit(dimension: Dimension) -> DataFrame:
         members = dimension.without_keys(silver)
         sizes = members.groupBy(join_key(members, dimension.business_key).alias("key")).count()
-        repeated = Lookup.compute(sizes.where("count > 1"), F.col("key"), ["key", "count"])
-        sold = enrich(lines, (dimension.line_key, repeated)).where("key IS NOT NULL")
-        totals = (
-            sold.unionByName(repeated.entries, allowMissingColumns=True)
-            .groupBy(F.expr("string(key) AS business_key"), F.expr("count AS dimension_rows"))
-            .agg(F.count(dimension.line_key).alias("lines"), F.sum("sales_amount").alias("amount"))
+        sold = lines.groupBy(join_key(lines, dimension.line_key).alias("key")).agg(
+            F.expr("count(*) AS lines"), F.expr("sum(sales_amount) AS amount")
         )
-        return label(totals, dimension=dimension.table.name)
-
-    audits = in_parallel(silver.spark, [partial(audit, each) for each in DIMENSIONS])
-    return stack(audits).selectExpr(
-        "dimension",
-        "business_key",
-        "dimension_rows",
-        "lines AS sales_lines",
-        "lines * (dimension_rows - 1) AS extra_lines",
-        "zeroifnull(amount) * (dimension_rows - 1) AS extra_amount",
-    )
+        repeated = sizes.where("key IS NOT NULL AND count > 1").join(sold, "key", "left")
+        return label(repeated, dimension=dimension.table.name).selectExpr(
+            "dimension",
+            "string(key) AS business_key",
+            "count AS dimension_rows",
+            "zeroifnull(lines) AS sales_lines",
+            "zeroifnull(lines) * (count - 1) AS extra_lines",
+            "zeroifnull(amount) * (count - 1) AS extra_amount",
+        )
+
+    return stack(map(audit, DIMENSIONS))
 
 
 def gender_sources(silver: Layer) -> DataFrame:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import checks
-from smeltery.operators.checks import Check, RowCheck, quality_report
-from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.checks import Check, ForeignKeyCheck, RowCheck, quality_report
 from smeltery.operators.profiles import value_domain
 from smeltery.operators.reshape import label, stack
 from smeltery.plans.silver import (
@@ -21,7 +19,7 @@ from smeltery.plans.silver import (
     UNKNOWN,
     demographics_id,
 )
-from smeltery.plans.star import CUSTOMER, DIMENSIONS, PRODUCT, DerivedStar
+from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar
 from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -34,7 +32,6 @@ from smeltery.schemas import (
     Feed,
     Table,
 )
-from smeltery.session import in_parallel
 from smeltery.sources.layers import Layer
 
 PRIMARY_KEYS = {
@@ -52,15 +49,12 @@ DISPLAY_TEXTS = {
 REFERENCES = {"product_reference": PRODUCT, "customer_reference": CUSTOMER}
 
 
-def silver_checks(silver: Layer, as_of: date) -> dict[tuple[str, str], RowCheck]:
+def silver_checks(silver: Layer, as_of: date) -> dict[tuple[str, str], RowCheck | ForeignKeyCheck]:
     """What must hold after a silver load, by table and check name.
 
     The lookup keys are checked too, because a repeated one multiplies facts.
     """
     customers, products, sales = silver[CUSTOMERS], silver[PRODUCTS], silver[SALES]
-    known_category, known_customer = in_parallel(
-        silver.spark, [partial(_known_category, silver), partial(_known_customer, silver)]
-    )
 
     def unique_key(feed: Feed) -> RowCheck:
         return checks.check_primary_key(silver[feed], PRIMARY_KEYS[feed])
@@ -78,7 +72,7 @@ def silver_checks(silver: Layer, as_of: date) -> dict[tuple[str, str], RowCheck]
         },
         PRODUCTS: {
             "product_id": unique_key(PRODUCTS),
-            "product_categories": known_category,
+            "product_categories": _known_category(silver),
             "product_name_spaces": checks.check_trimmed(products, "prd_nm"),
             "product_costs": _valid_cost(products),
             "product_validity": _starts_before_end(products),
@@ -89,7 +83,7 @@ def silver_checks(silver: Layer, as_of: date) -> dict[tuple[str, str], RowCheck]
         },
         DEMOGRAPHICS: {
             "demographics_id": unique_key(DEMOGRAPHICS),
-            "erp_customer_match": known_customer,
+            "erp_customer_match": _known_customer(silver),
             "future_birthdates": checks.check_not_future(silver[DEMOGRAPHICS], "bdate", as_of),
         },
         LOCATIONS: {
@@ -122,32 +116,23 @@ def gold_report(spark: SparkSession, name: Callable[[Table], str]) -> DataFrame:
         else spark.range(0).select()
         for table in STAR_TABLES
     }
-    resolvable = {
-        check_name: each
-        for check_name, each in REFERENCES.items()
-        if _has_column(views[each.table], each.key) and _has_column(views[FACT_SALES], each.key)
-    }
-    tasks = [
-        partial(Lookup.of_keys, views[each.table], F.col(each.key), check_name)
-        for check_name, each in resolvable.items()
-    ]
-    fact_keys = [F.col(each.key) for each in resolvable.values()]
-    facts = enrich(views[FACT_SALES], *zip(fact_keys, in_parallel(spark, tasks)))
-
-    cannot_run = checks.known_violations(spark, 1)
     suite: dict[tuple[str, str], Check] = {}
-    for table, rows in (views | {FACT_SALES: facts}).items():
+    for table, rows in views.items():
         suite[table.name, "exists"] = checks.check_exists(spark, name(table))
         suite[table.name, "columns"] = checks.check_columns(rows, table.columns)
         suite[table.name, "not_empty"] = checks.check_not_empty(rows)
-    for each in DIMENSIONS:
-        rows = views[each.table]
-        suite[each.table.name, "key_not_null"] = (
-            checks.check_not_null(rows, each.key) if _has_column(rows, each.key) else cannot_run
+
+    facts, cannot_run = views[FACT_SALES], checks.known_violations(spark, 1)
+    for reference, dimension in REFERENCES.items():
+        members, key = views[dimension.table], dimension.key
+        has_key = _has_column(members, key)
+        suite[dimension.table.name, "key_not_null"] = (
+            checks.check_not_null(members, key) if has_key else cannot_run
         )
-    for check_name in REFERENCES:
-        suite[FACT_SALES.name, check_name] = (
-            checks.check_not_null(facts, check_name) if check_name in resolvable else cannot_run
+        suite[FACT_SALES.name, reference] = (
+            checks.check_foreign_key(facts, members, (key, key))
+            if has_key and _has_column(facts, key)
+            else cannot_run
         )
     return quality_report(suite)
 
@@ -238,18 +223,26 @@ def repeated_sales(raw_sales: DataFrame) -> DataFrame:
     return repeated.where("copies > 1").withColumn("surplus_amount", surplus)
 
 
-def contradictory_orders(silver: Layer) -> DataFrame:
-    """Orders whose lines name different customers or order dates. Nulls contradict nothing."""
+def inconsistent_orders(silver: Layer) -> DataFrame:
+    """Orders whose lines name several customers or order dates, or only some of which name one.
+
+    In the second case, the missing values can be recovered from the order's other lines.
+    """
+    faults = {
+        "several_customers": "min(sls_cust_id) < max(sls_cust_id)",
+        "several_dates": "min(sls_order_dt) < max(sls_order_dt)",
+        "partly_anonymous": "count(sls_cust_id) NOT IN (0, count(*))",
+        "partly_undated": "count(sls_order_dt) NOT IN (0, count(*))",
+    }
     return (
         silver[SALES]
         .where("sls_ord_num IS NOT NULL")
         .groupBy(F.expr("sls_ord_num AS order_number"))
         .agg(
             F.expr("count(*) AS line_count"),
-            F.expr("(min(sls_cust_id) < max(sls_cust_id)) IS TRUE AS several_customers"),
-            F.expr("(min(sls_order_dt) < max(sls_order_dt)) IS TRUE AS several_dates"),
+            *(F.expr(f"({fault}) IS TRUE AS {name}") for name, fault in faults.items()),
         )
-        .where("several_customers OR several_dates")
+        .where(" OR ".join(faults))
     )
 
 
@@ -278,12 +271,12 @@ def lenient_demographics(silver: Layer) -> DataFrame:
     return silver[DEMOGRAPHICS].withColumn("cid", demographics_id())
 
 
-def _known_customer(silver: Layer) -> RowCheck:
+def _known_customer(silver: Layer) -> ForeignKeyCheck:
     demographics = lenient_demographics(silver)
     return checks.check_foreign_key(demographics, silver[CUSTOMERS], ("cid", "cst_key"))
 
 
-def _known_category(silver: Layer) -> RowCheck:
+def _known_category(silver: Layer) -> ForeignKeyCheck:
     return checks.check_foreign_key(silver[PRODUCTS], silver[CATEGORIES], ("cat_id", "id"))
 
 

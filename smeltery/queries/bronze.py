@@ -21,7 +21,11 @@ from smeltery.sources.warehouse import Warehouse
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all six feeds and account for each one's lines: loaded or rejected."""
+    """Load all six feeds and account for each one's lines: loaded or rejected.
+
+    One row per feed, from the audit log. ``over_default_limit`` marks the feeds that an ordinary
+    load would have refused for their number of bad lines.
+    """
     return (
         AuditLog(_load(spark, data_dir, *FEEDS))
         .status("bronze")
@@ -38,7 +42,10 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that the load refuses, with its file and the reason."""
+    """Every line that the load refuses, with its file and the reason.
+
+    The whole line is kept, however long, so that the source system can correct and resend it.
+    """
     return bronze.rejected_lines(_load(spark, data_dir, *FEEDS))
 
 

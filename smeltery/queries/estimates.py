@@ -11,20 +11,32 @@ from smeltery.sources.layers import read_extract
 
 
 def approx_distinct_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders and customers by month and country, with all subtotals."""
+    """Distinct orders and customers by month and country, with all subtotals.
+
+    Line counts are exact. The estimates are typically within 1%, and need no shuffle of the ids.
+    """
     return estimates.distinct_kpis(star_of(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of order value in each month."""
+    """The median and upper percentiles of order value in each month.
+
+    Each is the value of a real order, whose rank is off by at most 0.01% of the month's orders.
+    """
     return estimates.order_value_quantiles(silver_of(spark, data_dir)[SALES])
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of distinct values in each raw column."""
+    """The number of distinct values in each raw column.
+
+    Comparing the estimate with the exact number of values tells keys from codes.
+    """
     return estimates.raw_column_cardinality(read_extract(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products that dominate the order lines, such as catch-all accounts."""
+    """Customers and products that dominate the order lines, such as catch-all accounts.
+
+    Every key with 1% of the lines is listed, and none with under 0.5%.
+    """
     return estimates.heavy_keys(read_extract(spark, data_dir)[SALES])

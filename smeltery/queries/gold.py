@@ -32,19 +32,30 @@ SALES_BY_LINE_AND_MARITAL_STATUS = """
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension: CRM customers with ERP birth date, gender and country."""
+    """The customer dimension: CRM customers with ERP birth date, gender and country.
+
+    Rows are keyed 1..N by customer id. A customer whom the ERP lists twice has two rows, and one
+    whom it doesn't list has nulls.
+    """
     dimension = star.dim_customers(silver_of(spark, data_dir))
     return fresh_warehouse(spark).replace(DIM_CUSTOMERS, dimension)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension: current product versions with their ERP category."""
+    """The product dimension: current product versions with their ERP category.
+
+    Rows are keyed 1..N by start date and product number. Past versions stay in silver.
+    """
     dimension = star.dim_products(silver_of(spark, data_dir))
     return fresh_warehouse(spark).replace(DIM_PRODUCTS, dimension)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact, published together with the dimensions that its keys point to."""
+    """The sales fact, published together with the dimensions that its keys point to.
+
+    One row per order line and combination of matching dimension rows. A line with an unknown
+    product or customer stays, with a null key, so that totals lose nothing.
+    """
     warehouse = fresh_warehouse(spark)
     publish_star(warehouse, silver_of(spark, data_dir))
     return warehouse.read(FACT_SALES)
@@ -53,7 +64,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold_views(
     spark: SparkSession, data_dir: str, query: str = SALES_BY_LINE_AND_MARITAL_STATUS
 ) -> DataFrame:
-    """Store the silver tables, publish the star as views over them and answer a SQL query."""
+    """Store the silver tables, publish the star as views over them and answer a SQL query.
+
+    The views hold no data and follow every silver reload. The default query asks for sales by
+    product line, maintenance flag and marital status.
+    """
     warehouse = fresh_warehouse(spark, in_catalog=True)
     load_silver(warehouse, EXTRACTED_AT, read_extract(spark, data_dir))
     publish_views(warehouse)
@@ -61,7 +76,11 @@ def publish_gold_views(
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a whole warehouse from the delivered CSV files, and return its sales summary."""
+    """Build a whole warehouse from the delivered CSV files, and return its sales summary.
+
+    The summary has one row per month, country and category. Both quality reports are stored beside
+    it, and the extract plays no part.
+    """
     target, prefix = fresh_target(spark)
     reports = full_refresh(
         spark,

@@ -19,33 +19,55 @@ from smeltery.sources.layers import read_extract
 
 
 def flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide table of sales with all product and customer attributes."""
+    """One wide table of sales with all product and customer attributes.
+
+    One row per fact, for tools and models that cannot join.
+    """
     return as_gold_table("flat_sales", marts.flat_sales(star_of(spark, data_dir)))
 
 
 def sales_by_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by customer country and product category."""
+    """Sales by customer country and product category.
+
+    Lines, money and units for each combination. Facts that lack either form groups of their own, so
+    the totals equal those of the fact.
+    """
     summary = marts.sales_summary(star_of(spark, data_dir), "country", "category")
     return as_gold_table("sales_by_country_category", summary)
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: sales, units, orders, customers and products."""
+    """The headline figures: sales, units, orders, customers and products.
+
+    One row, over all facts, with exact distinct counts and the average value of an order.
+    """
     return marts.sales_kpis(star_of(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's sales by month, with year-to-date totals and year-over-year growth."""
+    """Each category's sales by month, with year-to-date totals and year-over-year growth.
+
+    Growth compares with the same calendar month, which takes the season out. Undated facts are left
+    out.
+    """
     return as_gold_table("monthly_sales", marts.monthly_sales(star_of(spark, data_dir)))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every subtotal by year, country and category, for drill-down."""
+    """Every subtotal by year, country and category, for drill-down.
+
+    ``rollup_level`` tells a subtotal's nulls from real ones. Orders are counted anew at each level,
+    because one order can span categories.
+    """
     return as_gold_table("sales_cube", marts.sales_cube(star_of(spark, data_dir)))
 
 
 def snowflake_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product dimension as a snowflake, and join its three tables up again."""
+    """Store the product dimension as a snowflake, and join its three tables up again.
+
+    Category and subcategory get tables and keys of their own. The result has one row per product,
+    and shows that normalizing lost none.
+    """
     snowflake = marts.snowflake_products(dim_products(silver_of(spark, data_dir)))
     stored = publish_reports(fresh_warehouse(spark), **snowflake._asdict())
     return (
@@ -64,73 +86,120 @@ def snowflake_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order, with its value, dates and delivery outcome."""
+    """One row per order, with its value, dates and delivery outcome.
+
+    An order shipped late if any of its lines left after its own due date.
+    """
     return as_gold_table("order_summary", orders.order_summary(silver_of(spark, data_dir)[SALES]))
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's orders, spending and recency."""
+    """Every customer's orders, spending and recency.
+
+    One row per dimension row, with zeros for those who never bought. Recency is as of the extract.
+    """
     report = marts.customer_report(star_of(spark, data_dir), EXTRACTED_AT)
     return as_gold_table("customer_report", report)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All current products ranked by sales, with buyers and cumulative share."""
+    """All current products ranked by sales, with buyers and cumulative share.
+
+    One row per dimension row. The top shows how few products carry the sales, and the bottom what
+    never sold.
+    """
     return as_gold_table("product_report", marts.product_report(star_of(spark, data_dir)))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each country and year."""
+    """The ten best-selling products of each country and year.
+
+    Products are ranked by money, and ties go to the smaller product key.
+    """
     return marts.top_products_by_country(star_of(spark, data_dir))
 
 
 def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by the buyer's age, gender and marital status."""
+    """Sales by the buyer's age, gender and marital status.
+
+    Age is taken on the order date and grouped into decades.
+    """
     return marts.sales_by_demographics(star_of(spark, data_dir))
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days to ship and late shipments by country and month."""
+    """Days to ship and late shipments by country and month.
+
+    Gives the late share and the mean and 90th percentile of days. Lines with missing or impossible
+    dates are left out.
+    """
     return marts.shipping_performance(star_of(spark, data_dir))
 
 
 def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order lines and the money that await shipment, day by day."""
+    """The order lines and the money that await shipment, day by day.
+
+    One row per day on which lines were ordered or shipped, with what was open at its end.
+    """
     return orders.order_backlog(silver_of(spark, data_dir)[SALES])
 
 
 def margin_at_historical_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross margin at the product cost that was valid on each order date."""
+    """Gross margin at the product cost that was valid on each order date.
+
+    One row per year and product line. The star only knows today's cost, which would misstate the
+    margins of earlier years.
+    """
     silver = silver_of(spark, data_dir)
     return orders.margin_at_historical_cost(silver[SALES], silver[PRODUCTS])
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are bought together, and how much more often than by chance."""
+    """Products that are bought together, and how much more often than by chance.
+
+    One row per pair that shares at least three orders. Orders of every size count.
+    """
     return orders.product_pairs(read_extract(spark, data_dir)[SALES])
 
 
 def frequent_subcategory_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of subcategories that often share an order, for bundles and cross-selling."""
+    """All sets of subcategories that often share an order, for bundles and cross-selling.
+
+    A set is listed if at least ten orders, and 0.2% of all orders, contain it.
+    """
     return orders.frequent_subcategory_sets(star_of(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each first-purchase month buy again in later months."""
+    """How many customers of each first-purchase month buy again in later months.
+
+    One row per cohort and number of months since, with the share of the cohort that was active.
+    """
     return customers.cohort_retention(silver_of(spark, data_dir)[SALES])
 
 
 def likely_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who probably stand in the dimension under two ids."""
+    """Customers who probably stand in the dimension under two ids.
+
+    One row per pair of ids with the same birth date and last name, and first names at most one
+    typing error apart.
+    """
     return customers.likely_duplicates(customer_rows(silver_of(spark, data_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped by shared customer numbers, so reopened accounts count as one."""
+    """Customer ids grouped by shared customer numbers, so reopened accounts count as one.
+
+    One row per id, with the smallest id of its cluster and the cluster's size. Chains may be of any
+    length.
+    """
     return customers.identity_clusters(read_extract(spark, data_dir)[CUSTOMERS])
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Superseded CRM customer records as versions with validity ranges."""
+    """Superseded CRM customer records as versions with validity ranges.
+
+    Silver keeps only the latest record. Here a new version starts whenever a name or code changes.
+    """
     history = customers.customer_history(read_extract(spark, data_dir)[CUSTOMERS])
     return as_gold_table("customer_history", history)

@@ -17,33 +17,53 @@ from smeltery.schemas import SALES
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer segments by how recently, how often and how much customers buy."""
+    """Five customer segments by how recently, how often and how much customers buy.
+
+    One row per paying customer. Segments are numbered from the lowest typical spending to the
+    highest.
+    """
     return segment_customers(silver_of(spark, data_dir)[SALES], EXTRACTED_AT)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying again within the last half year."""
+    """Each customer's chance of buying again within the last half year.
+
+    Only earlier orders go into the ``probability``, and ``bought_again`` is what then happened.
+    """
     sales = silver_of(spark, data_dir)[SALES]
     return predict_repeat_purchases(sales, _months_ago(6), _months_ago(0))
 
 
 def late_shipment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a late shipment for each order of the last year."""
+    """The chance of a late shipment for each order of the last year.
+
+    The model learns from earlier years and uses only what is known when an order is placed.
+    """
     return predict_late_shipments(silver_of(spark, data_dir), _months_ago(12), _months_ago(0))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly units per subcategory in the last quarter."""
+    """Monthly units per subcategory in the last quarter.
+
+    They are forecast from earlier sales alone, and shown beside what was then sold.
+    """
     return forecast_demand(star_of(spark, data_dir), _months_ago(3))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, as they would have been picked half a year ago."""
+    """Ten new products for each customer, as they would have been picked half a year ago.
+
+    They come from the purchases of customers with a similar taste, best first.
+    """
     return recommend_products(silver_of(spark, data_dir)[SALES], _months_ago(6))
 
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each order line is that passes the rule-based checks."""
+    """How unusual each order line is that passes the rule-based checks.
+
+    Price, quantity and delivery times are compared with what is usual. A flagged line names the
+    ``reason``, such as a price with a zero too many.
+    """
     return score_anomalies(silver_of(spark, data_dir))
 
 

@@ -13,12 +13,19 @@ from smeltery.sources.layers import read_extract
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations and a verdict for each check of the cleansed layer."""
+    """Violations and a verdict for each check of the cleansed layer.
+
+    One row for each of the nineteen checks. A failed one stops nothing; the ``check_`` jobs list
+    the rows behind it.
+    """
     return quality.silver_report(silver_of(spark, data_dir), EXTRACTED_AT).drop("table_name")
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star, then check by name that it is complete and that its keys resolve."""
+    """Publish the star, then check by name that it is complete and that its keys resolve.
+
+    One row per view and check. Going through the SQL names tests what analysts will really find.
+    """
     warehouse = fresh_warehouse(spark, in_catalog=True)
     publish_star(warehouse, silver_of(spark, data_dir))
     report = quality.gold_report(spark, warehouse.catalog.name)
@@ -26,116 +33,191 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated keys of the master and lookup tables, before and after cleansing."""
+    """Null and repeated keys of the master and lookup tables, before and after cleansing.
+
+    One row per layer, table and offending key, compared as joins compare it. A repeated lookup key
+    multiplies facts.
+    """
     return quality.broken_keys(*layers_of(spark, data_dir))
 
 
 def check_untrimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names and category labels with outer spaces, before and after cleansing."""
+    """Names and category labels with outer spaces, before and after cleansing.
+
+    One row per layer, column and exact value. Such a value shows up as a group of its own in
+    reports.
+    """
     return quality.untrimmed_texts(*layers_of(spark, data_dir))
 
 
 def check_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product versions whose category code the ERP doesn't know."""
+    """Product versions whose category code the ERP doesn't know.
+
+    Their sales are reported without a category. Past versions are listed too.
+    """
     return quality.uncategorized_products(silver_of(spark, data_dir))
 
 
 def check_product_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product versions with a missing or negative cost, before and after cleansing."""
+    """Product versions with a missing or negative cost, before and after cleansing.
+
+    Cleansing turns a missing cost into 0, so only the bronze rows still show that it was unknown.
+    """
     return quality.invalid_costs(*layers_of(spark, data_dir))
 
 
 def check_product_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleansed product versions that end before they start."""
+    """Cleansed product versions that end before they start.
+
+    That happens when the next version starts on the same day, so they never took effect.
+    """
     return quality.empty_product_versions(silver_of(spark, data_dir))
 
 
 def check_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines that were ordered after they were shipped or due."""
+    """Order lines that were ordered after they were shipped or due.
+
+    Two flags say which of the dates is too early. A missing date offends nothing.
+    """
     return quality.misdated_sales(silver_of(spark, data_dir))
 
 
 def check_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines whose amount, quantity and price are still wrong after repair."""
+    """Order lines whose amount, quantity and price are still wrong after repair.
+
+    The ``reason`` is the first of ``missing``, ``not_positive`` and ``mismatch``.
+    """
     return quality.inconsistent_sales(silver_of(spark, data_dir))
 
 
 def check_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines that were sent more than once, and the money that their copies add."""
+    """Order lines that were sent more than once, and the money that their copies add.
+
+    One row per repeated raw line. The warehouse keeps every copy, since a repeat may be genuine.
+    """
     return quality.repeated_sales(read_extract(spark, data_dir)[SALES])
 
 
 def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose lines disagree on the customer or on the order date."""
-    return quality.contradictory_orders(silver_of(spark, data_dir))
+    """Orders whose lines disagree on the customer or on the order date.
+
+    One row per order, with flags for different values and for values that only some lines have.
+    """
+    return quality.inconsistent_orders(silver_of(spark, data_dir))
 
 
 def check_future_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ERP customers born in the future, before and after cleansing."""
+    """ERP customers born in the future, before and after cleansing.
+
+    Cleansing blanks these dates, so a silver row here means that the load went wrong.
+    """
     return quality.future_birthdates(*layers_of(spark, data_dir), EXTRACTED_AT)
 
 
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts that point to no product or no customer, with the source keys needed to fix them."""
+    """Facts that point to no product or no customer, with the source keys needed to fix them.
+
+    One row per such fact, with a flag for each of the two references.
+    """
     return quality.orphaned_facts(silver_of(spark, data_dir))
 
 
 def code_value_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of each coded column, before and after standardization."""
+    """The values of each coded column, before and after standardization.
+
+    One row per layer, column and exact value, with its frequency. A new source code shows up here,
+    whereas cleansing just calls it unknown.
+    """
     return audits.code_value_domains(*layers_of(spark, data_dir))
 
 
 def profile_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and extremes of every cleansed column."""
+    """Rows, nulls and extremes of every cleansed column.
+
+    One row per column. The extremes bring filler dates and stray blanks to light.
+    """
     return audits.column_profiles(silver_of(spark, data_dir))
 
 
 def erp_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ERP customer ids exist in the CRM, and which don't."""
+    """Which ERP customer ids exist in the CRM, and which don't.
+
+    One row per ERP table and id. The birth dates and countries of unmatched ids never reach the
+    star.
+    """
     return audits.erp_key_coverage(silver_of(spark, data_dir))
 
 
 def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched customer and product keys that are only misspelled, with their likely match."""
+    """Unmatched customer and product keys that are only misspelled, with their likely match.
+
+    One row per table and key. Nothing is corrected; the list is for the source system.
+    """
     return audits.near_miss_keys(silver_of(spark, data_dir))
 
 
 def location_id_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats of the location ids, before and after cleansing."""
+    """The formats of the location ids, before and after cleansing.
+
+    Digits show as ``9`` and letters as ``A``, which condenses millions of ids into a few rows.
+    """
     return audits.location_id_patterns(*layers_of(spark, data_dir))
 
 
 def country_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each spelling of a country is standardized."""
+    """How each spelling of a country is standardized.
+
+    One row per layer and spelling, numbered by the outcome, so that spellings which the rule misses
+    stand next to those it knows.
+    """
     return audits.country_mappings(*layers_of(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales lines and money from bronze through silver to gold, month by month."""
+    """Sales lines and money from bronze through silver to gold, month by month.
+
+    Repairs explain a difference between bronze and silver. A month that is not ``balanced`` has
+    been inflated by repeated dimension keys.
+    """
     bronze, silver = layers_of(spark, data_dir)
     return audits.layer_reconciliation(bronze, silver, DerivedStar(silver))
 
 
 def sales_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the amount and price repairs did, by kind of fault."""
+    """What the amount and price repairs did, by kind of fault.
+
+    One row per pair of faults, with the money before and after and the lines that are still wrong.
+    """
     return audits.sales_repairs(read_extract(spark, data_dir)[SALES])
 
 
 def sales_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many order, shipping and due dates cleansing blanks, by kind of fault."""
+    """How many order, shipping and due dates cleansing blanks, by kind of fault.
+
+    One row per column and outcome. Dates that are merely written day first could be recovered.
+    """
     return audits.sales_date_outcomes(read_extract(spark, data_dir)[SALES])
 
 
 def product_end_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the source's end dates, which cleansing discards, agree with the derived ones."""
+    """How far the source's end dates, which cleansing discards, agree with the derived ones.
+
+    One row per verdict, with a version id to start looking from.
+    """
     return audits.product_end_dates(read_extract(spark, data_dir)[PRODUCTS])
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys that stand twice in a dimension, with the sales that they inflate."""
+    """Business keys that stand twice in a dimension, with the sales that they inflate.
+
+    One row per dimension and key. Each dimension is judged as if the other had no repeats.
+    """
     return audits.join_fanout(silver_of(spark, data_dir))
 
 
 def gender_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often CRM and ERP agree on gender, and which one the dimension uses."""
+    """How often CRM and ERP agree on gender, and which one the dimension uses.
+
+    One row per combination. The CRM wins a conflict, and the ERP fills its gaps.
+    """
     return audits.gender_sources(silver_of(spark, data_dir))

@@ -28,7 +28,11 @@ from smeltery.sources.warehouse import Warehouse
 
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all six cleansed tables and return the audit of each."""
+    """Rebuild all six cleansed tables and return the audit of each.
+
+    One row per table, with the rows read and written and the load time that they were stamped with.
+    Only the customer table loses rows.
+    """
     return (
         AuditLog(_load(spark, data_dir, *FEEDS))
         .status("silver")
@@ -76,27 +80,43 @@ def load_silver_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's latest record, with trimmed names and spelled-out codes."""
+    """Each customer's latest record, with trimmed names and spelled-out codes.
+
+    The CRM adds a record whenever a customer changes, and reports need just one per id.
+    """
     return _load(spark, data_dir, CUSTOMERS).read(CUSTOMERS.silver)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product versions with split keys, named product lines and derived end dates."""
+    """Product versions with split keys, named product lines and derived end dates.
+
+    The source's end dates are unreliable, so each version ends the day before the next one starts.
+    """
     return _load(spark, data_dir, PRODUCTS).read(PRODUCTS.silver)
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with real dates and repaired amounts and prices."""
+    """Order lines with real dates and repaired amounts and prices.
+
+    No line is dropped. What cannot be read as a date becomes null, and what cannot be repaired is
+    left for the checks to report.
+    """
     return _load(spark, data_dir, SALES).read(SALES.silver)
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demographics without id prefixes and future birth dates, and with standard genders."""
+    """Demographics without id prefixes and future birth dates, and with standard genders.
+
+    Without its prefix, the id equals the CRM's customer number. Repeated ids all stay.
+    """
     return _load(spark, data_dir, DEMOGRAPHICS).read(DEMOGRAPHICS.silver)
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations without dashes in their ids, and with standard country names."""
+    """Locations without dashes in their ids, and with standard country names.
+
+    Without its dashes, the id equals the CRM's customer number. Repeated ids all stay.
+    """
     return _load(spark, data_dir, LOCATIONS).read(LOCATIONS.silver)
 
 

@@ -20,7 +20,10 @@ _BATCHES = 3
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver sales that result from ingesting the delivered CSV files one batch at a time."""
+    """The silver sales that result from ingesting the delivered CSV files one batch at a time.
+
+    Each file is taken exactly once, and its bad lines are quarantined with the same batch.
+    """
     warehouse, source_dir = fresh_warehouse(spark), delivery_of(spark, data_dir, SALES)
     files = read_feed(spark, source_dir, SALES, missing_ok=True).inputFiles()
     files_per_batch = math.ceil(len(files) / _BATCHES) or 1
@@ -29,7 +32,10 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table that results from streaming the order lines against stored dimensions."""
+    """The fact table that results from streaming the order lines against stored dimensions.
+
+    It equals the batch fact row for row, since the dimensions and their keys stay fixed.
+    """
     warehouse, silver = fresh_warehouse(spark), silver_of(spark, data_dir)
 
     def store(dimension: Dimension) -> DataFrame:
@@ -42,14 +48,20 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table that results from streaming the CRM records."""
+    """The customer table that results from streaming the CRM records.
+
+    An older record that arrives late never replaces a newer one. ``records_seen`` counts them all.
+    """
     warehouse, records = fresh_warehouse(spark), _arrivals(spark, data_dir, CUSTOMERS)
     customers.maintain_latest_customers(warehouse, records).awaitTermination()
     return warehouse.read(customers.LATEST_CUSTOMERS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of sales per day and category, once all order lines have arrived."""
+    """The live table of sales per day and category, once all order lines have arrived.
+
+    A line counts on its order date however late it comes, so past days are corrected.
+    """
     warehouse, lines = fresh_warehouse(spark), _arrivals(spark, data_dir, SALES)
     products = product_rows(silver_of(spark, data_dir))
     sales.maintain_daily_sales(warehouse, lines, products).awaitTermination()
@@ -57,7 +69,10 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sales_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor's counts of faulty and repeated lines, once all order lines have arrived."""
+    """The monitor's counts of faulty and repeated lines, once all order lines have arrived.
+
+    One row per check: dates, measures, unknown customers, unknown products and repeats.
+    """
     warehouse, lines = fresh_warehouse(spark), _arrivals(spark, data_dir, SALES)
     sales.monitor_sales(warehouse, lines, silver_of(spark, data_dir)).awaitTermination()
     return warehouse.read(sales.SALES_MONITOR)

@@ -12,11 +12,16 @@ _REJECT_DDL = "feed string, file_name string, line_text string, field_count int,
 
 @dataclass(frozen=True)
 class Table:
-    """A flat warehouse table. Every column is nullable and no key is enforced."""
+    """A flat warehouse table. Every column is nullable and no key is enforced.
+
+    Each of its files is ``sorted_by`` the column that queries mostly filter on, if there is one.
+    Parquet's page index then skips the rest.
+    """
 
     layer: str
     name: str
     ddl: str
+    sorted_by: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -132,6 +137,7 @@ FACT_SALES = Table(
     "fact_sales",
     "order_number string, product_key bigint, customer_key bigint, order_date date, "
     "shipping_date date, due_date date, sales_amount int, quantity int, price int",
+    sorted_by="order_date",
 )
 
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)

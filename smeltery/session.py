@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -134,6 +134,10 @@ def started(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> Iterator[l
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    The first one to fail cancels the others.
+    """
     with started(spark, tasks) as futures:
-        return [future.result() for future in futures]
+        results = {future: future.result() for future in as_completed(futures)}
+        return [results[future] for future in futures]

@@ -9,8 +9,10 @@ files are split across tasks.
 from __future__ import annotations
 
 import re
+from contextlib import suppress
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from smeltery.functions.parsing import parse_field
 from smeltery.functions.quoting import identifier
 from smeltery.operators.ordering import POSITION_BITS
 from smeltery.schemas import MAX_TEXT_LENGTH, Feed
-from smeltery.sources.files import Location, glob_escape
+from smeltery.sources.files import Location, file_stream, glob_escape
 
 _LINE_SCHEMA = "value string"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -50,8 +52,7 @@ def stream_lines(
 
     Start the stream with ``line_settings``, and hand each batch to ``parse_lines``.
     """
-    reader = spark.readStream.schema(_LINE_SCHEMA)
-    reader = reader.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = file_stream(spark, _LINE_SCHEMA, files_per_batch).options(**_TEXT_OPTIONS)
     return _with_origin(reader.text(f"{glob_escape(source_dir)}/{_file_pattern(feed)}"))
 
 
@@ -157,7 +158,9 @@ def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) ->
     """A second session of the same application, so that the caller's settings stay as they are."""
     session = spark.newSession()
     for key, value in settings - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the application as a whole are refused, and need no copying.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -158,8 +158,10 @@ class Warehouse:
     def stage(self, table: Table, rows: DataFrame) -> Change:
         """Write a full replacement of the table. Columns are matched by name."""
         load, written = _new_load(table), Observation()
-        rows = _declared_columns(table, rows).observe(written, F.expr("count(*) AS rows"))
-        rows.write.parquet(f"{self.root}/{load}")
+        rows = _declared_columns(table, rows)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.root}/{load}")
         return _replacement(table, load, written.get["rows"])
 
     def stage_with_rejects(

@@ -40,5 +40,6 @@ def maintain_latest_customers(
         changed = materialize(changed)
         return [stage_upsert(warehouse, release, LATEST_CUSTOMERS, changed, F.col("cst_id")).change]
 
+    warehouse.define(LATEST_CUSTOMERS)
     stream = standardize_customers(winners).select(*LATEST_CUSTOMERS.columns)
     return start_stream(stream, warehouse, "latest_customers", stage_batch, interval)

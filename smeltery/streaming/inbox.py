@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.schemas import Feed
+from smeltery.sources.files import file_stream
 
 FILES_PER_BATCH = 1000
 _ROWS_PER_FILE = 2_000_000
@@ -16,8 +17,7 @@ def read_inbox(
     spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The raw rows of a feed, as a stream of the files that land in ``folder``."""
-    reader = spark.readStream.schema(feed.raw_ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream(spark, feed.raw_ddl, files_per_batch).parquet(folder)
 
 
 def replay(rows: DataFrame, folder: str, feed: Feed, batches: int) -> DataFrame:

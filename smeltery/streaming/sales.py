@@ -130,6 +130,7 @@ def monitor_sales(
         finally:
             batch.unpersist()
 
+    warehouse.define(SALES_MONITOR)
     cleansed = clean_sales(raw_sales)
     verdicts = cleansed.select(
         "sls_cust_id",
@@ -198,6 +199,5 @@ def _add_up(
 ) -> DataFrame:
     """Add the figures of one batch to those that a summary table has stored so far."""
     figures = [name for name in increments.columns if name not in keys]
-    if table in release:
-        increments = increments.unionByName(warehouse.read(table, release).select(*keys, *figures))
-    return increments.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
+    rows = increments.unionByName(warehouse.read(table, release).select(*keys, *figures))
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))

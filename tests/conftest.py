@@ -46,6 +46,6 @@ def many_tasks(spark):
 @pytest.fixture(params=["broadcast", "salted"])
 def join_strategy(request, spark):
     """Run a test once as with small lookups, and once as with large and skewed ones."""
-    salted = {"smeltery.broadcast.maxBytes": "-1", "smeltery.skew.hotKeyRows": "5"}
+    salted = {"spark.smeltery.broadcast.maxBytes": "-1", "spark.smeltery.skew.hotKeyRows": "5"}
     with settings(spark, salted if request.param == "salted" else {}):
         yield request.param

@@ -8,6 +8,7 @@ import pytest
 from smeltery.loads.audit import AuditLog
 from smeltery.loads.bronze import RejectLimitError, load_bronze, rejected_lines
 from smeltery.schemas import CATEGORIES, DEMOGRAPHICS, LOCATIONS
+from smeltery.session import build_session
 from smeltery.sources.archive import ARCHIVE_DDL, restore_delivery
 from smeltery.sources.feeds import (
     accepted_rows,
@@ -66,6 +67,12 @@ def test_only_first_lines_are_headers_however_files_are_split(spark, tmp_path, s
         assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
 
 
+def test_feeds_are_read_in_a_session_that_was_fetched_with_other_options(spark, tmp_path):
+    write_feed(tmp_path, LOCATIONS, ["a,b"])
+    fetched_again = build_session(settings={"spark.executor.memory": "3g"})
+    assert read_feed(fetched_again, str(tmp_path), LOCATIONS).count() == 1
+
+
 def test_lines_are_not_parsed_where_a_task_might_read_two_files(spark):
     with pytest.raises(ValueError, match="line_settings"):
         parse_lines(spark.range(1), LOCATIONS)

@@ -21,6 +21,8 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
         assert bag(warehouse.read(table)) == bag(GOLD[table])
     assert main([*common, "check", "--as-of", "2025-01-01"]) == CHECKS_FAILED
     assert "FAILED crm_sales_details sales_measures: 5 violations" in capsys.readouterr().out
+    assert main([*common, "inspect", "check_sales_dates"]) == 0
+    assert "SO3" in capsys.readouterr().out
 
     assert main([*common, "merge", f"{tmp_path}/mistyped"]) == FAILED
     assert "There is no delivery at" in capsys.readouterr().err

@@ -44,5 +44,5 @@ def test_a_failure_cancels_the_jobs_beside_it(spark):
 
     endless = spark.range(10**15).selectExpr("max(hash(id))")
     with pytest.raises(ValueError, match="made-up failure"):
-        in_parallel(spark, [fail, endless.collect])
+        in_parallel(spark, [endless.collect, fail])
     assert in_parallel(spark, [spark.range(1).count, spark.range(2).count]) == [1, 2]

@@ -1,5 +1,7 @@
 """Streams that crash at the worst moments still count every input exactly once."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +73,15 @@ def test_each_sales_file_and_reject_is_taken_once(warehouse, tmp_path, run_with_
     )
 
 
+def test_a_file_with_an_old_timestamp_is_still_taken(warehouse, tmp_path):
+    write_feed(tmp_path, SALES, [csv_line(BRONZE[SALES][0])], "_new")
+    sales.ingest_sales_files(warehouse, str(tmp_path)).awaitTermination()
+    os.utime(write_feed(tmp_path, SALES, [csv_line(BRONZE[SALES][1])], "_restored"), (1e9, 1e9))
+    sales.ingest_sales_files(warehouse, str(tmp_path)).awaitTermination()
+
+    assert bag(warehouse.read(SALES.silver).drop(LOAD_TIME)) == bag(SILVER[SALES][:2])
+
+
 def test_a_rejected_line_cannot_stop_the_stream(spark, warehouse, tmp_path):
     overflowing = f"SO1,P1,no id,,,,1,2,{2**31 - 1}"
     for suffix in ("_1", "_2"):
