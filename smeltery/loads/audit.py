@@ -48,7 +48,7 @@ class AuditLog:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._spark = warehouse.spark
-        self._folder = warehouse.root / "_audit"
+        self._folder = warehouse.root / "_audit/entries"
 
     def record(self, *entries: Mapping[str, object]) -> None:
         now = datetime.now(timezone.utc)

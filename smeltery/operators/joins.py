@@ -100,7 +100,8 @@ def enrich(
     without a match stays, with nulls, and a row with several matches is repeated for each.
 
     Before a shuffle, ``rows`` are read once more to sample their keys. If they are ``costly`` to
-    compute, they are stored for that.
+    compute, they are stored for that. Filter them beforehand: a later filter is applied ahead of
+    the shuffle, but no longer reaches the scan.
     """
     spark = rows.sparkSession
     limit = broadcast_limit(spark)

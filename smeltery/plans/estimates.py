@@ -30,12 +30,12 @@ def distinct_kpis(star: Star) -> DataFrame:
     sketches of the finest level, so the facts are read once.
     """
     cells = (
-        star.sales("order_date", "country", "order_number", "customer_key")
+        star.sales("order_date", "country", "order_number", "customer_row")
         .groupBy(month_start("order_date").alias("order_month"), "country")
         .agg(
             F.expr("count(*) AS lines"),
             distinct_sketch("order_number").alias("orders"),
-            distinct_sketch("customer_key").alias("customers"),
+            distinct_sketch("customer_row").alias("customers"),
         )
     )
     cube = cells.cube("order_month", "country").agg(

@@ -110,10 +110,15 @@ def dim_products(silver: Layer) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension is derived, and how order lines refer to it."""
+    """How a dimension is derived, and how order lines refer to it.
+
+    A report that only has to tell the rows apart asks for ``row_id`` instead of ``key``, which
+    saves sorting a dimension that is derived on the fly.
+    """
 
     table: Table
     key: str
+    row_id: str
     business_key: str
     line_key: str
     without_keys: Callable[[Layer], DataFrame]
@@ -125,14 +130,26 @@ class Dimension:
 
     def among(self, columns: Sequence[str]) -> list[str]:
         """Those of ``columns`` that this dimension supplies."""
-        return [name for name in columns if name in self.table.columns]
+        return [name for name in columns if name in (*self.table.columns, self.row_id)]
 
 
 PRODUCT = Dimension(
-    DIM_PRODUCTS, "product_key", "product_number", "source_product", product_rows, dim_products
+    table=DIM_PRODUCTS,
+    key="product_key",
+    row_id="product_row",
+    business_key="product_number",
+    line_key="source_product",
+    without_keys=product_rows,
+    with_keys=dim_products,
 )
 CUSTOMER = Dimension(
-    DIM_CUSTOMERS, "customer_key", "customer_id", "source_customer", customer_rows, dim_customers
+    table=DIM_CUSTOMERS,
+    key="customer_key",
+    row_id="customer_row",
+    business_key="customer_id",
+    line_key="source_customer",
+    without_keys=customer_rows,
+    with_keys=dim_customers,
 )
 DIMENSIONS = (PRODUCT, CUSTOMER)
 
@@ -190,9 +207,11 @@ class DerivedStar(Star):
 
     def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:
         if dimension.key in columns or dimension in self._keyed:
-            lookup = Lookup.scan(self.dimension(dimension), dimension.business_key, columns)
+            rows = self.dimension(dimension).withColumn(dimension.row_id, F.col(dimension.key))
+            lookup = Lookup.scan(rows, dimension.business_key, columns)
         else:
             rows = dimension.without_keys(self._silver)
+            rows = rows.withColumn(dimension.row_id, F.monotonically_increasing_id())
             lookup = Lookup.compute(rows, dimension.business_key, columns)
         return dimension.line_key, lookup
 
@@ -208,10 +227,11 @@ class StoredStar(Star):
         return self._warehouse.read(dimension.table, self._release)
 
     def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
-        attributes = [name for name in columns if name not in FACT_SALES.columns]
+        facts = self._warehouse.read(FACT_SALES, self._release)
+        facts = facts.withColumns({each.row_id: F.col(each.key) for each in DIMENSIONS})
+        attributes = [name for name in columns if name not in facts.columns]
         needed = [each for each in DIMENSIONS if each.among(attributes)]
         tasks = [partial(self._lookup, each, each.among(attributes)) for each in needed]
-        facts = self._warehouse.read(FACT_SALES, self._release)
         return enrich(facts, *in_parallel(self._warehouse.spark, tasks)).selectExpr(*columns)
 
     def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:

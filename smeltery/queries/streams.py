@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,10 @@ from smeltery.session import in_parallel, scratch_path
 from smeltery.sources.feeds import read_feed
 from smeltery.sources.layers import read_extract
 from smeltery.streaming import customers, sales
-from smeltery.streaming.inbox import replay
+from smeltery.streaming.inbox import batch_size, replay
 
 _BATCHES = 3
+_ROWS_PER_STATE_PARTITION = 10_000_000
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, source_dir = fresh_warehouse(spark), delivery_of(spark, data_dir, SALES)
     files = read_feed(spark, source_dir, SALES, missing_ok=True).inputFiles()
-    files_per_batch = math.ceil(len(files) / _BATCHES) or 1
+    files_per_batch = batch_size(len(files), _BATCHES)
     sales.ingest_sales_files(warehouse, source_dir, files_per_batch).awaitTermination()
     return warehouse.read(SALES.silver).drop(LOAD_TIME)
 
@@ -53,7 +53,9 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     An older record that arrives late never replaces a newer one. ``records_seen`` counts them all.
     """
     warehouse, records = fresh_warehouse(spark), _arrivals(spark, data_dir, CUSTOMERS)
-    customers.maintain_latest_customers(warehouse, records).awaitTermination()
+    partitions = _state_partitions(spark, data_dir, CUSTOMERS)
+    stream = customers.maintain_latest_customers(warehouse, records, state_partitions=partitions)
+    stream.awaitTermination()
     return warehouse.read(customers.LATEST_CUSTOMERS)
 
 
@@ -74,9 +76,16 @@ def stream_sales_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per check: dates, measures, unknown customers, unknown products and repeats.
     """
     warehouse, lines = fresh_warehouse(spark), _arrivals(spark, data_dir, SALES)
-    sales.monitor_sales(warehouse, lines, silver_of(spark, data_dir)).awaitTermination()
+    masters, partitions = silver_of(spark, data_dir), _state_partitions(spark, data_dir, SALES)
+    sales.monitor_sales(warehouse, lines, masters, state_partitions=partitions).awaitTermination()
     return warehouse.read(sales.SALES_MONITOR)
 
 
 def _arrivals(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return replay(read_extract(spark, data_dir)[feed], scratch_path(spark, "inbox"), feed, _BATCHES)
+
+
+def _state_partitions(spark: SparkSession, data_dir: str, feed: Feed) -> int:
+    """Enough partitions to use every core and to remember each of the feed's rows."""
+    rows = read_extract(spark, data_dir)[feed].count()
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION)

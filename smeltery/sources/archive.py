@@ -12,7 +12,9 @@ from smeltery.sources.feeds import folder_label
 from smeltery.sources.files import Location
 
 ARCHIVE_DDL = "file_name string, line_no bigint, feed string, line_text string"
-LINES_PER_PART = 500_000
+
+# Smaller parts would not be worth a task, and larger ones would be split again when they are read.
+_MIN_PART_LINES, _MAX_PART_LINES = 50_000, 2_000_000
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -24,13 +26,17 @@ def restore_delivery(
     archive: DataFrame,
     source_dir: str,
     feeds: Sequence[Feed] = FEEDS,
-    lines_per_part: int = LINES_PER_PART,
+    lines_per_part: int | None = None,
 ) -> None:
     """Write the archived files of ``feeds`` into the new folder ``source_dir``, ready to load.
 
-    No task writes more than ``lines_per_part`` lines of a file. A longer file is restored in
-    parts, and a part that lacks the archived header gets an empty line in its place.
+    No task writes more than ``lines_per_part`` lines of a file, by default one core's share of
+    the archive. A longer file is restored in parts, and a part that lacks the archived header gets
+    an empty line in its place.
     """
+    if lines_per_part is None:
+        share = archive.count() // archive.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
     part = ["feed", "file", "part"]
     # The writer keeps the order of the lines only if it knows that no folder name is null.
     lines = archive.where(F.col("feed").isin([feed.name for feed in feeds])).select(

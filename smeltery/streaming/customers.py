@@ -12,13 +12,16 @@ from smeltery.plans.silver import standardize_customers
 from smeltery.schemas import CUSTOMERS, Table
 from smeltery.session import materialize
 from smeltery.sources.warehouse import Change, Release, Warehouse
-from smeltery.streaming.sink import start_stream
+from smeltery.streaming.sink import start_stream, state_settings
 
 LATEST_CUSTOMERS = Table("silver", "latest_customers", f"{CUSTOMERS.raw_ddl}, records_seen bigint")
 
 
 def maintain_latest_customers(
-    warehouse: Warehouse, raw_customers: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    raw_customers: DataFrame,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each customer's latest record in ``LATEST_CUSTOMERS``, whatever order records come in.
 
@@ -42,4 +45,5 @@ def maintain_latest_customers(
 
     warehouse.define(LATEST_CUSTOMERS)
     stream = standardize_customers(winners).select(*LATEST_CUSTOMERS.columns)
-    return start_stream(stream, warehouse, "latest_customers", stage_batch, interval)
+    settings = state_settings(state_partitions)
+    return start_stream(stream, warehouse, "latest_customers", stage_batch, interval, settings)

@@ -21,11 +21,19 @@ def read_inbox(
 
 
 def replay(rows: DataFrame, folder: str, feed: Feed, batches: int) -> DataFrame:
-    """Stream an existing raw table through the new folder ``folder``, as for a backfill."""
+    """Stream an existing raw table through the new folder ``folder``, as for a backfill.
+
+    It comes in about ``batches`` batches, or in more if those would be very large.
+    """
     spark = rows.sparkSession
     # Enough files that each batch can use every core.
     files = batches * spark.sparkContext.defaultParallelism
     rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / files))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     written = len(spark.read.schema(feed.raw_ddl).parquet(folder).inputFiles())
-    return read_inbox(spark, folder, feed, math.ceil(written / batches))
+    return read_inbox(spark, folder, feed, batch_size(written, batches))
+
+
+def batch_size(files: int, batches: int) -> int:
+    """The files per batch that get through ``files`` in ``batches``, within the usual limit."""
+    return min(max(math.ceil(files / batches), 1), FILES_PER_BATCH)

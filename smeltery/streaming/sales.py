@@ -21,7 +21,7 @@ from smeltery.sources.feeds import is_rejected, line_settings, parse_lines, stre
 from smeltery.sources.layers import Layer
 from smeltery.sources.warehouse import Change, Release, Warehouse
 from smeltery.streaming.inbox import FILES_PER_BATCH
-from smeltery.streaming.sink import start_stream
+from smeltery.streaming.sink import start_stream, state_settings
 
 DAILY_CATEGORY_SALES = Table(
     "gold",
@@ -103,7 +103,11 @@ def maintain_daily_sales(
 
 
 def monitor_sales(
-    warehouse: Warehouse, raw_sales: DataFrame, masters: Layer, interval: str | None = None
+    warehouse: Warehouse,
+    raw_sales: DataFrame,
+    masters: Layer,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep running counts of faulty, unmatched and repeated lines in ``SALES_MONITOR``.
 
@@ -140,7 +144,8 @@ def monitor_sales(
         F.lit(True).alias("is_line"),
     )
     stream = verdicts.unionByName(_first_sightings(raw_sales), allowMissingColumns=True)
-    return start_stream(stream, warehouse, "sales_monitor", stage_batch, interval)
+    settings = state_settings(state_partitions)
+    return start_stream(stream, warehouse, "sales_monitor", stage_batch, interval, settings)
 
 
 class _StoredKeys:

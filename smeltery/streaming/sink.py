@@ -62,6 +62,14 @@ def start_stream(
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def state_settings(partitions: int | None) -> dict[str, str]:
+    """Settings that spread a new stream's state over ``partitions``, by default the session's.
+
+    The number is fixed for the life of the checkpoint, and every batch pays for each partition.
+    """
+    return {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Lend settings to the session for the moment in which a starting stream copies them."""

@@ -41,3 +41,23 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
 
     assert main([*common, "audit", "--rows", "3"]) == 0
     assert "loaded" in capsys.readouterr().out
+
+
+def test_layer_by_layer_with_a_stream_and_views(warehouse, tmp_path, capsys):
+    common = ["--warehouse", str(warehouse.root), "--catalog-prefix", f"test_{uuid.uuid4().hex}_"]
+    for feed in FEEDS:
+        write_feed(tmp_path / "full", feed, [*map(csv_line, BRONZE[feed]), "a made-up bad line"])
+    write_feed(tmp_path / "inbox", SALES, ["SO9,P1,2,20250102,,,4321,1,4321"])
+
+    assert main([*common, "silver"]) == FAILED
+    assert main([*common, "bronze", f"{tmp_path}/full", "--reject-limit", "0"]) == FAILED
+    assert "bronze.crm_cust_info_rejects" in capsys.readouterr().err
+    assert main([*common, "bronze", f"{tmp_path}/full", "--reject-limit", "none"]) == 0
+    assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", "--strict-dates"]) == 0
+    loaded = warehouse.release()
+    assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", "--resume"]) == 0
+    assert warehouse.release() == loaded
+
+    assert main([*common, "ingest", f"{tmp_path}/inbox"]) == 0
+    assert main([*common, "sql", "--views", "SELECT max(sales_amount) FROM fact_sales"]) == 0
+    assert "4321" in capsys.readouterr().out

@@ -12,9 +12,9 @@ from smeltery.plans.quality import gold_report
 from smeltery.plans.silver import cleanse
 from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar, StoredStar
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, STAR_TABLES
-from smeltery.sources.layers import read_extract, stored_silver
+from smeltery.sources.layers import Layer, read_extract, stored_silver
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import bag, raw_layer, write_data_folder
+from tests.helpers import bag, plan_of, raw_layer, settings, write_data_folder
 from tests.odd_rows import odd_tables
 from tests.shop import AS_OF, BRONZE, GOLD
 
@@ -82,6 +82,32 @@ def test_all_marts_are_built_from_the_stored_star(spark, catalogued):
     assert bag(kpis) == bag([(9, 417, 20, 8, 5, 4, 417 / 8)])
 
 
+def test_spark_can_split_the_hot_keys_of_the_fact_view(spark, catalogued):
+    masters = raw_layer(spark, BRONZE)
+    lines = spark.range(60_000, numPartitions=12).selectExpr(
+        "string(id)",
+        "if(id % 3 = 0, 'P1', string(id))",
+        "if(id % 3 = 1, 1L, id)",
+        *["int(id % 1000)"] * 6,
+    )
+    lines = lines.toDF(*SALES.bronze.columns)
+    bronze = Layer(spark, lambda feed: lines if feed is SALES else masters[feed])
+    load_silver(catalogued, AS_OF, bronze)
+    publish_views(catalogued)
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, as_if_large):
+        totals = catalogued.catalog.sql("SELECT count(*), max(order_number) FROM fact_sales")
+        assert totals.collect()[0][0] == 60_000
+    final_plan = plan_of(totals, "simple").partition("== Initial Plan ==")[0]
+    assert final_plan.count("skew=true") == 2
+
+
 def test_views_follow_a_silver_reload(spark, catalogued):
     load_silver(catalogued, AS_OF, raw_layer(spark, {}))
     publish_views(catalogued)

@@ -150,6 +150,15 @@ def test_a_replay_takes_several_batches(spark, warehouse, tmp_path):
     assert warehouse.release().batches == {"latest_customers": 2}
 
 
+def test_state_is_spread_as_asked_and_the_session_stays_as_it_was(spark, warehouse, arriving):
+    records = arriving(CUSTOMERS, BRONZE[CUSTOMERS])
+    stream = customers.maintain_latest_customers(warehouse, records, state_partitions=3)
+    stream.awaitTermination()
+
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(warehouse, arriving):
     warehouse.publish(batches={"latest_customers": 0})
     with pytest.raises(RuntimeError, match="lost its checkpoint"):

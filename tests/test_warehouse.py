@@ -47,6 +47,12 @@ def test_columns_are_matched_by_name_and_must_have_their_declared_types(warehous
         warehouse.replace(ITEMS, items((1, "a")).withColumn("id", F.lit("1")))
 
 
+def test_files_are_sorted_by_the_declared_column(warehouse, items):
+    by_name = Table("gold", "items", ITEMS.ddl, sorted_by="name")
+    stored = warehouse.replace(by_name, items((1, "c"), (2, None), (3, "a")))
+    assert [row.id for row in stored.collect()] == [2, 3, 1]
+
+
 def test_a_failed_write_keeps_the_old_rows(warehouse, items):
     warehouse.replace(ITEMS, items((1, "a")))
     failing = warehouse.spark.range(100, numPartitions=4).selectExpr(
