@@ -63,13 +63,13 @@ def forecast_demand(star: Star, first_month: date, months: int = 3) -> DataFrame
 def _years(star: Star, origin: Column, months: int) -> DataFrame:
     """Units per series in years that start in the month of ``origin``; year 0 is the forecast's."""
     monthly = (
-        star.sales("category_id", "order_date", "quantity")
+        star.tallied_sales("category_id", "order_date", "quantity", "facts")
         .where("category_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
         .groupBy(
             match_key("category_id").alias("category_id"),
             calendar_months(origin, "order_date").alias("offset"),
         )
-        .agg(F.expr("sum(quantity) AS units"))
+        .agg(F.expr("sum(facts * quantity) AS units"))
     )
     opening = [F.expr(f"sum(if(pmod(offset, 12) = {step}, units, 0))") for step in range(months)]
     return monthly.groupBy("category_id", F.expr("floor(offset / 12) AS year")).agg(

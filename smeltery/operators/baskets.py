@@ -16,6 +16,8 @@ TILE_ITEMS = 256
 
 @dataclass(frozen=True)
 class _Baskets:
+    """The distinct lines, the number of baskets, the items in enough of them and the large ones."""
+
     members: DataFrame
     count: int
     common_items: Lookup
@@ -97,6 +99,7 @@ def _count_pairs(members: DataFrame, tile_items: int) -> DataFrame:
 
 
 def _count_pairs_with_skipping(members: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
+    """Count pairs without each item's largest baskets, then add the skipped ones that hold both."""
     in_oversized = members.where("size IS NOT NULL")
     by_size = [F.desc("size"), "basket"]
     largest = top_per_group(in_oversized, ["item"], by_size, min_baskets - 1, "nth")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.functions.quoting import identifier, literal
 
+_COPIES_PER_BLOCK = 100_000
+
 
 def conform(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the source columns that ``names`` lists, under their business names."""
@@ -26,3 +28,17 @@ def label(rows: DataFrame, **labels: str) -> DataFrame:
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(lambda above, below: above.unionByName(below), tables)
+
+
+def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+    """Repeat each row as often as the positive column ``times`` says, numbering the copies from 0.
+
+    They are made in blocks, so that no count is too large for an array.
+    """
+    last = f"{identifier(times)} - 1"
+    copies = f"sequence(_first, least(_first + {_COPIES_PER_BLOCK - 1}, {last}))"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, {last}, {_COPIES_PER_BLOCK})) AS _first")
+        .selectExpr("*", f"explode({copies}) AS {identifier(name)}")
+        .drop("_first")
+    )

@@ -119,17 +119,19 @@ def layer_reconciliation(bronze: Layer, silver: Layer, star: Star) -> DataFrame:
     A month is balanced if gold equals silver. Bronze differs by what the repairs changed.
     """
     layers = {
-        "bronze": bronze[SALES].select(parse_int_date("sls_order_dt"), "sls_sales"),
-        "silver": silver[SALES].select("sls_order_dt", "sls_sales"),
-        "gold": star.sales("order_date", "sales_amount"),
+        "bronze": bronze[SALES].select(parse_int_date("sls_order_dt"), "sls_sales", F.lit(1)),
+        "silver": silver[SALES].select("sls_order_dt", "sls_sales", F.lit(1)),
+        "gold": star.tallied_sales("order_date", "sales_amount", "facts"),
     }
-    lines = stack(label(rows.toDF("day", "amount"), layer=name) for name, rows in layers.items())
-    totals = lines.groupBy(month_start("day").alias("order_month")).agg(
-        *(F.expr(f"count_if(layer = '{name}') AS {name}_lines") for name in layers),
+    rows = stack(
+        label(layer.toDF("day", "amount", "lines"), layer=name) for name, layer in layers.items()
+    )
+    totals = rows.groupBy(month_start("day").alias("order_month")).agg(
         *(
-            F.expr(f"zeroifnull(sum(amount) FILTER (WHERE layer = '{name}')) AS {name}_amount")
+            F.expr(f"zeroifnull(sum({value}) FILTER (WHERE layer = '{name}')) AS {name}_{figure}")
+            for figure, value in {"lines": "lines", "amount": "lines * amount"}.items()
             for name in layers
-        ),
+        )
     )
     balanced = F.expr("gold_lines = silver_lines AND gold_amount = silver_amount")
     return totals.withColumn("balanced", balanced)

@@ -11,9 +11,9 @@ from smeltery.functions.dates import month_start
 from smeltery.functions.sketches import distinct_sketch
 from smeltery.functions.text import match_key
 from smeltery.operators.profiles import column_cardinality
-from smeltery.operators.reshape import label, stack
+from smeltery.operators.reshape import label, repeat_rows, stack
 from smeltery.plans.orders import order_summary
-from smeltery.plans.star import Star
+from smeltery.plans.star import CUSTOMER, Star
 from smeltery.schemas import FEEDS
 from smeltery.sources.layers import Layer
 
@@ -29,13 +29,19 @@ def distinct_kpis(star: Star) -> DataFrame:
     ``rollup_level`` adds 2 if the month is left out and 1 if the country is. Subtotals merge the
     sketches of the finest level, so the facts are read once.
     """
+    sales = star.tallied_sales(
+        "order_date", "country", "order_number", "facts", CUSTOMER.group, CUSTOMER.group_size
+    )
+    # A sketch takes no weights, so it is shown each dimension row of a customer under its own name.
+    customer = "nvl2(customer_group, xxhash64(customer_group, country, copy), NULL)"
     cells = (
-        star.sales("order_date", "country", "order_number", "customer_row")
+        repeat_rows(sales.fillna(1, [CUSTOMER.group_size]), CUSTOMER.group_size, "copy")
+        .withColumn("customer", F.expr(customer))
         .groupBy(month_start("order_date").alias("order_month"), "country")
         .agg(
-            F.expr("count(*) AS lines"),
+            F.expr("sum(if(copy = 0, facts, 0)) AS lines"),
             distinct_sketch("order_number").alias("orders"),
-            distinct_sketch("customer_row").alias("customers"),
+            distinct_sketch("customer").alias("customers"),
         )
     )
     cube = cells.cube("order_month", "country").agg(

@@ -102,7 +102,7 @@ def frequent_subcategory_sets(
     star: Star, min_orders: int = 10, min_share: Fraction = Fraction("0.002")
 ) -> DataFrame:
     """Sets of subcategories, of any size, that often share an order."""
-    lines = star.sales("order_number", "category_id", all_repeats=False).select(
+    lines = star.tallied_sales("order_number", "category_id").select(
         F.expr("order_number AS basket"), match_key("category_id").alias("item")
     )
     return frequent_sets(lines, min_orders, min_share).selectExpr(

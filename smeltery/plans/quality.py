@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import checks
 from smeltery.operators.checks import Check, ForeignKeyCheck, RowCheck, quality_report
 from smeltery.operators.profiles import value_domain
-from smeltery.operators.reshape import label, stack
+from smeltery.operators.reshape import label, repeat_rows, stack
 from smeltery.plans.silver import (
     CRM_GENDERS,
     MARITAL_STATUSES,
@@ -249,16 +249,15 @@ def inconsistent_orders(silver: Layer) -> DataFrame:
 def orphaned_facts(silver: Layer) -> DataFrame:
     """Facts without a product or a customer, with the source keys that failed to resolve."""
     shown = ["order_number", "order_date", "sales_amount", "source_product", "source_customer"]
-    return (
+    orphaned = (
         DerivedStar(silver)
-        .sales(*shown, "product_number", "customer_id")
-        .selectExpr(
-            *shown,
-            "product_number IS NULL AS missing_product",
-            "customer_id IS NULL AS missing_customer",
-        )
+        .tallied_sales(*shown, "facts", PRODUCT.group_size, CUSTOMER.group_size)
+        .withColumn("missing_product", F.isnull(PRODUCT.group_size))
+        .withColumn("missing_customer", F.isnull(CUSTOMER.group_size))
         .where("missing_product OR missing_customer")
     )
+    facts = repeat_rows(orphaned, "facts", "copy")
+    return facts.select(*shown, "missing_product", "missing_customer")
 
 
 def ordered_before_delivery(sales: DataFrame) -> RowCheck:

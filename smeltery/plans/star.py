@@ -6,6 +6,7 @@ ERP has two dimension rows, and each of their order lines becomes two facts.
 
 from __future__ import annotations
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -110,15 +111,11 @@ def dim_products(silver: Layer) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension is derived, and how order lines refer to it.
-
-    A report that only has to tell the rows apart asks for ``row_id`` instead of ``key``, which
-    saves sorting a dimension that is derived on the fly.
-    """
+    """How a dimension is derived, and how order lines refer to it."""
 
     table: Table
     key: str
-    row_id: str
+    group: str
     business_key: str
     line_key: str
     without_keys: Callable[[Layer], DataFrame]
@@ -128,15 +125,23 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in self.table.columns if name != self.key]
 
+    @property
+    def group_size(self) -> str:
+        return f"{self.group}_size"
+
     def among(self, columns: Sequence[str]) -> list[str]:
         """Those of ``columns`` that this dimension supplies."""
-        return [name for name in columns if name in (*self.table.columns, self.row_id)]
+        return [name for name in columns if name in self.table.columns]
+
+    def is_named_in(self, columns: Sequence[str]) -> bool:
+        """Whether any of ``columns`` comes from this dimension or describes its groups."""
+        return not {*self.table.columns, self.group, self.group_size}.isdisjoint(columns)
 
 
 PRODUCT = Dimension(
     table=DIM_PRODUCTS,
     key="product_key",
-    row_id="product_row",
+    group="product_group",
     business_key="product_number",
     line_key="source_product",
     without_keys=product_rows,
@@ -145,7 +150,7 @@ PRODUCT = Dimension(
 CUSTOMER = Dimension(
     table=DIM_CUSTOMERS,
     key="customer_key",
-    row_id="customer_row",
+    group="customer_group",
     business_key="customer_id",
     line_key="source_customer",
     without_keys=customer_rows,
@@ -163,20 +168,44 @@ def single_valued(silver: Layer, dimension: Dimension, attribute: str) -> Lookup
 
 
 class Star(ABC):
-    """A star schema that reports can read, whether it is stored or derived on the fly."""
+    """A star schema that reports can read, whether it is stored or derived on the fly.
+
+    Reports name their columns up front, which keeps lookups narrow and within reach of a broadcast.
+    """
 
     @abstractmethod
     def dimension(self, dimension: Dimension) -> DataFrame:
         """All rows of a dimension, with their surrogate keys."""
 
     @abstractmethod
-    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
-        """One row per fact, with the named columns of the fact and of its dimensions.
+    def sales(self, *columns: str) -> DataFrame:
+        """One row per fact, with the named columns of the fact and of its dimensions."""
 
-        Naming them up front keeps lookups narrow, and so within reach of a broadcast. A caller
-        who doesn't need ``all_repeats`` of equal rows is spared joins that would only add some.
+    @abstractmethod
+    def tallied_sales(self, *columns: str) -> DataFrame:
+        """Like ``sales``, but a row may stand for several facts that agree on the named columns.
+
+        Aggregates read this, so that a busy customer with many dimension rows costs them a
+        multiplication instead of a row for each pair. They can also name these columns:
+
+        ``facts``
+            The number of facts that the row stands for.
+        ``product_group``, ``customer_group``
+            With the named attributes, identifies the dimension rows of those facts. Null if none.
+        ``product_group_size``, ``customer_group_size``
+            The number of those dimension rows. Null if none.
         """
 
+    @abstractmethod
+    def grouped_dimension(self, dimension: Dimension) -> DataFrame:
+        """A dimension with the group of each row, to join aggregates of ``sales_per_row`` to."""
+
+    def sales_per_row(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """The tallied sales of a dimension's groups. ``facts`` counts those of one row of each."""
+        names = dict.fromkeys([dimension.group, dimension.group_size, "facts", *columns])
+        matched = self.tallied_sales(*names).where(F.isnotnull(dimension.group_size))
+        return matched.withColumn("facts", F.expr(f"facts div {dimension.group_size}"))
+
     def facts(self) -> DataFrame:
         """The fact table. Lines without a known product or customer stay, with a null key."""
         return self.sales(*FACT_SALES.columns)
@@ -190,6 +219,7 @@ class DerivedStar(Star):
 
     def __init__(self, silver: Layer) -> None:
         self._silver = silver
+        self._needs_keys: set[Dimension] = set()
         self._keyed: dict[Dimension, DataFrame] = {}
         self._locks = {dimension: threading.Lock() for dimension in DIMENSIONS}
 
@@ -199,25 +229,65 @@ class DerivedStar(Star):
                 self._keyed[dimension] = dimension.with_keys(self._silver)
             return self._keyed[dimension]
 
-    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
-        needed = [each for each in DIMENSIONS if all_repeats or each.among(columns)]
-        tasks = [partial(self._lookup, each, each.among(columns)) for each in needed]
+    def sales(self, *columns: str) -> DataFrame:
+        return self._lines_with(self._each_row, DIMENSIONS, columns).selectExpr(*columns)
+
+    def tallied_sales(self, *columns: str) -> DataFrame:
+        needed = [each for each in DIMENSIONS if "facts" in columns or each.is_named_in(columns)]
+        lines = self._lines_with(self._each_group, needed, columns)
+        groups = {
+            each.group: F.when(F.isnotnull(each.group_size), join_key(lines, each.line_key))
+            for each in needed
+        }
+        facts = math.prod((F.nvl(each.group_size, F.lit(1)) for each in needed), start=F.lit(1))
+        return lines.withColumns({**groups, "facts": facts}).selectExpr(*columns)
+
+    def grouped_dimension(self, dimension: Dimension) -> DataFrame:
+        rows = self.dimension(dimension)
+        return rows.withColumn(dimension.group, join_key(rows, dimension.business_key))
+
+    def sales_per_row(self, dimension: Dimension, *columns: str) -> DataFrame:
+        # The keyed rows will be asked for next, so they are the ones to tally.
+        self._needs_keys.add(dimension)
+        return super().sales_per_row(dimension, *columns)
+
+    def _lines_with(
+        self,
+        prepare: Callable[[Dimension, Sequence[str]], Lookup],
+        dimensions: Sequence[Dimension],
+        columns: Sequence[str],
+    ) -> DataFrame:
+        tasks = [partial(prepare, each, columns) for each in dimensions]
+        lookups = in_parallel(self._silver.spark, tasks)
         lines = conform(self._silver[SALES], SALES_NAMES)
-        return enrich(lines, *in_parallel(self._silver.spark, tasks)).selectExpr(*columns)
+        return enrich(lines, *zip((each.line_key for each in dimensions), lookups))
 
-    def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:
-        if dimension.key in columns or dimension in self._keyed:
-            rows = self.dimension(dimension).withColumn(dimension.row_id, F.col(dimension.key))
-            lookup = Lookup.scan(rows, dimension.business_key, columns)
-        else:
-            rows = dimension.without_keys(self._silver)
-            rows = rows.withColumn(dimension.row_id, F.monotonically_increasing_id())
-            lookup = Lookup.compute(rows, dimension.business_key, columns)
-        return dimension.line_key, lookup
+    def _each_row(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+        rows = self._members(dimension, columns)
+        prepare = Lookup.scan if dimension.key in rows.columns else Lookup.compute
+        return prepare(rows, dimension.business_key, dimension.among(columns))
+
+    def _each_group(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+        rows, attributes = self._members(dimension, columns), dimension.among(columns)
+        groups = rows.groupBy(join_key(rows, dimension.business_key).alias("key"), *attributes)
+        groups = groups.agg(F.count("*").alias(dimension.group_size))
+        if not dimension.is_named_in(columns):
+            # One match gives as many facts as none, so only repeated keys matter.
+            groups = groups.where(F.col(dimension.group_size) > 1)
+        described = [*attributes, dimension.group_size]
+        return Lookup.compute(groups, F.col("key"), described, unique=not attributes)
+
+    def _members(self, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+        if dimension.key in columns or dimension in self._needs_keys or dimension in self._keyed:
+            return self.dimension(dimension)
+        return dimension.without_keys(self._silver)
 
 
 class StoredStar(Star):
-    """The star that a warehouse has published. All three tables come from one release."""
+    """The star that a warehouse has published. All three tables come from one release.
+
+    Its facts are already multiplied out, so each dimension row is a group of its own.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
@@ -226,9 +296,22 @@ class StoredStar(Star):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._warehouse.read(dimension.table, self._release)
 
-    def sales(self, *columns: str, all_repeats: bool = True) -> DataFrame:
-        facts = self._warehouse.read(FACT_SALES, self._release)
-        facts = facts.withColumns({each.row_id: F.col(each.key) for each in DIMENSIONS})
+    def sales(self, *columns: str) -> DataFrame:
+        return self._described(self._warehouse.read(FACT_SALES, self._release), columns)
+
+    def tallied_sales(self, *columns: str) -> DataFrame:
+        facts = self._warehouse.read(FACT_SALES, self._release).selectExpr(
+            "*",
+            "1L AS facts",
+            *(f"{each.key} AS {each.group}" for each in DIMENSIONS),
+            *(f"nvl2({each.key}, 1L, NULL) AS {each.group_size}" for each in DIMENSIONS),
+        )
+        return self._described(facts, columns)
+
+    def grouped_dimension(self, dimension: Dimension) -> DataFrame:
+        return self.dimension(dimension).withColumn(dimension.group, F.col(dimension.key))
+
+    def _described(self, facts: DataFrame, columns: Sequence[str]) -> DataFrame:
         attributes = [name for name in columns if name not in facts.columns]
         needed = [each for each in DIMENSIONS if each.among(attributes)]
         tasks = [partial(self._lookup, each, each.among(attributes)) for each in needed]

@@ -4,17 +4,19 @@ import uuid
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from smeltery.loads.gold import MARTS, publish_marts, publish_star, publish_views
 from smeltery.loads.silver import load_silver
+from smeltery.operators.reshape import repeat_rows
 from smeltery.plans import marts
-from smeltery.plans.quality import gold_report
+from smeltery.plans.quality import gold_report, orphaned_facts
 from smeltery.plans.silver import cleanse
 from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar, StoredStar
-from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, STAR_TABLES
+from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, STAR_TABLES
 from smeltery.sources.layers import Layer, read_extract, stored_silver
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import bag, plan_of, raw_layer, settings, write_data_folder
+from tests.helpers import bag, frame, plan_of, raw_layer, settings, write_data_folder
 from tests.odd_rows import odd_tables
 from tests.shop import AS_OF, BRONZE, GOLD
 
@@ -44,6 +46,26 @@ def test_repeated_business_keys_multiply_facts(spark):
     assert bag(facts.select("product_key", "customer_key")) == bag([(1, 4), (1, 5), (3, 4), (3, 5)])
 
 
+def test_reports_count_a_trillion_facts_without_forming_them(spark):
+    def copies_of_first_row(feed):
+        count = {SALES: 250_000, DEMOGRAPHICS: 2000, CATEGORIES: 2000}.get(feed, 1)
+        row = frame(spark, feed.raw_ddl, BRONZE[feed][:1]).withColumn("count", F.lit(count))
+        return repeat_rows(row, "count", "copy").drop("count", "copy")
+
+    silver = cleanse(Layer(spark, copies_of_first_row), AS_OF)
+    star, facts = DerivedStar(silver), 10**12
+    totals, per_row = (facts, 200 * facts, 2 * facts), 200 * facts // 2000
+
+    assert bag(marts.sales_summary(star, "country")) == bag([("Germany", *totals)])
+    assert bag(marts.sales_kpis(star)) == bag([(*totals, 1, 2000, 2000, 200.0 * facts)])
+    assert orphaned_facts(silver).isEmpty()
+    customers = marts.customer_report(star, AS_OF).select("product_count", "total_amount")
+    products = marts.product_report(star).select("customer_count", "total_amount")
+    assert bag(customers) == bag(products) == bag([(2000, per_row)] * 2000)
+    top = marts.top_products_by_country(star).select("sales_rank", "product_key", "total_amount")
+    assert bag(top) == bag((n, n, per_row) for n in range(1, 11))
+
+
 def test_a_failed_fact_leaves_the_old_dimensions_beside_the_old_fact(spark, warehouse):
     publish_star(warehouse, silver_with(spark, {}))
     renumbering_and_overflow = {
