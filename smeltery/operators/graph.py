@@ -26,11 +26,14 @@ def linked_groups(links: DataFrame, member: str, token: str) -> Lookup:
     links = links.select(F.col(member).alias("node"), F.col(token).alias("token")).dropna()
     holders = links.groupBy("token").agg(F.min("node").alias("root"), F.max("node").alias("last"))
     shared = Lookup.compute(holders.where("root < last"), F.col("token"), ["root"], unique=True)
-    return _components(enrich(links, (F.col("token"), shared)).where("root < node"))
+    return components(enrich(links, (F.col("token"), shared)).where("root < node"))
 
 
-def _components(edges: DataFrame) -> Lookup:
-    """Resolve edges that each lead from a ``node`` down to a smaller ``root``."""
+def components(edges: DataFrame) -> Lookup:
+    """Map each node to the smallest that it can reach, as ``root``, unless it is that one itself.
+
+    Every edge leads from a ``node`` down to a smaller ``root``.
+    """
     forests = []
     while True:
         edges = Lookup.compute(edges.select("node", "root").distinct(), F.col("node"), ["root"])

@@ -61,13 +61,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     It lies in a folder of this application's own beneath ``spark.checkpoint.dir``. That folder is
     removed when the application ends, or sooner by an enclosing ``scratch_scope``.
     """
-    return f"{_scoped_folder.get() or _scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scoped_folder.get() or scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the intermediate results of a block when it ends, so long runs don't hoard them."""
-    with _scratch_folder(spark).temporary_folder("scope") as folder:
+    with scratch_folder(spark).temporary_folder("scope") as folder:
         outer = _scoped_folder.set(folder)
         try:
             yield
@@ -75,7 +75,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(outer)
 
 
-def _scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> Location:
+    """This application's own part of the shared folder, which lasts until the application ends."""
     with _scratch_folder_lock:
         shared = _checkpoint_dir(spark)
         owner = (spark.sparkContext.applicationId, shared)
@@ -89,11 +90,9 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    local = Location(spark, f"file://{tempfile.gettempdir()}").new_folder_until_exit("smeltery")
-    context.setCheckpointDir(str(local))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -107,6 +106,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, derive: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``derive`` returns, and discard all that it stored on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        rows = derive()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def started(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
     """Submit independent Spark actions side by side, so small jobs don't idle the cluster.

@@ -88,11 +88,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create the file so that it appears whole. Raises ``FileExistsError`` if it exists."""
         draft = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}.draft")
         stream = self._storage.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
