@@ -104,15 +104,13 @@ def _shuffle_buckets(buckets: DataFrame, seed: int) -> DataFrame:
     """Each ``row`` with its overall ``position``. A bucket starts in the order of its keys."""
     arrivals = "sort_array(transform(members.key, (key, arrival) -> struct(key, arrival))).arrival"
     draw = f"int(pmod(xxhash64({seed:d}L, bucket, step), step + 1))"
+    rows = F.expr(f"transform({arrivals}, arrival -> members[arrival].row)")
     drawn = buckets.selectExpr(
-        "before",
-        "members",
-        f"{arrivals} AS arrivals",
-        f"transform(sequence(0, size(members) - 1), step -> {draw}) AS draws",
+        "*", f"transform(sequence(0, size(members) - 1), step -> {draw}) AS draws"
     )
-    moves = F.inline_outer(F.arrays_zip("arrivals", fisher_yates(F.col("draws")).alias("places")))
-    moved = drawn.select("before", "members", moves.alias("arrival", "place"))
-    return moved.selectExpr("members[arrival].row AS row", "before + place AS position")
+    # The rows go through the generator itself. Beside it, the bucket would be copied for each row.
+    moves = F.inline_outer(F.arrays_zip(rows, fisher_yates(F.col("draws")))).alias("row", "place")
+    return drawn.select("before", moves).selectExpr("row", "before + place AS position")
 
 
 def fisher_yates(draws: Column) -> Column:
