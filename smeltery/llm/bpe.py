@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -42,8 +43,7 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. Null gives none, and an unknown id is an error."""
         ship_package(SparkSession.active())
-        decode = F.arrow_udf(lambda packed: _vocabulary(self._ranks).decode(packed), "binary")
-        return decode(F.coalesce(ids, F.lit(b"")))
+        return F.arrow_udf(self._decode, "binary")(F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and of the bytes ``decoded`` from them, in one pass."""
@@ -54,10 +54,12 @@ class BytePairCodec:
     def _encode(self, texts: pa.Array) -> pa.Array:
         return _vocabulary(self._ranks).encode(texts)
 
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        return _vocabulary(self._ranks).decode(ids)
+
     def _round_trip(self, texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(self._ranks)
-        ids = vocabulary.encode(texts)
-        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+        ids = self._encode(texts)
+        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
 
 
 class Vocabulary:
@@ -148,7 +150,7 @@ class RankQueue:
             self._root |= 1 << (leaf >> 6)
         self._leaves[leaf] |= 1 << (rank & 63)
 
-    def drain(self, current: list[int | None]):
+    def drain(self, current: list[int | None]) -> Iterator[int]:
         """Yield positions by rank and then from the left, including those pushed meanwhile.
 
         An entry is skipped if its rank is no longer the ``current`` one of its position.
