@@ -7,6 +7,8 @@
    first of its leaf. A few confirmed proposals per class join a group of any size in linear time.
 3. Regions that still hold several components are then searched in full, in tiles of bounded size,
    but only for pairs from different components. So no link is lost to the economy of step 2.
+   A region that a common passage has crowded first sheds the members that have too many shingles
+   of their own to be linked to another component.
 
 Texts move only for pairs that their parity bitmaps cannot rule out.
 
@@ -30,6 +32,7 @@ from smeltery.llm.workers import map_batches, map_texts, valid_text
 from smeltery.operators.graph import components
 from smeltery.operators.joins import Lookup, enrich, matched_keys
 from smeltery.operators.ordering import top_per_group
+from smeltery.operators.reshape import repeat_rows
 from smeltery.session import materialize, materialize_only
 
 LEAF_SIZE = 8
@@ -38,6 +41,8 @@ BLOCK_SIZE = 256
 
 # Below its region, an entry is sorted by one byte of each of this many further MinHash values.
 _PATH_DEPTH = 7
+# A region is crowded if more than this many blocks lie outside its largest component.
+_CROWDED_BLOCKS = 4
 
 
 def near_duplicates(
@@ -62,22 +67,16 @@ def _search(texts: DataFrame, similarity: Similarity, proposals: int, block_size
     sketch = map_texts(similarity.sketch, "text", SKETCH_SCHEMA)
     sketches = materialize(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))
     members = _classes(sketches)
-    copies = Lookup.of_keys(
-        members.groupBy("id").agg(F.expr("every(class < id) AS is_copy")).where("is_copy"),
-        "id",
-        "is_copy",
-    )
-    classes = enrich(sketches.where("size > 0 AND id IS NOT NULL"), ("id", copies))
-    classes = classes.where("is_copy IS NULL").select("id", "size", "signature", "parity")
-
+    classes = _representatives(sketches, members)
     entries = materialize(_neighbours(classes, similarity))
     classes = materialize(matched_keys(classes, entries, ("id", "id")).distinct())
+
     proposed = _plausible(_proposals(entries, proposals), classes, similarity)
     first = components(_confirmed(proposed, texts, similarity))
-    missed = _remaining_pairs(
-        _with_component(entries, "id", first), classes, similarity, block_size
-    )
-    second = components(_confirmed(missed, texts, similarity))
+
+    undecided = _undecided(_with_component(entries, "id", first), block_size)
+    tiles = _tiles(_thinned(undecided, texts, similarity, block_size))
+    second = components(_confirmed(_remaining_pairs(tiles, classes, similarity), texts, similarity))
 
     resolved = _with_component(_with_component(members, "class", first), "component", second)
     return resolved.selectExpr(
@@ -100,6 +99,14 @@ def _classes(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _representatives(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The sketches of the rows that name a class and have shingles."""
+    copies = members.groupBy("id").agg(F.expr("every(class < id) AS is_copy")).where("is_copy")
+    marked = enrich(sketches, ("id", Lookup.compute(copies, "id", ["is_copy"], unique=True)))
+    originals = marked.where("is_copy IS NULL AND size > 0 AND id IS NOT NULL")
+    return originals.select("id", "size", "signature", "parity")
+
+
 def _with_component(rows: DataFrame, node: str, roots: Lookup) -> DataFrame:
     return enrich(rows, (node, roots)).withColumn(
         "component", F.coalesce("root", node)
@@ -217,24 +224,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return map_batches(_with_both_ends(pairs, needed), confirm, "node long, root long")
 
 
-def _remaining_pairs(
-    entries: DataFrame, classes: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Plausible pairs that share a region but no component, as edges between their components."""
-    tiled = _tiles(entries, block_size).join(classes.hint("merge"), "id")
-    member = F.struct("id", "component", "block", "size", "signature", "parity")
-    tiles = tiled.groupBy("region", "tree", "low", "high").agg(
-        F.collect_list(member).alias("members")
-    )
-    tiles = tiles.selectExpr("tree", "low = high AS is_diagonal", "members")
-    schema = "one long, other long, node long, root long"
-    return map_batches(tiles, partial(_search_tiles, similarity), schema)
-
+def _undecided(entries: DataFrame, block_size: int) -> DataFrame:
+    """The entries of regions with several components.
 
-def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
-    """Deal the entries of undecided regions into blocks, and pair the blocks ``low`` and ``high``.
-
-    A region's largest component gets the last blocks, and those are never paired with each other.
+    Each gains its region's ``largest`` component, and the blocks needed inside and outside it.
     """
     entries = materialize(entries.select("region", "tree", "id", "component").distinct())
     sizes = entries.groupBy("region", "component").count()
@@ -245,19 +238,71 @@ def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
     )
     columns = ["largest", "outer_blocks", "inner_blocks"]
     undecided = Lookup.compute(regions.where("outer_blocks > 0"), "region", columns, unique=True)
-    entries = enrich(entries, ("region", undecided)).where("largest IS NOT NULL")
+    return enrich(entries, ("region", undecided)).where("largest IS NOT NULL")
+
+
+def _thinned(
+    undecided: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Take out of crowded regions the members that no other component there could be linked to.
+
+    At best, a partner has all those shingles of a member that any other component has, and no more.
+    """
+    is_crowded = F.col("outer_blocks") > _CROWDED_BLOCKS
+    crowd = undecided.where(is_crowded).select("id", "component")
+    if crowd.isEmpty():
+        return undecided
+    members = Lookup.compute(crowd.distinct(), "id", ["component"], unique=True)
+    texts = enrich(texts, ("id", members)).where("component IS NOT NULL").distinct()
+    sets = texts.withColumn(
+        "shingles", map_texts(similarity.hashed_shingles, "text", "array<long>")
+    )
+    uses = materialize(
+        sets.selectExpr(
+            "id", "component", "size(shingles) AS size", "explode_outer(shingles) AS shingle"
+        )
+    )
+
+    holders = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = Lookup.compute(holders.where("is_shared"), "shingle", ["is_shared"], unique=True)
+    counts = enrich(uses, ("shingle", shared)).groupBy("id", "size").agg(
+        F.count("is_shared").alias("shared")
+    )
+    may_link = similarity.allows(F.expr("size - shared"), F.expr("size + shared"))
+    marked = enrich(undecided, ("id", Lookup.of_keys(counts.where(may_link), "id", "may_link")))
+    return _undecided(marked.where(~is_crowded | F.col("may_link")), block_size)
+
+
+def _tiles(undecided: DataFrame) -> DataFrame:
+    """Deal each region's entries into blocks, and pair the blocks as ``low`` and ``high``.
+
+    The largest component gets the last blocks, which are never paired with each other.
+    """
     inner_block = "outer_blocks + pmod(xxhash64(id), inner_blocks)"
-    last_partner = "outer_blocks + if(component = largest, 0, inner_blocks) - 1"
     carried = ["region", "tree", "id", "component"]
-    return entries.selectExpr(
+    dealt = undecided.selectExpr(
         *carried,
         f"if(component = largest, {inner_block}, pmod(xxhash64(id), outer_blocks)) AS block",
-        f"explode(sequence(0L, {last_partner})) AS partner",
-    ).selectExpr(
+        "outer_blocks + if(component = largest, 0, inner_blocks) AS partners",
+    )
+    return repeat_rows(dealt, "partners", "partner").selectExpr(
         *carried, "block", "least(block, partner) AS low", "greatest(block, partner) AS high"
     )
 
 
+def _remaining_pairs(tiled: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Plausible pairs that share a tile but no component, as edges between their components."""
+    member = F.struct("id", "component", "block", "size", "signature", "parity")
+    tiles = (
+        tiled.join(classes.hint("merge"), "id")
+        .groupBy("region", "tree", "low", "high")
+        .agg(F.collect_list(member).alias("members"))
+        .selectExpr("tree", "low = high AS is_diagonal", "members")
+    )
+    schema = "one long, other long, node long, root long"
+    return map_batches(tiles, partial(_search_tiles, similarity), schema)
+
+
 def _search_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator[dict]:
     """Compare each member with the one a step further on, for ever longer steps, in all tiles."""
     members = tiles["members"].flatten()

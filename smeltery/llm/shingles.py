@@ -69,8 +69,7 @@ class Similarity:
         """Each set's size, a digest that equal sets share, its MinHash values and parity bitmap."""
         count = self.trees * REGION_DEPTH
         factors = scramble(np.arange(count) + self.seed * count).astype(np.uint32)[:, None] | 1
-        shingles, bounds = Words.split(pc.ascii_lower(texts)).shingles(self.width)
-        sets = [tally(shingles[start:stop])[0] for start, stop in pairwise(bounds)]
+        sets = self._hashed_sets(texts)
         signatures = np.concatenate([_signature(each, factors) for each in sets]).view(np.int32)
         columns = {
             "size": pa.array([len(each) for each in sets], pa.int64()),
@@ -80,6 +79,14 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
+    def hashed_shingles(self, texts: pa.Array) -> pa.Array:
+        """Each set as a list of 64-bit hashes."""
+        return pa.array([each.view(np.int64) for each in self._hashed_sets(texts)])
+
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        shingles, bounds = Words.split(pc.ascii_lower(texts)).shingles(self.width)
+        return [tally(shingles[start:stop])[0] for start, stop in pairwise(bounds)]
+
 
 class Parities:
     """Bitmaps in which each shingle of a set has flipped one bit.
