@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from smeltery.llm.arrays import owners, reduce_each, sigmoid, tally, unpack
-from smeltery.llm.training import SampleBound, SparseRows, labelled_sample
+from smeltery.llm.training import SampleBound, SparseRows, labelled_sample, snippets
 from smeltery.llm.words import letters_only
 from smeltery.llm.workers import chunks, map_texts
 
@@ -42,7 +42,6 @@ FAMILIES = {
 _FEATURE_BITS = 16
 _LONGEST_GRAM = 4
 _CHUNK_BYTES = 2**18
-_SNIPPET_CHARACTERS = 24
 _PENALTY = 2.0
 _EPOCHS = 5
 # A margin of 1, the least that training asks for, is reported as 0.95.
@@ -113,7 +112,7 @@ def fit_language_model(
     sample = labelled_sample(rows, rows.select("id", "label"), bound, seed)
     random = np.random.default_rng(seed)
     # A short snippet of each text teaches the machines to judge short texts too.
-    texts = pa.concat_arrays([sample.texts, _snippets(sample.texts, random)])
+    texts = pa.concat_arrays([sample.texts, snippets(sample.texts, random)])
     is_usable = _has_letter(texts)
     texts, labels = texts.filter(is_usable), np.tile(sample.labels, 2)[is_usable]
     features = [
@@ -145,14 +144,6 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
 
-def _snippets(texts: pa.Array, random: np.random.Generator) -> pa.Array:
-    def snippet(text: str) -> str:
-        start = text.rfind(" ", 0, random.integers(len(text) + 1)) + 1
-        return text[start : start + _SNIPPET_CHARACTERS].rsplit(" ", 1)[0]
-
-    return pa.array([snippet(text.as_py()) for text in texts], texts.type)
-
-
 def _features(texts: pa.Array) -> SparseRows:
     """The square roots of the shares of hashed n-grams, which gives every text the length 1."""
     data, bounds = unpack(pc.binary_join_element_wise(b" ", letters_only(texts), b" ", b""))

@@ -80,6 +80,7 @@ LABELLERS = (
     good_below(
         "plain_words",
         marked_words=0.1,
+        letterless_words=0.5,
         shouted_words=0.2,
         stuttered_words=0.15,
         repeated_lines=0.45,

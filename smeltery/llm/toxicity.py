@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 
 from smeltery.llm import gru
 from smeltery.llm.arrays import bounds_of, owners, positions, reduce_each, sigmoid, tally, unpack
-from smeltery.llm.training import Sample, SampleBound, labelled_sample
+from smeltery.llm.training import Sample, SampleBound, labelled_sample, snippets
 from smeltery.llm.words import Words, letters_only, placed_bytes
 from smeltery.llm.workers import chunks, map_texts
 
@@ -41,6 +41,7 @@ _WINDOWS_PER_BATCH = 512
 
 _TRAINING_STEPS = 250
 _TEXTS_PER_CLASS = 16
+_SNIPPETS_PER_STEP = 4
 _NETWORK_RATE = 0.02
 _EMBEDDING_RATE = 0.5
 
@@ -90,7 +91,7 @@ class ToxicityModel:
             logits[batch] = gru.logits(self.network, sequences, windows.lengths[batch])
         return logits
 
-    def _learn(self, texts: pa.Array, labels: np.ndarray, optimizer: gru.Adam, pace: float) -> None:
+    def learn(self, texts: pa.Array, labels: np.ndarray, optimizer: gru.Adam, pace: float) -> None:
         """One step on the cross-entropy of each text's worst window."""
         words = Words.split(texts).spelled_out()
         spelling, windows = _Spelling.of(words), _Windows.covering(words)
@@ -147,7 +148,10 @@ def train(sample: Sample, seed: int = 0) -> ToxicityModel:
     optimizer = gru.Adam(model.network)
     for step in range(_TRAINING_STEPS if clean and toxic else 0):
         batch = np.concatenate([random.choice(members, _TEXTS_PER_CLASS) for members in classes])
-        model._learn(texts.take(batch), labels[batch], optimizer, 1 - step / _TRAINING_STEPS)
+        # Any part of a clean text is clean, which gives examples of very short texts.
+        cut = batch[:_SNIPPETS_PER_STEP]
+        examples = pa.concat_arrays([texts.take(batch), snippets(texts.take(cut), random)])
+        model.learn(examples, labels[[*batch, *cut]], optimizer, 1 - step / _TRAINING_STEPS)
     return model
 
 

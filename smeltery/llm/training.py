@@ -15,6 +15,8 @@ from smeltery.llm.workers import valid_text
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.session import materialize, scratch_scope
 
+_SNIPPET_WORDS = 8
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -70,6 +72,17 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, see
     )
 
 
+def snippets(texts: pa.Array, random: np.random.Generator) -> pa.Array:
+    """A few words from somewhere in each text."""
+
+    def snippet(text: str) -> str:
+        words = text.split()
+        start = random.integers(max(len(words), 1))
+        return " ".join(words[start : start + random.integers(1, _SNIPPET_WORDS + 1)])
+
+    return pa.array([snippet(text.as_py()) for text in texts.cast(pa.large_string())], texts.type)
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """The non-zero features of some texts; ``bounds`` say which belong to which."""
