@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -23,6 +25,7 @@ CHUNK_BYTES = 2 * 2**20
 
 _ROW_BYTES = 256
 _supplied_applications: set[str] = set()
+_supplying = threading.Lock()
 
 
 def map_texts(
@@ -86,15 +89,15 @@ def read_shared_table(location: str, batch_rows: int) -> Iterator[pa.RecordBatch
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark) / f"{package.name}-tasks.zip"
-    target.create_bytes(content.getvalue())
-    context.addPyFile(str(target))
-    _supplied_applications.add(context.applicationId)
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _supplying:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        target.create_bytes(content.getvalue())
+        context.addPyFile(str(target))
+        _supplied_applications.add(context.applicationId)
