@@ -1,4 +1,4 @@
-"""Logistic regression whose training cost doesn't grow with the number of examples."""
+"""Logistic regression whose result is a plain column expression."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from smeltery.session import materialize
 
-_GRID_STEP = 0.2
 _RIDGE_PENALTY = 1e-4
 # Further digits would only reflect the order in which tasks happened to finish.
 _DIGITS = 5
@@ -20,14 +19,12 @@ _DIGITS = 5
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
     """Learn the chance of a boolean ``outcome``, as an expression on the ``features`` columns.
 
-    Features should be on a logarithmic scale. They are rounded to a grid and the examples are
-    counted per cell in one pass; the iterations of the fit then read only those counts.
+    Equal examples are counted in one pass, and the iterations of the fit read only those counts.
     """
-    snapped = [F.round(F.col(name) / _GRID_STEP) * _GRID_STEP for name in features]
     label = F.col(outcome).cast("double").alias("label")
     seen = Observation()
     cells = materialize(
-        examples.groupBy(F.array(*snapped).alias("cell"), label)
+        examples.groupBy(F.array(*features).alias("cell"), label)
         .count()
         .sortWithinPartitions("cell", "label")
         .observe(

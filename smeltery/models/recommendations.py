@@ -1,8 +1,8 @@
 """Product recommendations from groups of customers with a common taste.
 
 Tastes are a mixture of multinomials over the products, fitted by expectation-maximization. Each
-taste has a shortlist, and a customer gets the best products on it that they lack. No step scores
-customers against products or pairs products up, so the work is linear in the purchases.
+taste ranks the whole range, and a customer gets the best products of their taste that they lack. No
+step scores customers against products or pairs products up, so the work is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from smeltery.session import materialize
 
 # Each taste starts out with this many purchases in the proportions of overall popularity.
 _PRIOR_PURCHASES = 200
-# A large account's purchases are kept as bit masks over blocks of this many ranks.
+# A customer's purchases are kept as bit masks over blocks of this many ranks.
 _BLOCK = 32
 
 
@@ -30,13 +30,8 @@ def recommend_products(
     picks: int = 10,
     tastes: int = 32,
     passes: int = 1,
-    shortlist: int = 256,
 ) -> DataFrame:
-    """For each customer, the ``picks`` best products that they hadn't bought by ``cutoff``.
-
-    An account that owns so much that a ``shortlist`` might not do has no one taste anyway. It gets
-    the most popular products that it lacks, searched for in the whole range.
-    """
+    """For each customer, the ``picks`` best products that they hadn't bought by ``cutoff``."""
     if not 1 <= picks <= _BLOCK or passes < 1:
         raise ValueError(f"Between 1 and {_BLOCK} products can be picked, in at least one pass.")
     lines = sales.where(F.col("sls_order_dt") < day_literal(cutoff)).select(
@@ -56,10 +51,7 @@ def recommend_products(
         members = _likeliest_tastes(purchases, appeal, tastes)
         appeal = _appeal(purchases, members, tastes, prior_weight)
 
-    owners = enrich(purchases, ("customer_id", members))
-    is_large = F.col("owned") + picks > shortlist
-    by_taste = _pick_by_taste(owners.where(~is_large), appeal, picks, shortlist)
-    return by_taste.unionByName(_pick_by_popularity(owners.where(is_large), popularity, picks))
+    return _pick(enrich(purchases, ("customer_id", members)), _rankings(appeal), picks)
 
 
 def _seed_tastes(purchases: DataFrame, popularity: DataFrame, tastes: int) -> Lookup:
@@ -97,46 +89,40 @@ def _likeliest_tastes(purchases: DataFrame, appeal: DataFrame, tastes: int) -> L
     likelihoods = (
         enrich(purchases, (product, Lookup.scan(fits, product, fits.columns[1:])))
         .groupBy("customer_id")
-        .agg(F.expr(f"array({sums}) AS fits"), F.expr("count(*) AS owned"))
+        .agg(F.expr(f"array({sums}) AS fits"))
         .withColumn("taste", F.expr("int(array_position(fits, array_max(fits)) - 1)"))
     )
-    return Lookup.compute(likelihoods, "customer_id", ["taste", "owned"], unique=True)
+    return Lookup.compute(likelihoods, "customer_id", ["taste"], unique=True)
 
 
-def _pick_by_taste(purchases: DataFrame, appeal: DataFrame, picks: int, length: int) -> DataFrame:
-    """Strike each customer's purchases, of which there are under ``length``, off a shortlist."""
+def _rankings(appeal: DataFrame) -> DataFrame:
+    """The ``rank``, from 0, of every product within every taste."""
     scores = appeal.select("product_number", F.posexplode("appeal").alias("taste", "score"))
-    shortlists = (
-        top_per_group(scores, ["taste"], [F.desc("score"), "product_number"], length, "nth")
-        .groupBy("taste")
-        .agg(F.expr("sort_array(collect_list(struct(nth, product_number))).product_number AS best"))
-    )
-    unbought = f"array_except(slice(best, 1, size(bought) + {picks}), bought)"
-    # The broadcast holds ``length`` product numbers per taste.
-    return (
-        purchases.groupBy("customer_id", "taste")
-        .agg(F.collect_list("product_number").alias("bought"))
-        .join(F.broadcast(shortlists), "taste")
-        .selectExpr("*", f"posexplode(slice({unbought}, 1, {picks})) AS (index, product_number)")
-        .selectExpr("customer_id", "index + 1 AS pick_rank", "product_number")
-    )
+    places = surrogate_key(scores, ["taste", F.desc("score"), "product_number"], "place")
+    rank = f"place - 1 - taste * {appeal.count()}L AS rank"
+    return places.selectExpr("taste", "product_number", rank)
 
 
-def _pick_by_popularity(purchases: DataFrame, popularity: DataFrame, picks: int) -> DataFrame:
-    """Find the first gaps that each customer's purchases leave in the ranking of all products.
+def _pick(purchases: DataFrame, rankings: DataFrame, picks: int) -> DataFrame:
+    """Find the first gaps that each customer's purchases leave in the ranking of their taste.
 
     A first gap lies in the first block, in a block with a purchase or in the one after it. Only
     these blocks are listed, so the search is exact even for a customer who owns nearly everything.
     """
-    product = F.col("product_number")
+
+    def within_taste(rows: DataFrame, known: str, wanted: str) -> DataFrame:
+        key = F.concat_ws(" ", "taste", known)
+        return enrich(rows, (key, Lookup.scan(rankings, key, [wanted])), costly=True)
+
     blocks = (
-        enrich(purchases, (product, Lookup.scan(popularity, product, ["rank"])), costly=True)
+        within_taste(purchases, "product_number", "rank")
         .selectExpr(
             "customer_id",
+            "taste",
             f"""stack(3, 0L, 0L, rank div {_BLOCK} + 1, 0L,
                 rank div {_BLOCK}, shiftleft(1L, int(rank % {_BLOCK}))) AS (block, bought)""",
         )
-        .groupBy("customer_id", "block")
+        .groupBy("customer_id", "taste", "block")
         .agg(F.expr("bit_or(bought) AS bought"))
         .withColumn("gaps", F.expr(f"{_BLOCK} - bit_count(bought)"))
     )
@@ -149,13 +135,11 @@ def _pick_by_popularity(purchases: DataFrame, popularity: DataFrame, picks: int)
         .where("getbit(bought, bit) = 0")
         .selectExpr(
             "customer_id",
+            "taste",
             f"block * {_BLOCK} + bit AS rank",
             "int(earlier_gaps + bit + 1 - bit_count(bought % shiftleft(1L, bit))) AS pick_rank",
         )
         .where(f"pick_rank <= {picks}")
     )
-    return (
-        enrich(gaps, ("rank", Lookup.scan(popularity, "rank", ["product_number"])), costly=True)
-        .where("product_number IS NOT NULL")
-        .select("customer_id", "pick_rank", "product_number")
-    )
+    picked = within_taste(gaps, "rank", "product_number").where("product_number IS NOT NULL")
+    return picked.select("customer_id", "pick_rank", "product_number")

@@ -175,15 +175,26 @@ def test_recommendations_are_new_and_hit_more_often_than_best_sellers(spark, dat
     assert hits > 1.2 * baseline_hits
 
 
-@pytest.mark.parametrize("shortlist", [11, 256])
-def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, join_strategy, shortlist):
+def test_a_broad_buyer_gets_the_best_of_their_own_taste_and_not_best_sellers(spark):
+    road, trail = ([f"{kind}{n:03d}" for n in range(320)] for kind in ("ROAD", "TRAIL"))
+    owned = {n: [road[0], road[1 + n % 10]] for n in range(100)}
+    owned |= {n: [trail[0], trail[305 + n % 10]] for n in range(100, 150)}
+    owned[999] = [road[0], *trail[:300]]
+    lines = [(customer, product, "2024-01-01") for customer in owned for product in owned[customer]]
+    sales = frame(spark, "sls_cust_id bigint, sls_prd_key string, sls_order_dt date", lines)
+
+    picks = recommend_products(sales, date(2024, 7, 1), tastes=2).where("customer_id = 999")
+    assert bag(picks.select("pick_rank", "product_number")) == bag(enumerate(trail[305:315], 1))
+
+
+def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, join_strategy):
     left_out = {"P7", "P50", "P99"}
     products = {f"P{n}" for n in range(100)}
     owned = {1: products, 2: products - left_out, 3: {"P1"}}
     lines = [(customer, product, "2024-01-01") for customer in owned for product in owned[customer]]
     sales = frame(spark, "sls_cust_id bigint, sls_prd_key string, sls_order_dt date", lines)
 
-    picks = recommend_products(sales, date(2024, 7, 1), tastes=2, shortlist=shortlist).collect()
+    picks = recommend_products(sales, date(2024, 7, 1), tastes=2).collect()
     assert Counter(row.customer_id for row in picks) == {2: 3, 3: 10}
     assert {row.product_number for row in picks if row.customer_id == 2} == left_out
     assert {row.pick_rank for row in picks if row.customer_id == 2} == {1, 2, 3}
