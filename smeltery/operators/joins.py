@@ -10,7 +10,7 @@ Session settings:
     The largest lookup to broadcast, uncompressed. Nothing is broadcast while Spark's own
     ``spark.sql.autoBroadcastJoinThreshold`` is negative.
 ``spark.smeltery.skew.hotKeyRows``
-    The number of rows from which a key is salted.
+    The fewest rows for which a key is salted. It must also fill half a shuffle partition.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 10_000
 
 _KEY = "_key"
-_MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -167,12 +166,16 @@ def _size_bytes(rows: DataFrame) -> Column:
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> list:
-    """The heaviest keys, from a sample. They steer the partitioning and never the result."""
+    """All keys that fill half a shuffle partition, by a sample. They never steer the result."""
     hot_rows = int(rows.sparkSession.conf.get("spark.smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.sample(fraction, seed=0).select(key.alias(_KEY)).dropna().groupBy(_KEY).count()
+    counts = rows.sample(fraction, seed=0).select(key.alias(_KEY)).dropna().rollup(_KEY).count()
     heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[_KEY] for row in heavy.take(_MAX_HOT_KEYS)]
+    # No more keys than there are half partitions can each fill one. The null key is the total.
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    largest = dict(heavy.take(halves + 1))
+    total = largest.pop(None, 0)
+    return [value for value, count in largest.items() if count * halves >= total]
 
 
 def _salted_left_join(
