@@ -28,11 +28,11 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
     arithmetic, which is several times faster than formatting and parsing text.
     """
     value = identifier(column)
-    # There is no try_make_date, but try_add turns the error of its date operand into null.
-    # Errors are slow, so the common kinds of nonsense are ruled out beforehand.
-    plausible = f"{value} >= 10000101 AND {value} <= 99991231 AND {value} % 10000 <= 1231"
-    day = f"try_add(make_date({value} div 10000, {value} div 100 % 100, {value} % 100), 0)"
-    parsed = f"if({plausible}, {day}, NULL)"
+    month = f"{value} div 10000, {value} div 100 % 100"
+    # Errors are slow, so make_date is only ever given days that exist.
+    has_month = f"{value} >= 10000101 AND {value} <= 99991231 AND ({value} - 101) % 10000 <= 1130"
+    has_day = f"({value} - 1) % 100 < day(last_day(make_date({month}, 1)))"
+    parsed = f"if({has_month}, if({has_day}, make_date({month}, {value} % 100), NULL), NULL)"
     if not strict:
         return F.expr(parsed)
     error = f"raise_error(concat({literal(column)}, ' is no real day: ', string({value})))"

@@ -1,11 +1,12 @@
-"""Renaming and stacking of tables."""
+"""Renaming, stacking, filtering and repeating of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier, literal
 
@@ -30,6 +31,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below), tables)
 
 
+def filter_afterwards(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on derived columns once they are computed.
+
+    Spark pushes an ordinary filter beneath them, and so derives each of them a second time.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
+
+
 def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     """Repeat each row as often as the positive column ``times`` says, numbering the copies from 0.
 
