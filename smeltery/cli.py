@@ -6,14 +6,17 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.loads.audit import AuditLog
 from smeltery.loads.bronze import DEFAULT_REJECT_LIMIT, RejectLimitError, load_bronze
+from smeltery.loads.erasure import erase_dormant_customers
+from smeltery.loads.gate import ReleaseRefusedError, release_checked_star
 from smeltery.loads.gold import MARTS, publish_marts, publish_reports, publish_star, publish_views
+from smeltery.loads.lasting_star import publish_single_valued_star, update_star
 from smeltery.loads.merge import merge_delivery
 from smeltery.loads.refresh import full_refresh
 from smeltery.loads.silver import load_silver
@@ -23,13 +26,27 @@ from smeltery.plans.quality import gold_report, silver_report
 from smeltery.schemas import FEEDS, STAR_TABLES
 from smeltery.session import build_session
 from smeltery.sources.layers import stored_bronze, stored_silver
-from smeltery.sources.warehouse import ConcurrentWriteError, MissingTableError, Warehouse
+from smeltery.sources.releases import ConcurrentWriteError
+from smeltery.sources.warehouse import MissingTableError, Warehouse
 from smeltery.streaming.sales import ingest_sales_files
 
-FAILED, CHECKS_FAILED = 1, 3
+FAILED, CHECKS_FAILED, COPIES_REMAIN = 1, 3, 4
+
+_STAR_MODES = {
+    "plain": publish_star,
+    "checked": release_checked_star,
+    "single-valued": publish_single_valued_star,
+    "update": update_star,
+}
 
 # Problems with the input, which need no traceback.
-_INPUT_ERRORS = (ConcurrentWriteError, FileNotFoundError, MissingTableError, RejectLimitError)
+_INPUT_ERRORS = (
+    ConcurrentWriteError,
+    FileNotFoundError,
+    MissingTableError,
+    RejectLimitError,
+    ReleaseRefusedError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -75,8 +92,16 @@ def silver(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def gold(warehouse: Warehouse, args: Namespace) -> None:
-    """Rebuild the stored star schema from the cleansed tables."""
-    publish_star(warehouse)
+    """Rebuild or update the stored star schema from the cleansed tables."""
+    _STAR_MODES[args.mode](warehouse)
+
+
+def erase(warehouse: Warehouse, args: Namespace) -> int:
+    """Erase the names and birth dates of dormant customers; exit with 4 if old copies remain."""
+    remaining = erase_dormant_customers(warehouse, args.cutoff, args.as_of)
+    for folder in remaining:
+        print(folder)
+    return COPIES_REMAIN if remaining else 0
 
 
 def marts(warehouse: Warehouse, args: Namespace) -> None:
@@ -156,6 +181,8 @@ def _parser() -> ArgumentParser:
         "query": {"help": "any Spark SQL query"},
         "name": {"choices": INSPECTIONS, "metavar": "name", "help": "one of: %(choices)s"},
         "table": {"help": "layer and name, such as silver.crm_sales_details"},
+        "cutoff": {"type": date.fromisoformat, "help": "customers inactive since before this day"},
+        "--mode": {"choices": _STAR_MODES, "default": "plain", "help": "default: %(default)s"},
         "--reset": {"action": "store_true", "help": "also empty the tables that exist"},
         "--only": {"nargs": "+", "choices": MARTS, "default": MARTS, "help": "default: all"},
         "--as-of": {
@@ -179,13 +206,14 @@ def _parser() -> ArgumentParser:
         refresh: ["source", "--as-of", "--reject-limit"],
         bronze: ["source", "--reject-limit"],
         silver: ["--as-of", "--strict-dates", "--resume"],
-        gold: [],
+        gold: ["--mode"],
         marts: ["--only", "--as-of"],
         merge: ["source", "--as-of"],
         ingest: ["source", "--interval"],
         check: ["--as-of"],
         inspect: ["name", "--as-of", "--rows"],
         sql: ["query", "--views", "--rows"],
+        erase: ["cutoff", "--as-of"],
         audit: ["--rows"],
         compact: ["table"],
         superseded: [],

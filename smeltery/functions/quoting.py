@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 
 def identifier(name: str) -> str:
     """Quote a column, table or database name."""
@@ -15,9 +13,3 @@ def literal(value: str | int) -> str:
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return f"{value:d}L"
-
-
-def one_of(expression: str, values: Iterable[str | int]) -> str:
-    """Write an ``IN`` test. For long lists this is far quicker to build than ``Column.isin``."""
-    listed = ", ".join(map(literal, values))
-    return f"({expression} IN ({listed}))" if listed else "false"

@@ -20,7 +20,8 @@ from smeltery.operators.history import keep_latest
 from smeltery.schemas import Table
 from smeltery.session import started
 from smeltery.sources.files import glob_escape
-from smeltery.sources.warehouse import Change, Warehouse
+from smeltery.sources.releases import Change
+from smeltery.sources.warehouse import Warehouse
 
 LOADED, FAILED, NOT_RUN = "loaded", "failed", "not_run"
 
@@ -28,7 +29,7 @@ AUDIT_DDL = (
     "run_id string, job string, layer string, table_name string, load_order int, "
     "as_of timestamp_ntz, status string, seconds double, file_count bigint, rows_read bigint, "
     "rows_written bigint, rows_rejected bigint, error_class string, sql_state string, "
-    "message string, recorded_at timestamp"
+    "message string, load_time timestamp_ntz, recorded_at timestamp"
 )
 
 logger = logging.getLogger(__name__)

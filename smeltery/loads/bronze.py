@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from smeltery.loads.audit import Staged, run_load
 from smeltery.operators.reshape import stack
@@ -36,7 +36,8 @@ def load_bronze(
     """
 
     def stage(feed: Feed) -> Staged:
-        lines = read_feed(warehouse.spark, source_dir, feed, missing_ok=missing_ok)
+        counted = Observation()
+        lines = read_feed(warehouse.spark, source_dir, feed, missing_ok=missing_ok, counted=counted)
         rows, rejects = warehouse.stage_with_rejects(
             feed.bronze, feed.quarantine, lines, is_rejected()
         )
@@ -48,7 +49,7 @@ def load_bronze(
             )
         counts = {
             "file_count": count_files(lines),
-            "rows_read": rows.rows_written + rejects.rows_written,
+            "rows_read": counted.get["rows_read"],
             "rows_rejected": rejects.rows_written,
         }
         return Staged(rows, [rejects], counts)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.loads.delivery import receive
 from smeltery.operators.ordering import surrogate_key
 from smeltery.schemas import CUSTOMERS, Table
-from smeltery.sources.warehouse import Change, Release, Warehouse
+from smeltery.sources.releases import Change, Release
+from smeltery.sources.warehouse import Warehouse
 
 CUSTOMER_KEYS = Table("gold", "customer_keys", "customer_id bigint, customer_key bigint")
 
@@ -39,6 +40,6 @@ def _extend_key_map(
         last_key = known.select(F.max("customer_key")).collect()[0][0] or 0
     added = surrogate_key(ids, ["customer_id"], "position")
     added = added.withColumn("customer_key", F.col("position") + last_key)
-    change = warehouse.stage(CUSTOMER_KEYS, added).added_to(release)
+    change = warehouse.stage_addition(CUSTOMER_KEYS, added, release)
     key_map = warehouse.read(CUSTOMER_KEYS, warehouse.publish(change, *companions))
     return key_map.withColumn("is_new", F.col("customer_key") > last_key)

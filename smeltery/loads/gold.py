@@ -13,7 +13,7 @@ from smeltery.plans import marts
 from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar, Star, StoredStar
 from smeltery.plans.views import star_views
 from smeltery.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, Table
-from smeltery.session import in_parallel, scratch_scope
+from smeltery.session import in_parallel, scratch_scope, shuffle_partitions
 from smeltery.sources.layers import Layer, stored_silver
 from smeltery.sources.warehouse import Warehouse, table_for
 
@@ -49,8 +49,8 @@ def publish_star(warehouse: Warehouse, silver: Layer | None = None) -> None:
 
 def publish_views(warehouse: Warehouse) -> None:
     """Define the star's three SQL names as views that follow the stored silver tables."""
-    for table, query in star_views(warehouse.catalog.name).items():
-        warehouse.catalog.publish_view(table, query)
+    tasks = shuffle_partitions(warehouse.spark)
+    warehouse.catalog.publish_views(star_views(warehouse.catalog.name, tasks))
 
 
 def publish_marts(warehouse: Warehouse, as_of: date, names: Iterable[str] = tuple(MARTS)) -> None:

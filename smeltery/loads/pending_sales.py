@@ -9,21 +9,37 @@ from pyspark.sql import functions as F
 
 from smeltery.loads.delivery import receive
 from smeltery.operators.joins import Lookup, enrich, orphans
+from smeltery.operators.reshape import repeat_rows, stack
 from smeltery.plans.silver import clean_customers
-from smeltery.schemas import CUSTOMERS, SALES, Table
+from smeltery.schemas import CUSTOMERS, LOAD_TIME, SALES, Table
 from smeltery.session import in_parallel, scratch_scope
-from smeltery.sources.warehouse import Change, Warehouse
+from smeltery.sources.warehouse import Warehouse
 
 PENDING_SALES = Table("silver", "pending_sales", SALES.silver.ddl)
 RELEASED_SALES = Table("silver", "released_sales", f"{SALES.silver.ddl}, customer_number string")
 
 
 def hold_unknown_customers(warehouse: Warehouse, sales: DataFrame, customers: DataFrame) -> None:
-    """Start ``PENDING_SALES`` afresh with the lines whose customer record has not arrived yet."""
-    named = sales.where("sls_cust_id IS NOT NULL")
+    """Add to ``PENDING_SALES`` the lines whose customer record has not arrived yet.
+
+    Lines that were held before, whether still pending or released, are not held again. Lines have
+    no key, so of equal ones as many are added as exceed those already held.
+    """
+    warehouse.define(PENDING_SALES, RELEASED_SALES)
+    base = warehouse.release()
     with scratch_scope(warehouse.spark):
-        unknown = orphans(named, customers, ("sls_cust_id", "cst_id"))
-        warehouse.publish(warehouse.stage(PENDING_SALES, unknown), Change.emptying(RELEASED_SALES))
+        unknown = orphans(
+            sales.where("sls_cust_id IS NOT NULL"), customers, ("sls_cust_id", "cst_id")
+        )
+        held = (warehouse.read(table, base) for table in (PENDING_SALES, RELEASED_SALES))
+        signed = [(unknown, +1), *((lines, -1) for lines in held)]
+        surplus = (
+            stack(lines.selectExpr(*PENDING_SALES.columns, f"{n} AS n") for lines, n in signed)
+            .groupBy(*SALES.clean_columns)
+            .agg(F.max(LOAD_TIME).alias(LOAD_TIME), F.sum("n").alias("n"))
+        )
+        added = repeat_rows(surplus.where("n > 0"), "n", "copy")
+        warehouse.publish(warehouse.stage_addition(PENDING_SALES, added, base))
 
 
 def release_pending_sales(warehouse: Warehouse, source_dir: str) -> None:
@@ -39,10 +55,10 @@ def release_pending_sales(warehouse: Warehouse, source_dir: str) -> None:
         lines = enrich(warehouse.read(PENDING_SALES, base), ("sls_cust_id", arrived))
         writes = [
             partial(warehouse.stage, PENDING_SALES, lines.where("cst_id IS NULL")),
-            partial(warehouse.stage, RELEASED_SALES, lines.where("cst_id IS NOT NULL")),
+            partial(warehouse.stage_addition, RELEASED_SALES, lines.dropna(subset="cst_id"), base),
         ]
         waiting, released = in_parallel(warehouse.spark, writes)
-    warehouse.publish(waiting.derived_from(base), released.added_to(base), delivery.quarantine)
+    warehouse.publish(waiting.derived_from(base), released, delivery.quarantine)
 
 
 def late_customers(warehouse: Warehouse) -> DataFrame:

@@ -6,9 +6,12 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from smeltery.loads.audit import LOADED, AuditLog, Staged, run_load
 from smeltery.plans.silver import cleanse
-from smeltery.schemas import FEEDS, Feed
+from smeltery.schemas import FEEDS, LOAD_TIME, Feed
 from smeltery.session import in_parallel
 from smeltery.sources.layers import Layer, stored_bronze
 from smeltery.sources.warehouse import Warehouse
@@ -35,9 +38,11 @@ def load_silver(
     silver = cleanse(bronze, as_of, strict_dates)
 
     def stage(feed: Feed) -> Staged:
-        write = partial(warehouse.stage, feed.silver, silver[feed])
+        stamped = Observation()
+        latest_stamp = F.expr(f"replace(string(max({LOAD_TIME})), ' ', 'T') AS load_time")
+        write = partial(warehouse.stage, feed.silver, silver[feed].observe(stamped, latest_stamp))
         change, rows_read = in_parallel(warehouse.spark, [write, bronze[feed].count])
-        return Staged(change, counts={"rows_read": rows_read})
+        return Staged(change, counts={"rows_read": rows_read, **stamped.get})
 
     warehouse.define(*(feed.silver for feed in feeds))
     steps = {feed.silver: partial(stage, feed) for feed in feeds}

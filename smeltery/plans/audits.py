@@ -16,7 +16,6 @@ from smeltery.operators.joins import join_key
 from smeltery.operators.reshape import conform, label, stack
 from smeltery.plans.quality import before_and_after, lenient_demographics
 from smeltery.plans.silver import (
-    ERP_ID_PREFIX,
     SALES_DATES,
     SALES_MEASURES,
     UNKNOWN,
@@ -28,6 +27,7 @@ from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
+    ERP_ID_PREFIX,
     FEEDS,
     LOCATIONS,
     PRODUCTS,

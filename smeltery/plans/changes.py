@@ -37,11 +37,19 @@ def null_drift(
     )
 
 
-def silver_changes(before: Layer, after: Layer) -> DataFrame:
-    """The rows that each table gained and lost. A changed row is both; load times don't count."""
-
-    def compare(feed: Feed) -> DataFrame:
-        counts = row_changes(before[feed].drop(LOAD_TIME), after[feed].drop(LOAD_TIME))
-        return label(counts, table_name=feed.name)
+def merge_changes(
+    stored: DataFrame, merged: DataFrame, replaced: DataFrame, added: DataFrame
+) -> DataFrame:
+    """A table's size before and after a merge, and the rows that it gained and lost.
 
-    return stack(map(compare, FEEDS))
+    Only the replaced rows are compared with their replacements. A changed row is both gained and
+    lost, and load times don't count.
+    """
+    differences = row_changes(replaced.drop(LOAD_TIME), added.drop(LOAD_TIME))
+    names = ["rows_before", "rows_after", "rows_added", "rows_removed"]
+    parts = [
+        stored.selectExpr("count(*)", "0L", "0L", "0L"),
+        merged.selectExpr("0L", "count(*)", "0L", "0L"),
+        differences.selectExpr("0L", "0L", "rows_added", "rows_removed"),
+    ]
+    return stack(part.toDF(*names) for part in parts).agg(*(F.sum(n).alias(n) for n in names))

@@ -84,6 +84,38 @@ def margin_at_historical_cost(sales: DataFrame, products: DataFrame) -> DataFram
     )
 
 
+def price_volume_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's change over the year before, by price, volume, and products new or lost.
+
+    Both indices cover the products sold in both years. Their bridge is this year's units at last
+    year's prices. Years are compared only if both have sales. ``products`` has one row per number.
+    """
+    yearly = materialize(
+        sales.where("sls_order_dt IS NOT NULL AND sls_sales > 0 AND sls_quantity > 0")
+        .groupBy(match_key("sls_prd_key").alias("product"), F.expr("year(sls_order_dt) AS year"))
+        .agg(F.expr("struct(sum(sls_sales) AS amount, sum(sls_quantity) AS units) AS sold"))
+        .join(products.select(match_key("product_number").alias("product"), "category"), "product")
+    )
+    years = {year for (year,) in yearly.select("year").distinct().collect()}
+    sides = "stack(2, year, sold, NULL, year + 1, NULL, sold) AS (order_year, now, prior)"
+    bridge = "sum(now.units * (prior.amount / prior.units))"
+    return (
+        yearly.selectExpr("product", "category", sides)
+        .where(F.col("order_year").isin([year for year in years if year - 1 in years]))
+        .groupBy("order_year", "category", "product")
+        .agg(F.expr("max(now) AS now"), F.expr("max(prior) AS prior"))
+        .groupBy("order_year", "category")
+        .agg(
+            F.expr("zeroifnull(sum(prior.amount)) AS prior_amount"),
+            F.expr("zeroifnull(sum(now.amount)) AS total_amount"),
+            F.expr("sum(if(prior IS NULL, now.amount, 0)) AS new_amount"),
+            F.expr("sum(if(now IS NULL, prior.amount, 0)) AS lost_amount"),
+            F.expr(f"{bridge} / sum(if(now IS NULL, NULL, prior.amount)) AS volume_index"),
+            F.expr(f"sum(if(prior IS NULL, NULL, now.amount)) / {bridge} AS price_index"),
+        )
+    )
+
+
 def product_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Products that share orders. Lift is how many times more often they do than by chance."""
     lines = sales.select(F.expr("sls_ord_num AS basket"), match_key("sls_prd_key").alias("item"))

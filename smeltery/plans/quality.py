@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators import checks
 from smeltery.operators.checks import Check, ForeignKeyCheck, RowCheck, quality_report
 from smeltery.operators.profiles import value_domain
-from smeltery.operators.reshape import label, repeat_rows, stack
+from smeltery.operators.reshape import filter_afterwards, label, repeat_rows, stack
 from smeltery.plans.silver import (
     CRM_GENDERS,
     MARITAL_STATUSES,
@@ -106,19 +106,20 @@ def silver_report(silver: Layer, as_of: date) -> DataFrame:
 
 
 def gold_report(spark: SparkSession, name: Callable[[Table], str]) -> DataFrame:
-    """Check the star as analysts see it, through the SQL names that ``name`` gives.
+    """Check the star as analysts see it, through the SQL names that ``name`` gives."""
+    named = [table for table in STAR_TABLES if spark.catalog.tableExists(name(table))]
+    return star_report(spark, {table: spark.table(name(table)) for table in named})
 
-    A check that cannot run for want of a view or a column fails with one violation.
+
+def star_report(spark: SparkSession, star: Mapping[Table, DataFrame]) -> DataFrame:
+    """Check that a star is complete and that its keys resolve.
+
+    A check that cannot run for want of a table or a column fails with one violation.
     """
-    views = {
-        table: spark.table(name(table))
-        if spark.catalog.tableExists(name(table))
-        else spark.range(0).select()
-        for table in STAR_TABLES
-    }
+    views = {table: star.get(table, spark.range(0).select()) for table in STAR_TABLES}
     suite: dict[tuple[str, str], Check] = {}
     for table, rows in views.items():
-        suite[table.name, "exists"] = checks.check_exists(spark, name(table))
+        suite[table.name, "exists"] = checks.known_violations(spark, int(table not in star))
         suite[table.name, "columns"] = checks.check_columns(rows, table.columns)
         suite[table.name, "not_empty"] = checks.check_not_empty(rows)
 
@@ -202,7 +203,7 @@ def empty_product_versions(silver: Layer) -> DataFrame:
 
 def misdated_sales(silver: Layer) -> DataFrame:
     """Lines that were ordered after they were shipped or due, and which of the two."""
-    offending = ordered_before_delivery(silver[SALES]).violations()
+    offending = filter_afterwards(silver[SALES], ordered_before_delivery(silver[SALES]).offends)
     return offending.selectExpr(
         *SALES.clean_columns,
         "(sls_order_dt > sls_ship_dt) IS TRUE AS after_shipping",

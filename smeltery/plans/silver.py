@@ -17,6 +17,7 @@ from smeltery.schemas import (
     CATEGORIES,
     CUSTOMERS,
     DEMOGRAPHICS,
+    ERP_ID_PREFIX,
     LOAD_TIME,
     LOCATIONS,
     PRODUCTS,
@@ -34,8 +35,7 @@ ERP_GENDERS = {"M": "Male", "MALE": "Male", "F": "Female", "FEMALE": "Female"}
 PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 COUNTRIES = {"DE": "Germany", "US": "United States", "USA": "United States", "": UNKNOWN}
 
-# How the source systems build their keys.
-ERP_ID_PREFIX = "NAS"
+# A product key starts with a category code of this length.
 CATEGORY_CODE_LENGTH = 5
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")

@@ -9,17 +9,18 @@ from __future__ import annotations
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.codes import prefer_source
+from smeltery.functions.dates import month_start
 from smeltery.functions.text import match_key
 from smeltery.operators.history import current_versions
-from smeltery.operators.joins import Lookup, enrich, join_key
+from smeltery.operators.joins import Lookup, broadcast_limit, enrich, join_key
 from smeltery.operators.ordering import surrogate_key
 from smeltery.operators.reshape import conform
 from smeltery.plans.silver import UNKNOWN
@@ -200,6 +201,15 @@ class Star(ABC):
     def grouped_dimension(self, dimension: Dimension) -> DataFrame:
         """A dimension with the group of each row, to join aggregates of ``sales_per_row`` to."""
 
+    def summable_sales(self, *by: str) -> DataFrame:
+        """Tallied sales with just the columns ``by``, which may name ``order_month``, for sums.
+
+        ``lines``, ``sales_amount`` and ``quantity`` may each be summed in part already.
+        """
+        columns = {"order_date" if name == "order_month" else name for name in by}
+        tallied = self.tallied_sales(*sorted({*columns, "facts", "sales_amount", "quantity"}))
+        return tallied.withColumns({"lines": F.lit(1), **_order_month_if(by)})
+
     def sales_per_row(self, dimension: Dimension, *columns: str) -> DataFrame:
         """The tallied sales of a dimension's groups. ``facts`` counts those of one row of each."""
         names = dict.fromkeys([dimension.group, dimension.group_size, "facts", *columns])
@@ -215,12 +225,13 @@ class DerivedStar(Star):
     """The star of a silver layer. Surrogate keys are assigned once, and only if they are read.
 
     Its sales also offer ``source_product`` and ``source_customer``, the keys as the line gave them.
+    Dimensions that are given as ``keyed`` take the place of the derived ones.
     """
 
-    def __init__(self, silver: Layer) -> None:
+    def __init__(self, silver: Layer, keyed: Mapping[Dimension, DataFrame] | None = None) -> None:
         self._silver = silver
         self._needs_keys: set[Dimension] = set()
-        self._keyed: dict[Dimension, DataFrame] = {}
+        self._keyed = dict(keyed or {})
         self._locks = {dimension: threading.Lock() for dimension in DIMENSIONS}
 
     def dimension(self, dimension: Dimension) -> DataFrame:
@@ -239,8 +250,26 @@ class DerivedStar(Star):
             each.group: F.when(F.isnotnull(each.group_size), join_key(lines, each.line_key))
             for each in needed
         }
-        facts = math.prod((F.nvl(each.group_size, F.lit(1)) for each in needed), start=F.lit(1))
-        return lines.withColumns({**groups, "facts": facts}).selectExpr(*columns)
+        return lines.withColumns({**groups, "facts": _facts(needed)}).selectExpr(*columns)
+
+    def summable_sales(self, *by: str) -> DataFrame:
+        spark = self._silver.spark
+        tasks = [partial(self._each_group, each, by) for each in (PRODUCT, CUSTOMER)]
+        products, customers = in_parallel(spark, tasks)
+        lines = enrich(conform(self._silver[SALES], SALES_NAMES), (PRODUCT.line_key, products))
+        lines = lines.withColumns({"lines": F.lit(1), **_order_month_if(by)})
+        measures = ["lines", "sales_amount", "quantity"]
+        if customers.size_bytes <= broadcast_limit(spark) or set(measures) & set(by):
+            lines = enrich(lines, (CUSTOMER.line_key, customers))
+        else:
+            # Summed first, a busy customer has one row per group and needs no salt.
+            groups = [name for name in by if name in lines.columns]
+            lines = lines.groupBy(*dict.fromkeys([CUSTOMER.line_key, PRODUCT.group_size, *groups]))
+            lines = lines.agg(*(F.sum(name).alias(name) for name in measures))
+            lines = lines.join(
+                customers.table(CUSTOMER.line_key).hint("merge"), CUSTOMER.line_key, "left"
+            )
+        return lines.withColumn("facts", _facts(DIMENSIONS))
 
     def grouped_dimension(self, dimension: Dimension) -> DataFrame:
         rows = self.dimension(dimension)
@@ -319,3 +348,11 @@ class StoredStar(Star):
 
     def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:
         return dimension.key, Lookup.scan(self.dimension(dimension), dimension.key, columns)
+
+
+def _facts(dimensions: Sequence[Dimension]) -> Column:
+    return math.prod((F.nvl(each.group_size, F.lit(1)) for each in dimensions), start=F.lit(1))
+
+
+def _order_month_if(named: Sequence[str]) -> dict[str, Column]:
+    return {"order_month": month_start("order_date")} if "order_month" in named else {}

@@ -2,6 +2,10 @@
 
 A view holds no data and follows every silver reload, but it derives the dimensions anew for each
 query. For heavy use, store the star instead. Both give the same rows and keys.
+
+Equal ERP rows are counted before they are joined, so a hot id brings no more rows to a join than it
+has distinct values. Each joined row carries a ``weight``, and becomes that many dimension rows only
+after it has been numbered and dealt out.
 """
 
 from __future__ import annotations
@@ -28,56 +32,70 @@ from smeltery.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Feed,
     Table,
 )
 
-# A dimension is numbered in up to 2**_SLICE_BITS slices.
-_SLICE_BITS = 12
+# A dimension is numbered in a few slices per task, but in 2**_MAX_SLICE_BITS at most.
+_SLICES_PER_TASK = 16
+_MAX_SLICE_BITS = 12
+_COPIES_PER_BLOCK = 256
+
+
+def star_views(name: Callable[[Table], str], tasks: int) -> dict[Table, str]:
+    """The query behind each view, in order of dependency.
 
+    ``name`` gives a table's SQL name, and ``tasks`` is the number that a shuffle is spread over.
+    """
+
+    def counted(feed: Feed, key: str, columns: str, weight: str) -> str:
+        selected = f"{_match_key(key)} AS key, {columns}, count(*) AS {weight}"
+        return f"(SELECT {selected} FROM {name(feed.silver)} GROUP BY ALL)"
 
-def star_views(name: Callable[[Table], str]) -> dict[Table, str]:
-    """The query behind each view, in order of dependency. ``name`` gives a table's SQL name."""
     unknown = literal(UNKNOWN)
     gender = f"coalesce(nullif(cst_gndr, {unknown}), gen, {unknown})"
-    current_products = f"(SELECT * FROM {name(PRODUCTS.silver)} WHERE prd_end_dt IS NULL)"
-    product_rank = f"struct(prd_start_dt, {_match_key('prd_key')} AS number, prd_id)"
     customers = f"""
-        SELECT slice, {_renamed(CUSTOMER_NAMES, cst_gndr=gender)}
-        FROM ({_sliced(name(CUSTOMERS.silver), "cst_id")})
-        LEFT JOIN {name(DEMOGRAPHICS.silver)} AS person ON {_matches("cst_key", "person.cid")}
-        LEFT JOIN {name(LOCATIONS.silver)} AS place ON {_matches("cst_key", "place.cid")}
+        SELECT {_renamed(CUSTOMER_NAMES, cst_gndr=gender)},
+            nvl(persons, 1) * nvl(places, 1) AS weight
+        FROM (SELECT *, {_match_key("cst_key")} AS key FROM {name(CUSTOMERS.silver)})
+        LEFT JOIN {counted(DEMOGRAPHICS, "cid", "bdate, gen", "persons")} USING (key)
+        LEFT JOIN {counted(LOCATIONS, "cid", "cntry", "places")} USING (key)
     """
+    current = f"FROM {name(PRODUCTS.silver)} WHERE prd_end_dt IS NULL"
     products = f"""
-        SELECT slice, {_renamed(PRODUCT_NAMES)}
-        FROM ({_sliced(current_products, product_rank)})
-        LEFT JOIN {name(CATEGORIES.silver)} ON {_matches("cat_id", "id")}
+        SELECT {_renamed(PRODUCT_NAMES)}, nvl(categories, 1) AS weight
+        FROM (SELECT *, {_match_key("cat_id")} AS key {current})
+        LEFT JOIN {counted(CATEGORIES, "id", "cat, subcat, maintenance", "categories")} USING (key)
     """
     facts = f"""
         SELECT {", ".join(FACT_SALES.columns)}
         FROM (SELECT {_renamed(SALES_NAMES)} FROM {name(SALES.silver)})
-        LEFT JOIN {name(DIM_PRODUCTS)} ON {_matches("source_product", "product_number")}
+        LEFT JOIN {name(DIM_PRODUCTS)}
+            ON {_match_key("source_product")} = {_match_key("product_number")}
         LEFT JOIN {name(DIM_CUSTOMERS)} ON source_customer = customer_id
     """
     customer_order = ["customer_id", "country", "gender", "birthdate"]
     product_order = ["start_date", _match_key("product_number"), *PRODUCT.attributes]
+    bits = min((_SLICES_PER_TASK * tasks - 1).bit_length(), _MAX_SLICE_BITS)
     return {
-        DIM_CUSTOMERS: _numbered(customers, CUSTOMER, customer_order),
-        DIM_PRODUCTS: _numbered(products, PRODUCT, product_order),
+        DIM_CUSTOMERS: _numbered(_sliced(customers, customer_order, bits), CUSTOMER, 2**bits),
+        DIM_PRODUCTS: _numbered(_sliced(products, product_order, bits), PRODUCT, 2**bits),
         FACT_SALES: facts,
     }
 
 
-def _sliced(table: str, sort_key: str) -> str:
-    """The table with a ``slice`` number that rises with ``sort_key`` and spreads the rows evenly.
+def _sliced(members: str, order_by: Sequence[str], bits: int) -> str:
+    """The members with their ``sort_key``, and a ``slice`` that rises with it and is evenly filled.
 
     The sort keys with the smallest hashes are a repeatable sample. They serve as fences between
     the slices, and each row finds its place among them by binary search.
     """
+    sort_key = f"struct({', '.join(f'{part} AS part_{n}' for n, part in enumerate(order_by))})"
     sample = f"""
-        SELECT {sort_key} AS fence FROM {table}
-        ORDER BY xxhash64(fence), fence LIMIT {2**_SLICE_BITS - 1}
+        SELECT {sort_key} AS fence FROM ({members})
+        ORDER BY xxhash64(fence), fence LIMIT {2**bits - 1}
     """
-    steps = ", ".join(str(2**bit) for bit in reversed(range(_SLICE_BITS)))
+    steps = ", ".join(str(2**bit) for bit in reversed(range(bits)))
     search = f"""
         aggregate(array({steps}), 0, (low, step) ->
             if(get(fences, low + step - 1) <= sort_key, low + step, low))
@@ -85,28 +103,43 @@ def _sliced(table: str, sort_key: str) -> str:
     fences = f"(SELECT sort_array(collect_list(fence)) FROM ({sample}))"
     # Named only once, the fences are inlined into the search instead of being copied into each row.
     return f"""
-        SELECT * EXCEPT (fences), transform(array({sort_key}), sort_key -> {search})[0] AS slice
-        FROM (SELECT *, {fences} AS fences FROM {table})
+        SELECT * EXCEPT (fences), {search} AS slice
+        FROM (SELECT *, {sort_key} AS sort_key, {fences} AS fences FROM ({members}))
     """
 
 
-def _numbered(members: str, dimension: Dimension, order_by: Sequence[str]) -> str:
-    """Number rows 1..N without sending them through a single task.
+def _numbered(members: str, dimension: Dimension, slices: int) -> str:
+    """Number weighted rows 1..N in one pass, without sending them through a single task.
 
-    Rows are numbered within their slice, after the rows of all earlier slices. Only the table
-    with one count per slice is summed in one place and broadcast.
+    Each row gets its range of numbers within its slice, and is dealt to shares in blocks of that
+    range. A slice's last row also sends the slice's total to every share, which so learns how many
+    rows lie in earlier slices.
+    """
+    in_slice = "PARTITION BY slice ORDER BY sort_key"
+    placed = f"""
+        SELECT slice, weight, struct({", ".join(dimension.attributes)}) AS member,
+            sum(weight) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS through,
+            lead(slice) OVER ({in_slice}) IS NULL AS is_last
+        FROM ({members})
+    """
+    blocks = f"""
+        transform(sequence(through - weight + 1, through, {_COPIES_PER_BLOCK}), low -> (
+            pmod(hash(slice, low), {slices}) AS share, 0L AS total, member AS member,
+            low AS low, least(low + {_COPIES_PER_BLOCK - 1}, through) AS high))
+    """
+    totals = f"""
+        transform(if(is_last, sequence(0, {slices - 1}), array()), share -> (
+            share AS share, through AS total, NULL AS member, NULL AS low, NULL AS high))
+    """
+    offset = f"""
+        SELECT *, zeroifnull(sum(total) OVER (
+            PARTITION BY share ORDER BY slice RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )) AS earlier
+        FROM (SELECT slice, inline(concat({blocks}, {totals})) FROM ({placed}))
     """
     return f"""
-        WITH members AS ({members}),
-        offsets AS (
-            SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS rows_before
-            FROM members GROUP BY slice
-        )
-        SELECT /*+ BROADCAST(offsets) */
-            rows_before + row_number() OVER (PARTITION BY slice ORDER BY {", ".join(order_by)})
-                AS {dimension.key},
-            {", ".join(dimension.attributes)}
-        FROM members LEFT JOIN offsets USING (slice)
+        SELECT explode(sequence(earlier + low, earlier + high)) AS {dimension.key}, member.*
+        FROM ({offset})
     """
 
 
@@ -116,7 +149,3 @@ def _renamed(names: Mapping[str, str], **expressions: str) -> str:
 
 def _match_key(column: str) -> str:
     return f"upper(rtrim({column}))"
-
-
-def _matches(left: str, right: str) -> str:
-    return f"{_match_key(left)} = {_match_key(right)}"

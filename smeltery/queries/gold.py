@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.loads import erasure, gate
 from smeltery.loads.gold import publish_star, publish_views
+from smeltery.loads.lasting_star import publish_single_valued_star
 from smeltery.loads.refresh import full_refresh
 from smeltery.loads.silver import load_silver
 from smeltery.plans import star
+from smeltery.plans.marts import flat_sales
 from smeltery.queries.inputs import (
     DELIVERED_AT,
     EXTRACTED_AT,
@@ -17,6 +25,7 @@ from smeltery.queries.inputs import (
     silver_of,
 )
 from smeltery.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, FEEDS
+from smeltery.session import in_parallel
 from smeltery.sources.layers import read_extract
 
 SALES_BY_LINE_AND_MARITAL_STATUS = """
@@ -61,6 +70,47 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT_SALES)
 
 
+def single_valued_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a star with one row per customer and product, and return its facts in full.
+
+    There is exactly one row per order line, with all attributes, so totals equal those of silver.
+    """
+    warehouse = fresh_warehouse(spark, in_catalog=True)
+    load_silver(warehouse, EXTRACTED_AT, read_extract(spark, data_dir))
+    publish_single_valued_star(warehouse)
+    return flat_sales(star.StoredStar(warehouse))
+
+
+def gate_gold_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine faulty lines, release the star if it then passes, and account for every line.
+
+    One row per month and outcome. After a refusal, no row has released facts.
+    """
+    warehouse = fresh_warehouse(spark, in_catalog=True)
+    load_silver(warehouse, EXTRACTED_AT, read_extract(spark, data_dir))
+    with suppress(gate.ReleaseRefusedError):
+        gate.release_checked_star(warehouse)
+    return warehouse.read(gate.GATE_OUTCOMES)
+
+
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Store all three layers, then erase the names and birth dates of long-dormant customers.
+
+    One row per customer, with what the dimension still says of them. The extract is not changed.
+    """
+    warehouse, extract = fresh_warehouse(spark), read_extract(spark, data_dir)
+    in_parallel(spark, [partial(warehouse.replace, feed.bronze, extract[feed]) for feed in FEEDS])
+    load_silver(warehouse, EXTRACTED_AT)
+    publish_star(warehouse)
+    erasure.erase_dormant_customers(warehouse, cutoff, EXTRACTED_AT)
+    details = [F.max(name).alias(name) for name in ("first_name", "last_name", "birthdate")]
+    remaining = warehouse.read(DIM_CUSTOMERS).groupBy("customer_id").agg(*details)
+    activity = erasure.customer_activity(warehouse, cutoff).withColumnRenamed("dormant", "erased")
+    return activity.join(remaining, "customer_id", "left")
+
+
 def publish_gold_views(
     spark: SparkSession, data_dir: str, query: str = SALES_BY_LINE_AND_MARITAL_STATUS
 ) -> DataFrame:

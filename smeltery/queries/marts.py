@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.loads.gold import publish_reports
 from smeltery.plans import customers, marts, orders
-from smeltery.plans.star import customer_rows, dim_products
+from smeltery.plans.star import PRODUCT, customer_rows, dim_products
+from smeltery.plans.survivorship import survivors
 from smeltery.queries.inputs import (
     EXTRACTED_AT,
     as_gold_table,
@@ -53,6 +54,15 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_gold_table("monthly_sales", marts.monthly_sales(star_of(spark, data_dir)))
 
 
+def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in sales over the year before, by price, volume and range.
+
+    One row per year and category. Every line counts once, under its product's surviving row.
+    """
+    silver = silver_of(spark, data_dir)
+    return orders.price_volume_bridge(silver[SALES], survivors(silver, PRODUCT))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal by year, country and category, for drill-down.
 

@@ -8,7 +8,7 @@ from smeltery.loads.gold import publish_star
 from smeltery.plans import audits, quality
 from smeltery.plans.star import DerivedStar
 from smeltery.queries.inputs import EXTRACTED_AT, fresh_warehouse, layers_of, silver_of
-from smeltery.schemas import PRODUCTS, SALES
+from smeltery.schemas import CUSTOMERS, PRODUCTS, SALES
 from smeltery.sources.layers import read_extract
 
 
@@ -18,7 +18,8 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row for each of the nineteen checks. A failed one stops nothing; the ``check_`` jobs list
     the rows behind it.
     """
-    return quality.silver_report(silver_of(spark, data_dir), EXTRACTED_AT).drop("table_name")
+    silver = silver_of(spark, data_dir).with_stored(CUSTOMERS, PRODUCTS)
+    return quality.silver_report(silver, EXTRACTED_AT).drop("table_name")
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,24 @@ repeats a statement in place, where it reads the tables that an enclosing ``WITH
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from importlib import resources
 
 _FOLDER = resources.files(__package__) / "sql"
 
 
-def reference_sql(name: str) -> str:
-    """A statement together with all that it uses, as one query."""
+def reference_sql(name: str, given: Collection[str] = ()) -> str:
+    """A statement together with all that it uses, but for what is ``given``, as one query."""
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
         text = (_FOLDER / f"{step}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
             for used in line.split(", "):
-                if used not in steps:
+                if used not in steps and used not in given:
                     include(used)
-        text = re.sub(r"\$\{(\w+)\}", lambda inlined: reference_sql(inlined[1]), text)
+        substituted = re.findall(r"(\w+) AS \(FROM \w+\)", text)
+        text = re.sub(r"\$\{(\w+)\}", lambda inlined: reference_sql(inlined[1], substituted), text)
         steps[step] = f"{step} AS (\n{text})"
 
     include(name)

@@ -36,14 +36,7 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         AuditLog(_load(spark, data_dir, *FEEDS))
         .status("silver")
-        .selectExpr(
-            "table_name",
-            "load_order",
-            "rows_read",
-            "rows_written",
-            "if(rows_written > 0, as_of, NULL) AS load_time",
-            "status",
-        )
+        .select("table_name", "load_order", "rows_read", "rows_written", "load_time", "status")
     )
 
 

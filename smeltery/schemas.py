@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 MAX_TEXT_LENGTH = 50
 LOAD_TIME = "dwh_create_date"
+# What the ERP puts in front of most customer numbers.
+ERP_ID_PREFIX = "NAS"
 
 _REJECT_DDL = "feed string, file_name string, line_text string, field_count int, reason string"
 
@@ -15,13 +17,15 @@ class Table:
     """A flat warehouse table. Every column is nullable and no key is enforced.
 
     Each of its files is ``sorted_by`` the column that queries mostly filter on, if there is one.
-    Parquet's page index then skips the rest.
+    Parquet's page index then skips the rest. ``merge_key`` is SQL for what a merged row has in
+    common with the stored rows that it replaces.
     """
 
     layer: str
     name: str
     ddl: str
     sorted_by: str | None = None
+    merge_key: str | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -37,22 +41,24 @@ class Table:
 
 @dataclass(frozen=True)
 class Feed:
-    """One CSV feed of a source system, and the tables that hold it in each layer."""
+    """One CSV feed of a source system, and the tables that hold it, with their merge keys."""
 
     name: str
     folder: str
     file_stem: str
     raw_ddl: str
+    raw_key: str
+    clean_key: str
     clean_ddl: str | None = None
 
     @property
     def bronze(self) -> Table:
-        return Table("bronze", self.name, self.raw_ddl)
+        return Table("bronze", self.name, self.raw_ddl, merge_key=self.raw_key)
 
     @property
     def silver(self) -> Table:
-        ddl = self.clean_ddl or self.raw_ddl
-        return Table("silver", self.name, f"{ddl}, {LOAD_TIME} timestamp_ntz")
+        ddl = f"{self.clean_ddl or self.raw_ddl}, {LOAD_TIME} timestamp_ntz"
+        return Table("silver", self.name, ddl, merge_key=self.clean_key)
 
     @property
     def clean_columns(self) -> list[str]:
@@ -67,7 +73,8 @@ class Feed:
     @property
     def delivery_quarantine(self) -> Table:
         """The lines that merges and streams refused, with the folder they came in."""
-        return Table("silver", f"{self.name}_rejects", f"delivery string, {_REJECT_DDL}")
+        ddl = f"delivery string, {_REJECT_DDL}"
+        return Table("silver", f"{self.name}_rejects", ddl, merge_key="delivery")
 
 
 # File names and column layouts, as the CRM and the ERP export them.
@@ -77,6 +84,8 @@ CUSTOMERS = Feed(
     file_stem="cust_info",
     raw_ddl="cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
     "cst_marital_status string, cst_gndr string, cst_create_date date",
+    raw_key="string(cst_id) || ' ' || nvl(string(cst_create_date), 'undated')",
+    clean_key="cst_id",
 )
 PRODUCTS = Feed(
     name="crm_prd_info",
@@ -86,6 +95,8 @@ PRODUCTS = Feed(
     "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz",
     clean_ddl="prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, "
     "prd_line string, prd_start_dt date, prd_end_dt date",
+    raw_key="prd_id",
+    clean_key="nvl(upper(rtrim(prd_key)), '')",
 )
 SALES = Feed(
     name="crm_sales_details",
@@ -95,24 +106,32 @@ SALES = Feed(
     "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int",
     clean_ddl="sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
     "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int",
+    raw_key="sls_ord_num",
+    clean_key="sls_ord_num",
 )
 DEMOGRAPHICS = Feed(
     name="erp_cust_az12",
     folder="source_erp",
     file_stem="CUST_AZ12",
     raw_ddl="cid string, bdate date, gen string",
+    raw_key=f"regexp_replace(upper(rtrim(cid)), '^{ERP_ID_PREFIX}', '')",
+    clean_key="upper(rtrim(cid))",
 )
 LOCATIONS = Feed(
     name="erp_loc_a101",
     folder="source_erp",
     file_stem="loc_a101",
     raw_ddl="cid string, cntry string",
+    raw_key="upper(rtrim(replace(cid, '-')))",
+    clean_key="upper(rtrim(cid))",
 )
 CATEGORIES = Feed(
     name="erp_px_cat_g1v2",
     folder="source_erp",
     file_stem="PX_CAT_G1V2",
     raw_ddl="id string, cat string, subcat string, maintenance string",
+    raw_key="upper(rtrim(id))",
+    clean_key="upper(rtrim(id))",
 )
 
 # In load order.
@@ -124,6 +143,7 @@ DIM_CUSTOMERS = Table(
     "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
     "last_name string, country string, marital_status string, gender string, birthdate date, "
     "cst_create_date date",
+    merge_key="customer_key",
 )
 DIM_PRODUCTS = Table(
     "gold",
@@ -131,6 +151,7 @@ DIM_PRODUCTS = Table(
     "product_key bigint, product_id bigint, product_number string, product_name string, "
     "category_id string, category string, subcategory string, maintenance string, cost int, "
     "product_line string, start_date date",
+    merge_key="product_key",
 )
 FACT_SALES = Table(
     "gold",
@@ -138,6 +159,8 @@ FACT_SALES = Table(
     "order_number string, product_key bigint, customer_key bigint, order_date date, "
     "shipping_date date, due_date date, sales_amount int, quantity int, price int",
     sorted_by="order_date",
+    # The lines without an order number are replaced together, like one order.
+    merge_key="nvl('#' || order_number, '')",
 )
 
 STAR_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES)

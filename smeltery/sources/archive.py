@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.schemas import FEEDS, Feed
-from smeltery.sources.feeds import folder_label
+from smeltery.sources.feeds import LONG_NAMES, folder_label, stand_in
 from smeltery.sources.files import Location
 
 ARCHIVE_DDL = "file_name string, line_no bigint, feed string, line_text string"
@@ -32,16 +32,19 @@ def restore_delivery(
 
     No task writes more than ``lines_per_part`` lines of a file, by default one core's share of
     the archive. A longer file is restored in parts, and a part that lacks the archived header gets
-    an empty line in its place.
+    an empty line in its place. A file whose name is too long for a folder goes by a stand-in.
     """
+    files = archive.groupBy("file_name").count()
+    line_count, long_names = files.agg(F.sum("count"), F.count(stand_in("file_name"))).first()
     if lines_per_part is None:
-        share = archive.count() // archive.sparkSession.sparkContext.defaultParallelism
+        share = (line_count or 0) // archive.sparkSession.sparkContext.defaultParallelism
         lines_per_part = min(max(share, _MIN_PART_LINES), _MAX_PART_LINES)
     part = ["feed", "file", "part"]
+    name = F.coalesce(stand_in("file_name"), "file_name") if long_names else "file_name"
     # The writer keeps the order of the lines only if it knows that no folder name is null.
     lines = archive.where(F.col("feed").isin([feed.name for feed in feeds])).select(
         F.coalesce("feed", F.lit("")).alias("feed"),
-        F.coalesce(folder_label("file_name"), F.lit("")).alias("file"),
+        F.coalesce(folder_label(name), F.lit("")).alias("file"),
         F.expr(f"line_no div {lines_per_part:d} AS part"),
         F.expr("line_no != 1 AS is_data"),
         "line_no",
@@ -59,6 +62,9 @@ def restore_delivery(
         .text(source_dir)
     )
     source = Location(archive.sparkSession, source_dir)
+    if long_names:
+        names = files.select(stand_in("file_name"), "file_name").toDF("stand_in", "full_name")
+        names.dropna().write.parquet(str(source / LONG_NAMES))
     for feed in feeds:
         written = source / f"feed={feed.name}"
         (source / feed.folder).make_folder()

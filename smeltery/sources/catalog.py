@@ -1,20 +1,34 @@
-"""Names for warehouse tables in Spark's catalog, so that analysts can query them in SQL."""
+"""Names for warehouse tables in Spark's catalog, so that analysts can query them in SQL.
+
+The batches of a table are partitions of an external table. Its name is a fixed view, which takes
+the live ones from a pointer view of one row. The star's three tables share a pointer, as do the
+other tables of each layer, so replacing that one view switches them together. Spark inlines the
+pointer while planning, and lists only the live partitions.
+"""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.functions.quoting import identifier, literal, one_of
-from smeltery.schemas import Table
+from smeltery.functions.quoting import identifier, literal
+from smeltery.schemas import STAR_TABLES, Table
 from smeltery.sources.files import Location
+from smeltery.sources.releases import Contents, Release
+
+KEYS_DDL = "replaced_key string"
 
 # A session has one current database for all its threads.
 _current_database_lock = threading.Lock()
 
 
+def is_replaced(table: Table) -> str:
+    """The condition under which a key of ``replaced`` takes out a row of ``stored``."""
+    return f"string({table.merge_key}) = replaced_key AND stored.batch_no < replaced.batch_no"
+
+
 class Catalog:
     """A database per layer, named ``<prefix>bronze``, ``<prefix>silver`` and ``<prefix>gold``."""
 
@@ -22,6 +36,9 @@ class Catalog:
         self._spark = spark
         self._root = root
         self._prefix = prefix
+        self._layers: set[str] = set()
+        self._named: dict[str, Table] = {}
+        self._registered: dict[str, Contents] = {}
 
     def database(self, layer: str) -> str:
         return identifier(self._prefix + layer)
@@ -30,41 +47,36 @@ class Catalog:
         """The table's qualified name in SQL."""
         return f"{self.database(table.layer)}.{identifier(table.name + suffix)}"
 
-    def publish_view(self, table: Table, query: str) -> None:
-        """Create or replace a view. It is evaluated anew each time it is read."""
-        self._create_layer(table.layer)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
-
-    def publish_table(self, table: Table, loads: Sequence[str], file_filter: str) -> None:
-        """Point the table's name at the given loads.
-
-        The loads are partitions of an external table, and the name is a view that selects the
-        live ones. Replacing a view is one catalog operation, so no reader sees a mixture.
+    def publish(self, release: Release, tables: Iterable[Table]) -> None:
+        """Point the names of the tables, and of those that switch with them, at a release."""
+        for pointer in sorted(set(map(self._pointer, tables))):
+            group = [
+                each for each in release.tables.values() if self._pointer(each.table) == pointer
+            ]
+            for contents in group:
+                self._register(contents)
+            self._point(pointer, group)
+            for table in (contents.table for contents in group):
+                if self._named.get(str(table)) != table:
+                    self._replace_view(self.name(table), self._live_rows(table))
+                    self._named[str(table)] = table
+
+    def publish_views(self, queries: Mapping[Table, str]) -> None:
+        """Let tables that share a pointer stand for queries, until they are next published.
+
+        Each name shows its stored rows while the pointer has any, and its query while it has none.
+        So the change between the two is a single step as well, in both directions.
         """
-        stored = self.name(table, "_loads")
-        if not self._spark.catalog.tableExists(stored):
-            folder = self._root / f"{table.layer}/{table.name}"
-            folder.make_folder()
-            self._create_layer(table.layer)
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {stored} ({table.ddl}, load_id string) "
-                f"USING parquet PARTITIONED BY (load_id) LOCATION {literal(str(folder))}"
-            )
-        if loads:
-            partitions = " ".join(
-                f"PARTITION (load_id = {literal(load)}) LOCATION {literal(f'{self._root}/{load}')}"
-                for load in loads
-            )
-            self._spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {partitions}")
-        self._spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(table)} AS "
-            f"SELECT {', '.join(map(identifier, table.columns))} FROM {stored} "
-            f"WHERE {one_of('load_id', loads)} AND {file_filter}"
-        )
-
-    def forget_schema(self, table: Table) -> None:
-        """Let the table be published with other columns. Its files are external and stay."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.name(table, '_loads')}")
+        [pointer] = set(map(self._pointer, queries))
+        for table in queries:
+            self._prepare(table)
+        if not self._spark.catalog.tableExists(pointer):
+            self._point(pointer, [])
+        for table, query in queries.items():
+            self._named.pop(str(table), None)
+            derived = f"SELECT * FROM ({query}) WHERE (SELECT size(stored) = 0 FROM {pointer})"
+            self._replace_view(self.name(table), f"{self._live_rows(table)} UNION ALL {derived}")
+        self._point(pointer, [])
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which unqualified names mean the gold layer."""
@@ -76,6 +88,86 @@ class Catalog:
             finally:
                 self._spark.catalog.setCurrentDatabase(previous)
 
-    def _create_layer(self, layer: str) -> None:
-        location = literal(f"{self._root}/{layer}")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
+    def _pointer(self, table: Table) -> str:
+        view = "live_star" if table in STAR_TABLES else "live_loads"
+        return f"{self.database(table.layer)}.{view}"
+
+    def _point(self, pointer: str, group: Sequence[Contents]) -> None:
+        def live_batches(tables: Iterable[Contents]) -> str:
+            entries = (
+                f"{literal(each.table.name)}, map({literal(each.load)}, array_except("
+                f"sequence(0, {each.batches - 1}), array({', '.join(map(str, each.abandoned))})))"
+                for each in tables
+                if each.load
+            )
+            return f"CAST(map({', '.join(entries)}) AS map<string, map<string, array<int>>>)"
+
+        replaced = live_batches(each for each in group if each.has_replacements)
+        self._replace_view(
+            pointer, f"SELECT {live_batches(group)} AS stored, {replaced} AS replaced"
+        )
+
+    def _live_rows(self, table: Table) -> str:
+        def live(source: str, kind: str) -> str:
+            batches = f"(SELECT {kind}[{literal(table.name)}] FROM {self._pointer(table)})[load_id]"
+            return f"(SELECT * FROM {source} WHERE array_contains({batches}, batch_no)) AS {kind}"
+
+        rows = live(self.name(table, "_loads"), "stored")
+        if table.merge_key:
+            keys = live(self._replaced_keys(table.layer), "replaced")
+            rows += f" LEFT ANTI JOIN {keys} ON {is_replaced(table)}"
+        return f"SELECT {', '.join(map(identifier, table.columns))} FROM {rows}"
+
+    def _register(self, contents: Contents) -> None:
+        """Make partitions of the batches that were added since the last call for this table."""
+        table, known = contents.table, self._registered.get(str(contents.table))
+        if known is None or known.table != table:
+            self._prepare(table)
+        first = known.batches if known and known.load == contents.load else 0
+        targets = {"rows": self.name(table, "_loads")}
+        if contents.has_replacements:
+            targets["replaced"] = self._replaced_keys(table.layer)
+        for kind, target in targets.items():
+            folders = {
+                n: self._root / f"{contents.load}/{kind}/batch_no={n}"
+                for n in range(first, contents.batches)
+            }
+            partitions = " ".join(
+                f"PARTITION (load_id = {literal(contents.load)}, batch_no = {number}) "
+                f"LOCATION {literal(str(folder))}"
+                for number, folder in folders.items()
+                if folder.exists()
+            )
+            if partitions:
+                self._spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {partitions}")
+        self._registered[str(table)] = contents
+
+    def _prepare(self, table: Table) -> None:
+        """Create the layer and the external tables. Dropping one leaves its files alone."""
+        if table.layer not in self._layers:
+            location = literal(f"{self._root}/{table.layer}")
+            database = self.database(table.layer)
+            self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+            self._create_external(self._replaced_keys(table.layer), KEYS_DDL, table.layer)
+            self._layers.add(table.layer)
+        loads = self.name(table, "_loads")
+        exists = self._spark.catalog.tableExists(loads)
+        if exists and dict(self._spark.table(loads).dtypes[:-2]) != table.types:
+            self._spark.sql(f"DROP TABLE {loads}")
+        self._create_external(loads, table.ddl, f"{table.layer}/{table.name}")
+
+    def _create_external(self, name: str, ddl: str, folder: str) -> None:
+        location = self._root / folder
+        location.make_folder()
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, load_id string, batch_no int) "
+            f"USING parquet PARTITIONED BY (load_id, batch_no) LOCATION {literal(str(location))}"
+        )
+
+    def _replaced_keys(self, layer: str) -> str:
+        return f"{self.database(layer)}.replaced_keys"
+
+    def _replace_view(self, name: str, query: str) -> None:
+        # CREATE OR REPLACE drops the old view first, whereas ALTER leaves no gap.
+        verb = "ALTER" if self._spark.catalog.tableExists(name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {name} AS {query}")

@@ -13,7 +13,7 @@ from contextlib import suppress
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.parsing import parse_field
@@ -25,6 +25,10 @@ from smeltery.sources.files import Location, file_stream, glob_escape
 _LINE_SCHEMA = "value string"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LABELLED_PART = "/file=(@[^/]*)/.*"
+_MAX_LABEL_LENGTH = 200
+
+# The table in a source folder that has the ``full_name`` of each file that goes by a ``stand_in``.
+LONG_NAMES = "long_file_names"
 
 
 def read_feed(
@@ -34,15 +38,17 @@ def read_feed(
     *,
     required_column: str | None = None,
     missing_ok: bool = False,
+    counted: Observation | None = None,
 ) -> DataFrame:
     """The data lines of a feed's files in ``source_dir``, as ``parse_lines`` describes them.
 
     A feed without files is an error unless ``missing_ok``, which treats it as empty. The result
     belongs to a session with ``line_settings``, so store it before joining it to other tables.
+    ``counted`` gets ``rows_read``, the data lines that go into the parser.
     """
     reader = _session_with(spark, frozenset((spark.conf.getAll | line_settings(spark)).items()))
     lines = _with_origin(_open_files(reader, source_dir, feed, missing_ok))
-    return parse_lines(lines, feed, required_column)
+    return with_full_names(parse_lines(lines, feed, required_column, counted), source_dir)
 
 
 def stream_lines(
@@ -72,7 +78,12 @@ def line_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def parse_lines(lines: DataFrame, feed: Feed, required_column: str | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    feed: Feed,
+    required_column: str | None = None,
+    counted: Observation | None = None,
+) -> DataFrame:
     """Drop the headers and validate every field of every other line.
 
     Gives the feed's typed columns and those of its quarantine, which are null for a good line.
@@ -83,6 +94,9 @@ def parse_lines(lines: DataFrame, feed: Feed, required_column: str | None = None
     if any(spark.conf.get(key, None) != value for key, value in line_settings(spark).items()):
         raise ValueError("Headers can only be told apart in a session with line_settings.")
     is_header = f"starts_file AND monotonically_increasing_id() % {2**POSITION_BITS} = 0"
+    lines = lines.where(f"NOT ({is_header})")
+    if counted:
+        lines = lines.observe(counted, F.expr("count(*) AS rows_read"))
 
     types = feed.bronze.types
     raw_fields = [f"get(fields, {index}) AS raw_{name}" for index, name in enumerate(types)]
@@ -93,8 +107,7 @@ def parse_lines(lines: DataFrame, feed: Feed, required_column: str | None = None
         "field_count": F.col("field_count"),
     }
     return (
-        lines.where(f"NOT ({is_header})")
-        .selectExpr("*", "split(line_text, ',') AS fields")
+        lines.selectExpr("*", "split(line_text, ',') AS fields")
         .selectExpr("*", "size(fields) AS field_count", *raw_fields)
         .withColumns({name: parse_field(f"raw_{name}", kind) for name, kind in types.items()})
         .withColumn("reason", _reason(types, required_column))
@@ -120,7 +133,24 @@ def rejected_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 def count_files(parsed: DataFrame) -> int:
     """The number of files behind ``read_feed``. All parts of a file count as one."""
-    return len({re.sub(_LABELLED_PART, r"/\1", path) for path in parsed.inputFiles()})
+    paths = (path for path in parsed.inputFiles() if f"/{LONG_NAMES}/" not in path)
+    return len({re.sub(_LABELLED_PART, r"/\1", path) for path in paths})
+
+
+def stand_in(file_name: Column | str) -> Column:
+    """A digest for a file name that is too long for a ``folder_label``, and null for any other."""
+    return F.when(F.length(folder_label(file_name)) > _MAX_LABEL_LENGTH, F.sha2(file_name, 256))
+
+
+def with_full_names(parsed: DataFrame, source_dir: str) -> DataFrame:
+    """Name the file of each reject in full, where the source folder has it under a stand-in."""
+    names = Location(parsed.sparkSession, source_dir) / LONG_NAMES
+    if not names.exists():
+        return parsed
+    table = parsed.sparkSession.read.parquet(glob_escape(str(names)))
+    # The table is no larger than the list of files that Spark plans the scan with.
+    named = parsed.join(F.broadcast(table), F.expr("file_name = stand_in"), "left")
+    return named.withColumn("file_name", F.nvl("full_name", "file_name")).drop(*table.columns)
 
 
 def folder_label(file_name: Column | str) -> Column:
@@ -167,7 +197,7 @@ def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) ->
 def _open_files(spark: SparkSession, source_dir: str, feed: Feed, missing_ok: bool) -> DataFrame:
     source = Location(spark, source_dir)
     paths = [f"{glob_escape(str(source))}/{_file_pattern(feed)}"]
-    if source.last_match(_file_pattern(feed)) is None:
+    if not source.has_match(_file_pattern(feed)):
         if not missing_ok:
             raise FileNotFoundError(f"No {feed.folder}/{feed.file_stem}*.csv in {source}")
         paths = []

@@ -61,7 +61,11 @@ class Location:
         try:
             yield folder
         finally:
-            self._storage.delete(folder._path, True)
+            folder.remove()
+
+    def remove(self) -> None:
+        """Delete a folder. Call this only for one that this run has made."""
+        self._storage.delete(self._path, True)
 
     def _new_folder(self, prefix: str) -> Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -72,10 +76,9 @@ class Location:
         """The sorted paths beneath this folder that match ``pattern``."""
         return [match.getPath().toString() for match in self._matches(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the match that sorts last, without fetching all the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything beneath this folder matches ``pattern``."""
+        return len(self._matches(pattern)) > 0
 
     def _matches(self, pattern: str):
         return self._storage.globStatus(self._as_path(f"{glob_escape(str(self))}/{pattern}")) or []

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.schemas import Feed
+from smeltery.session import in_parallel, materialize
+from smeltery.sources.releases import Release
 from smeltery.sources.warehouse import Warehouse
 
 
@@ -21,6 +23,12 @@ class Layer:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self._open_table(feed)
 
+    def with_stored(self, *feeds: Feed) -> Layer:
+        """The same layer, with some tables computed once for work that reads them repeatedly."""
+        tables = in_parallel(self.spark, [partial(materialize, self[feed]) for feed in feeds])
+        stored = dict(zip(feeds, tables))
+        return Layer(self.spark, lambda feed: stored[feed] if feed in stored else self[feed])
+
 
 def read_extract(spark: SparkSession, folder: str) -> Layer:
     """Raw tables that are already typed, each kept as ``<folder>/<table>.parquet``."""
@@ -36,7 +44,7 @@ def stored_bronze(warehouse: Warehouse) -> Layer:
     return Layer(warehouse.spark, lambda feed: warehouse.read(feed.bronze, release))
 
 
-def stored_silver(warehouse: Warehouse) -> Layer:
-    """The warehouse's cleansed tables, all as of now."""
-    release = warehouse.release()
+def stored_silver(warehouse: Warehouse, release: Release | None = None) -> Layer:
+    """The warehouse's cleansed tables, all from one release, by default the latest."""
+    release = release or warehouse.release()
     return Layer(warehouse.spark, lambda feed: warehouse.read(feed.silver, release))

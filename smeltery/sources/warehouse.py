@@ -1,102 +1,43 @@
 """Parquet tables that are written first and switched to afterwards.
 
 Overwriting a Parquet folder empties it before the new rows exist, so a failed job loses the
-table. Here every write goes to a folder of its own, and a small numbered release file says which
-folders are live. Adding the next release file switches any number of tables at once::
+table. Here a full load goes to a folder of its own, and merges and streams add numbered batches to
+it. A batch may name keys whose earlier rows it replaces, which readers leave out by an anti join::
 
-    <root>/silver/crm_cust_info/load_id=<id>/part-*.parquet
+    <root>/silver/crm_cust_info/load_id=<id>/rows/batch_no=<n>/part-*.parquet
+    <root>/silver/crm_cust_info/load_id=<id>/replaced/batch_no=<n>/part-*.parquet
     <root>/_releases/0000000007.json
 
-Nothing is ever deleted, so queries that are running finish on the release they started with.
+Published files are never rewritten, so running queries finish on the release they started with.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.quoting import one_of
 from smeltery.schemas import Table
-from smeltery.sources.catalog import Catalog
+from smeltery.session import in_parallel
+from smeltery.sources.catalog import KEYS_DDL, Catalog, is_replaced
 from smeltery.sources.files import Location, glob_escape
+from smeltery.sources.releases import Change, Contents, Release, ReleaseLog
 
-FILE_NAME = "_metadata.file_name"
+# Marks the loads that this process writes.
+_RUN_ID = uuid.uuid4().hex[:16]
 
 
 class MissingTableError(LookupError):
     """A job needs a table that the warehouse doesn't have."""
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table between the reading and the publishing of an update to it."""
-
-
-@dataclass(frozen=True)
-class Contents:
-    """The files of a table: whole loads, less the files that merges have rewritten since.
-
-    A load is the folder of one write, relative to the warehouse's root.
-    """
-
-    ddl: str
-    loads: list[str] = field(default_factory=list)
-    retired_files: list[str] = field(default_factory=list)
-
-    @property
-    def file_filter(self) -> str:
-        return f"NOT {one_of(FILE_NAME, self.retired_files)}"
-
-
-@dataclass(frozen=True)
-class Release:
-    """The live contents of every table, and the last batch that each stream has applied."""
-
-    number: int = 0
-    tables: dict[str, Contents] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def __contains__(self, table: Table) -> bool:
-        return str(table) in self.tables
-
-    def contents(self, table: Table) -> Contents:
-        return self.tables.get(str(table), Contents(table.ddl))
-
-
-@dataclass(frozen=True)
-class Change:
-    """Written rows that no reader sees until they are published."""
-
-    table: Table
-    contents: Contents
-    rows_written: int = 0
-    based_on: Contents | None = None
-
-    @classmethod
-    def emptying(cls, table: Table) -> Change:
-        """A change that leaves the table with its declared columns and no rows."""
-        return cls(table, Contents(table.ddl))
-
-    def derived_from(self, release: Release) -> Change:
-        """The same change, to be refused if the table has moved on since ``release``."""
-        return replace(self, based_on=release.contents(self.table))
-
-    def added_to(self, release: Release, retire: Sequence[str] = ()) -> Change:
-        """Add the rows to those that the table has in ``release``, less the files to ``retire``."""
-        base = release.contents(self.table)
-        if base.ddl != self.table.ddl:
-            raise TypeError(f"{self.table} is stored as ({base.ddl}); replace it to change that")
-        loads = [*base.loads, *self.contents.loads]
-        contents = Contents(base.ddl, loads, [*base.retired_files, *retire])
-        return replace(self, contents=contents, based_on=base)
-
-
 class Warehouse:
     """The tables beneath one root folder on shared storage.
 
@@ -106,7 +47,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._releases = self.root / "_releases"
+        self._releases = ReleaseLog(self.root / "_releases")
         self._publishing = threading.Lock()
         self._catalog = None
         if catalog_prefix is not None:
@@ -120,12 +61,11 @@ class Warehouse:
 
     def release(self) -> Release:
         """The latest release. Pass it to several reads to get tables that belong together."""
-        name = self._releases.last_match("[0-9]*.json")
-        if name is None:
-            return Release()
-        stored = json.loads((self._releases / name).read_text())
-        tables = {table: Contents(**contents) for table, contents in stored["tables"].items()}
-        return Release(stored["number"], tables, stored["batches"])
+        return self._releases.latest()
+
+    def tables(self) -> list[Table]:
+        """All stored tables, as they were declared when they were written."""
+        return [contents.table for contents in self.release().tables.values()]
 
     def read(self, table: Table, release: Release | None = None) -> DataFrame:
         """The table's rows. Later publications don't affect the returned DataFrame."""
@@ -138,102 +78,174 @@ class Warehouse:
         """The rows that the table will have once the change is published."""
         return self._open(change.contents)
 
+    def added_since(self, contents: Contents, version: str) -> DataFrame | None:
+        """The rows of the batches after an earlier ``version``, or None if a load came since."""
+        load, _, batches = version.rpartition("#")
+        if int(batches) and load != contents.load:
+            return None
+        rows = self._batches(contents, "rows", contents.table.ddl)
+        return rows.where(F.col("batch_no") >= int(batches)).drop("batch_no")
+
+    def replaced_by(self, upsert: Change) -> DataFrame:
+        """The stored rows that an upsert takes out."""
+        stored = self._open(upsert.based_on)
+        if not upsert.contents.has_replacements:
+            return stored.limit(0)
+        stored = stored.withColumn("batch_no", F.lit(upsert.based_on.batches - 1))
+        return self._join_replaced(stored, upsert.contents, "left_semi")
+
     def define(self, *tables: Table, reset: bool = False) -> None:
         """Create the tables without rows. Those that exist are left alone, unless ``reset``."""
         release = self.release()
         wanted = [table for table in tables if reset or table not in release]
         if wanted:
-            self.publish(*(Change.emptying(table).derived_from(release) for table in wanted))
+            self.publish(*(Change(Contents(table)).derived_from(release) for table in wanted))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table in full and return its stored rows. A failure keeps the old ones."""
         return self.read(table, self.publish(self.stage(table, rows)))
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that merges or streams have scattered over many small files."""
+        """Fold the batches of merges and streams into one, without the rows that they replaced."""
         release = self.release()
-        rows = self.read(table, release).hint("rebalance")
-        self.publish(self.stage(table, rows).derived_from(release))
+        change = self.stage(table, self.read(table, release).hint("rebalance"))
+        contents = replace(change.contents, source=release.contents(table).source)
+        self.publish(replace(change, contents=contents).derived_from(release))
 
     def stage(self, table: Table, rows: DataFrame) -> Change:
         """Write a full replacement of the table. Columns are matched by name."""
-        load, written = _new_load(table), Observation()
-        rows = _declared_columns(table, rows)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.root}/{load}")
-        return _replacement(table, load, written.get["rows"])
+        load = _new_load(table)
+        return Change(Contents(table, load, 1), self._write(table, rows, load, 0))
+
+    def stage_addition(
+        self, table: Table, rows: DataFrame, release: Release, replacing: DataFrame | None = None
+    ) -> Change:
+        """Write one more batch for the table as it is in ``release``. Nothing stored is read.
+
+        ``replacing``, a table of one column, holds the merge keys whose stored rows are to go.
+        """
+        base = release.contents(table)
+        if base.table != table:
+            raise TypeError(f"{table} is stored as {base.table!r}; replace it to change that")
+        if base.load is None:
+            return self.stage(table, rows).derived_from(release)
+        number = self._claim_batch(base)
+        writes = [partial(self._write, table, rows, base.load, number)]
+        if replacing is not None:
+            keys = replacing.toDF("key").selectExpr("string(key) AS replaced_key").dropna()
+            folder = f"{self.root}/{base.load}/replaced/batch_no={number}"
+            writes.append(partial(keys.distinct().write.parquet, folder))
+        contents = replace(
+            base,
+            batches=number + 1,
+            abandoned=[*base.abandoned, *range(base.batches, number)],
+            has_replacements=base.has_replacements or replacing is not None,
+        )
+        return Change(contents, in_parallel(self.spark, writes)[0], based_on=base)
+
+    def stage_upsert(self, table: Table, rows: DataFrame, release: Release) -> Change:
+        """Add ``rows`` in place of the stored ones with the same merge key, unless that is null."""
+        return self.stage_addition(table, rows, release, rows.selectExpr(table.merge_key))
 
     def stage_with_rejects(
         self, table: Table, quarantine: Table, rows: DataFrame, is_rejected: Column
     ) -> tuple[Change, Change]:
         """Write replacements of a table and of its quarantine in one pass over ``rows``.
 
-        ``rows`` has the columns of both. Each goes to a subfolder of the same load.
+        ``rows`` has the columns of both.
         """
         both = Table(table.layer, table.name, f"{table.ddl}, {quarantine.ddl}, rejected boolean")
         rows = _declared_columns(both, rows.withColumn("rejected", is_rejected))
-        load, written = _new_load(table), Observation()
-        counts = F.expr("count_if(NOT rejected) AS rows"), F.expr("count_if(rejected) AS rejects")
-        rows.observe(written, *counts).write.partitionBy("rejected").parquet(f"{self.root}/{load}")
-        return (
-            _replacement(table, f"{load}/rejected=false", written.get["rows"]),
-            _replacement(quarantine, f"{load}/rejected=true", written.get["rejects"]),
-        )
+        loads, written = [_new_load(table), _new_load(quarantine)], Observation()
+        counts = F.expr("count_if(NOT rejected) AS `false`"), F.expr("count_if(rejected) AS `true`")
+        parted = self.root / f"{loads[0]}/parted"
+        rows.observe(written, *counts).write.partitionBy("rejected").parquet(str(parted))
+
+        def settle(target: Table, load: str, flag: str) -> Change:
+            (self.root / f"{load}/rows").make_folder()
+            batch = self.root / f"{load}/rows/batch_no=0"
+            if written.get[flag]:
+                (parted / f"rejected={flag}").move_to(batch)
+            else:
+                batch.make_folder()
+            return Change(Contents(target, load, 1), written.get[flag])
+
+        return settle(table, loads[0], "false"), settle(quarantine, loads[1], "true")
 
     def publish(self, *changes: Change, batches: Mapping[str, int] | None = None) -> Release:
         """Make the changes visible all at once, together with the progress of streams."""
         with self._publishing:
-            while True:
-                current = self.release()
-                following = _apply(current, changes, batches or {})
-                try:
-                    file = self._releases / f"{following.number:010d}.json"
-                    file.create_text(json.dumps(asdict(following)))
-                    break
-                except FileExistsError:
-                    continue
+            release = self._releases.add(changes, batches or {})
             if self._catalog:
-                for change in changes:
-                    if current.contents(change.table).ddl != change.table.ddl:
-                        self._catalog.forget_schema(change.table)
-                    self._register(change.table, change.contents)
-        return following
-
-    def tables(self, release: Release | None = None) -> list[Table]:
-        """All stored tables, with the schemas they were written with."""
-        stored = (release or self.release()).tables
-        return [Table(*name.split("."), contents.ddl) for name, contents in stored.items()]
+                self._catalog.publish(release, [change.table for change in changes])
+        return release
 
     def register_tables(self) -> None:
         """Name all stored tables in the catalog, for sessions without a shared metastore."""
-        release = self.release()
-        for table in self.tables(release):
-            self._register(table, release.contents(table))
+        with self._publishing:
+            self.catalog.publish(self.release(), self.tables())
 
-    def superseded_folders(self) -> list[str]:
-        """Data folders outside the latest release, for a retention job to clear.
+    def superseded_folders(self, *tables: Table) -> list[str]:
+        """Loads outside the latest release, of some tables or all, for a retention job to clear.
 
         Loads that are still being written are among them. Each name starts with its UTC start
         time, so keep those younger than the longest load or query.
         """
-        live = {
-            f"{self.root}/{load.partition('/rejected=')[0]}"
-            for contents in self.release().tables.values()
-            for load in contents.loads
-        }
-        return [folder for folder in self.root.glob("[!_]*/*/load_id=*") if folder not in live]
+        live = {f"{self.root}/{contents.load}" for contents in self.release().tables.values()}
+        patterns = [f"{table.layer}/{table.name}" for table in tables] or ["[!_]*/*"]
+        found = (folder for each in patterns for folder in self.root.glob(f"{each}/load_id=*"))
+        return [folder for folder in found if folder not in live]
+
+    def discard_own_superseded(self, *tables: Table) -> None:
+        """Remove the superseded loads that this very process wrote. No other is ever removed."""
+        for folder in self.superseded_folders(*tables):
+            if folder.endswith(_RUN_ID):
+                Location(self.spark, folder).remove()
+
+    def _claim_batch(self, base: Contents) -> int:
+        """Take the next batch number that no stopped or rival job has taken."""
+        for number in count(base.batches):
+            try:
+                (self.root / f"{base.load}/claims/{number}").create_text("")
+            except FileExistsError:
+                continue
+            return number
+
+    def _write(self, table: Table, rows: DataFrame, load: str, batch: int) -> int:
+        rows, written = _declared_columns(table, rows), Observation()
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        rows = rows.observe(written, F.expr("count(*) AS rows"))
+        rows.write.parquet(f"{self.root}/{load}/rows/batch_no={batch}")
+        return written.get["rows"]
 
     def _open(self, contents: Contents) -> DataFrame:
-        if not contents.loads:
-            no_rows = f"inline(CAST(array() AS array<struct<{contents.ddl}>>))"
+        rows = self._batches(contents, "rows", contents.table.ddl)
+        if contents.has_replacements:
+            return self._join_replaced(rows, contents, "left_anti")
+        return rows.drop("batch_no")
+
+    def _join_replaced(self, rows: DataFrame, contents: Contents, how: str) -> DataFrame:
+        keys = self._batches(contents, "replaced", KEYS_DDL).alias("replaced")
+        matches = F.expr(is_replaced(contents.table))
+        return rows.alias("stored").join(keys, matches, how).drop("batch_no")
+
+    def _batches(self, contents: Contents, kind: str, ddl: str) -> DataFrame:
+        ddl += ", batch_no int"
+        if contents.load is None:
+            no_rows = f"inline(CAST(array() AS array<struct<{ddl}>>))"
             return self.spark.range(0, numPartitions=1).selectExpr(no_rows)
-        folders = [glob_escape(f"{self.root}/{load}") for load in contents.loads]
-        rows = self.spark.read.schema(contents.ddl).parquet(*folders)
-        return rows.where(contents.file_filter) if contents.retired_files else rows
+        folder = glob_escape(f"{self.root}/{contents.load}/{kind}")
+        is_live = [
+            f"batch_no < {contents.batches}",
+            *(f"batch_no != {n}" for n in contents.abandoned),
+        ]
+        return self.spark.read.schema(ddl).parquet(folder).where(" AND ".join(is_live))
+
 
-    def _register(self, table: Table, contents: Contents) -> None:
-        self.catalog.publish_table(table, contents.loads, contents.file_filter)
+def table_for(layer: str, name: str, rows: DataFrame) -> Table:
+    """Declare a table with the columns of a DataFrame, for results that define their own schema."""
+    return Table(layer, name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
 
 
 def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
@@ -244,22 +256,5 @@ def _declared_columns(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _new_load(table: Table) -> str:
-    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{_RUN_ID}"
     return f"{table.layer}/{table.name}/load_id={load_id}"
-
-
-def _replacement(table: Table, load: str, row_count: int) -> Change:
-    return Change(table, Contents(table.ddl, [load] if row_count else []), row_count)
-
-
-def _apply(release: Release, changes: Sequence[Change], batches: Mapping[str, int]) -> Release:
-    for change in changes:
-        if change.based_on not in (None, release.contents(change.table)):
-            raise ConcurrentWriteError(f"{change.table} changed while it was being updated")
-    changed = {str(change.table): change.contents for change in changes}
-    return Release(release.number + 1, release.tables | changed, {**release.batches, **batches})
-
-
-def table_for(layer: str, name: str, rows: DataFrame) -> Table:
-    """Declare a table with the columns of a DataFrame, for results that define their own schema."""
-    return Table(layer, name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.loads.upsert import stage_upsert
 from smeltery.operators.history import latest_record
 from smeltery.plans.silver import standardize_customers
 from smeltery.schemas import CUSTOMERS, Table
 from smeltery.session import materialize
-from smeltery.sources.warehouse import Change, Release, Warehouse
+from smeltery.sources.releases import Change, Release
+from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.sink import start_stream, state_settings
 
-LATEST_CUSTOMERS = Table("silver", "latest_customers", f"{CUSTOMERS.raw_ddl}, records_seen bigint")
+LATEST_CUSTOMERS = Table(
+    "silver", "latest_customers", f"{CUSTOMERS.raw_ddl}, records_seen bigint", merge_key="cst_id"
+)
 
 
 def maintain_latest_customers(
@@ -40,8 +42,7 @@ def maintain_latest_customers(
     )
 
     def stage_batch(changed: DataFrame, release: Release) -> list[Change]:
-        changed = materialize(changed)
-        return [stage_upsert(warehouse, release, LATEST_CUSTOMERS, changed, F.col("cst_id")).change]
+        return [warehouse.stage_upsert(LATEST_CUSTOMERS, materialize(changed), release)]
 
     warehouse.define(LATEST_CUSTOMERS)
     stream = standardize_customers(winners).select(*LATEST_CUSTOMERS.columns)

@@ -16,10 +16,18 @@ from smeltery.plans.quality import ordered_before_delivery
 from smeltery.plans.silver import SALES_MEASURES, clean_sales
 from smeltery.plans.star import DIMENSIONS, SALES_NAMES
 from smeltery.schemas import CUSTOMERS, FACT_SALES, LOAD_TIME, PRODUCTS, SALES, Table
-from smeltery.session import in_parallel
-from smeltery.sources.feeds import is_rejected, line_settings, parse_lines, stream_lines
+from smeltery.session import in_parallel, materialize
+from smeltery.sources.feeds import (
+    accepted_rows,
+    line_settings,
+    parse_lines,
+    rejected_rows,
+    stream_lines,
+    with_full_names,
+)
 from smeltery.sources.layers import Layer
-from smeltery.sources.warehouse import Change, Release, Warehouse
+from smeltery.sources.releases import Change, Release
+from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.inbox import FILES_PER_BATCH
 from smeltery.streaming.sink import start_stream, state_settings
 
@@ -42,18 +50,30 @@ def ingest_sales_files(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Validate and cleanse sales CSV files as they land, and append them to the silver table."""
-    spark, tables = warehouse.spark, (SALES.silver, SALES.delivery_quarantine)
+    """Validate and cleanse sales CSV files as they land, and append them to the silver table.
+
+    The raw rows go to bronze in the same release, so rebuilding silver from it loses nothing. Only
+    a warehouse that keeps its silver sales without a bronze table is left without one.
+    """
+    spark = warehouse.spark
 
     def stage_batch(lines: DataFrame, release: Release) -> list[Change]:
-        parsed = label(parse_lines(lines, SALES), delivery=source_dir)
-        # Without a quantity nothing is repaired, so a reject's values cannot overflow.
-        parsed = parsed.withColumn("sls_quantity", F.when(~is_rejected(), F.col("sls_quantity")))
-        cleansed = clean_sales(parsed).withColumn(LOAD_TIME, F.localtimestamp())
-        changes = warehouse.stage_with_rejects(*tables, cleansed, is_rejected())
-        return [change.added_to(release) for change in changes]
-
-    warehouse.define(*tables)
+        parsed = materialize(with_full_names(parse_lines(lines, SALES), source_dir), spark)
+        raw = accepted_rows(parsed, SALES)
+        additions = {
+            SALES.bronze: raw,
+            SALES.silver: clean_sales(raw).withColumn(LOAD_TIME, F.localtimestamp()),
+            SALES.delivery_quarantine: label(rejected_rows(parsed, SALES), delivery=source_dir),
+        }
+        writes = [
+            partial(warehouse.stage_addition, table, rows, release)
+            for table, rows in additions.items()
+            if table in release
+        ]
+        return in_parallel(spark, writes)
+
+    layers = [] if SALES.silver in warehouse.release() else [SALES.bronze, SALES.silver]
+    warehouse.define(*layers, SALES.delivery_quarantine)
     lines = stream_lines(spark, source_dir, SALES, files_per_batch)
     return start_stream(
         lines, warehouse, "sales_files", stage_batch, interval, settings=line_settings(spark)
@@ -68,7 +88,7 @@ def append_facts(
 
     def stage_batch(lines: DataFrame, release: Release) -> list[Change]:
         facts = enrich(lines, *keys.lookups(release))
-        return [warehouse.stage(FACT_SALES, facts).added_to(release)]
+        return [warehouse.stage_addition(FACT_SALES, facts, release)]
 
     warehouse.define(FACT_SALES)
     stream = conform(clean_sales(raw_sales), SALES_NAMES)

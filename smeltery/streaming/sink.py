@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.session import scratch_scope
-from smeltery.sources.warehouse import Change, Release, Warehouse
+from smeltery.sources.releases import Change, Release
+from smeltery.sources.warehouse import Warehouse
 
 # State grows with the data. Unless the session says otherwise it is kept on disk, and each batch
 # uploads only what it changed.

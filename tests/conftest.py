@@ -7,7 +7,7 @@ import pytest
 
 from smeltery.session import build_session
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import settings
+from tests.helpers import SALTED_JOINS, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On so little data, the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -46,6 +48,5 @@ def many_tasks(spark):
 @pytest.fixture(params=["broadcast", "salted"])
 def join_strategy(request, spark):
     """Run a test once as with small lookups, and once as with large and skewed ones."""
-    salted = {"spark.smeltery.broadcast.maxBytes": "-1", "spark.smeltery.skew.hotKeyRows": "5"}
-    with settings(spark, salted if request.param == "salted" else {}):
+    with settings(spark, SALTED_JOINS if request.param == "salted" else {}):
         yield request.param

@@ -17,6 +17,9 @@ from smeltery.sources.layers import Layer
 
 DATA_FOLDER_TABLES = {feed.name: feed.raw_ddl for feed in FEEDS} | {"feed_lines": ARCHIVE_DDL}
 
+SALTED_JOINS = {"spark.smeltery.broadcast.maxBytes": "-1", "spark.smeltery.skew.hotKeyRows": "5"}
+
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -89,11 +92,18 @@ def write_data_folder(
 
 def run_sql(data_dir: Path | str, query: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a query on a data folder."""
+    types, rows = run_typed_sql(data_dir, query)
+    return [name for name, _ in types], rows
+
+
+def run_typed_sql(data_dir: Path | str, query: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Like ``run_sql``, with each column's type as Spark names it."""
     with duckdb.connect() as database:
         for name in DATA_FOLDER_TABLES:
             database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(query)
-        return list(result.columns), result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:

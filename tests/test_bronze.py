@@ -98,12 +98,12 @@ def test_an_archived_file_is_restored_byte_for_byte(spark, tmp_path):
     assert restored.read_bytes() == "".join(f"{line}\n" for line in lines).encode()
 
 
-def test_a_file_restored_in_parts_still_loads_as_one(spark, tmp_path):
-    name = "../_odd ~@* name é"
+@pytest.mark.parametrize("name", ["../_odd ~@* name é", "所在地" * 40 + ".csv"], ids=["odd", "long"])
+def test_a_file_restored_in_parts_still_loads_as_one(spark, tmp_path, name):
     archived = [(name, n, LOCATIONS.name, f"{n},x" if n < 25 else "bad") for n in range(1, 26)]
     restore_delivery(frame(spark, ARCHIVE_DDL, archived), f"{tmp_path}/source", lines_per_part=10)
 
-    assert len(list(tmp_path.rglob("part-*"))) == 3
+    assert len(list(tmp_path.rglob("part-*.txt"))) == 3
     parsed = read_feed(spark, f"{tmp_path}/source", LOCATIONS)
     assert count_files(parsed) == 1
     assert bag(accepted_rows(parsed, LOCATIONS)) == bag((str(n), "x") for n in range(2, 25))

@@ -179,3 +179,26 @@ def test_pending_lines_are_released_once_their_customer_arrives(spark, warehouse
     assert bag(pending_sales.late_customers(warehouse)) == bag(
         [(1, 3, 240, "2021-06-01", False, None), (9, 1, None, "2024-05-01", True, "CU09")]
     )
+
+
+def test_a_second_hold_adds_new_lines_and_keeps_the_released_ones(spark, warehouse, deliver):
+    def cycle(sales, arriving_id):
+        lines = cleanse(raw_layer(spark, {SALES: sales}), AS_OF)[SALES]
+        pending_sales.hold_unknown_customers(warehouse, lines, raw_layer(spark, BRONZE)[CUSTOMERS])
+        pending_sales.release_pending_sales(warehouse, deliver(CUSTOMERS, [f"{arriving_id},,,,,,"]))
+        return bag(pending_sales.late_customers(warehouse)["customer_id", "line_count", "resolved"])
+
+    seventh, eighth = (("SO9", "P1", customer, 0, 0, 0, 5, 1, 5) for customer in (7, 8))
+    assert cycle([*BRONZE[SALES], eighth], 9) == bag([(8, 1, False), (9, 1, True)])
+    later = [*BRONZE[SALES], eighth, eighth, seventh]
+    assert cycle(later, 8) == bag([(7, 1, False), (8, 2, True), (9, 1, True)])
+
+
+def test_the_daily_summary_is_right_after_a_reload_and_a_merge(spark, warehouse, deliver):
+    source_dir = deliver(SALES, ["SO9,P1,1,20240110,,,5,1,5"])
+    daily_sales.rebuild_daily_sales(warehouse)
+    load_silver(warehouse, LATER, raw_layer(spark, {SALES: BRONZE[SALES][:1]}), [SALES])
+    merge_delivery(warehouse, source_dir, LATER, [SALES])
+
+    summary = warehouse.read(daily_sales.DAILY_SALES)
+    assert bag(summary) == bag([("2021-06-01", 1, 200), ("2024-01-10", 1, 5)])

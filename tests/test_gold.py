@@ -1,22 +1,42 @@
 """The star schema: derived, stored and as views."""
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from smeltery.loads.gold import MARTS, publish_marts, publish_star, publish_views
+from smeltery.loads.refresh import full_refresh
 from smeltery.loads.silver import load_silver
 from smeltery.operators.reshape import repeat_rows
 from smeltery.plans import marts
 from smeltery.plans.quality import gold_report, orphaned_facts
 from smeltery.plans.silver import cleanse
 from smeltery.plans.star import CUSTOMER, PRODUCT, DerivedStar, StoredStar
-from smeltery.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, STAR_TABLES
+from smeltery.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    DIM_CUSTOMERS,
+    FACT_SALES,
+    PRODUCTS,
+    SALES,
+    STAR_TABLES,
+)
 from smeltery.sources.layers import Layer, read_extract, stored_silver
 from smeltery.sources.warehouse import Warehouse
-from tests.helpers import bag, frame, plan_of, raw_layer, settings, write_data_folder
+from tests.helpers import (
+    bag,
+    csv_line,
+    frame,
+    plan_of,
+    raw_layer,
+    settings,
+    write_data_folder,
+    write_feed,
+)
 from tests.odd_rows import odd_tables
 from tests.shop import AS_OF, BRONZE, GOLD
 
@@ -66,6 +86,16 @@ def test_reports_count_a_trillion_facts_without_forming_them(spark):
     assert bag(top) == bag((n, n, per_row) for n in range(1, 11))
 
 
+def test_lines_are_summed_before_they_are_shuffled_to_their_customers(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        summary = marts.sales_summary(DerivedStar(silver_with(spark, {})), "gender")
+        below_join = plan_of(summary, "simple").partition("SortMergeJoin [source_customer")[2]
+        assert "partial_sum(sales_amount" in below_join
+        assert bag(summary) == bag(
+            [("Female", 5, 370, 9), ("Male", 1, 7, 2), ("N/A", 2, 40, 7), (None, 1, None, 2)]
+        )
+
+
 def test_a_failed_fact_leaves_the_old_dimensions_beside_the_old_fact(spark, warehouse):
     publish_star(warehouse, silver_with(spark, {}))
     renumbering_and_overflow = {
@@ -142,3 +172,57 @@ def test_views_follow_a_silver_reload(spark, catalogued):
     assert bag(failed.select("check_name", "violations")) == bag(
         [("product_reference", 1), ("customer_reference", 1)]
     )
+
+
+@pytest.mark.parametrize("birth_days", [1, 20_000])
+def test_the_customer_view_spreads_a_hot_erp_id(spark, catalogued, many_tasks, birth_days):
+    ids = spark.range(40_000, numPartitions=4)
+    tables = {
+        CUSTOMERS: ids.selectExpr("id", "'CU' || id", *["'x'"] * 4, "DATE '2024-01-01'"),
+        DEMOGRAPHICS: ids.selectExpr(
+            "'CU' || if(id < 20000, 7, id)", f"DATE '1950-01-01' + int(id % {birth_days})", "'F'"
+        ),
+    }
+    masters = raw_layer(spark, BRONZE)
+    bronze = Layer(spark, lambda feed: tables.get(feed, masters[feed]).toDF(*feed.bronze.columns))
+    load_silver(catalogued, AS_OF, bronze)
+    publish_views(catalogued)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = catalogued.catalog.sql("SELECT *, spark_partition_id() FROM dim_customers").collect()
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 4
+    assert bag(row[:-1] for row in rows) == bag(CUSTOMER.with_keys(stored_silver(catalogued)))
+
+
+def test_sql_shows_one_whole_star_at_every_step_of_a_refresh(spark, tmp_path, monkeypatch):
+    def refresh(folder, extra_customers):
+        for feed, rows in BRONZE.items():
+            rows = [*rows, *(extra_customers if feed is CUSTOMERS else [])]
+            write_feed(tmp_path / folder, feed, map(csv_line, rows))
+        full_refresh(spark, str(tmp_path / folder), root, AS_OF, catalog_prefix=prefix)
+
+    def buyer_of_first_order():
+        facts, customers = map(warehouse.catalog.name, (FACT_SALES, DIM_CUSTOMERS))
+        joined = run(f"SELECT * FROM {facts} JOIN {customers} USING (customer_key)")
+        return tuple(joined.where("sales_amount = 200")["first_name", "customer_key"].first())
+
+    def run_and_look(statement):
+        result = run(statement)
+        if statement.startswith("ALTER") and any(t.name in statement for t in STAR_TABLES):
+            seen.append(buyer_of_first_order())
+            if seen.count(("Ana", 2)) == 1:
+                raise OSError("made-up crash")
+        return result
+
+    root, prefix, run, seen = str(tmp_path / "dwh"), f"test_{uuid.uuid4().hex}_", spark.sql, []
+    warehouse, newcomers = Warehouse(spark, root, prefix), [(0, "CU00", "Al", "Ek", "M", "M", None)]
+    load_silver(warehouse, AS_OF, raw_layer(spark, BRONZE))
+    publish_star(warehouse)
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    with pytest.raises(OSError, match="made-up crash"):
+        refresh("renumbering", newcomers)
+    refresh("renumbering", newcomers)
+
+    assert len(seen) > 6 and seen == sorted(seen) and {name for name, _ in seen} == {"Ana"}
+    expected = DerivedStar(silver_with(spark, {CUSTOMERS: newcomers})).facts()
+    assert bag(warehouse.catalog.sql("TABLE fact_sales")) == bag(expected)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from smeltery.loads.silver import load_silver
 from smeltery.plans.silver import cleanse
 from smeltery.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, LOAD_TIME, SALES
 from smeltery.streaming import customers, sales
@@ -73,6 +74,16 @@ def test_each_sales_file_and_reject_is_taken_once(warehouse, tmp_path, run_with_
     )
 
 
+def test_streamed_sales_survive_a_silver_reload(spark, warehouse, tmp_path):
+    warehouse.replace(SALES.bronze, raw_layer(spark, BRONZE)[SALES])
+    write_feed(tmp_path, SALES, [csv_line(BRONZE[SALES][0])])
+    for _ in range(2):
+        load_silver(warehouse, AS_OF, feeds=[SALES])
+        sales.ingest_sales_files(warehouse, str(tmp_path)).awaitTermination()
+        stored = warehouse.read(SALES.silver).drop(LOAD_TIME)
+        assert bag(stored) == bag(SILVER[SALES] + SILVER[SALES][:1])
+
+
 def test_a_file_with_an_old_timestamp_is_still_taken(warehouse, tmp_path):
     write_feed(tmp_path, SALES, [csv_line(BRONZE[SALES][0])], "_new")
     sales.ingest_sales_files(warehouse, str(tmp_path)).awaitTermination()

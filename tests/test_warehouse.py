@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from smeltery.loads.upsert import stage_upsert
 from smeltery.schemas import Table
-from smeltery.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.helpers import bag, frame
+from smeltery.sources.releases import ConcurrentWriteError
+from smeltery.sources.warehouse import Warehouse
+from tests.helpers import bag, frame, plan_of
 
-ITEMS = Table("gold", "items", "id int, name string")
+ITEMS = Table("gold", "items", "id int, name string", merge_key="id")
 OTHERS = Table("gold", "others", ITEMS.ddl)
 
 
@@ -74,54 +74,81 @@ def test_staged_tables_appear_together_and_earlier_readers_are_undisturbed(wareh
     assert bag(reopened.read(ITEMS)) == bag(reopened.read(OTHERS)) == bag([(2, "new")])
     assert bag(earlier) == bag([(1, "old")])
     [superseded] = warehouse.superseded_folders()
-    assert bag(warehouse.spark.read.parquet(superseded)) == bag(earlier)
+    assert bag(warehouse.spark.read.parquet(f"{superseded}/rows/batch_no=0")) == bag(earlier)
 
 
 def test_an_update_to_a_table_that_changed_meanwhile_is_refused(warehouse, items):
-    update = warehouse.stage(ITEMS, items((1, "late"))).added_to(warehouse.release())
+    update = warehouse.stage_addition(ITEMS, items((1, "late")), warehouse.release())
     warehouse.replace(ITEMS, items((2, "first")))
     with pytest.raises(ConcurrentWriteError):
         warehouse.publish(update)
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(warehouse, items, join_strategy):
+def test_an_upsert_replaces_earlier_rows_by_key_in_python_and_in_sql(warehouse, items):
     warehouse = with_catalog(warehouse)
-    untouched = warehouse.replace(ITEMS, items((1, "a"), (None, "no key"))).inputFiles()
+    warehouse.replace(ITEMS, items((1, "a"), (None, "no key")))
     more = items((2, "b"), (2, "b again"), (3, "c"))
-    release = warehouse.publish(warehouse.stage(ITEMS, more).added_to(warehouse.release()))
+    release = warehouse.publish(warehouse.stage_addition(ITEMS, more, warehouse.release()))
 
-    upsert = stage_upsert(warehouse, release, ITEMS, items((2, "B"), (None, "new")), F.col("id"))
-    warehouse.publish(upsert.change)
+    upsert = warehouse.stage_upsert(ITEMS, items((2, "B"), (None, "new")), release)
+    release = warehouse.publish(upsert)
+    warehouse.publish(warehouse.stage_addition(ITEMS, items((2, "later")), release))
 
-    expected = bag([(1, "a"), (None, "no key"), (2, "B"), (3, "c"), (None, "new")])
+    expected = bag([(1, "a"), (None, "no key"), (2, "B"), (3, "c"), (None, "new"), (2, "later")])
     assert bag(warehouse.read(ITEMS)) == bag(warehouse.catalog.sql("TABLE items")) == expected
-    assert bag(upsert.replaced) == bag([(2, "b"), (2, "b again")])
-    assert upsert.change.rows_written == 3
-    assert set(untouched) <= set(warehouse.read(ITEMS).inputFiles())
+    assert bag(warehouse.replaced_by(upsert)) == bag([(2, "b"), (2, "b again")])
 
 
-def test_repeated_upserts_do_not_pile_up_retired_files(warehouse, items):
+def test_scattered_keys_cost_only_the_delivered_rows(spark, warehouse):
+    stored = spark.range(10_000, numPartitions=8).selectExpr("int(id) AS id", "'old' AS name")
+    untouched = warehouse.replace(ITEMS, stored).inputFiles()
+    delivered = stored.where("id % 500 = 0").withColumn("name", F.lit("new"))
+    upsert = warehouse.stage_upsert(ITEMS, delivered, warehouse.release())
+    merged = warehouse.read(ITEMS, warehouse.publish(upsert))
+
+    assert upsert.rows_written == 20 and set(untouched) <= set(merged.inputFiles())
+    assert bag(merged.groupBy("name").count()) == bag([("old", 9980), ("new", 20)])
+
+
+def test_batches_do_not_lengthen_the_release_and_compacting_folds_them(warehouse, items):
     warehouse.replace(ITEMS, items((1, "stays")))
+    lengths = set()
     for version in range(5):
-        rows = items((2, f"version {version}"))
-        upsert = stage_upsert(warehouse, warehouse.release(), ITEMS, rows, F.col("id"))
-        assert len(warehouse.publish(upsert.change).contents(ITEMS).retired_files) <= 2
+        upsert = warehouse.stage_upsert(ITEMS, items((2, f"v{version}")), warehouse.release())
+        number = warehouse.publish(upsert).number
+        lengths.add(len((warehouse.root / f"_releases/{number:010d}.json").read_text()))
+        assert Warehouse(warehouse.spark, str(warehouse.root)).release() == warehouse.release()
+    warehouse.compact(ITEMS)
 
-    assert bag(warehouse.read(ITEMS)) == bag([(1, "stays"), (2, "version 4")])
+    assert len(lengths) == len(warehouse.read(ITEMS).inputFiles()) == 1
+    assert bag(warehouse.read(ITEMS)) == bag([(1, "stays"), (2, "v4")])
+    assert len(warehouse.superseded_folders()) == 1
 
 
-def test_compacting_gathers_small_files(warehouse, items):
-    for number in range(3):
-        change = warehouse.stage(ITEMS, items((number, "a")))
-        warehouse.publish(change.added_to(warehouse.release()))
-    warehouse.compact(ITEMS)
+def test_a_batch_that_was_never_published_stays_unseen(warehouse, items):
+    warehouse = with_catalog(warehouse)
+    warehouse.replace(ITEMS, items((1, "a")))
+    release = warehouse.release()
+    loser, winner = (warehouse.stage_upsert(ITEMS, items((n, "new")), release) for n in (1, 2))
+    warehouse.publish(winner)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.publish(loser)
+
+    expected = bag([(1, "a"), (2, "new")])
+    assert bag(warehouse.read(ITEMS)) == bag(warehouse.catalog.sql("TABLE items")) == expected
+
+
+def test_a_sql_name_plans_as_a_plain_scan_of_the_live_load(warehouse, items):
+    warehouse = with_catalog(warehouse)
+    for name in ("old", "new"):
+        live = warehouse.replace(ITEMS, items((1, name)))
+    named = warehouse.catalog.sql("TABLE items")
 
-    assert len(warehouse.read(ITEMS).inputFiles()) == 1
-    assert bag(warehouse.read(ITEMS)) == bag((number, "a") for number in range(3))
-    assert len(warehouse.superseded_folders()) == 3
+    assert named.inputFiles() == live.inputFiles()
+    assert "Join" not in plan_of(named) and "Subquery" not in plan_of(named)
 
 
-def test_rows_and_rejects_share_one_load_and_stay_apart(warehouse, items):
+def test_rows_and_rejects_are_written_in_one_pass_and_stay_apart(warehouse, items):
     warehouse, refused = with_catalog(warehouse), Table("gold", "refused", "reason string")
     rows = items((1, "a"), (None, "b")).withColumn("reason", F.lit("no id"))
     warehouse.publish(*warehouse.stage_with_rejects(ITEMS, refused, rows, F.isnull("id")))
@@ -130,7 +157,7 @@ def test_rows_and_rejects_share_one_load_and_stay_apart(warehouse, items):
 
     warehouse.replace(ITEMS, items((2, "c")))
     assert bag(warehouse.catalog.sql("TABLE refused")) == bag([("no id",)])
-    assert warehouse.superseded_folders() == []
+    assert warehouse.superseded_folders(refused) == []
 
 
 def test_sql_follows_replacements_even_with_other_columns(warehouse, items):
