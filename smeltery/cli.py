@@ -98,7 +98,7 @@ def gold(warehouse: Warehouse, args: Namespace) -> None:
 
 def erase(warehouse: Warehouse, args: Namespace) -> int:
     """Erase the names and birth dates of dormant customers; exit with 4 if old copies remain."""
-    remaining = erase_dormant_customers(warehouse, args.cutoff, args.as_of)
+    remaining = erase_dormant_customers(warehouse, args.cutoff)
     for folder in remaining:
         print(folder)
     return COPIES_REMAIN if remaining else 0
@@ -213,7 +213,7 @@ def _parser() -> ArgumentParser:
         check: ["--as-of"],
         inspect: ["name", "--as-of", "--rows"],
         sql: ["query", "--views", "--rows"],
-        erase: ["cutoff", "--as-of"],
+        erase: ["cutoff"],
         audit: ["--rows"],
         compact: ["table"],
         superseded: [],

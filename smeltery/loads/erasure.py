@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,48 +10,44 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day_literal
 from smeltery.functions.text import match_key
-from smeltery.loads.gold import publish_marts, publish_star
-from smeltery.loads.lasting_star import has_lasting_star, update_star
-from smeltery.loads.silver import load_silver
 from smeltery.operators.joins import Lookup, enrich
 from smeltery.operators.reshape import stack
-from smeltery.plans.silver import demographics_id
-from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, DIM_CUSTOMERS, SALES
+from smeltery.schemas import CUSTOMERS, SALES, Table
 from smeltery.session import in_parallel, scratch_scope
-from smeltery.sources.releases import Release
+from smeltery.sources.releases import Change, Release
 from smeltery.sources.warehouse import Warehouse
 
-_PERSONAL_COLUMNS = {
-    "cst_firstname",
-    "cst_lastname",
-    "bdate",
-    "first_name",
-    "last_name",
-    "birthdate",
-}
+# The personal columns, under the column that tells whose they are.
+_NAMES = {"cst_id": ["cst_firstname", "cst_lastname"], "customer_id": ["first_name", "last_name"]}
+_BIRTH_DATES = {"cid": ["bdate"], "customer_number": ["birthdate"]}
 
 
-def erase_dormant_customers(warehouse: Warehouse, cutoff: date, as_of: datetime) -> list[str]:
+def erase_dormant_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
     """Blank the names and birth dates of customers whose last activity was before ``cutoff``.
 
-    Bronze is changed first, and silver, the star and ``flat_sales`` are loaded from it, so no
-    reload brings anything back. Sales stay as they are. After a stop at any step, run it again.
+    Every stored table that has them changes in one release, bronze included, so no reload brings
+    anything back. Sales, facts and keys stay as they are. After a stop, run it again.
 
     Superseded copies that this process wrote are removed. Those of earlier runs are returned, and
     the erasure is complete only once a retention job has cleared them. Quarantined lines, stream
     state and the source files are not searched.
     """
+    release = warehouse.release()
+    personal = [each.table for each in release.tables.values() if _personal_columns(each.table)]
+
+    def stage(table: Table) -> Change:
+        rows = warehouse.read(table, release)
+        for owner, columns in _personal_columns(table).items():
+            # The merge key of the ERP's rows is their customer number, raw or cleansed.
+            key = F.expr(table.merge_key) if owner == "cid" else owner
+            marked = enrich(rows, (key, ids if owner in _NAMES else numbers))
+            blanked = {name: F.when(F.isnull("dormant"), F.col(name)) for name in columns}
+            rows = marked.withColumns(blanked).drop("dormant")
+        return warehouse.stage(table, rows).derived_from(release)
+
     with scratch_scope(warehouse.spark):
-        _erase_in_bronze(warehouse, cutoff)
-    load_silver(warehouse, as_of, feeds=[CUSTOMERS, DEMOGRAPHICS])
-    if has_lasting_star(warehouse.release()):
-        update_star(warehouse)
-        warehouse.compact(DIM_CUSTOMERS)
-    elif DIM_CUSTOMERS in warehouse.release():
-        publish_star(warehouse)
-    personal = [table for table in warehouse.tables() if _PERSONAL_COLUMNS & set(table.columns)]
-    if any(table.name == "flat_sales" for table in personal):
-        publish_marts(warehouse, as_of, ["flat_sales"])
+        ids, numbers = _dormant(warehouse, cutoff, release)
+        warehouse.publish(*in_parallel(warehouse.spark, [partial(stage, t) for t in personal]))
     warehouse.discard_own_superseded(*personal)
     return warehouse.superseded_folders(*personal)
 
@@ -75,29 +71,16 @@ def customer_activity(
     )
 
 
-def _erase_in_bronze(warehouse: Warehouse, cutoff: date) -> None:
-    def blanked(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.withColumns(
-            {name: F.when(F.isnull("dormant"), F.col(name)) for name in columns}
-        )
-
-    release = warehouse.release()
+def _dormant(warehouse: Warehouse, cutoff: date, release: Release) -> tuple[Lookup, Lookup]:
+    """The ids of dormant customers, and those of their numbers that no active customer shares."""
     dormant = customer_activity(warehouse, cutoff, release).where("dormant")
     ids = Lookup.compute(dormant, "customer_id", ["dormant"], unique=True)
     records = enrich(warehouse.read(CUSTOMERS.bronze, release), ("cst_id", ids))
-    # A birth date stays while any active customer shares its number.
     holders = records.dropna(subset="cst_id").groupBy(match_key("cst_key").alias("number"))
     abandoned = holders.agg(F.expr("every(dormant IS NOT NULL) AS dormant")).where("dormant")
-    numbers = Lookup.compute(abandoned, F.col("number"), ["dormant"], unique=True)
-    persons = enrich(
-        warehouse.read(DEMOGRAPHICS.bronze, release), (match_key(demographics_id()), numbers)
-    )
-    writes = [
-        partial(
-            warehouse.stage, CUSTOMERS.bronze, blanked(records, "cst_firstname", "cst_lastname")
-        ),
-        partial(warehouse.stage, DEMOGRAPHICS.bronze, blanked(persons, "bdate")),
-    ]
-    warehouse.publish(
-        *(each.derived_from(release) for each in in_parallel(warehouse.spark, writes))
-    )
+    return ids, Lookup.compute(abandoned, F.col("number"), ["dormant"], unique=True)
+
+
+def _personal_columns(table: Table) -> dict[str, list[str]]:
+    groups = (_NAMES | _BIRTH_DATES).items()
+    return {owner: columns for owner, columns in groups if {owner, *columns} <= set(table.columns)}

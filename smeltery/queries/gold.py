@@ -104,7 +104,7 @@ def erase_dormant_customers(
     in_parallel(spark, [partial(warehouse.replace, feed.bronze, extract[feed]) for feed in FEEDS])
     load_silver(warehouse, EXTRACTED_AT)
     publish_star(warehouse)
-    erasure.erase_dormant_customers(warehouse, cutoff, EXTRACTED_AT)
+    erasure.erase_dormant_customers(warehouse, cutoff)
     details = [F.max(name).alias(name) for name in ("first_name", "last_name", "birthdate")]
     remaining = warehouse.read(DIM_CUSTOMERS).groupBy("customer_id").agg(*details)
     activity = erasure.customer_activity(warehouse, cutoff).withColumnRenamed("dormant", "erased")

@@ -3,7 +3,7 @@
 import uuid
 
 from smeltery.cli import CHECKS_FAILED, FAILED, main
-from smeltery.schemas import FEEDS, SALES, STAR_TABLES
+from smeltery.schemas import CUSTOMERS, FEEDS, SALES, STAR_TABLES
 from tests.helpers import bag, csv_line, write_feed
 from tests.shop import BRONZE, GOLD
 
@@ -27,6 +27,7 @@ def test_refresh_check_merge_and_query(warehouse, tmp_path, capsys):
     assert main([*common, "merge", f"{tmp_path}/mistyped"]) == FAILED
     assert "There is no delivery at" in capsys.readouterr().err
     assert main([*common, "merge", f"{tmp_path}/delivery"]) == 0
+    assert main([*common, "gold", "--mode", "update"]) == FAILED
     assert main([*common, "gold"]) == 0
     assert main([*common, "sql", "SELECT max(sales_amount) FROM fact_sales"]) == 0
     assert "4321" in capsys.readouterr().out
@@ -58,6 +59,9 @@ def test_layer_by_layer_with_a_stream_and_views(warehouse, tmp_path, capsys):
     assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", "--resume"]) == 0
     assert warehouse.release() == loaded
 
+    assert main([*common, "erase", "2024-03-01"]) == 0
+    assert warehouse.read(CUSTOMERS.silver).where("cst_lastname IS NULL").count() == 2
+
     assert main([*common, "ingest", f"{tmp_path}/inbox"]) == 0
     assert main([*common, "sql", "--views", "SELECT max(sales_amount) FROM fact_sales"]) == 0
     assert "4321" in capsys.readouterr().out

@@ -35,7 +35,7 @@ from smeltery.schemas import (
     SALES,
 )
 from smeltery.sources import warehouse as warehouse_module
-from smeltery.sources.layers import stored_silver
+from smeltery.sources.layers import stored_bronze, stored_silver
 from tests.helpers import bag, raw_layer, write_feed
 from tests.shop import AS_OF, BRONZE, GOLD
 
@@ -134,8 +134,7 @@ def test_a_refused_star_is_reported_and_leaves_the_earlier_one(spark, warehouse)
     assert latest_entry(warehouse).error_class == "ReleaseRefusedError"
 
 
-@pytest.mark.parametrize("publish", [publish_star, publish_single_valued_star])
-def test_an_erasure_that_is_run_again_leaves_no_copy(spark, warehouse, monkeypatch, publish):
+def test_an_erasure_that_is_run_again_leaves_no_copy(spark, warehouse, monkeypatch):
     def stored_values():
         files = Path(urlparse(str(warehouse.root)).path).rglob("*.parquet")
         return {str(value) for file in files for column in pq.read_table(file) for value in column}
@@ -152,25 +151,27 @@ def test_an_erasure_that_is_run_again_leaves_no_copy(spark, warehouse, monkeypat
     }
     erased = {"Gil", "Ux", "Hal", "Vy", "1966-06-06"}
     store(warehouse, shop_with(spark, dormant))
-    publish(warehouse)
+    publish_star(warehouse)
     publish_marts(warehouse, AS_OF, ["flat_sales"])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(erasure, "load_silver", crash)
-        erasure.erase_dormant_customers(warehouse, date(2022, 1, 1), AS_OF)
+        patch.setattr(warehouse, "discard_own_superseded", crash)
+        erasure.erase_dormant_customers(warehouse, date(2022, 1, 1))
     assert erased <= stored_values()
 
-    assert erasure.erase_dormant_customers(warehouse, date(2022, 1, 1), AS_OF) == []
+    assert erasure.erase_dormant_customers(warehouse, date(2022, 1, 1)) == []
     assert not erased & stored_values()
     remaining = warehouse.read(DIM_CUSTOMERS).where("customer_id IN (1, 3, 6, 7)")
     assert bag(remaining["first_name", "birthdate"]) == bag(
         [("Ana", "1980-05-05"), ("Cy", None), (None, None), (None, "1980-05-05")]
     )
     assert bag(warehouse.read(FACT_SALES)) == bag(GOLD[FACT_SALES])
+    reloaded = CUSTOMER.with_keys(cleanse(stored_bronze(warehouse), AS_OF))
+    assert bag(warehouse.read(DIM_CUSTOMERS)) == bag(reloaded)
 
 
 def test_copies_of_an_earlier_run_are_listed_and_never_removed(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(warehouse_module, "_RUN_ID", "earlier")
         store(warehouse, raw_layer(spark, BRONZE))
-    remaining = erasure.erase_dormant_customers(warehouse, date(2030, 1, 1), AS_OF)
+    remaining = erasure.erase_dormant_customers(warehouse, date(2030, 1, 1))
     assert len(remaining) == 4 and set(remaining) == set(warehouse.superseded_folders())
