@@ -8,13 +8,15 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from smeltery.llm.arrays import pack, unpack
 from smeltery.llm.words import byte_set
 
-CHUNK_BYTES = 6 * 2**20
-CACHED_WORDS = 1_000_000
+CHUNK_BYTES = 4 * 2**20
+CACHE_BYTES = 32 * 2**20
 
+_OFFSET_BYTES = 8
 _IS_ASCII_LETTER = byte_set(string.ascii_letters)
 # White space outside ASCII begins with one of these four bytes in UTF-8.
 _BEGINS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -34,38 +36,47 @@ class WordCache:
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHED_WORDS
+        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], capacity: int = CACHE_BYTES
     ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        # Arrays take a fraction of the memory that a dictionary of the same words would.
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text."""
         data, bounds = unpack(texts)
         cuts = _word_bounds(data, bounds)
         coded = pack(data, cuts).dictionary_encode()
-        encoded = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_bounds = unpack(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        ids, word_bounds = unpack(self._look_up(coded.dictionary).take(coded.indices))
+        self._forget_rare_words()
         return pack(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        unseen = words[missing].tolist()
-        for place, word, ids in zip(missing, unseen, self._encode_words(unseen)):
-            encoded[place] = self._known[word] = ids
-        self._bytes += sum(map(len, unseen))
-        if self._fill() > 1:
-            # Frequent words tend to be met first, so the latest arrivals are the ones to forget.
-            while self._fill() > 0.75:
-                self._bytes -= len(self._known.popitem()[0])
-        return encoded
-
-    def _fill(self) -> float:
-        """The used share of the capacity. Long words count by their bytes."""
-        return max(len(self._known), self._bytes // 16) / self._capacity
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are new are encoded and remembered."""
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unseen = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unseen))
+
+        encoded = pa.array(self._encode_words(unseen.to_pylist()), pa.binary())
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        self._uses = np.pad(self._uses, (0, len(unseen)))
+        self._uses[entries] += 1
+        return self._ids.take(entries)
+
+    def _forget_rare_words(self) -> None:
+        """Once the capacity in bytes is used up, free a quarter of it."""
+        if self._words.nbytes + self._ids.nbytes <= self._capacity:
+            return
+        sizes = pc.add(pc.binary_length(self._words), pc.binary_length(self._ids)).to_numpy()
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = by_use[np.cumsum(sizes[by_use] + _OFFSET_BYTES) <= 0.75 * self._capacity]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept]
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -39,7 +39,7 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def on_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _freeing_memory(batches):
             for part in chunks(texts, chunk_bytes):
                 yield function(texts[part])
 
@@ -53,7 +53,7 @@ def map_batches(
     ship_package(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _freeing_memory(batches):
             if batch.num_rows:
                 yield from map(pa.record_batch, function(batch))
 
@@ -101,3 +101,10 @@ def ship_package(spark: SparkSession) -> None:
         target.create_bytes(content.getvalue())
         context.addPyFile(str(target))
         _supplied_applications.add(context.applicationId)
+
+
+def _freeing_memory(batches: Iterator) -> Iterator:
+    """Workers outlive their tasks, and Arrow's allocator would hold on to their peak memory."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()

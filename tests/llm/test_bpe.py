@@ -72,7 +72,7 @@ def test_the_queue_yields_by_rank_then_position_and_skips_stale_entries():
 
 
 def test_a_full_cache_forgets_words_but_not_results():
-    cache = WordCache(lambda words: [word.upper() for word in words], capacity=4)
+    cache = WordCache(lambda words: [word.upper() for word in words], capacity=100)
     texts = [" ".join(f"w{n}" for n in range(start, start + 9)) for start in range(20)]
     for text in texts:
         assert cache.encode(pa.array([text])).to_pylist() == [text.upper().encode()]
