@@ -108,9 +108,8 @@ def _representatives(sketches: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, node: str, roots: Lookup) -> DataFrame:
-    return enrich(rows, (node, roots)).withColumn(
-        "component", F.coalesce("root", node)
-    ).drop("root")
+    rooted = enrich(rows, (node, roots))
+    return rooted.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
 def _neighbours(classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,13 +165,11 @@ def leaf_heads(opens_region: np.ndarray, paths: np.ndarray, leaf_size: int) -> n
 
 def _proposals(entries: DataFrame, proposals: int) -> DataFrame:
     """A few of each class's neighbours. Taking them at random keeps a large group connected."""
-    pairs = entries.selectExpr(
-        "id", "explode(partners) AS partner"
-    ).where("id != partner").distinct()
-    chosen = top_per_group(pairs, ["id"], [F.xxhash64("id", "partner")], proposals, "turn")
-    return chosen.selectExpr(
-        "least(id, partner) AS one", "greatest(id, partner) AS other"
-    ).distinct()
+    pairs = entries.selectExpr("id", "explode(partners) AS partner").where("id != partner")
+    at_random = [F.xxhash64("id", "partner")]
+    chosen = top_per_group(pairs.distinct(), ["id"], at_random, proposals, "turn")
+    ends = chosen.selectExpr("least(id, partner) AS one", "greatest(id, partner) AS other")
+    return ends.distinct()
 
 
 def _with_both_ends(pairs: DataFrame, by_id: DataFrame) -> DataFrame:

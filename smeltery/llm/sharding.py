@@ -54,11 +54,9 @@ def write_shards(
         rows, size = (total or 0 for total in keys.agg(F.sum("n"), F.sum("size")).first())
         buckets = max(math.ceil(size / bucket_bytes), shards)
         placed = _shuffle_buckets(_scatter(records, keys, buckets), seed)
-        sharded = placed.selectExpr(
-            "row", "position", f"int(position * {shards} div {max(rows, 1)}L) AS shard"
-        ).selectExpr(
-            "row.*", f"position - (shard * {rows}L + {shards - 1}) div {shards} AS slot", "shard"
-        )
+        shard = f"int(position * {shards} div {max(rows, 1)}L) AS shard"
+        slot = f"position - (shard * {rows}L + {shards - 1}) div {shards} AS slot"
+        sharded = placed.selectExpr("*", shard).selectExpr("row.*", slot, "shard")
         sharded.sortWithinPartitions("shard", "slot").write.parquet(
             path, partitionBy="shard", compression="zstd"
         )

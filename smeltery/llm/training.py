@@ -62,9 +62,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound, see
             chosen[row["id"]] = row["label"]
             room -= row["size"]
     ids = spark.createDataFrame(pa.table({"id": pa.array(chosen, pa.int64())}))
-    found = texts.join(
-        F.broadcast(ids), "id"
-    ).groupBy("id").agg(F.max("text")).toArrow().sort_by("id")
+    fetched = texts.join(F.broadcast(ids), "id").groupBy("id").agg(F.max("text"))
+    found = fetched.toArrow().sort_by("id")
     return Sample(
         found[1].combine_chunks(),
         np.array([chosen[each] for each in found["id"].to_pylist()]),
