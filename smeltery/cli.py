@@ -88,7 +88,13 @@ def bronze(warehouse: Warehouse, args: Namespace) -> None:
 
 def silver(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the cleansed tables from the raw ones."""
-    load_silver(warehouse, args.as_of, strict_dates=args.strict_dates, resume=args.resume)
+    load_silver(
+        warehouse,
+        args.as_of,
+        strict_dates=args.strict_dates,
+        resume=args.resume,
+        one_by_one=args.one_by_one,
+    )
 
 
 def gold(warehouse: Warehouse, args: Namespace) -> None:
@@ -197,6 +203,7 @@ def _parser() -> ArgumentParser:
         },
         "--strict-dates": {"action": "store_true", "help": "fail on an impossible sales date"},
         "--resume": {"action": "store_true", "help": "skip tables already loaded for --as-of"},
+        "--one-by-one": {"action": "store_true", "help": "start each table after the one before"},
         "--interval": {"help": "keep polling at this interval, such as '1 minute'"},
         "--views": {"action": "store_true", "help": "first define the star as views over silver"},
         "--rows": {"type": int, "default": 50, "help": "rows to show (default: %(default)s)"},
@@ -205,7 +212,7 @@ def _parser() -> ArgumentParser:
         init: ["--reset"],
         refresh: ["source", "--as-of", "--reject-limit"],
         bronze: ["source", "--reject-limit"],
-        silver: ["--as-of", "--strict-dates", "--resume"],
+        silver: ["--as-of", "--strict-dates", "--resume", "--one-by-one"],
         gold: ["--mode"],
         marts: ["--only", "--as-of"],
         merge: ["source", "--as-of"],

@@ -79,6 +79,7 @@ def run_load(
     as_of: datetime | None = None,
     skip: Collection[str] = (),
     together: bool = False,
+    one_by_one: bool = False,
 ) -> None:
     """Write tables of one layer side by side, and publish them in the given order.
 
@@ -86,6 +87,9 @@ def run_load(
     stay ``not_run``, and their tables keep their old contents like the failed one. With
     ``together``, all tables are published at once or not at all. Tables named in ``skip`` are
     left as they are.
+
+    Side by side, a table's ``seconds`` include its wait for cores. With ``one_by_one`` they are its
+    own, and the steps after a failure are never started.
     """
     log = AuditLog(warehouse)
     run = {
@@ -102,34 +106,37 @@ def run_load(
     log.record(*({**entry, "status": NOT_RUN} for entry in entries.values()))
     run_start = time.monotonic()
 
-    def elapsed() -> dict[str, float]:
-        return {"seconds": time.monotonic() - run_start}
+    def elapsed(since: float = run_start) -> dict[str, float]:
+        return {"seconds": time.monotonic() - since}
 
     def write(table: Table) -> list[Change]:
-        entry = entries[table]
+        entry, step_start = entries[table], time.monotonic()
         try:
             staged = steps[table]()
         finally:
-            entry.update(elapsed())
+            entry.update(elapsed(step_start))
         entry.update(staged.counts, rows_written=staged.change.rows_written)
         logger.info("%s: wrote %d rows in %.1f s", table, entry["rows_written"], entry["seconds"])
         return [staged.change, *staged.companions]
 
-    with started(warehouse.spark, [partial(write, table) for table in entries]) as futures:
-        entry_of, changes, finished = dict(zip(futures, entries.values())), [], []
-        for future in as_completed(futures) if together else futures:
-            entry = entry_of[future]
-            try:
-                changes += future.result()
-                finished.append({**entry, "status": LOADED})
-                if not together or len(finished) == len(futures):
-                    warehouse.publish(*changes)
-                    log.record(*finished)
-                    changes, finished = [], []
-            except Exception as error:
-                failure = {"status": FAILED, **_describe(error)}
-                log.record(entry | failure, run | failure | elapsed())
-                raise
+    waves = [[table] for table in entries] if one_by_one else [list(entries)]
+    changes, finished = [], []
+    for wave in waves:
+        with started(warehouse.spark, [partial(write, table) for table in wave]) as futures:
+            table_of = dict(zip(futures, wave))
+            for future in as_completed(futures) if together else futures:
+                entry = entries[table_of[future]]
+                try:
+                    changes += future.result()
+                    finished.append({**entry, "status": LOADED})
+                    if not together or len(finished) == len(entries):
+                        warehouse.publish(*changes)
+                        log.record(*finished)
+                        changes, finished = [], []
+                except Exception as error:
+                    failure = {"status": FAILED, **_describe(error)}
+                    log.record(entry | failure, run | failure | elapsed())
+                    raise
     log.record(run | {"status": LOADED} | elapsed())
     logger.info("%s: published after %.1f s", job, elapsed()["seconds"])
 

@@ -27,12 +27,14 @@ def load_silver(
     *,
     strict_dates: bool = False,
     resume: bool = False,
+    one_by_one: bool = False,
 ) -> None:
     """Replace the silver tables with the cleansed rows of ``bronze``, by default the stored one.
 
     ``as_of`` stamps every row and decides which birth dates lie in the future. With
     ``strict_dates``, an impossible sales date fails the load instead of becoming null. With
     ``resume``, tables that the audit log shows as loaded for this ``as_of`` are not written again.
+    With ``one_by_one``, each table starts only when the one before it is published.
     """
     bronze = bronze or stored_bronze(warehouse)
     silver = cleanse(bronze, as_of, strict_dates)
@@ -47,7 +49,7 @@ def load_silver(
     warehouse.define(*(feed.silver for feed in feeds))
     steps = {feed.silver: partial(stage, feed) for feed in feeds}
     finished = _finished(warehouse, as_of) if resume else ()
-    run_load(warehouse, _JOB, steps, as_of=as_of, skip=finished)
+    run_load(warehouse, _JOB, steps, as_of=as_of, skip=finished, one_by_one=one_by_one)
 
 
 def _finished(warehouse: Warehouse, as_of: datetime) -> Collection[str]:

@@ -54,7 +54,8 @@ def test_layer_by_layer_with_a_stream_and_views(warehouse, tmp_path, capsys):
     assert main([*common, "bronze", f"{tmp_path}/full", "--reject-limit", "0"]) == FAILED
     assert "bronze.crm_cust_info_rejects" in capsys.readouterr().err
     assert main([*common, "bronze", f"{tmp_path}/full", "--reject-limit", "none"]) == 0
-    assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", "--strict-dates"]) == 0
+    carefully = ["--strict-dates", "--one-by-one"]
+    assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", *carefully]) == 0
     loaded = warehouse.release()
     assert main([*common, "silver", "--as-of", "2025-01-01T00:00+01:00", "--resume"]) == 0
     assert warehouse.release() == loaded
