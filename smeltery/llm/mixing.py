@@ -11,10 +11,10 @@ fate.
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier
 from smeltery.operators.joins import Lookup, enrich
+from smeltery.session import materialize, materialize_only
 
-MAX_CELLS = 1_000_000
+MAX_SWEEPS = 500
+CELLS_IN_MEMORY = 250_000
 
 # Strings that mark a topic. The first topic with a match wins.
 TOPIC_MARKERS = {
@@ -34,9 +36,10 @@ TOPIC_MARKERS = {
     "correspondence": ("@", "Dear ", "Regards"),
 }
 
-_MAX_SWEEPS = 500
 _TOLERANCE = 1e-7
 _LOG_FACTOR_LIMIT = 30.0
+_LEAST_RATIO = 1e-300
+_PROBABILITY = "if(is_wanted, exp(least(log_factor, 0D)), 0D)"
 
 
 @dataclass(frozen=True)
@@ -54,24 +57,21 @@ Target = Mapping[str | None, float] | Tempered
 BALANCED_TARGETS = {"source": Tempered(0), "lang": Tempered(0.7), "topic": Tempered(0.9)}
 
 
-@dataclass(frozen=True)
-class Marginal:
-    """The tokens of one value of a column: in the corpus, asked for, and expected in a sample."""
-
-    column: str
-    value: str | None
-    available: float
-    target: float
-    expected: float
-
-
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated probability of each cell, and how close that comes to the targets."""
+    """The calibrated probability of each cell, and the goals that it was raked to."""
 
     columns: Sequence[str]
-    cells: pa.Table
-    marginals: Sequence[Marginal]
+    cells: DataFrame
+    goals: DataFrame
+
+    def marginals(self) -> DataFrame:
+        """For each ``column`` and ``value``: tokens ``available``, ``target`` and ``expected``."""
+        reached = _by_axis(self.cells).groupBy("margin")
+        reached = reached.agg(F.expr("sum(mass * probability) AS expected"))
+        column = F.lit(list(self.columns))[F.col("axis")].alias("column")
+        both = self.goals.join(reached.hint("merge"), "margin")
+        return both.select(column, "value", "available", "target", "expected")
 
     def draw(
         self, docs: DataFrame, seed: int = 0, id_column: str = "doc_id", text_column: str = "text"
@@ -82,8 +82,8 @@ class Mixture:
         rows = docs.select(
             F.struct(*kept).alias("row"), _cell(self.columns).alias("cell"), chance.alias("chance")
         )
-        cells = docs.sparkSession.createDataFrame(self.cells)
-        rows = enrich(rows, (F.col("cell"), Lookup.scan(cells, F.col("cell"), ["probability"])))
+        cells = Lookup.scan(self.cells, F.col("cell"), ["probability"])
+        rows = enrich(rows, (F.col("cell"), cells))
         rows = rows.withColumn("probability", F.coalesce("probability", F.lit(0.0)))
         return rows.selectExpr("row.*", "probability", "chance < probability AS sampled")
 
@@ -93,37 +93,28 @@ def fit_mixture(
     targets: Mapping[str, Target],
     tokens: Column,
     budget: float = 0.5,
-    max_cells: int = MAX_CELLS,
+    max_sweeps: int = MAX_SWEEPS,
+    cells_in_memory: int = CELLS_IN_MEMORY,
 ) -> Mixture:
     """Calibrate a sample with the share ``budget`` of all tokens, to each column's target.
 
     Stated weights are relative, are looked up by the value as text, and leave out the values that
     they do not name. The budget shrinks if a value lacks the tokens for its stated weight. Where
     targets contradict each other, the first column prevails; ``marginals`` shows what was reached.
-    Only the cell totals leave the cluster, and more than ``max_cells`` of them are refused.
+
+    The documents are read once. Up to ``cells_in_memory`` cell totals are collected and raked as
+    arrays; any more are raked by the same steps as Spark jobs, to the same probabilities.
     """
     if not 0 < budget <= 1:
         raise ValueError("The budget is a share above 0, and 1 at most.")
-    totals = docs.groupBy(_cell(list(targets))).agg(F.coalesce(F.sum(tokens), F.lit(0)))
-    found = sorted(totals.take(max_cells + 1))
-    if len(found) > max_cells:
-        raise ValueError(f"The targets span more than {max_cells} cells; group their values.")
-    cells, mass = [cell for cell, _ in found], np.array([total for _, total in found], float)
-    values = [json.loads(cell) for cell in cells]
-    axes = [
-        _Axis(column, target, [cell[place] for cell in values], mass)
-        for place, (column, target) in enumerate(targets.items())
-    ]
-    total = min(budget * mass.sum(), *(axis.largest_sample() for axis in axes))
-    goals = [axis.goal(total) for axis in axes]
-    probability = _rake(mass, axes, goals, budget)
-    marginals = [
-        Marginal(axis.column, value, *map(float, figures))
-        for axis, goal in zip(axes, goals)
-        for value, *figures in zip(axis.values, axis.available, goal, axis.sums(mass * probability))
-    ]
-    table = pa.table({"cell": pa.array(cells, pa.string()), "probability": probability})
-    return Mixture(list(targets), table, marginals)
+    mass = F.coalesce(F.sum(tokens), F.lit(0)).cast("double").alias("mass")
+    totals = materialize(docs.groupBy(_cell(list(targets)).alias("cell")).agg(mass))
+    goals = _goals(totals, list(targets.values()), budget)
+    # The first column is raked last, so that it prevails.
+    axes = range(len(targets))[::-1]
+    rake = _rake_arrays if totals.count() <= cells_in_memory else _rake_tables
+    raked = rake(_with_goals(totals, goals, axes), axes, math.log(budget), max_sweeps)
+    return Mixture(list(targets), raked, goals)
 
 
 def word_count(text: Column | str) -> Column:
@@ -144,63 +135,117 @@ def _cell(columns: Sequence[str]) -> Column:
     return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
 
 
-class _Axis:
-    """One column of the table of cells, with the weight of each of its values."""
-
-    def __init__(self, column: str, target: Target, by_cell: list, mass: np.ndarray) -> None:
-        self.column = column
-        numbers = {value: number for number, value in enumerate(dict.fromkeys(by_cell))}
-        self.values = list(numbers)
-        self.codes = np.array([numbers[value] for value in by_cell], np.int64)
-        self.available = self.sums(mass)
-        self._is_stated = not isinstance(target, Tempered)
-        if self._is_stated:
-            weights = np.array([target.get(value, 0) for value in self.values], float)
-        else:
-            weights = np.maximum(self.available, 1) ** target.exponent
-        if np.any(weights < 0):
-            raise ValueError(f"The weights of {column} must not be negative.")
-        self.is_wanted = weights > 0
-        self._weights = weights * (self.available > 0)
-
-    def sums(self, by_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(self.codes, by_cell, len(self.values)).astype(float)
-
-    def largest_sample(self) -> float:
-        """The most tokens that can be drawn without departing from stated weights."""
-        if not self._is_stated:
-            return np.inf
-        used = self._weights > 0
-        return min(self.available[used] / self._weights[used], default=0) * self._weights.sum()
-
-    def goal(self, total: float) -> np.ndarray:
-        """Share out ``total`` tokens by weight, starting with the values that run out first."""
-        goal = np.zeros(len(self.values))
-        used = np.flatnonzero(self._weights)
-        order = used[np.argsort(self.available[used] / self._weights[used])]
-        weights_left = np.cumsum(self._weights[order][::-1])[::-1]
-        for value, weight_left in zip(order, weights_left):
-            goal[value] = min(self.available[value], total * self._weights[value] / weight_left)
-            total -= goal[value]
-        return goal
-
-
-def _rake(mass: np.ndarray, axes: list[_Axis], goals: list[np.ndarray], start: float) -> np.ndarray:
-    """Each cell's probability: the product of one factor per axis, but 1 at most."""
-    is_wanted = np.all([axis.is_wanted[axis.codes] for axis in axes], axis=0)
-    log_factor = np.full(len(mass), np.log(start))
-    probability = start * is_wanted.astype(float)
-    for _ in range(_MAX_SWEEPS):
+def _margin(axis: Column, value: Column) -> Column:
+    """The name of one value of one column, that is of all the cells that have it."""
+    return F.concat_ws("=", axis, value)
+
+
+def _by_axis(cells: DataFrame) -> DataFrame:
+    """Each cell once for every column, with that column's ``axis``, ``value`` and ``margin``."""
+    values = F.posexplode(F.from_json("cell", "array<string>")).alias("axis", "value")
+    return cells.select("*", values).withColumn("margin", _margin(F.col("axis"), F.col("value")))
+
+
+def _weight(target: Target) -> Column:
+    if isinstance(target, Tempered):
+        return F.greatest("available", F.lit(1.0)) ** target.exponent
+    if any(weight < 0 for weight in target.values()):
+        raise ValueError("Weights must not be negative.")
+    stated = [
+        F.when(F.col("value").eqNullSafe(value), float(weight)) for value, weight in target.items()
+    ]
+    return F.coalesce(*stated, F.lit(0.0))
+
+
+def _goals(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    """Each margin's ``available`` tokens, its ``weight``, and the ``target`` tokens to draw."""
+    margins = _by_axis(cells).groupBy("axis", "value", "margin")
+    margins = margins.agg(F.sum("mass").alias("available"))
+    weight = F.array(*map(_weight, targets))[F.col("axis")]
+    margins = materialize(margins.withColumn("weight", weight))
+    used = margins.where("weight > 0 AND available > 0")
+
+    total = budget * (cells.agg(F.sum("mass")).first()[0] or 0.0)
+    for axis, target in enumerate(targets):
+        if not isinstance(target, Tempered):
+            within_weights = F.expr("min(available / weight) * sum(weight)")
+            largest = used.where(F.col("axis") == axis).agg(within_weights).first()[0]
+            total = min(total, largest or 0.0)
+    return margins.withColumn("target", F.least("available", _share(used, len(targets), total)))
+
+
+def _share(margins: DataFrame, axes: int, total: float) -> Column:
+    """A margin's part of ``total`` by weight, raised to make up for the margins that run out."""
+    tokens_per_weight = np.zeros(axes)
+    while True:
+        share = F.col("weight") * F.lit(tokens_per_weight.tolist())[F.col("axis")]
+        runs_out = F.col("available") <= share
+        missing = total - F.sum(F.when(runs_out, F.col("available")).otherwise(0.0))
+        rate = F.try_divide(missing, F.sum(F.when(~runs_out, F.col("weight"))))
+        rates = dict(margins.groupBy("axis").agg(rate).collect())
+        raised = np.maximum(tokens_per_weight, [rates.get(axis) or 0.0 for axis in range(axes)])
+        if np.allclose(raised, tokens_per_weight, rtol=1e-12, atol=0):
+            return share
+        tokens_per_weight = raised
+
+
+def _with_goals(cells: DataFrame, goals: DataFrame, axes: range) -> DataFrame:
+    """Add a cell's margin and goal on each axis. It ``is_wanted`` if all its margins have weight."""
+    values = F.from_json("cell", "array<string>")
+    cells = cells.withColumns({f"margin_{n}": _margin(F.lit(n), values[n]) for n in axes})
+    wanted = Lookup.scan(goals.where("weight > 0"), F.col("margin"), ["target"])
+    lookups = [(F.col(f"margin_{n}"), wanted.renamed(target=f"goal_{n}")) for n in axes]
+    is_wanted = " AND ".join(f"goal_{n} IS NOT NULL" for n in axes)
+    return enrich(cells, *lookups).withColumn("is_wanted", F.expr(is_wanted))
+
+
+def _rake_arrays(cells: DataFrame, axes: range, start: float, max_sweeps: int) -> DataFrame:
+    """Each cell's ``probability``: the product of one factor per axis, but 1 at most."""
+    table = cells.toArrow().sort_by("cell")
+    mass, is_wanted = table["mass"].to_numpy(), table["is_wanted"].to_numpy()
+    margins = [table[f"margin_{axis}"].combine_chunks().dictionary_encode() for axis in axes]
+    goals = [table[f"goal_{axis}"].to_numpy() for axis in axes]
+    log_factor = np.full(len(mass), start)
+
+    def probability() -> np.ndarray:
+        return np.exp(np.minimum(log_factor, 0)) * is_wanted
+
+    for _ in range(max_sweeps):
         largest_step = 0.0
-        for axis, goal in zip(axes[::-1], goals[::-1]):
-            reached = axis.sums(mass * probability)
+        for margin, goal in zip(margins, goals):
+            codes = margin.indices.to_numpy()
+            reached = np.bincount(codes, mass * probability())[codes]
             ratio = np.divide(goal, reached, out=np.ones_like(goal), where=reached > 0)
-            step = np.log(np.maximum(ratio, np.finfo(float).tiny))
-            log_factor = np.clip(
-                log_factor + step[axis.codes], -_LOG_FACTOR_LIMIT, _LOG_FACTOR_LIMIT
-            )
-            probability = np.exp(np.minimum(log_factor, 0)) * is_wanted
+            step = np.log(np.maximum(ratio, _LEAST_RATIO))
+            log_factor = np.clip(log_factor + step, -_LOG_FACTOR_LIMIT, _LOG_FACTOR_LIMIT)
             largest_step = np.abs(step).max(initial=largest_step)
         if largest_step < _TOLERANCE:
             break
-    return probability
+    raked = pa.table({"cell": table["cell"], "mass": mass, "probability": probability()})
+    return cells.sparkSession.createDataFrame(raked)
+
+
+def _rake_tables(cells: DataFrame, axes: range, start: float, max_sweeps: int) -> DataFrame:
+    """The same as ``_rake_arrays``, with one sum and one join for each step."""
+    cells = cells.withColumn("log_factor", F.lit(start))
+    for _ in range(max_sweeps):
+        cells = materialize_only(cells.sparkSession, partial(_sweep, cells, axes))
+        if cells.where(F.col("largest_step") >= _TOLERANCE).isEmpty():
+            break
+    return cells.selectExpr("cell", "mass", f"{_PROBABILITY} AS probability")
+
+
+def _sweep(cells: DataFrame, axes: range) -> DataFrame:
+    limit = F.lit(_LOG_FACTOR_LIMIT)
+    stepped = {
+        "log_factor": F.least(F.greatest(F.expr("log_factor + step"), -limit), limit),
+        "largest_step": F.greatest("largest_step", F.abs("step")),
+    }
+    cells = cells.withColumn("largest_step", F.lit(0.0))
+    for axis in axes:
+        margin = F.col(f"margin_{axis}")
+        ratio = F.expr(f"coalesce(try_divide(max(goal_{axis}), sum(mass * {_PROBABILITY})), 1D)")
+        step = F.log(F.greatest(ratio, F.lit(_LEAST_RATIO))).alias("step")
+        steps = Lookup.compute(cells.groupBy(margin).agg(step), margin, ["step"], unique=True)
+        cells = enrich(cells, (margin, steps)).withColumns(stepped).drop("step")
+    return cells

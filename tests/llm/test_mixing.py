@@ -30,7 +30,9 @@ def test_the_sample_meets_three_targets_at_once(skewed):
         "topic": {"news": 0.3, "law": 0.7},
     }
     mixture = fit_mixture(skewed, targets, F.col("tokens"), budget=0.25)
-    assert all(each.expected == pytest.approx(each.target, rel=1e-5) for each in mixture.marginals)
+    marginals = mixture.marginals().collect()
+    assert len(marginals) == 7
+    assert all(each.expected == pytest.approx(each.target, rel=1e-5) for each in marginals)
 
     wanted = 0.25 * skewed.agg(F.sum("tokens")).first()[0]
     sample = mixture.draw(skewed).where("sampled")
@@ -43,7 +45,7 @@ def test_a_scarce_source_shrinks_the_budget_and_an_unnamed_one_is_left_out(skewe
     mixture = fit_mixture(
         skewed, {"source": {"web": 1, None: 1, "absent": 5}}, F.col("tokens"), 0.9
     )
-    found = {each.value: each for each in mixture.marginals}
+    found = {each.value: each for each in mixture.marginals().collect()}
     assert found["web"].expected == pytest.approx(found[None].available)
     assert found[None].expected == pytest.approx(found[None].available)
     assert mixture.draw(skewed).where("sampled AND source = 'books'").isEmpty()
@@ -51,7 +53,7 @@ def test_a_scarce_source_shrinks_the_budget_and_an_unnamed_one_is_left_out(skewe
 
 def test_tempered_targets_keep_the_budget_when_a_source_runs_out(skewed):
     mixture = fit_mixture(skewed, {"source": Tempered(0)}, F.col("tokens"), budget=0.6)
-    found = {each.value: each for each in mixture.marginals}
+    found = {each.value: each for each in mixture.marginals().collect()}
     assert found[None].expected == pytest.approx(found[None].available)
     assert found["web"].expected == pytest.approx(found["books"].expected)
     totals = [
@@ -60,6 +62,24 @@ def test_tempered_targets_keep_the_budget_when_a_source_runs_out(skewed):
     assert totals[0] == pytest.approx(0.6 * totals[1])
 
 
+def test_cells_that_exceed_the_memory_are_raked_to_the_same_probabilities(skewed):
+    docs = skewed.withColumn("host", F.expr("if(doc_id % 3 = 0, 0, int(sqrt(doc_id)))"))
+    targets = {"host": Tempered(0), "source": {"web": 5, None: 1}}
+
+    def probabilities(**settings):
+        mixture = fit_mixture(docs, targets, F.col("tokens"), 0.3, max_sweeps=3, **settings)
+        return dict(mixture.cells.select("cell", "probability").collect())
+
+    in_memory = probabilities()
+    assert len(in_memory) > 500 and {0.0, 1.0} < set(in_memory.values())
+    assert probabilities(cells_in_memory=500) == pytest.approx(in_memory, rel=1e-9)
+
+
+def test_a_negative_weight_is_refused(skewed):
+    with pytest.raises(ValueError, match="negative"):
+        fit_mixture(skewed, {"source": {"web": -1}}, F.col("tokens"))
+
+
 def test_the_first_of_two_contradicting_targets_prevails(spark):
     docs = frame(spark, DDL, [(1, "a " * 90, "one", "en"), (2, "a " * 90, "other", "fr")])
     targets = {"source": {"one": 1, "other": 1}, "lang": {"en": 2, "fr": 1}}
@@ -81,10 +101,11 @@ def test_odd_rows_are_drawn_repeatably_and_keep_their_columns(spark, join_strate
     assert bag(drawn) == bag(mixture.draw(docs.repartition(3))) != bag(mixture.draw(docs, seed=1))
 
 
+@pytest.mark.parametrize("cells_in_memory", [0, 10])
 @pytest.mark.parametrize("rows", [[], [(1, None, "a", "en")]])
-def test_a_corpus_without_tokens_is_no_error(spark, rows):
-    docs = frame(spark, DDL, rows)
-    mixture = fit_mixture(docs, {"source": {"a": 1}, "lang": Tempered(0)}, word_count("text"))
+def test_a_corpus_without_tokens_is_no_error(spark, rows, cells_in_memory):
+    docs, targets = frame(spark, DDL, rows), {"source": {"a": 1}, "lang": Tempered(0)}
+    mixture = fit_mixture(docs, targets, word_count("text"), cells_in_memory=cells_in_memory)
     assert [row.probability for row in mixture.draw(docs).collect()] == [0.5] * len(rows)
 
 
