@@ -18,9 +18,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from smeltery.llm.arrays import pack, unpack
 from smeltery.llm.word_cache import CHUNK_BYTES, WordCache
@@ -71,7 +72,8 @@ class Vocabulary:
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         self._queue = RankQueue(len(self._tokens))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # This pattern engine knows the same letters and digits as tiktoken's; others know more.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._cache = WordCache(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -87,7 +89,7 @@ class Vocabulary:
 
     def _encode_word(self, word: bytes) -> bytes:
         ids = []
-        for piece in self._split(word.decode()):
+        for piece, _ in self._split(word.decode()):
             ids += self._merge(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -51,6 +51,14 @@ def test_ids_equal_the_librarys(both, texts):
     assert list(map(unpacked, encoded)) == list(map(library.encode_ordinary, texts))
 
 
+def test_characters_of_every_age_are_split_as_the_library_splits_them(both):
+    vocabulary, library = both
+    # After a letter or digit, the apostrophe goes with the s; after any other sign, with the sign.
+    texts = [f"1{chr(point)}'s" for point in [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 7)]]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert list(map(unpacked, encoded)) == list(map(library.encode_ordinary, texts))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_merge_may_enable_one_of_lower_rank(seed):
     random = Random(seed)
