@@ -4,6 +4,10 @@ Texts are filed in buckets by the leading bits of their hash. A bucket that woul
 split by one more bit, for which the directory doubles. Each bucket's key range then has one owner
 task, which chains the texts that share a hash and compares their bytes.
 
+The documents are read twice, and must be the same both times. The first pass only hashes them. A
+text whose hash no other row has is equal to none, so it is filed by its digest and never moves. The
+second pass fetches the other texts, for comparison.
+
 Copies are merged within each batch before anything is shuffled, and their ids stay behind. So a
 text that fills a third of the corpus reaches its owner once per batch, and is held there once.
 
@@ -27,8 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm.workers import map_batches, read_shared_table
-from smeltery.operators.joins import Lookup, enrich
-from smeltery.session import materialize_only, scratch_path, scratch_scope, shuffle_partitions
+from smeltery.operators.joins import KeySet, Lookup, enrich, matched_keys
+from smeltery.session import (
+    materialize,
+    materialize_only,
+    scratch_path,
+    scratch_scope,
+    shuffle_partitions,
+)
 from smeltery.sources.files import Location
 
 BUCKET_BYTES = 32 * 2**20
@@ -38,6 +48,7 @@ MAX_DEPTH = 23
 
 _ENTRY_BYTES = 300
 _ENTRIES_PER_BATCH = 512
+_TEXT_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def exact_duplicates(
@@ -53,7 +64,7 @@ def exact_duplicates(
 
 
 class HashIndex:
-    """A folder with the ``directory``, the texts in ``buckets``, and the ids in ``members``."""
+    """A folder with the ``directory``, the entries in ``buckets``, and the ids in ``members``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -75,18 +86,16 @@ class HashIndex:
             F.col(id_column).cast("long").alias("id"),
             F.coalesce(text_column, F.lit("")).cast("binary").alias("text"),
         )
-        schema = "key long, size long, text binary, ids array<long>"
-        entries = map_batches(texts, partial(_merge_copies, key_bits), schema)
-        entries = entries.withColumn("entry", F.monotonically_increasing_id())
         with scratch_scope(spark):
+            entries = _entries(texts, key_bits).withColumn("entry", F.monotonically_increasing_id())
             staged = scratch_path(spark, "entries")
-            entries.write.parquet(staged, compression="zstd")
+            entries.write.options(**_TEXT_FILES).parquet(staged)
             entries = spark.read.schema(entries.schema).parquet(staged)
             buckets = split_buckets(_loads(entries, bucket_bytes, key_bits), bucket_bytes)
             slots = pa.table({"slot": np.arange(len(buckets)), "bucket": buckets})
             directory = spark.createDataFrame(slots)
             filed = _file_entries(entries, directory, len(buckets), key_bits)
-            filed.write.parquet(f"{path}/buckets", partitionBy="bucket", compression="zstd")
+            filed.write.options(**_TEXT_FILES).parquet(f"{path}/buckets", partitionBy="bucket")
             entries.select("entry", "ids").write.parquet(f"{path}/members")
             directory.write.parquet(f"{path}/directory")
         return cls(spark, path)
@@ -129,6 +138,36 @@ def split_buckets(loads: np.ndarray, capacity: int) -> np.ndarray:
     return buckets
 
 
+def _entries(texts: DataFrame, key_bits: int) -> DataFrame:
+    """Entries for all rows: with the ``text`` where a hash is shared, else with its ``digest``."""
+    schema = "id long, key long, digest binary"
+    hashed = materialize(map_batches(texts, partial(_hash_texts, key_bits), schema))
+    shared = hashed.groupBy("key").count().where("count > 1")
+    # Rows that share an id, or lack one, are fetched together. A needless comparison does no harm.
+    handle = F.zeroifnull("id")
+    suspects = KeySet(matched_keys(hashed, shared, ("key", "key")), handle)
+
+    lone = suspects.flag(hashed, handle, "is_suspect").where("NOT is_suspect")
+    lone = lone.selectExpr("key", f"{_ENTRY_BYTES}L AS size", "digest", "array(id) AS ids")
+    fetched = suspects.flag(texts, handle, "is_suspect").where("is_suspect").drop("is_suspect")
+    schema = "key long, size long, text binary, ids array<long>"
+    merged = map_batches(fetched, partial(_merge_copies, key_bits), schema)
+    return merged.unionByName(lone, allowMissingColumns=True)
+
+
+def _key(text: bytes, key_bits: int) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> (64 - key_bits)
+
+
+def _hash_texts(key_bits: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    keys, digests = [], []
+    for cell in batch["text"]:
+        text = cell.as_py().lower()
+        keys.append(_key(text, key_bits))
+        digests.append(hashlib.sha256(text).digest())
+    yield {"id": batch["id"], "key": keys, "digest": pa.array(digests, pa.binary())}
+
+
 def _merge_copies(key_bits: int, batch: pa.RecordBatch) -> Iterator[dict]:
     members = defaultdict(list)
     for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
@@ -137,7 +176,7 @@ def _merge_copies(key_bits: int, batch: pa.RecordBatch) -> Iterator[dict]:
     for start in range(0, len(distinct), _ENTRIES_PER_BATCH):
         texts = distinct[start : start + _ENTRIES_PER_BATCH]
         yield {
-            "key": [xxhash.xxh3_64_intdigest(text) >> (64 - key_bits) for text in texts],
+            "key": [_key(text, key_bits) for text in texts],
             "size": [len(text) + _ENTRY_BYTES for text in texts],
             "text": pa.array(texts, pa.binary()),
             "ids": pa.array([members[text] for text in texts], pa.list_(pa.int64())),
@@ -145,7 +184,7 @@ def _merge_copies(key_bits: int, batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _loads(entries: DataFrame, capacity: int, key_bits: int) -> np.ndarray:
-    """The bytes of distinct texts under each prefix, for prefixes far finer than a bucket."""
+    """The bytes of distinct entries under each prefix, for prefixes far finer than a bucket."""
     total = entries.agg(F.sum("size")).first()[0] or 0
     depth = min(math.ceil(total / capacity).bit_length() + 3, key_bits, MAX_DEPTH)
     sizes = entries.groupBy("key").agg(F.max("size").alias("size"))
@@ -157,7 +196,9 @@ def _loads(entries: DataFrame, capacity: int, key_bits: int) -> np.ndarray:
 
 def _file_entries(entries: DataFrame, directory: DataFrame, slots: int, key_bits: int) -> DataFrame:
     """Give each entry its bucket, and each task a range of keys, so that it writes few files."""
-    rows = entries.selectExpr("entry", "key", "text", "array_max(ids) AS last_id", "size(ids) AS n")
+    rows = entries.selectExpr(
+        "entry", "key", "text", "digest", "array_max(ids) AS last_id", "size(ids) AS n"
+    )
     slot = F.shiftright("key", key_bits - (slots.bit_length() - 1))
     tasks = max(slots, shuffle_partitions(entries.sparkSession))
     rows = enrich(rows, (slot, Lookup.scan(directory, F.col("slot"), ["bucket"])))
@@ -166,7 +207,7 @@ def _file_entries(entries: DataFrame, directory: DataFrame, slots: int, key_bits
 
 @dataclass(slots=True)
 class _Group:
-    text: bytes
+    text: bytes | None
     digest: str
     size: int = 0
     keep_id: int | None = None
@@ -193,7 +234,7 @@ def _insert(chain: list[_Group], entry: dict) -> _Group:
     text, last_id = entry["text"], entry["last_id"]
     group = next((group for group in chain if group.text == text), None)
     if group is None:
-        group = _Group(text, hashlib.sha256(text).hexdigest())
+        group = _Group(text, (entry["digest"] or hashlib.sha256(text).digest()).hex())
         chain.append(group)
     group.size += entry["n"]
     if last_id is not None and (group.keep_id is None or last_id > group.keep_id):

@@ -57,5 +57,16 @@ def test_a_hot_text_is_filed_once_per_batch(spark, tmp_path):
     assert bag(groups.groupBy("keep_id", "group_size").count()) == bag([(29_999, 30_000, 30_000)])
 
 
+def test_texts_without_a_copy_are_filed_by_digest_alone(spark, tmp_path, join_strategy):
+    rows = [(n, f"Text {n}") for n in range(-70, 70)]
+    rows += [(100, "TEXT 5"), (100, "Same id"), (None, "Unnamed")]
+    groups = HashIndex.build(documents(spark, rows).repartition(3), str(tmp_path)).groups()
+
+    filed = spark.read.parquet(str(tmp_path / "buckets")).collect()
+    assert sum(entry.n for entry in filed) == len(rows)
+    assert {bytes(entry.text) for entry in filed if entry.text} == {b"text 5", b"same id"}
+    assert bag(groups) == bag(brute_force(rows))
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
