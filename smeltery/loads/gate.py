@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import month_start
 from smeltery.loads.audit import Staged, run_load
 from smeltery.operators.checks import check_measures
-from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.joins import missing_keys
 from smeltery.operators.reshape import stack
 from smeltery.plans.quality import ordered_before_delivery, star_report
 from smeltery.plans.silver import SALES_MEASURES
@@ -77,16 +77,20 @@ def _stage_candidate(warehouse: Warehouse, silver: Layer) -> Staged:
 
 def _with_violations(sales: DataFrame, dimensions: dict[Dimension, DataFrame]) -> DataFrame:
     """Add the names of the checks that each line has ``violated``, the gravest first."""
-    customers = Lookup.of_keys(dimensions[CUSTOMER], CUSTOMER.business_key, "known_customer")
-    products = Lookup.of_keys(dimensions[PRODUCT], PRODUCT.business_key, "known_product")
+    searches = [
+        partial(missing_keys, sales, dimensions[each], (column, each.business_key))
+        for each, column in ((CUSTOMER, "sls_cust_id"), (PRODUCT, "sls_prd_key"))
+    ]
+    customers, products = in_parallel(sales.sparkSession, searches)
     offends = {
-        "unknown_customer": F.isnull("known_customer"),
-        "unknown_product": F.isnull("known_product"),
+        "unknown_customer": F.expr("sls_cust_id IS NULL OR lacks_customer"),
+        "unknown_product": F.expr("sls_prd_key IS NULL OR lacks_product"),
         "sales_dates": ordered_before_delivery(sales).offends,
         "sales_measures": check_measures(sales, SALES_MEASURES).offends,
     }
     violated = F.array_compact(F.array(*(F.when(test, name) for name, test in offends.items())))
-    lines = enrich(sales, ("sls_cust_id", customers), ("sls_prd_key", products))
+    lines = customers.flag(sales, "sls_cust_id", "lacks_customer")
+    lines = products.flag(lines, "sls_prd_key", "lacks_product")
     return lines.select(*sales.columns, violated.alias("violated"))
 
 

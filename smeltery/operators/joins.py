@@ -178,6 +178,15 @@ def orphans(child: DataFrame, parent: DataFrame, on: tuple[str, str]) -> DataFra
     return flag_matches(child, parent, on, "_matched").where("NOT _matched").drop("_matched")
 
 
+def missing_keys(child: DataFrame, parent: DataFrame, on: tuple[str, str]) -> KeySet:
+    """The keys of ``child`` that ``parent`` lacks. Only distinct keys are shuffled to find them.
+
+    Where most references resolve, this set can be broadcast however large the parent is.
+    """
+    used, known = (_entries(rows, key, []).distinct() for rows, key in zip((child, parent), on))
+    return KeySet(used.join(known.hint("merge"), _KEY, "left_anti"), F.col(_KEY))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which this session broadcasts a lookup."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -1,13 +1,16 @@
 """Jobs leave most order lines in place even when their lookups are too large to broadcast."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.schemas import Table
-from tests.helpers import bag, settings
+from smeltery.queries import gold
+from smeltery.queries.reference_sql import reference_sql
+from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
+from tests.helpers import bag, run_sql, settings, write_data_folder
 
 LINES = 200_000
 
@@ -22,6 +25,36 @@ def small_broadcasts(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def shop(tmp_path_factory) -> str:
+    """Made-up sales to 2,000 customers. Some lines are orphans, and some ids are listed twice."""
+
+    def line(n: int) -> tuple:
+        product = None if n % 997 == 0 else f"P{n // 10 % 405 if n % 10 == 0 else n % 50}"
+        customer = None if n % 991 == 0 else n // 4 % 2010
+        day = 20210105 if n // 4 % 2 else 20230105
+        return (f"SO{n // 4}", product, customer, day, day + 1, day + 2, 6, 2, 3)
+
+    tables = {
+        SALES.name: list(map(line, range(LINES))),
+        CUSTOMERS.name: [(n, f"C{n}", "Ann", "Lee", "S", "F", "2020-01-01") for n in range(2000)],
+        LOCATIONS.name: [(f"C{n}", land) for n in range(0, 2000, 90) for land in ("DE", "US")],
+        PRODUCTS.name: [
+            (n, f"AA-B{n // 400}-P{n % 400 * (1 + 19 * (n // 400))}", "Bell", 1, "R", None, None)
+            for n in range(410)
+        ],
+    }
+    return write_data_folder(tmp_path_factory.mktemp("shop"), tables)
+
+
+def shuffled_by(spark, query: Callable, data_dir: str) -> int:
+    """The rows that a query shuffles, once its result is found equal to that of its SQL."""
+    columns, expected = run_sql(data_dir, reference_sql(query.__name__))
+    found, shuffled = measured(spark, lambda: query(spark, data_dir).select(*columns).toArrow())
+    assert Counter(zip(*found.to_pydict().values())) == Counter(expected)
+    return shuffled
+
+
 def measured(spark, job: Callable[[], object], metric: str = "shuffleWriteRecords") -> tuple:
     """What a job returns, and a metric summed over all its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
@@ -52,3 +85,7 @@ def test_reading_a_merged_table_shuffles_few_of_its_rows(spark, warehouse):
     found, shuffled = measured(spark, lambda: bag(warehouse.read(table).groupBy("version").count()))
     assert found == bag([(1, LINES - 2000), (2, 1000), (3, 1000)])
     assert shuffled < LINES / 4
+
+
+def test_the_gate_judges_lines_without_shuffling_them(spark, shop):
+    assert shuffled_by(spark, gold.gate_gold_release, shop) < 1.5 * LINES
