@@ -1,8 +1,9 @@
 """Left joins of a large table to lookups of any size, whatever the skew of their keys.
 
-A lookup is broadcast only after its size has been measured. Otherwise both sides are shuffled,
-and the keys that dominate either side are salted. Adaptive execution alone would not do: it
-cannot split the right side of a left join, nor a join whose input was just aggregated.
+A lookup is broadcast only after its size has been measured. One of integer keys and fixed-width
+values may still fit once it is packed into arrays. Otherwise both sides are shuffled, and the keys
+that dominate either side are salted. Adaptive execution alone would not do: it cannot split the
+right side of a left join, nor a join whose input was just aggregated.
 
 Session settings:
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier
@@ -31,6 +32,10 @@ HOT_KEY_ROWS = 10_000
 _KEY = "_key"
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MASK_ROW_BYTES = 40
+_ARRAY_BYTES = 32
+_MOST_ENTRIES_PER_RUN = 4096
+_INTEGERS = ("int", "bigint")
+_VALUE_BYTES = {"boolean": 1, "int": 4, "date": 4, "bigint": 8}
 
 
 def join_key(rows: DataFrame, column: str) -> Column:
@@ -46,6 +51,7 @@ class Lookup:
         self.entries = entries
         self.size_bytes = size_bytes
         self._hot_keys = hot_keys
+        self._runs: Row | None = None
 
     @classmethod
     def scan(cls, table: DataFrame, key: Column | str, columns: Sequence[str]) -> Lookup:
@@ -82,6 +88,21 @@ class Lookup:
             self._hot_keys = _hot_keys(self.entries, F.col(_KEY))
         return self._hot_keys
 
+    def packs_into(self, limit: int) -> bool:
+        """Whether the entries fit in ``limit`` bytes as arrays, with a row per run of 64 keys."""
+        kinds = dict(self.entries.dtypes)
+        if kinds.pop(_KEY) not in _INTEGERS or not set(kinds.values()) <= set(_VALUE_BYTES):
+            return False
+        entry_bytes = 2 + sum(_VALUE_BYTES[kind] for kind in kinds.values())
+        size_bytes = entry_bytes * (self.size_bytes // _fixed_row_bytes(self.entries))
+        if self.is_empty or size_bytes > limit:
+            return False
+        if self._runs is None:
+            runs = self.entries.groupBy(_run_and_bit(F.col(_KEY))[0]).count()
+            self._runs = runs.selectExpr("count(*) AS number", "max(count) AS longest").first()
+        size_bytes += self._runs.number * (_MASK_ROW_BYTES + _ARRAY_BYTES * (len(kinds) + 1))
+        return size_bytes <= limit and self._runs.longest <= _MOST_ENTRIES_PER_RUN
+
     def screen(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """Split ``rows``, without a shuffle, into those that may have a match and those with none.
 
@@ -116,14 +137,16 @@ class KeySet:
 
     def __init__(self, table: DataFrame, key: Column | str) -> None:
         keys = _entries(table, key, [])
-        self._holds_integers = dict(keys.dtypes)[_KEY] in ("int", "bigint")
+        self._holds_integers = dict(keys.dtypes)[_KEY] in _INTEGERS
         masks = _masks(keys, *self._place(F.col(_KEY)))
-        self._masks = Lookup.compute(masks, F.col("_run"), ["_mask"], unique=True)
+        lookup = Lookup.compute(masks, F.col("_run"), ["_mask"], unique=True)
+        self._masks = lookup.renamed(_mask="_members")
 
     def flag(self, rows: DataFrame, key: Column | str, name: str) -> DataFrame:
         """Add whether each row's key, which is of the same kind, is in the set. Null never is."""
         run, bit = self._place(_as_key(rows, key))
-        return enrich(rows, (run, self._masks)).withColumn(name, _has_bit(bit)).drop("_mask")
+        flagged = enrich(rows, (run, self._masks)).withColumn(name, _has_bit(bit, "_members"))
+        return flagged.drop("_members")
 
     def _place(self, key: Column) -> tuple[Column, Column]:
         return _run_and_bit(key) if self._holds_integers else (key, F.expr("1L"))
@@ -143,8 +166,14 @@ def enrich(
     """
     spark = rows.sparkSession
     limit = broadcast_limit(spark)
-    small = [(on, lookup) for on, lookup in lookups if lookup.size_bytes <= limit]
-    large = [(on, lookup) for on, lookup in lookups if lookup.size_bytes > limit]
+    small, packed, large = [], [], []
+    for on, lookup in lookups:
+        if lookup.size_bytes <= limit:
+            small.append((on, lookup))
+        elif rows.select(on).dtypes[0][1] in _INTEGERS and lookup.packs_into(limit):
+            packed.append((on, lookup))
+        else:
+            large.append((on, lookup))
     if costly and large:
         rows = materialize(rows)
 
@@ -154,6 +183,8 @@ def enrich(
         key = _as_key(rows, on)
         hot = in_parallel(spark, [partial(_hot_keys, rows, key), lookup.hot_keys])
         enriched = _salted_left_join(enriched.withColumn(_KEY, key), lookup.entries, *hot)
+    for on, lookup in packed:
+        enriched = _packed_left_join(enriched.withColumn(_KEY, _as_key(rows, on)), lookup.entries)
     for on, lookup in small:
         keyed = enriched.withColumn(_KEY, _as_key(rows, on))
         enriched = keyed.join(F.broadcast(lookup.entries), _KEY, "left")
@@ -212,13 +243,17 @@ def _masks(rows: DataFrame, run: Column, bit: Column, *more_aggregates: Column)
     return rows.groupBy(run.alias("_run")).agg(F.bit_or(bit).alias("_mask"), *more_aggregates)
 
 
-def _has_bit(bit: Column) -> Column:
-    return F.zeroifnull(F.col("_mask").bitwiseAND(bit)) != 0
+def _has_bit(bit: Column, mask: str = "_mask") -> Column:
+    return F.zeroifnull(F.col(mask).bitwiseAND(bit)) != 0
+
+
+def _fixed_row_bytes(rows: DataFrame) -> int:
+    return 8 * (len(rows.columns) + 3)
 
 
 def _size_bytes(rows: DataFrame) -> Column:
     """The size of the rows in memory: a word per column, a few per row, and the text."""
-    fixed = str(8 * (len(rows.columns) + 3))
+    fixed = str(_fixed_row_bytes(rows))
     texts = [
         f"coalesce(octet_length(string({identifier(name)})) + 7L, 0L)"
         for name, kind in rows.dtypes
@@ -240,6 +275,31 @@ def _hot_keys(rows: DataFrame, key: Column) -> list:
     return [value for value, count in largest.items() if count * halves >= total]
 
 
+def _packed_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Broadcast each run of 64 keys as one row: a mask of its keys, and their values in order.
+
+    The values of the run's n-th key lie from ``_starts[n]`` up to the next start.
+    """
+    names = [name for name in right.columns if name != _KEY]
+    run, bit = _run_and_bit(F.col(_KEY))
+    entries = F.sort_array(F.collect_list(F.struct(_KEY, *map(identifier, names))))
+    is_start = f"n -> NOT get(_entries, n).{_KEY} <=> get(_entries, n - 1).{_KEY}"
+    runs = _masks(right, run, bit, entries.alias("_entries")).selectExpr(
+        "_run",
+        "_mask",
+        f"CAST(filter(sequence(0, size(_entries)), {is_start}) AS array<smallint>) AS _starts",
+        *(f"_entries.{name} AS {name}" for name in map(identifier, names)),
+    )
+    nth = F.bit_count(F.col("_mask").bitwiseAND(F.expr(f"~shiftleft(-1L, int({_KEY} & 63))")))
+    first, end = (F.get("_starts", n).cast("int") for n in (nth, nth + 1))
+    return (
+        left.join(F.broadcast(runs), run == F.col("_run"), "left")
+        .withColumn("_at", F.explode_outer(F.when(_has_bit(bit), F.sequence(first, end - 1))))
+        .withColumns({name: F.get(identifier(name), F.col("_at")) for name in names})
+        .drop("_run", "_mask", "_starts", "_at")
+    )
+
+
 def _salted_left_join(
     left: DataFrame, right: DataFrame, hot_left: list, hot_right: list
 ) -> DataFrame:

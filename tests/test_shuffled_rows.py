@@ -88,4 +88,8 @@ def test_reading_a_merged_table_shuffles_few_of_its_rows(spark, warehouse):
 
 
 def test_the_gate_judges_lines_without_shuffling_them(spark, shop):
-    assert shuffled_by(spark, gold.gate_gold_release, shop) < 1.5 * LINES
+    assert shuffled_by(spark, gold.gate_gold_release, shop) < LINES / 2
+
+
+def test_the_single_valued_star_shuffles_lines_only_to_describe_them(spark, shop):
+    assert shuffled_by(spark, gold.single_valued_star, shop) < 2.5 * LINES
