@@ -7,10 +7,10 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.queries import gold
+from smeltery.queries import deliveries, gold
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
-from tests.helpers import bag, run_sql, settings, write_data_folder
+from tests.helpers import bag, csv_line, run_sql, settings, write_data_folder
 
 LINES = 200_000
 
@@ -35,7 +35,11 @@ def shop(tmp_path_factory) -> str:
         day = 20210105 if n // 4 % 2 else 20230105
         return (f"SO{n // 4}", product, customer, day, day + 1, day + 2, 6, 2, 3)
 
+    delivered = map(line, range(0, LINES + 20_000, 100))
+    lines = enumerate(map(csv_line, [SALES.bronze.columns, *delivered]), start=1)
+    file_name = f"{SALES.folder}/{SALES.file_stem}.csv"
     tables = {
+        "feed_lines": [(file_name, n, SALES.name, text) for n, text in lines],
         SALES.name: list(map(line, range(LINES))),
         CUSTOMERS.name: [(n, f"C{n}", "Ann", "Lee", "S", "F", "2020-01-01") for n in range(2000)],
         LOCATIONS.name: [(f"C{n}", land) for n in range(0, 2000, 90) for land in ("DE", "US")],
@@ -93,3 +97,7 @@ def test_the_gate_judges_lines_without_shuffling_them(spark, shop):
 
 def test_the_single_valued_star_shuffles_lines_only_to_describe_them(spark, shop):
     assert shuffled_by(spark, gold.single_valued_star, shop) < 2.5 * LINES
+
+
+def test_origins_are_joined_only_to_lines_that_may_be_delivered(spark, shop):
+    assert shuffled_by(spark, deliveries.merge_sales, shop) < LINES / 2
