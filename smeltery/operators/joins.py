@@ -5,6 +5,9 @@ values may still fit once it is packed into arrays. Otherwise both sides are shu
 that dominate either side are salted. Adaptive execution alone would not do: it cannot split the
 right side of a left join, nor a join whose input was just aggregated.
 
+Of several large lookups, all but the largest broadcast their most used entries. Rows with those
+keys skip that shuffle, and stay narrow in the next.
+
 Session settings:
 
 ``spark.smeltery.broadcast.maxBytes``
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,7 @@ HOT_KEY_ROWS = 10_000
 
 _KEY = "_key"
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_USAGE_SAMPLE = 0.05
 _MASK_ROW_BYTES = 40
 _ARRAY_BYTES = 32
 _MOST_ENTRIES_PER_RUN = 4096
@@ -88,6 +93,19 @@ class Lookup:
             self._hot_keys = _hot_keys(self.entries, F.col(_KEY))
         return self._hot_keys
 
+    def most_used(self, rows: DataFrame, key: Column, limit: int) -> DataFrame | None:
+        """All entries of the keys that a sample of ``rows`` uses most, within ``limit`` bytes."""
+        if limit <= 0:
+            return None
+        uses = _entries(rows.sample(_USAGE_SAMPLE, seed=0), key, []).groupBy(_KEY)
+        uses = uses.agg(F.expr("int(8 * log2(count(*))) AS _level"))
+        used = materialize(self.entries.join(uses.hint("merge"), _KEY))
+        levels = used.groupBy("_level").agg(_size_bytes(self.entries)).collect()
+        levels.sort(reverse=True)
+        totals = accumulate(size_bytes for _, size_bytes in levels)
+        fitting = [level for (level, _), total in zip(levels, totals) if total <= limit]
+        return used.where(F.col("_level") >= fitting[-1]).drop("_level") if fitting else None
+
     def packs_into(self, limit: int) -> bool:
         """Whether the entries fit in ``limit`` bytes as arrays, with a row per run of 64 keys."""
         kinds = dict(self.entries.dtypes)
@@ -164,8 +182,7 @@ def enrich(
     compute, they are stored for that. Filter them beforehand: a later filter is applied ahead of
     the shuffle, but no longer reaches the scan.
     """
-    spark = rows.sparkSession
-    limit = broadcast_limit(spark)
+    limit = broadcast_limit(rows.sparkSession)
     small, packed, large = [], [], []
     for on, lookup in lookups:
         if lookup.size_bytes <= limit:
@@ -178,11 +195,7 @@ def enrich(
         rows = materialize(rows)
 
     # Shuffles come first, while the rows are still narrow.
-    enriched = rows
-    for on, lookup in large:
-        key = _as_key(rows, on)
-        hot = in_parallel(spark, [partial(_hot_keys, rows, key), lookup.hot_keys])
-        enriched = _salted_left_join(enriched.withColumn(_KEY, key), lookup.entries, *hot)
+    enriched = _shuffled_joins(rows, rows, sorted(large, key=lambda pair: pair[1].size_bytes))
     for on, lookup in packed:
         enriched = _packed_left_join(enriched.withColumn(_KEY, _as_key(rows, on)), lookup.entries)
     for on, lookup in small:
@@ -275,6 +288,36 @@ def _hot_keys(rows: DataFrame, key: Column) -> list:
     return [value for value, count in largest.items() if count * halves >= total]
 
 
+def _shuffled_joins(
+    rows: DataFrame, source: DataFrame, lookups: Sequence[tuple[Column | str, Lookup]]
+) -> DataFrame:
+    """Join large lookups in turn. Keys are sampled from ``source``, the rows before any join."""
+    if not lookups:
+        return rows
+    (on, lookup), *later = lookups
+    spark, key = rows.sparkSession, _as_key(source, on)
+
+    def shuffled(part: DataFrame) -> DataFrame:
+        hot = in_parallel(spark, [partial(_hot_keys, source, key), lookup.hot_keys])
+        return _salted_left_join(part, lookup.entries, *hot)
+
+    keyed = rows.withColumn(_KEY, key)
+    popular = lookup.most_used(source, key, broadcast_limit(spark)) if later else None
+    if popular is None:
+        return _shuffled_joins(shuffled(keyed), source, later)
+
+    keys = F.broadcast(popular.select(_KEY))
+    rare, common = (keyed.join(keys, _KEY, how) for how in ("left_anti", "left_semi"))
+    both = shuffled(rare).unionByName(common, allowMissingColumns=True)
+    joined = _shuffled_joins(both, source, later).withColumn(_KEY, key)
+    twins = {name: f"_popular_{n}" for n, name in enumerate(popular.columns) if name != _KEY}
+    return (
+        joined.join(F.broadcast(popular.withColumnsRenamed(twins)), _KEY, "left")
+        .withColumns({name: F.coalesce(identifier(name), twin) for name, twin in twins.items()})
+        .drop(*twins.values())
+    )
+
+
 def _packed_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Broadcast each run of 64 keys as one row: a mask of its keys, and their values in order.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.queries import deliveries, gold
+from smeltery.queries import deliveries, gold, marts
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
 from tests.helpers import bag, csv_line, run_sql, settings, write_data_folder
@@ -96,8 +96,12 @@ def test_the_gate_judges_lines_without_shuffling_them(spark, shop):
 
 
 def test_the_single_valued_star_shuffles_lines_only_to_describe_them(spark, shop):
-    assert shuffled_by(spark, gold.single_valued_star, shop) < 2.5 * LINES
+    assert shuffled_by(spark, gold.single_valued_star, shop) < 1.5 * LINES
 
 
 def test_origins_are_joined_only_to_lines_that_may_be_delivered(spark, shop):
     assert shuffled_by(spark, deliveries.merge_sales, shop) < LINES / 2
+
+
+def test_flat_sales_shuffle_the_lines_of_popular_products_once(spark, shop):
+    assert shuffled_by(spark, marts.flat_sales, shop) < 1.5 * LINES
