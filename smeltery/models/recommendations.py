@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day_literal
 from smeltery.functions.text import match_key
-from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.joins import KeySet, Lookup, enrich
 from smeltery.operators.ordering import surrogate_key, top_per_group
 from smeltery.session import materialize
 
@@ -48,7 +48,7 @@ def recommend_products(
     members = _seed_tastes(purchases, popularity, tastes)
     appeal = _appeal(purchases, members, tastes, prior_weight)
     for _ in range(passes):
-        members = _likeliest_tastes(purchases, appeal, tastes)
+        members = _likeliest_tastes(purchases, appeal, tastes, prior_weight)
         appeal = _appeal(purchases, members, tastes, prior_weight)
 
     return _pick(enrich(purchases, ("customer_id", members)), _rankings(appeal), picks)
@@ -67,7 +67,7 @@ def _seed_tastes(purchases: DataFrame, popularity: DataFrame, tastes: int) -> Lo
 
 
 def _appeal(purchases: DataFrame, members: Lookup, tastes: int, prior_weight: float) -> DataFrame:
-    """For each product, its smoothed number of buyers within each taste."""
+    """For each product, its ``buyers`` within each taste, their ``total``, and those smoothed."""
     counts = (f"sum(if(taste = {n}, count, 0))" for n in range(tastes))
     return materialize(
         enrich(purchases, ("customer_id", members))
@@ -76,18 +76,30 @@ def _appeal(purchases: DataFrame, members: Lookup, tastes: int, prior_weight: fl
         .groupBy("product_number")
         .agg(F.expr(f"array({', '.join(counts)}) AS buyers"), F.expr("sum(count) AS total"))
         .withColumn("appeal", F.expr(f"transform(buyers, n -> n + total * {prior_weight}D)"))
-        .select("product_number", "appeal")
     )
 
 
-def _likeliest_tastes(purchases: DataFrame, appeal: DataFrame, tastes: int) -> Lookup:
-    """Move each customer to the taste under which their purchases are most probable."""
+def _likeliest_tastes(
+    purchases: DataFrame, appeal: DataFrame, tastes: int, prior_weight: float
+) -> Lookup:
+    """Move each customer to the taste under which their purchases are most probable.
+
+    Purchases travel to their customer with the counts of buyers, which compress far better than
+    logarithms or partial sums of them. A customer has at most one purchase per product.
+    """
     totals = appeal.selectExpr(*(f"sum(appeal[{n}])" for n in range(tastes))).collect()[0]
-    logs = [f"ln(appeal[{n}] / {total or 1.0}D) AS fit_{n}" for n, total in enumerate(totals)]
-    fits = appeal.selectExpr("product_number", *logs)
-    product, sums = F.col("product_number"), ", ".join(f"sum({name})" for name in fits.columns[1:])
+    sums = ", ".join(
+        f"sum(ln((buyers[{n}] + total * {prior_weight}D) / {total or 1.0}D))"
+        for n, total in enumerate(totals)
+    )
+    most = appeal.agg(F.max("total")).first()[0] or 0
+    kind = "smallint" if most < 2**15 else "int" if most < 2**31 else "bigint"
+    counts = appeal.withColumn("buyers", F.col("buyers").cast(f"array<{kind}>"))
+    product = F.col("product_number")
     likelihoods = (
-        enrich(purchases, (product, Lookup.scan(fits, product, fits.columns[1:])))
+        enrich(purchases, (product, Lookup.scan(counts, product, ["buyers", "total"])))
+        .select("customer_id", "buyers", "total")
+        .repartition("customer_id")
         .groupBy("customer_id")
         .agg(F.expr(f"array({sums}) AS fits"))
         .withColumn("taste", F.expr("int(array_position(fits, array_max(fits)) - 1)"))
@@ -109,13 +121,9 @@ def _pick(purchases: DataFrame, rankings: DataFrame, picks: int) -> DataFrame:
     A first gap lies in the first block, in a block with a purchase or in the one after it. Only
     these blocks are listed, so the search is exact even for a customer who owns nearly everything.
     """
-
-    def within_taste(rows: DataFrame, known: str, wanted: str) -> DataFrame:
-        key = F.concat_ws(" ", "taste", known)
-        return enrich(rows, (key, Lookup.scan(rankings, key, [wanted])), costly=True)
-
+    product = F.concat_ws(" ", "taste", "product_number")
     blocks = (
-        within_taste(purchases, "product_number", "rank")
+        enrich(purchases, (product, Lookup.scan(rankings, product, ["rank"])), costly=True)
         .selectExpr(
             "customer_id",
             "taste",
@@ -127,7 +135,7 @@ def _pick(purchases: DataFrame, rankings: DataFrame, picks: int) -> DataFrame:
         .withColumn("gaps", F.expr(f"{_BLOCK} - bit_count(bought)"))
     )
     in_order = Window.partitionBy("customer_id").orderBy("block")
-    gaps = (
+    gaps = materialize(
         top_per_group(blocks.where("gaps > 0"), ["customer_id"], ["block"], picks, "nth")
         .withColumn("earlier_gaps", F.sum("gaps").over(in_order) - F.col("gaps"))
         .where(f"earlier_gaps < {picks}")
@@ -141,5 +149,9 @@ def _pick(purchases: DataFrame, rankings: DataFrame, picks: int) -> DataFrame:
         )
         .where(f"pick_rank <= {picks}")
     )
-    picked = within_taste(gaps, "rank", "product_number").where("product_number IS NOT NULL")
+    # Few places of a ranking are anyone's first gaps, so only these are looked up.
+    place = F.expr("shiftleft(bigint(taste), 40) + rank")
+    wanted = KeySet(gaps, place).flag(rankings, place, "is_wanted").where("is_wanted")
+    products = Lookup.compute(wanted, place, ["product_number"], unique=True)
+    picked = enrich(gaps, (place, products)).where("product_number IS NOT NULL")
     return picked.select("customer_id", "pick_rank", "product_number")

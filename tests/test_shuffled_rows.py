@@ -3,10 +3,12 @@
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.models.recommendations import recommend_products
 from smeltery.queries import deliveries, gold, marts
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
@@ -105,3 +107,23 @@ def test_origins_are_joined_only_to_lines_that_may_be_delivered(spark, shop):
 
 def test_flat_sales_shuffle_the_lines_of_popular_products_once(spark, shop):
     assert shuffled_by(spark, marts.flat_sales, shop) < 1.5 * LINES
+
+
+def test_recommendations_shuffle_no_vector_of_scores_per_purchase(spark):
+    sales = spark.range(LINES).selectExpr(
+        "id % 20000 AS sls_cust_id",
+        "string(int(pow(5000, pmod(hash(id), 10000) / 10000))) AS sls_prd_key",
+        "DATE'2024-01-01' AS sls_order_dt",
+    )
+
+    def picks() -> int:
+        return recommend_products(sales, date(2024, 7, 1)).count()
+
+    spread = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, spread):
+        found, shuffled = measured(spark, picks, "shuffleWriteBytes")
+    assert found == 10 * 20_000
+    assert shuffled < 200 * LINES
