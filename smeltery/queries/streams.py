@@ -17,6 +17,8 @@ from smeltery.streaming.inbox import batch_size, replay
 
 _BATCHES = 3
 _ROWS_PER_STATE_PARTITION = 10_000_000
+# The monitor's tasks keep every distinct line of their share of a batch in hash tables.
+_MONITORED_LINES_PER_CORE = 1_000_000
 
 
 def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +72,24 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(sales.DAILY_CATEGORY_SALES)
 
 
-def stream_sales_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_quality(
+    spark: SparkSession, data_dir: str, lines_per_core: int = _MONITORED_LINES_PER_CORE
+) -> DataFrame:
     """The monitor's counts of faulty and repeated lines, once all order lines have arrived.
 
     One row per check: dates, measures, unknown customers, unknown products and repeats.
     """
-    warehouse, lines = fresh_warehouse(spark), _arrivals(spark, data_dir, SALES)
+    warehouse, lines = fresh_warehouse(spark), _arrivals(spark, data_dir, SALES, lines_per_core)
     masters, partitions = silver_of(spark, data_dir), _state_partitions(spark, data_dir, SALES)
     sales.monitor_sales(warehouse, lines, masters, state_partitions=partitions).awaitTermination()
     return warehouse.read(sales.SALES_MONITOR)
 
 
-def _arrivals(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return replay(read_extract(spark, data_dir)[feed], scratch_path(spark, "inbox"), feed, _BATCHES)
+def _arrivals(
+    spark: SparkSession, data_dir: str, feed: Feed, rows_per_core: int | None = None
+) -> DataFrame:
+    rows = read_extract(spark, data_dir)[feed]
+    return replay(rows, scratch_path(spark, "inbox"), feed, _BATCHES, rows_per_core)
 
 
 def _state_partitions(spark: SparkSession, data_dir: str, feed: Feed) -> int:

@@ -20,18 +20,25 @@ def read_inbox(
     return file_stream(spark, feed.raw_ddl, files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, folder: str, feed: Feed, batches: int) -> DataFrame:
+def replay(
+    rows: DataFrame, folder: str, feed: Feed, batches: int, rows_per_core: int | None = None
+) -> DataFrame:
     """Stream an existing raw table through the new folder ``folder``, as for a backfill.
 
-    It comes in about ``batches`` batches, or in more if those would be very large.
+    It comes in about ``batches`` batches, or in more if those would be very large. A stream whose
+    tasks hold their share of a batch in memory can limit that share to ``rows_per_core``.
     """
     spark = rows.sparkSession
     # Enough files that each batch can use every core.
-    files = batches * spark.sparkContext.defaultParallelism
-    rows_per_file = min(_ROWS_PER_FILE, math.ceil(rows.count() / files))
+    cores = spark.sparkContext.defaultParallelism
+    share = max(math.ceil(rows.count() / (batches * cores)), 1)
+    rows_per_file = min(_ROWS_PER_FILE, share, rows_per_core or share)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     written = len(spark.read.schema(feed.raw_ddl).parquet(folder).inputFiles())
-    return read_inbox(spark, folder, feed, batch_size(written, batches))
+    files = batch_size(written, batches)
+    if rows_per_core:
+        files = min(files, cores * rows_per_core // rows_per_file)
+    return read_inbox(spark, folder, feed, files)
 
 
 def batch_size(files: int, batches: int) -> int:

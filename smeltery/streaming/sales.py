@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators import checks
 from smeltery.operators.history import current_versions
-from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.joins import KeySet, Lookup, enrich
 from smeltery.operators.reshape import conform, label
 from smeltery.plans.quality import ordered_before_delivery
 from smeltery.plans.silver import SALES_MEASURES, clean_sales
@@ -138,16 +138,16 @@ def monitor_sales(
     customers, products = in_parallel(
         warehouse.spark,
         [
-            partial(Lookup.of_keys, masters[CUSTOMERS], "cst_id", "known_customer"),
-            partial(Lookup.of_keys, current_products, "prd_key", "known_product"),
+            partial(KeySet, masters[CUSTOMERS], "cst_id"),
+            partial(KeySet, current_products, "prd_key"),
         ],
     )
 
     def stage_batch(batch: DataFrame, release: Release) -> list[Change]:
         batch.persist()
         try:
-            lines = enrich(batch, ("sls_cust_id", customers), ("sls_prd_key", products))
-            found = _count_faults(lines)
+            lines = products.flag(batch, "sls_prd_key", "known_product")
+            found = _count_faults(customers.flag(lines, "sls_cust_id", "known_customer"))
             totals = _add_up(warehouse, release, SALES_MONITOR, found, ["check_name"])
             report = totals.selectExpr("*", "violations = 0 AS passed")
             return [warehouse.stage(SALES_MONITOR, report).derived_from(release)]
@@ -209,8 +209,8 @@ def _count_faults(batch: DataFrame) -> DataFrame:
     faults = {
         "sales_dates": "count_if(is_misdated)",
         "sales_measures": "count_if(is_inconsistent)",
-        "unknown_customer": "count_if(is_line) - count(known_customer)",
-        "unknown_product": "count_if(is_line) - count(known_product)",
+        "unknown_customer": "count_if(is_line) - count_if(known_customer)",
+        "unknown_product": "count_if(is_line) - count_if(known_product)",
         "repeated_line": "count_if(is_line) - count_if(NOT is_line)",
     }
     counts = batch.selectExpr(

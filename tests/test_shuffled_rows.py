@@ -12,6 +12,8 @@ from smeltery.models.recommendations import recommend_products
 from smeltery.queries import deliveries, gold, marts
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
+from smeltery.sources.layers import read_extract
+from smeltery.streaming.inbox import replay
 from tests.helpers import bag, csv_line, run_sql, settings, write_data_folder
 
 LINES = 200_000
@@ -127,3 +129,14 @@ def test_recommendations_shuffle_no_vector_of_scores_per_purchase(spark):
         found, shuffled = measured(spark, picks, "shuffleWriteBytes")
     assert found == 10 * 20_000
     assert shuffled < 200 * LINES
+
+
+def test_a_replay_takes_more_batches_rather_than_larger_ones(spark, shop, tmp_path):
+    sizes, most = [], LINES // 6
+    per_core = most // spark.sparkContext.defaultParallelism
+    lines = replay(read_extract(spark, shop)[SALES], str(tmp_path / "inbox"), SALES, 3, per_core)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+    assert sum(sizes) == LINES and max(sizes) <= most
