@@ -14,7 +14,7 @@ from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
 from smeltery.sources.layers import read_extract
 from smeltery.streaming.inbox import replay
-from tests.helpers import bag, csv_line, run_sql, settings, write_data_folder
+from tests.helpers import bag, csv_line, plan_of, run_sql, settings, write_data_folder
 
 LINES = 200_000
 
@@ -31,11 +31,11 @@ def small_broadcasts(spark):
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory) -> str:
-    """Made-up sales to 2,000 customers. Some lines are orphans, and some ids are listed twice."""
+    """Made-up sales to 2,000 customers, one of them busy, with orphans and repeated ids."""
 
     def line(n: int) -> tuple:
         product = None if n % 997 == 0 else f"P{n // 10 % 405 if n % 10 == 0 else n % 50}"
-        customer = None if n % 991 == 0 else n // 4 % 2010
+        customer = None if n % 991 == 0 else 7 if n % 9 == 0 else n // 4 % 2010
         day = 20210105 if n // 4 % 2 else 20230105
         return (f"SO{n // 4}", product, customer, day, day + 1, day + 2, 6, 2, 3)
 
@@ -140,3 +140,7 @@ def test_a_replay_takes_more_batches_rather_than_larger_ones(spark, shop, tmp_pa
     writer.trigger(availableNow=True).start().awaitTermination()
 
     assert sum(sizes) == LINES and max(sizes) <= most
+
+
+def test_the_customer_report_shuffles_each_line_once(spark, shop):
+    assert shuffled_by(spark, marts.customer_report, shop) < 1.2 * LINES
