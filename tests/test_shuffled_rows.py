@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.models.recommendations import recommend_products
+from smeltery.plans.star import CUSTOMER, DIMENSIONS
 from smeltery.queries import deliveries, gold, marts
+from smeltery.queries.inputs import star_of
 from smeltery.queries.reference_sql import reference_sql
-from smeltery.schemas import CUSTOMERS, LOCATIONS, PRODUCTS, SALES, Table
+from smeltery.schemas import CUSTOMERS, FACT_SALES, LOCATIONS, PRODUCTS, SALES, Table
 from smeltery.sources.layers import read_extract
 from smeltery.streaming.inbox import replay
+from smeltery.streaming.sales import append_facts
 from tests.helpers import bag, csv_line, plan_of, run_sql, settings, write_data_folder
 
 LINES = 200_000
@@ -144,3 +147,16 @@ def test_a_replay_takes_more_batches_rather_than_larger_ones(spark, shop, tmp_pa
 
 def test_the_customer_report_shuffles_each_line_once(spark, shop):
     assert shuffled_by(spark, marts.customer_report, shop) < 1.2 * LINES
+
+
+def test_streamed_lines_get_their_keys_in_place_in_every_batch(spark, shop, warehouse, tmp_path):
+    star = star_of(spark, shop)
+    for each in DIMENSIONS:
+        warehouse.replace(each.table, star.dimension(each))
+    lines = replay(read_extract(spark, shop)[SALES], str(tmp_path / "inbox"), SALES, 3)
+    stream = append_facts(warehouse, lines)
+    stream.awaitTermination()
+
+    assert total_of_group(spark, str(stream.runId)) < LINES / 4
+    columns, expected = run_sql(shop, reference_sql("stream_fact_sales"))
+    assert bag(warehouse.read(FACT_SALES).select(*columns)) == bag(expected)
