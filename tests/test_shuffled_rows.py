@@ -160,3 +160,7 @@ def test_streamed_lines_get_their_keys_in_place_in_every_batch(spark, shop, ware
     assert total_of_group(spark, str(stream.runId)) < LINES / 4
     columns, expected = run_sql(shop, reference_sql("stream_fact_sales"))
     assert bag(warehouse.read(FACT_SALES).select(*columns)) == bag(expected)
+
+
+def test_erasure_and_the_loads_before_it_leave_the_lines_in_place(spark, shop):
+    assert shuffled_by(spark, gold.erase_dormant_customers, shop) < LINES / 2
