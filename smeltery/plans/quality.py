@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators import checks
 from smeltery.operators.checks import Check, ForeignKeyCheck, RowCheck, quality_report
+from smeltery.operators.history import current_versions
+from smeltery.operators.joins import missing_keys
 from smeltery.operators.profiles import value_domain
 from smeltery.operators.reshape import filter_afterwards, label, repeat_rows, stack
 from smeltery.plans.silver import (
@@ -32,6 +35,7 @@ from smeltery.schemas import (
     Feed,
     Table,
 )
+from smeltery.session import in_parallel, materialize
 from smeltery.sources.layers import Layer
 
 PRIMARY_KEYS = {
@@ -251,7 +255,7 @@ def orphaned_facts(silver: Layer) -> DataFrame:
     """Facts without a product or a customer, with the source keys that failed to resolve."""
     shown = ["order_number", "order_date", "sales_amount", "source_product", "source_customer"]
     orphaned = (
-        DerivedStar(silver)
+        DerivedStar(_with_orphaned_sales_only(silver.with_stored(CUSTOMERS, PRODUCTS)))
         .tallied_sales(*shown, "facts", PRODUCT.group_size, CUSTOMER.group_size)
         .withColumn("missing_product", F.isnull(PRODUCT.group_size))
         .withColumn("missing_customer", F.isnull(CUSTOMER.group_size))
@@ -271,6 +275,21 @@ def lenient_demographics(silver: Layer) -> DataFrame:
     return silver[DEMOGRAPHICS].withColumn("cid", demographics_id())
 
 
+def _with_orphaned_sales_only(silver: Layer) -> Layer:
+    """The layer without the lines whose references both resolve, so that no join moves those."""
+    sales, current = silver[SALES], current_versions(silver[PRODUCTS], "prd_end_dt")
+    searches = [
+        partial(missing_keys, sales, silver[CUSTOMERS], ("sls_cust_id", "cst_id")),
+        partial(missing_keys, sales, current, ("sls_prd_key", "prd_key")),
+    ]
+    customers, products = in_parallel(silver.spark, searches)
+    lines = customers.flag(sales, "sls_cust_id", "lacks_customer")
+    lines = products.flag(lines, "sls_prd_key", "lacks_product")
+    is_orphan = "lacks_customer OR lacks_product OR sls_cust_id IS NULL OR sls_prd_key IS NULL"
+    orphaned = materialize(lines.where(is_orphan).select(*sales.columns))
+    return Layer(silver.spark, lambda feed: orphaned if feed is SALES else silver[feed])
+
+
 def _known_customer(silver: Layer) -> ForeignKeyCheck:
     demographics = lenient_demographics(silver)
     return checks.check_foreign_key(demographics, silver[CUSTOMERS], ("cid", "cst_key"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.models.recommendations import recommend_products
 from smeltery.plans.star import CUSTOMER, DIMENSIONS
-from smeltery.queries import deliveries, gold, marts
+from smeltery.queries import deliveries, gold, marts, quality
 from smeltery.queries.inputs import star_of
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, FACT_SALES, LOCATIONS, PRODUCTS, SALES, Table
@@ -164,3 +164,8 @@ def test_streamed_lines_get_their_keys_in_place_in_every_batch(spark, shop, ware
 
 def test_erasure_and_the_loads_before_it_leave_the_lines_in_place(spark, shop):
     assert shuffled_by(spark, gold.erase_dormant_customers, shop) < LINES / 2
+
+
+def test_only_orphaned_lines_are_joined_to_large_dimensions(spark, shop):
+    with settings(spark, {"spark.smeltery.broadcast.maxBytes": "2000"}):
+        assert shuffled_by(spark, quality.check_fact_orphans, shop) < LINES / 4
