@@ -169,3 +169,7 @@ def test_erasure_and_the_loads_before_it_leave_the_lines_in_place(spark, shop):
 def test_only_orphaned_lines_are_joined_to_large_dimensions(spark, shop):
     with settings(spark, {"spark.smeltery.broadcast.maxBytes": "2000"}):
         assert shuffled_by(spark, quality.check_fact_orphans, shop) < LINES / 4
+
+
+def test_facts_get_their_keys_in_place(spark, shop):
+    assert shuffled_by(spark, gold.fact_sales, shop) < LINES / 4
