@@ -1,12 +1,14 @@
 """Left joins of a large table to lookups of any size, whatever the skew of their keys.
 
 A lookup is broadcast only after its size has been measured. One of integer keys and fixed-width
-values may still fit once it is packed into arrays. Otherwise both sides are shuffled, and the keys
-that dominate either side are salted. Adaptive execution alone would not do: it cannot split the
-right side of a left join, nor a join whose input was just aggregated.
+values may still fit once it is packed: into bit masks if its values number the entries in order, or
+else into arrays. Otherwise both sides are shuffled, and the keys that dominate either side are
+salted. Adaptive execution alone would not do: it cannot split the right side of a left join, nor a
+join whose input was just aggregated.
 
-Of several large lookups, all but the largest broadcast their most used entries. Rows with those
-keys skip that shuffle, and stay narrow in the next.
+Large lookups on one column share a shuffle. Of several on different columns, all but the largest
+broadcast their most used entries. Rows with those keys skip that shuffle, and stay narrow in the
+next.
 
 Session settings:
 
@@ -20,10 +22,11 @@ Session settings:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.quoting import identifier
@@ -58,6 +61,8 @@ class Lookup:
         self.size_bytes = size_bytes
         self._hot_keys = hot_keys
         self._runs: Row | None = None
+        self._numberings: dict[int, DataFrame | None] = {}
+        self._scope = copy_context()
 
     @classmethod
     def scan(cls, table: DataFrame, key: Column | str, columns: Sequence[str]) -> Lookup:
@@ -107,6 +112,15 @@ class Lookup:
         fitting = [level for (level, _), total in zip(levels, totals) if total <= limit]
         return used.where(F.col("_level") >= fitting[-1]).drop("_level") if fitting else None
 
+    def numbering(self, limit: int) -> DataFrame | None:
+        """The entries as ``_numbered_runs`` within ``limit`` bytes, packed on first use.
+
+        They are stored in the scratch scope that the lookup was made in, to last as long as it.
+        """
+        if limit not in self._numberings:
+            self._numberings[limit] = self._scope.copy().run(_numbered_runs, self.entries, limit)
+        return self._numberings[limit]
+
     def packs_into(self, limit: int) -> bool:
         """Whether the entries fit in ``limit`` bytes as arrays, with a row per run of 64 keys."""
         kinds = dict(self.entries.dtypes)
@@ -172,7 +186,10 @@ class KeySet:
 
 
 def enrich(
-    rows: DataFrame, *lookups: tuple[Column | str, Lookup], costly: bool = False
+    rows: DataFrame,
+    *lookups: tuple[Column | str, Lookup],
+    costly: bool = False,
+    repetitive: bool = False,
 ) -> DataFrame:
     """Add the columns of each lookup, given as a pair of the key in ``rows`` and the lookup.
 
@@ -182,13 +199,20 @@ def enrich(
     Before a shuffle, ``rows`` are read once more to sample their keys. If they are ``costly`` to
     compute, they are stored for that. Filter them beforehand: a later filter is applied ahead of
     the shuffle, but no longer reaches the scan.
+
+    Rows are ``repetitive`` if most of them use a small share of the keys, as order lines do. Even a
+    lone large lookup then broadcasts its most used entries, and only the other rows are shuffled.
     """
     limit = broadcast_limit(rows.sparkSession)
-    small, packed, large = [], [], []
+    small, numbered, packed, large = [], [], [], []
     for on, lookup in lookups:
         if lookup.size_bytes <= limit:
             small.append((on, lookup))
-        elif rows.select(on).dtypes[0][1] in _INTEGERS and lookup.packs_into(limit):
+        elif rows.select(on).dtypes[0][1] not in _INTEGERS:
+            large.append((on, lookup))
+        elif lookup.numbering(limit) is not None:
+            numbered.append((on, lookup))
+        elif lookup.packs_into(limit):
             packed.append((on, lookup))
         else:
             large.append((on, lookup))
@@ -196,7 +220,11 @@ def enrich(
         rows = materialize(rows)
 
     # Shuffles come first, while the rows are still narrow.
-    enriched = _shuffled_joins(rows, rows, sorted(large, key=lambda pair: pair[1].size_bytes))
+    large.sort(key=lambda pair: pair[1].size_bytes)
+    enriched = _shuffled_joins(rows, rows, large, repetitive)
+    for on, lookup in numbered:
+        keyed = enriched.withColumn(_KEY, _as_key(rows, on))
+        enriched = _numbered_left_join(keyed, lookup.numbering(limit), lookup.entries.columns[1])
     for on, lookup in packed:
         enriched = _packed_left_join(enriched.withColumn(_KEY, _as_key(rows, on)), lookup.entries)
     for on, lookup in small:
@@ -266,6 +294,11 @@ def _run_and_bit(number: Column) -> tuple[Column, Column]:
     return F.shiftright(number, 6), F.call_function("shiftleft", F.expr("1L"), position)
 
 
+def _lower_bits() -> Column:
+    """The mask of the keys that come before a row's own in its run."""
+    return F.expr(f"~shiftleft(-1L, int({_KEY} & 63))")
+
+
 def _masks(rows: DataFrame, run: Column, bit: Column, *more_aggregates: Column) -> DataFrame:
     return rows.groupBy(run.alias("_run")).agg(F.bit_or(bit).alias("_mask"), *more_aggregates)
 
@@ -309,7 +342,10 @@ def _sample_keys(rows: DataFrame, key: Column) -> tuple[list, int]:
 
 
 def _shuffled_joins(
-    rows: DataFrame, source: DataFrame, lookups: Sequence[tuple[Column | str, Lookup]]
+    rows: DataFrame,
+    source: DataFrame,
+    lookups: Sequence[tuple[Column | str, Lookup]],
+    repetitive: bool = False,
 ) -> DataFrame:
     """Join large lookups in turn. Keys are sampled from ``source``, the rows before any join."""
     if not lookups:
@@ -317,12 +353,14 @@ def _shuffled_joins(
     (on, lookup), *later = lookups
     spark, key = rows.sparkSession, _as_key(source, on)
 
-    def shuffled(part: DataFrame) -> DataFrame:
-        hot = in_parallel(spark, [partial(_hot_keys, source, key), lookup.hot_keys])
-        return _salted_left_join(part, lookup.entries, *hot)
+    def shuffled(part: DataFrame, *more: Lookup) -> DataFrame:
+        samples = [partial(_hot_keys, source, key), *(each.hot_keys for each in (lookup, *more))]
+        return _salted_left_joins(part, in_parallel(spark, samples)[0], [lookup, *more])
 
     keyed = rows.withColumn(_KEY, key)
-    popular = lookup.most_used(source, key, broadcast_limit(spark)) if later else None
+    if later and all(isinstance(column, str) and column == on for column, _ in lookups):
+        return shuffled(keyed, *(each for _, each in later))
+    popular = lookup.most_used(source, key, broadcast_limit(spark)) if later or repetitive else None
     if popular is None:
         return _shuffled_joins(shuffled(keyed), source, later)
 
@@ -338,6 +376,55 @@ def _shuffled_joins(
     )
 
 
+def _numbered_runs(entries: DataFrame, limit: int) -> DataFrame | None:
+    """Pack entries whose one value counts up in order of their keys, as a surrogate key does.
+
+    A run of 64 keys then needs only its ``_first`` value and how often each key occurs. The counts
+    are held in binary, with a mask ``_times_<n>`` of the keys whose count has the digit worth n.
+    Gives None for any other entries, and for those that would take more than ``limit`` bytes.
+    """
+    kinds = [kind for _, kind in entries.dtypes]
+    if limit <= 0 or len(kinds) != 2 or not set(kinds) <= set(_INTEGERS):
+        return None
+    run, bit = _run_and_bit(F.col(_KEY))
+    entries = entries.toDF(_KEY, "value").withColumn("_run", run)
+    spans = entries.groupBy("_run").agg(
+        F.expr("count(*) AS size"), F.expr("try_subtract(max(value), min(value)) AS span")
+    )
+    summary = spans.selectExpr("count(*)", "max(size)", "every(span <=> size - 1)")
+    runs, longest, dense = summary.first()
+    if not dense or longest > _MOST_ENTRIES_PER_RUN or runs * _MASK_ROW_BYTES > limit:
+        return None
+
+    place = F.row_number().over(Window.partitionBy("_run").orderBy(_KEY, "value")) - 1
+    placed = entries.withColumn("_first", F.try_subtract("value", place))
+    digits = [
+        F.bit_or(F.when(F.col("count").bitwiseAND(2**n) != 0, bit)).alias(f"_times_{2**n}")
+        for n in range(longest.bit_length())
+    ]
+    counts = placed.groupBy("_run", "_first", _KEY).count()
+    packed = materialize(counts.groupBy("_run", "_first").agg(*digits))
+    filled = packed.select(*(F.count(name).alias(name) for name in packed.columns)).first()
+    packed = packed.select(*(name for name in packed.columns if filled[name]))
+    # Entries that are out of order, or null, disagree on the first value of their run.
+    counts_up = filled["_run"] == filled["_first"] == runs
+    return packed if counts_up and runs * _fixed_row_bytes(packed) <= limit else None
+
+
+def _numbered_left_join(left: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+    """Broadcast ``_numbered_runs``, and count from a run's first value up to those of each key."""
+    run, bit = _run_and_bit(F.col(_KEY))
+    worth = {mask: int(mask.removeprefix("_times_")) for mask in runs.columns[2:]}
+
+    def entries_of(keys: Column) -> Column:
+        return sum(worth[mask] * F.bit_count(F.zeroifnull(mask).bitwiseAND(keys)) for mask in worth)
+
+    first, matches = F.col("_first") + entries_of(_lower_bits()), entries_of(bit)
+    values = F.when(matches > 0, F.sequence(first, first + (matches - 1)))
+    joined = left.join(F.broadcast(runs), run == F.col("_run"), "left")
+    return joined.withColumn(name, F.explode_outer(values)).drop(*runs.columns)
+
+
 def _packed_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Broadcast each run of 64 keys as one row: a mask of its keys, and their values in order.
 
@@ -353,7 +440,7 @@ def _packed_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
         f"CAST(filter(sequence(0, size(_entries)), {is_start}) AS array<smallint>) AS _starts",
         *(f"_entries.{name} AS {name}" for name in map(identifier, names)),
     )
-    nth = F.bit_count(F.col("_mask").bitwiseAND(F.expr(f"~shiftleft(-1L, int({_KEY} & 63))")))
+    nth = F.bit_count(F.col("_mask").bitwiseAND(_lower_bits()))
     first, end = (F.get("_starts", n).cast("int") for n in (nth, nth + 1))
     return (
         left.join(F.broadcast(runs), run == F.col("_run"), "left")
@@ -363,18 +450,16 @@ def _packed_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _salted_left_join(
-    left: DataFrame, right: DataFrame, hot_left: list, hot_right: list
-) -> DataFrame:
+def _salted_left_joins(left: DataFrame, hot_left: list, lookups: Sequence[Lookup]) -> DataFrame:
     """Scatter each side's hot rows over all tasks, and copy their partners to meet them.
 
     A row's salt is the number of the partition it sits in. That separates even identical rows,
-    and unlike a random number it is the same when a lost task is run again.
+    and unlike a random number it is the same when a lost task is run again. Lookups without hot
+    keys come first, and all meet the rows after the same shuffle.
     """
     salts = shuffle_partitions(left.sparkSession)
     key = F.col(_KEY)
     is_hot_left = key.isNull() | key.isin(hot_left)
-    is_hot_right = key.isNotNull() & key.isin(hot_right)
 
     def scatter(is_hot: Column) -> Column:
         return F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -382,12 +467,18 @@ def _salted_left_join(
     def copy(is_hot: Column) -> Column:
         return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
 
-    left = left.withColumns({"_left_salt": scatter(is_hot_left), "_right_salt": copy(is_hot_right)})
-    right = right.withColumns(
-        {"_left_salt": copy(is_hot_left), "_right_salt": scatter(is_hot_right), "_hit": F.lit(True)}
-    )
-    # File sizes understate a lookup full of repeats, so Spark must not decide to broadcast it.
-    joined = left.join(right.hint("merge"), [_KEY, "_left_salt", "_right_salt"], "left")
-    # A key that is hot on the right has a match under some salt; its other copies are surplus.
-    surplus = is_hot_right & F.isnull("_hit")
-    return joined.where(~surplus).drop("_left_salt", "_right_salt", "_hit")
+    left, on = left.withColumn("_left_salt", scatter(is_hot_left)), [_KEY, "_left_salt"]
+    for lookup in sorted(lookups, key=lambda each: bool(each.hot_keys())):
+        # File sizes understate a lookup full of repeats, so Spark must not decide to broadcast it.
+        right = lookup.entries.withColumn("_left_salt", copy(is_hot_left))
+        if not lookup.hot_keys():
+            left = left.join(right.hint("merge"), on, "left")
+            continue
+        is_hot_right = key.isNotNull() & key.isin(lookup.hot_keys())
+        left = left.withColumn("_right_salt", copy(is_hot_right))
+        right = right.withColumns({"_right_salt": scatter(is_hot_right), "_hit": F.lit(True)})
+        joined = left.join(right.hint("merge"), [*on, "_right_salt"], "left")
+        # A key that is hot on the right has a match under some salt; its other copies are surplus.
+        surplus = is_hot_right & F.isnull("_hit")
+        left = joined.where(~surplus).drop("_right_salt", "_hit")
+    return left.drop("_left_salt")

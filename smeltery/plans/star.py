@@ -86,7 +86,8 @@ def customer_rows(silver: Layer) -> DataFrame:
             lambda: Lookup.scan(silver[LOCATIONS], "cid", ["cntry"]),
         ],
     )
-    customers = enrich(silver[CUSTOMERS], ("cst_key", demographics), ("cst_key", locations))
+    lookups = ("cst_key", demographics), ("cst_key", locations)
+    customers = enrich(silver[CUSTOMERS], *lookups, costly=True)
     gender = prefer_source("cst_gndr", "gen", unknown=UNKNOWN)
     return conform(customers.withColumn("cst_gndr", gender), CUSTOMER_NAMES)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.plans.star import DIMENSIONS, Dimension, product_rows
 from smeltery.queries.inputs import delivery_of, fresh_warehouse, silver_of
 from smeltery.schemas import CUSTOMERS, FACT_SALES, LOAD_TIME, SALES, Feed
-from smeltery.session import in_parallel, scratch_path
+from smeltery.session import in_parallel, scratch_path, small_splits
 from smeltery.sources.feeds import read_feed
 from smeltery.sources.layers import read_extract
 from smeltery.streaming import customers, sales
@@ -45,7 +45,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stores = [partial(store, dimension) for dimension in DIMENSIONS]
     lines = in_parallel(spark, [partial(_arrivals, spark, data_dir, SALES), *stores])[0]
-    sales.append_facts(warehouse, lines).awaitTermination()
+    with small_splits(spark):
+        sales.append_facts(warehouse, lines).awaitTermination()
     return warehouse.read(FACT_SALES)
 
 

@@ -35,9 +35,18 @@ _DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
 }
 
+# A task reads whole row groups, so only small ones let a large file be shared out finely.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "500000"}
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Order lines take some fifteen times more room in a sort than in Parquet.
+_SORTED_SPLIT_BYTES = 16 * 1024 * 1024
+
 _scratch_folders: dict[tuple[str, str], Location] = {}
 _scratch_folder_lock = threading.Lock()
 _scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
+_split_blocks: dict[SparkSession, tuple[int, str | None]] = {}
+_split_lock = threading.Lock()
 
 
 def build_session(
@@ -55,6 +64,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let a task read no more of this session's files than it can sort in memory.
+
+    Blocks of several threads may overlap. The last one to end restores the session's split size.
+    """
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    most = int(spark.conf.get("spark.smeltery.sort.splitBytes", str(_SORTED_SPLIT_BYTES)))
+    with _split_lock:
+        blocks, before = _split_blocks.get(spark) or (0, spark.conf.get(_SPLIT_SETTING, None))
+        usual = sizes.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+        spark.conf.set(_SPLIT_SETTING, min(usual, most))
+        _split_blocks[spark] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _split_lock:
+            blocks, before = _split_blocks.pop(spark)
+            if blocks > 1:
+                _split_blocks[spark] = blocks - 1, before
+            elif before is None:
+                spark.conf.unset(_SPLIT_SETTING)
+            else:
+                spark.conf.set(_SPLIT_SETTING, before)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name an unused folder that every executor can reach.
 

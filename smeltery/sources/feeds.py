@@ -68,8 +68,10 @@ def line_settings(spark: SparkSession) -> dict[str, str]:
     A header is told by its position, since data can look just like it. With these settings no
     task reads two files, so the header is the first line of the task that starts a file.
     """
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     return {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionBytes": split_size,
+        "spark.sql.files.openCostInBytes": split_size,
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
         # Lets a task write rows and rejects side by side instead of sorting them apart.
         "spark.sql.maxConcurrentOutputFileWriters": "4",

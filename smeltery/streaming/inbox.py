@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.schemas import Feed
+from smeltery.session import PARQUET_OPTIONS
 from smeltery.sources.files import file_stream
 
 FILES_PER_BATCH = 1000
@@ -33,7 +34,7 @@ def replay(
     cores = spark.sparkContext.defaultParallelism
     share = max(math.ceil(rows.count() / (batches * cores)), 1)
     rows_per_file = min(_ROWS_PER_FILE, share, rows_per_core or share)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    rows.write.options(maxRecordsPerFile=rows_per_file, **PARQUET_OPTIONS).parquet(folder)
     written = len(spark.read.schema(feed.raw_ddl).parquet(folder).inputFiles())
     files = batch_size(written, batches)
     if rows_per_core:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextvars import Context
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -83,11 +84,14 @@ def ingest_sales_files(
 def append_facts(
     warehouse: Warehouse, raw_sales: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Turn arriving lines into facts, with the keys of the warehouse's stored dimensions."""
+    """Turn arriving lines into facts, with the keys of the warehouse's stored dimensions.
+
+    Each task sorts its facts. Await a large backfill within ``small_splits``, so that none spills.
+    """
     keys = _StoredKeys(warehouse)
 
     def stage_batch(lines: DataFrame, release: Release) -> list[Change]:
-        facts = enrich(lines, *keys.lookups(release))
+        facts = enrich(lines, *keys.lookups(release), repetitive=True)
         return [warehouse.stage_addition(FACT_SALES, facts, release)]
 
     warehouse.define(FACT_SALES)
@@ -184,7 +188,8 @@ class _StoredKeys:
                 partial(Lookup.scan, read(each.table), each.business_key, [each.key])
                 for each in DIMENSIONS
             ]
-            self._lookups = in_parallel(self._warehouse.spark, tasks)
+            # The lookups outlast the batch, so they are made outside its scratch scope.
+            self._lookups = Context().run(in_parallel, self._warehouse.spark, tasks)
             self._prepared_from = contents
         return [(each.line_key, lookup) for each, lookup in zip(DIMENSIONS, self._lookups)]
 

@@ -9,17 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.models.recommendations import recommend_products
-from smeltery.plans.star import CUSTOMER, DIMENSIONS
-from smeltery.queries import deliveries, gold, marts, quality
-from smeltery.queries.inputs import star_of
+from smeltery.plans.star import CUSTOMER, DIMENSIONS, customer_rows
+from smeltery.queries import deliveries, gold, marts, quality, streams
+from smeltery.queries.inputs import silver_of, star_of
 from smeltery.queries.reference_sql import reference_sql
-from smeltery.schemas import CUSTOMERS, FACT_SALES, LOCATIONS, PRODUCTS, SALES, Table
+from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, LOCATIONS, PRODUCTS, SALES, Table
 from smeltery.sources.layers import read_extract
 from smeltery.streaming.inbox import replay
 from smeltery.streaming.sales import append_facts
 from tests.helpers import bag, csv_line, plan_of, run_sql, settings, write_data_folder
 
 LINES = 200_000
+# Too little for all products, and for all customers as arrays.
+TINY_BROADCASTS = {"spark.smeltery.broadcast.maxBytes": "8000"}
+# Left alone, Spark would read all lines in one task.
+SMALL_SORTS = {"spark.sql.files.minPartitionNum": "1", "spark.smeltery.sort.splitBytes": "20000"}
 
 
 @pytest.fixture(autouse=True)
@@ -173,3 +177,41 @@ def test_only_orphaned_lines_are_joined_to_large_dimensions(spark, shop):
 
 def test_facts_get_their_keys_in_place(spark, shop):
     assert shuffled_by(spark, gold.fact_sales, shop) < LINES / 4
+
+
+def test_few_streamed_lines_move_when_both_dimensions_are_large(spark, shop, warehouse, tmp_path):
+    star = star_of(spark, shop)
+    for each in DIMENSIONS:
+        warehouse.replace(each.table, star.dimension(each))
+    lines = replay(read_extract(spark, shop)[SALES], str(tmp_path / "inbox"), SALES, 3)
+    with settings(spark, TINY_BROADCASTS):
+        stream = append_facts(warehouse, lines)
+        stream.awaitTermination()
+
+    assert total_of_group(spark, str(stream.runId)) < LINES / 4
+    columns, expected = run_sql(shop, reference_sql("stream_fact_sales"))
+    assert bag(warehouse.read(FACT_SALES).select(*columns)) == bag(expected)
+
+
+def test_a_batch_of_facts_is_sorted_in_small_parts(spark, shop):
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with settings(spark, SMALL_SORTS):
+        facts = streams.stream_fact_sales(spark, shop)
+
+    assert max(rows for _, rows in facts.groupBy(F.input_file_name()).count().collect()) < LINES / 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_customers_are_cleansed_once_and_meet_both_erp_tables_in_one_shuffle(spark, tmp_path):
+    ids = range(20_000)
+    tables = {
+        CUSTOMERS.name: [(n, f"C{n}", "Ann", "Lee", "S", "F", "2020-01-01") for n in ids],
+        DEMOGRAPHICS.name: [(f"NASC{n}", "1980-01-01", "F") for n in ids],
+        LOCATIONS.name: [(f"C-{n}", "DE") for n in ids],
+    }
+    silver = silver_of(spark, write_data_folder(tmp_path, tables))
+    columns = ["customer_id", "country", "birthdate"]
+
+    found, shuffled = measured(spark, lambda: bag(customer_rows(silver).select(*columns)))
+    assert found == bag((n, "Germany", "1980-01-01") for n in ids)
+    assert shuffled < 4.5 * len(ids)
