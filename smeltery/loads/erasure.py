@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.dates import day_literal
 from smeltery.functions.text import match_key
-from smeltery.operators.joins import Lookup, enrich
+from smeltery.operators.joins import KeySet
 from smeltery.operators.reshape import stack
 from smeltery.schemas import CUSTOMERS, SALES, Table
 from smeltery.session import in_parallel, scratch_scope
@@ -40,8 +40,8 @@ def erase_dormant_customers(warehouse: Warehouse, cutoff: date) -> list[str]:
         for owner, columns in _personal_columns(table).items():
             # The merge key of the ERP's rows is their customer number, raw or cleansed.
             key = F.expr(table.merge_key) if owner == "cid" else owner
-            marked = enrich(rows, (key, ids if owner in _NAMES else numbers))
-            blanked = {name: F.when(F.isnull("dormant"), F.col(name)) for name in columns}
+            marked = (ids if owner in _NAMES else numbers).flag(rows, key, "dormant")
+            blanked = {name: F.when(~F.col("dormant"), F.col(name)) for name in columns}
             rows = marked.withColumns(blanked).drop("dormant")
         return warehouse.stage(table, rows).derived_from(release)
 
@@ -56,14 +56,9 @@ def customer_activity(
     warehouse: Warehouse, cutoff: date, release: Release | None = None
 ) -> DataFrame:
     """Each customer's ``last_activity``, a record or an order, and whether they are ``dormant``."""
-    release = release or warehouse.release()
-    events = [
-        warehouse.read(CUSTOMERS.bronze, release).selectExpr("cst_id", "cst_create_date", "true"),
-        warehouse.read(SALES.silver, release).selectExpr("sls_cust_id", "sls_order_dt", "false"),
-    ]
     is_dormant = (F.col("last_activity") < day_literal(cutoff)).eqNullSafe(True)
     return (
-        stack(rows.toDF("customer_id", "day", "is_record") for rows in events)
+        _events(warehouse, release or warehouse.release())
         .groupBy("customer_id")
         .agg(F.expr("max(day) AS last_activity"), F.expr("any(is_record) AS is_known"))
         .where("customer_id IS NOT NULL AND is_known")
@@ -71,14 +66,30 @@ def customer_activity(
     )
 
 
-def _dormant(warehouse: Warehouse, cutoff: date, release: Release) -> tuple[Lookup, Lookup]:
-    """The ids of dormant customers, and those of their numbers that no active customer shares."""
-    dormant = customer_activity(warehouse, cutoff, release).where("dormant")
-    ids = Lookup.compute(dormant, "customer_id", ["dormant"], unique=True)
-    records = enrich(warehouse.read(CUSTOMERS.bronze, release), ("cst_id", ids))
-    holders = records.dropna(subset="cst_id").groupBy(match_key("cst_key").alias("number"))
-    abandoned = holders.agg(F.expr("every(dormant IS NOT NULL) AS dormant")).where("dormant")
-    return ids, Lookup.compute(abandoned, F.col("number"), ["dormant"], unique=True)
+def _events(warehouse: Warehouse, release: Release) -> DataFrame:
+    """The customer and the day of every record and every order line."""
+    events = [
+        warehouse.read(CUSTOMERS.bronze, release).selectExpr("cst_id", "cst_create_date", "true"),
+        warehouse.read(SALES.silver, release).selectExpr("sls_cust_id", "sls_order_dt", "false"),
+    ]
+    return stack(rows.toDF("customer_id", "day", "is_record") for rows in events)
+
+
+def _dormant(warehouse: Warehouse, cutoff: date, release: Release) -> tuple[KeySet, KeySet]:
+    """The ids of dormant customers, and those of their numbers that no active customer shares.
+
+    A dormant customer was active before the cutoff and not since. Both sets of ids are gathered as
+    bit masks, which spares each task sending on a last day for every customer that it has seen.
+    """
+    events, is_early = _events(warehouse, release), F.col("day") < day_literal(cutoff)
+    tasks = [partial(KeySet, events.where(test), "customer_id") for test in (is_early, ~is_early)]
+    early, late = in_parallel(warehouse.spark, tasks)
+    records = warehouse.read(CUSTOMERS.bronze, release).dropna(subset="cst_id")
+    records = late.flag(early.flag(records, "cst_id", "early"), "cst_id", "late")
+    records = records.withColumn("dormant", F.expr("early AND NOT late"))
+    holders = records.groupBy(match_key("cst_key").alias("number"))
+    abandoned = holders.agg(F.expr("every(dormant) AS dormant")).where("dormant")
+    return KeySet(records.where("dormant"), "cst_id"), KeySet(abandoned, F.col("number"))
 
 
 def _personal_columns(table: Table) -> dict[str, list[str]]:

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.loads.erasure import erase_dormant_customers
 from smeltery.models.recommendations import recommend_products
 from smeltery.plans.star import CUSTOMER, DIMENSIONS, customer_rows
 from smeltery.queries import deliveries, gold, marts, quality, streams
@@ -17,7 +18,7 @@ from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, LOCATIONS, PRO
 from smeltery.sources.layers import read_extract
 from smeltery.streaming.inbox import replay
 from smeltery.streaming.sales import append_facts
-from tests.helpers import bag, csv_line, plan_of, run_sql, settings, write_data_folder
+from tests.helpers import bag, csv_line, frame, plan_of, run_sql, settings, write_data_folder
 
 LINES = 200_000
 # Too little for all products, and for all customers as arrays.
@@ -215,3 +216,16 @@ def test_customers_are_cleansed_once_and_meet_both_erp_tables_in_one_shuffle(spa
     found, shuffled = measured(spark, lambda: bag(customer_rows(silver).select(*columns)))
     assert found == bag((n, "Germany", "1980-01-01") for n in ids)
     assert shuffled < 4.5 * len(ids)
+
+
+def test_the_names_of_many_dormant_customers_are_erased_in_place(spark, warehouse):
+    ids, days = range(30_000), [None, "2021-12-31", "2022-01-01"]
+    records = [(n, f"C{n}", "Ann", "Lee", "S", "F", days[n % 3]) for n in ids]
+    lines = [("SO1", "P1", n, days[n // 3 % 3], None, None, 6, 2, 3, None) for n in ids]
+    for table, rows in [(CUSTOMERS.bronze, records), (SALES.silver, lines)]:
+        warehouse.replace(table, frame(spark, table.ddl, rows))
+
+    _, shuffled = measured(spark, lambda: erase_dormant_customers(warehouse, date(2022, 1, 1)))
+    erased = warehouse.read(CUSTOMERS.bronze).where("cst_firstname IS NULL").select("cst_id")
+    assert bag(erased) == bag((n,) for n in ids if max(n % 3, n // 3 % 3) == 1)
+    assert shuffled < 1.5 * len(ids)
