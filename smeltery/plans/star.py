@@ -247,6 +247,10 @@ class DerivedStar(Star):
     def sales(self, *columns: str) -> DataFrame:
         return self._lines_with(self._each_row, DIMENSIONS, columns).selectExpr(*columns)
 
+    def facts(self) -> DataFrame:
+        lines = self._lines_with(self._each_row, DIMENSIONS, FACT_SALES.columns, repetitive=True)
+        return lines.selectExpr(*FACT_SALES.columns)
+
     def tallied_sales(self, *columns: str) -> DataFrame:
         needed = [each for each in DIMENSIONS if "facts" in columns or each.is_named_in(columns)]
         return self._tallied(needed, columns).selectExpr(*columns)
@@ -297,11 +301,13 @@ class DerivedStar(Star):
         prepare: Callable[[Dimension, Sequence[str]], Lookup],
         dimensions: Sequence[Dimension],
         columns: Sequence[str],
+        repetitive: bool = False,
     ) -> DataFrame:
         tasks = [partial(prepare, each, columns) for each in dimensions]
         lookups = in_parallel(self._silver.spark, tasks)
         lines = conform(self._silver[SALES], SALES_NAMES)
-        return enrich(lines, *zip((each.line_key for each in dimensions), lookups))
+        line_keys = (each.line_key for each in dimensions)
+        return enrich(lines, *zip(line_keys, lookups), repetitive=repetitive)
 
     def _each_row(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
         rows = self._members(dimension, columns)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import Lookup, broadcast_limit
 from smeltery.schemas import Table
-from smeltery.session import in_parallel
+from smeltery.session import PARQUET_OPTIONS, in_parallel, small_splits
 from smeltery.sources.catalog import KEYS_DDL, Catalog, is_replaced
 from smeltery.sources.files import Location, glob_escape
 from smeltery.sources.releases import Change, Contents, Release, ReleaseLog
@@ -217,7 +218,9 @@ class Warehouse:
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.sorted_by)
         rows = rows.observe(written, F.expr("count(*) AS rows"))
-        rows.write.parquet(f"{self.root}/{load}/rows/batch_no={batch}", compression="zstd")
+        folder = f"{self.root}/{load}/rows/batch_no={batch}"
+        with small_splits(self.spark) if table.sorted_by else nullcontext():
+            rows.write.options(**PARQUET_OPTIONS).parquet(folder)
         return written.get["rows"]
 
     def _open(self, contents: Contents) -> DataFrame:

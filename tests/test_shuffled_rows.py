@@ -229,3 +229,20 @@ def test_the_names_of_many_dormant_customers_are_erased_in_place(spark, warehous
     erased = warehouse.read(CUSTOMERS.bronze).where("cst_firstname IS NULL").select("cst_id")
     assert bag(erased) == bag((n,) for n in ids if max(n % 3, n // 3 % 3) == 1)
     assert shuffled < 1.5 * len(ids)
+
+
+def test_few_lines_move_when_facts_have_two_large_dimensions(spark, shop):
+    with settings(spark, TINY_BROADCASTS):
+        assert shuffled_by(spark, gold.fact_sales, shop) < LINES / 4
+
+
+def test_one_large_file_is_sorted_in_parts(spark, warehouse):
+    plain = Table("silver", "items", "id bigint")
+    ordered = Table("gold", "items", plain.ddl, sorted_by="id")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = warehouse.replace(plain, spark.range(1_200_000, numPartitions=1))
+    with settings(spark, SMALL_SORTS):
+        files = warehouse.replace(ordered, rows).groupBy(F.input_file_name()).count().collect()
+
+    assert sorted(size for _, size in files) == [200_000, 500_000, 500_000]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
