Stream order lines through the joins of publish_gold_views

Symptom: publish_gold_views spills to disk on large data, in the tasks that get a busy customer.
Evidence: Four sort-merge joins each sort all order lines. On 6.0M lines the plans hold 32 sorts and the largest task 187 MB, which grows with that customer's lines.
Fix: The SQL runs in a copy of the session where Spark hashes a join side whose measured partitions are all under 8 MiB, and streams the other. Small tables are still broadcast, and oversized partitions still sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1816 -> 1702 s, shuffle 5.86 -> 6.28 GB, spill 0.49 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 688 -> 570 MB; at 6 GB of input CPU 7052 -> 6686 s, shuffle 33.69 -> 36.55 GB, spill 0.58 -> 0.00 GB, read 8.46 -> 8.46 GB, longest task 65 -> 67 s, peak JVM execution memory of a task 910 -> 268 MB; with hot keys, at 1 GB of input CPU 1778 -> 1744 s, shuffle 5.43 -> 5.80 GB, spill 0.65 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 688 -> 570 MB.

@@ -25,7 +25,7 @@ from smeltery.queries.inputs import (
     silver_of,
 )
 from smeltery.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, FEEDS
-from smeltery.session import in_parallel
+from smeltery.session import in_parallel, with_hash_joins
 from smeltery.sources.layers import read_extract
 
 SALES_BY_LINE_AND_MARITAL_STATUS = """
@@ -117,12 +117,13 @@ def publish_gold_views(
     """Store the silver tables, publish the star as views over them and answer a SQL query.
 
     The views hold no data and follow every silver reload. The default query asks for sales by
-    product line, maintenance flag and marital status.
+    product line, maintenance flag and marital status. The result belongs to a copy of the session,
+    in which order lines pass through their joins without being sorted.
     """
     warehouse = fresh_warehouse(spark, in_catalog=True)
     load_silver(warehouse, EXTRACTED_AT, read_extract(spark, data_dir))
     publish_views(warehouse)
-    return warehouse.catalog.sql(query)
+    return warehouse.catalog.sql(query, with_hash_joins(spark))
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # Order lines take some fifteen times more room in a sort than in Parquet.
 _SORTED_SPLIT_BYTES = 16 * 1024 * 1024
 
+_COALESCE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+# A hash table cannot spill, and takes several times the room of its rows in a shuffle file.
+_HASHED_PARTITION_BYTES = 8 * 1024 * 1024
+
 _scratch_folders: dict[tuple[str, str], Location] = {}
 _scratch_folder_lock = threading.Lock()
 _scoped_folder: ContextVar[Location | None] = ContextVar("scoped_folder", default=None)
@@ -90,6 +95,23 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_SPLIT_SETTING, before)
 
 
+def with_hash_joins(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which shuffled joins stream their larger side instead of sorting it.
+
+    Spark decides for each join from the measured shuffle. It still broadcasts a small table, hashes
+    one only if every partition of it is small, and sorts otherwise. The copy starts with the
+    session's settings, functions and temporary views, and nothing done in it affects the original.
+    """
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    most = int(spark.conf.get("spark.smeltery.hashJoin.maxBytes", str(_HASHED_PARTITION_BYTES)))
+    usual = sizes.byteStringAsBytes(spark.conf.get(_COALESCE_SETTING))
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_HASH_JOIN_SETTING, most)
+    # Spark hashes nothing while partitions may be coalesced beyond the limit.
+    session.conf.set(_COALESCE_SETTING, min(usual, most))
+    return session
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name an unused folder that every executor can reach.
 

@@ -78,15 +78,19 @@ class Catalog:
             self._replace_view(self.name(table), f"{self._live_rows(table)} UNION ALL {derived}")
         self._point(pointer, [])
 
-    def sql(self, query: str) -> DataFrame:
-        """Run a query in which unqualified names mean the gold layer."""
+    def sql(self, query: str, session: SparkSession | None = None) -> DataFrame:
+        """Run a query in which unqualified names mean the gold layer.
+
+        The result belongs to ``session``, by default the catalog's own.
+        """
+        spark = session or self._spark
         with _current_database_lock:
-            previous = self._spark.catalog.currentDatabase()
-            self._spark.catalog.setCurrentDatabase(self.database("gold"))
+            previous = spark.catalog.currentDatabase()
+            spark.catalog.setCurrentDatabase(self.database("gold"))
             try:
-                return self._spark.sql(query)
+                return spark.sql(query)
             finally:
-                self._spark.catalog.setCurrentDatabase(previous)
+                spark.catalog.setCurrentDatabase(previous)
 
     def _pointer(self, table: Table) -> str:
         view = "live_star" if table in STAR_TABLES else "live_loads"
