@@ -8,7 +8,7 @@ join whose input was just aggregated.
 
 Large lookups on one column share a shuffle. Of several on different columns, all but the largest
 broadcast their most used entries. Rows with those keys skip that shuffle, and stay narrow in the
-next.
+next. One sample of the rows tells the hot and the most used keys of all these joins.
 
 Session settings:
 
@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from contextvars import copy_context
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,9 +66,16 @@ class Lookup:
         self._scope = copy_context()
 
     @classmethod
-    def scan(cls, table: DataFrame, key: Column | str, columns: Sequence[str]) -> Lookup:
-        """Prepare a table that is cheap to read again, at the cost of one scan."""
+    def scan(
+        cls, table: DataFrame, key: Column | str, columns: Sequence[str], growing: bool = False
+    ) -> Lookup:
+        """Prepare a table that is cheap to read again, at the cost of one scan.
+
+        A ``growing`` table is likely to be shuffled, so the same scan also finds its hot keys.
+        """
         entries = _entries(table, key, columns)
+        if growing:
+            return cls(entries, *_size_and_hot_keys(entries))
         return cls(entries, entries.select(_size_bytes(entries)).collect()[0].size_bytes)
 
     @classmethod
@@ -94,17 +102,16 @@ class Lookup:
         return self.size_bytes == 0
 
     def hot_keys(self) -> list:
-        """The keys that hold many of the entries. They are sampled on first use."""
+        """The keys that hold many of the entries. Unless known, they are sampled on first use."""
         if self._hot_keys is None:
             self._hot_keys = _hot_keys(self.entries, F.col(_KEY))
         return self._hot_keys
 
-    def most_used(self, rows: DataFrame, key: Column, limit: int) -> DataFrame | None:
-        """All entries of the keys that a sample of ``rows`` uses most, within ``limit`` bytes."""
+    def most_used(self, counts: DataFrame, limit: int) -> DataFrame | None:
+        """All entries of the keys with the highest ``counts``, within ``limit`` bytes."""
         if limit <= 0:
             return None
-        uses = _entries(rows.sample(_USAGE_SAMPLE, seed=0), key, []).groupBy(_KEY)
-        uses = uses.agg(F.expr("int(8 * log2(count(*))) AS _level"))
+        uses = counts.selectExpr(_KEY, "int(8 * log2(count)) AS _level")
         used = materialize(self.entries.join(uses.hint("merge"), _KEY))
         levels = used.groupBy("_level").agg(_size_bytes(self.entries)).collect()
         levels.sort(reverse=True)
@@ -322,6 +329,20 @@ def _size_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([fixed, *texts])}), 0L) AS size_bytes")
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def _hot_key_sample(spark: SparkSession) -> float:
+    """The fraction of the rows that is enough to tell their hot keys."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(spark))
+
+
+def _hot_count(spark: SparkSession, fraction: float, total: int = 0) -> float:
+    """The count from which a key is hot in a sample of ``total`` rows, a ``fraction`` of all."""
+    return max(_hot_key_rows(spark) * fraction, total / (2 * shuffle_partitions(spark)))
+
+
 def _hot_keys(rows: DataFrame, key: Column) -> list:
     """All keys that fill half a shuffle partition, by a sample. They never steer the result."""
     return _sample_keys(rows, key)[0]
@@ -329,16 +350,66 @@ def _hot_keys(rows: DataFrame, key: Column) -> list:
 
 def _sample_keys(rows: DataFrame, key: Column) -> tuple[list, int]:
     """The hot keys, and about how many rows have a key."""
-    hot_rows = int(rows.sparkSession.conf.get("spark.smeltery.skew.hotKeyRows", str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    spark = rows.sparkSession
+    fraction = _hot_key_sample(spark)
     counts = rows.sample(fraction, seed=0).select(key.alias(_KEY)).dropna().rollup(_KEY).count()
-    heavy = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    heavy = counts.where(F.col("count") >= _hot_count(spark, fraction)).orderBy(F.desc("count"))
     # No more keys than there are half partitions can each fill one. The null key is the total.
-    halves = 2 * shuffle_partitions(rows.sparkSession)
-    largest = dict(heavy.take(halves + 1))
+    largest = dict(heavy.take(2 * shuffle_partitions(spark) + 1))
     total = largest.pop(None, 0)
-    hot_keys = [value for value, count in largest.items() if count * halves >= total]
-    return hot_keys, round(total / fraction)
+    least = _hot_count(spark, fraction, total)
+    return [value for value, count in largest.items() if count >= least], round(total / fraction)
+
+
+def _size_and_hot_keys(entries: DataFrame) -> tuple[int, list]:
+    """The size of all entries and the hot keys of a sample of them, from one scan."""
+    spark = entries.sparkSession
+    fraction = _hot_key_sample(spark)
+    marked = entries.withColumn("_sampled", F.when(F.rand(seed=0) < fraction, F.col(_KEY)))
+    groups = marked.rollup("_sampled").agg(
+        F.expr("grouping(_sampled) = 1 AS is_total"),
+        F.expr("count(_sampled) AS uses"),
+        _size_bytes(entries),
+    )
+    heavy = groups.where(F.col("is_total") | (F.col("uses") >= _hot_count(spark, fraction)))
+    heavy = heavy.orderBy(F.desc("is_total"), F.desc("uses"))
+    if not (largest := heavy.take(2 * shuffle_partitions(spark) + 1)):
+        return 0, []
+    total, *keys = largest
+    least = _hot_count(spark, fraction, total.uses)
+    return total.size_bytes, [key["_sampled"] for key in keys if key.uses >= least]
+
+
+class _Usage(NamedTuple):
+    """How often a sample of rows uses each key of a join, and which keys are hot."""
+
+    counts: DataFrame
+    hot_keys: list
+
+
+def _sample_usage(rows: DataFrame, keys: Sequence[Column]) -> list[_Usage]:
+    """The usage of the keys of several joins, from one scan of the rows."""
+    spark, names = rows.sparkSession, [f"key_{n}" for n in range(len(keys))]
+    fraction = max(_USAGE_SAMPLE, _hot_key_sample(spark))
+    sample = rows.sample(fraction, seed=0).select(*keys).toDF(*names)
+    counts = sample.groupingSets([[name] for name in names], *names).count()
+    totals = Observation()
+    sums = (F.expr(f"zeroifnull(sum(nvl2({name}, count, 0))) AS {name}") for name in names)
+    counts = materialize(counts.observe(totals, *sums))
+
+    # Each row of the counts holds the key of one join, and nulls for the others.
+    least = [
+        F.when(F.isnotnull(name), _hot_count(spark, fraction, total))
+        for name, total in totals.get.items()
+    ]
+    hot = counts.where(F.col("count") >= F.coalesce(*least)).collect()
+    return [
+        _Usage(
+            counts=_entries(counts, F.col(name), ["count"]),
+            hot_keys=[row[name] for row in hot if row[name] is not None],
+        )
+        for name in names
+    ]
 
 
 def _shuffled_joins(
@@ -346,28 +417,36 @@ def _shuffled_joins(
     source: DataFrame,
     lookups: Sequence[tuple[Column | str, Lookup]],
     repetitive: bool = False,
+    usage: Sequence[_Usage] = (),
 ) -> DataFrame:
-    """Join large lookups in turn. Keys are sampled from ``source``, the rows before any join."""
+    """Join large lookups in turn. Keys are sampled from ``source``, the rows before any join.
+
+    The first turn samples for all of them, and hands on the ``usage`` of the later lookups.
+    """
     if not lookups:
         return rows
     (on, lookup), *later = lookups
     spark, key = rows.sparkSession, _as_key(source, on)
 
     def shuffled(part: DataFrame, *more: Lookup) -> DataFrame:
-        samples = [partial(_hot_keys, source, key), *(each.hot_keys for each in (lookup, *more))]
+        hot_left = (lambda: usage[0].hot_keys) if usage else partial(_hot_keys, source, key)
+        samples = [hot_left, *(each.hot_keys for each in (lookup, *more))]
         return _salted_left_joins(part, in_parallel(spark, samples)[0], [lookup, *more])
 
     keyed = rows.withColumn(_KEY, key)
     if later and all(isinstance(column, str) and column == on for column, _ in lookups):
         return shuffled(keyed, *(each for _, each in later))
-    popular = lookup.most_used(source, key, broadcast_limit(spark)) if later or repetitive else None
+    if not later and not repetitive:
+        return shuffled(keyed)
+    usage = usage or _sample_usage(source, [_as_key(source, column) for column, _ in lookups])
+    popular = lookup.most_used(usage[0].counts, broadcast_limit(spark))
     if popular is None:
-        return _shuffled_joins(shuffled(keyed), source, later)
+        return _shuffled_joins(shuffled(keyed), source, later, usage=usage[1:])
 
     keys = F.broadcast(popular.select(_KEY))
     rare, common = (keyed.join(keys, _KEY, how) for how in ("left_anti", "left_semi"))
     both = shuffled(rare).unionByName(common, allowMissingColumns=True)
-    joined = _shuffled_joins(both, source, later).withColumn(_KEY, key)
+    joined = _shuffled_joins(both, source, later, usage=usage[1:]).withColumn(_KEY, key)
     twins = {name: f"_popular_{n}" for n, name in enumerate(popular.columns) if name != _KEY}
     return (
         joined.join(F.broadcast(popular.withColumnsRenamed(twins)), _KEY, "left")

@@ -82,8 +82,8 @@ def customer_rows(silver: Layer) -> DataFrame:
     demographics, locations = in_parallel(
         silver.spark,
         [
-            lambda: Lookup.scan(silver[DEMOGRAPHICS], "cid", ["bdate", "gen"]),
-            lambda: Lookup.scan(silver[LOCATIONS], "cid", ["cntry"]),
+            lambda: Lookup.scan(silver[DEMOGRAPHICS], "cid", ["bdate", "gen"], growing=True),
+            lambda: Lookup.scan(silver[LOCATIONS], "cid", ["cntry"], growing=True),
         ],
     )
     lookups = ("cst_key", demographics), ("cst_key", locations)
@@ -311,7 +311,8 @@ class DerivedStar(Star):
 
     def _each_row(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
         rows = self._members(dimension, columns)
-        prepare = Lookup.scan if dimension.key in rows.columns else Lookup.compute
+        is_stored = dimension.key in rows.columns
+        prepare = partial(Lookup.scan, growing=True) if is_stored else Lookup.compute
         return prepare(rows, dimension.business_key, dimension.among(columns))
 
     def _each_group(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:

@@ -119,6 +119,12 @@ def test_flat_sales_shuffle_the_lines_of_popular_products_once(spark, shop):
     assert shuffled_by(spark, marts.flat_sales, shop) < 1.5 * LINES
 
 
+def test_flat_sales_sample_the_lines_once_for_both_dimensions(spark, shop):
+    _, read = measured(spark, lambda: marts.flat_sales(spark, shop), "inputRecords")
+    # Once for the sample, and once each for the lines of rare and of popular products.
+    assert read < 3.5 * LINES
+
+
 def test_recommendations_shuffle_no_vector_of_scores_per_purchase(spark):
     sales = spark.range(LINES).selectExpr(
         "id % 20000 AS sls_cust_id",
