Stop rereading tables for their statistics in single_valued_star

Symptom: single_valued_star reads every raw table twice, and a large stored dimension three times.
Evidence: The silver load counted raw rows in scans of their own, and a dimension's size and hot keys took one scan each. 6.0M lines cost 39,333,676 rows read in 41 scans and 72 stages.
Fix: The four tables cleansed without a shuffle are counted in the pass that writes them, and one scan gives a stored dimension's size and hot keys. Customers and products keep their own count, which stays exact when a stage is retried.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2057 -> 1955 s, shuffle 4.88 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.68 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 429 -> 429 MB; at 6 GB of input CPU 10096 -> 7665 s, shuffle 44.29 -> 44.44 GB, spill 0.72 -> 0.18 GB, read 30.78 -> 28.37 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 839 -> 979 MB; with hot keys, at 1 GB of input CPU 2022 -> 1087 s, shuffle 4.74 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.59 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 490 -> 490 MB.

@@ -6,18 +6,21 @@ from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from smeltery.loads.audit import LOADED, AuditLog, Staged, run_load
 from smeltery.plans.silver import cleanse
-from smeltery.schemas import FEEDS, LOAD_TIME, Feed
+from smeltery.schemas import CUSTOMERS, FEEDS, LOAD_TIME, PRODUCTS, Feed
 from smeltery.session import in_parallel
 from smeltery.sources.layers import Layer, stored_bronze
 from smeltery.sources.warehouse import Warehouse
 
 _JOB = "load_silver"
 
+# Their cleansing shuffles, and a count taken ahead of a shuffle is off if its stage is run again.
+_COUNTED_APART = (CUSTOMERS, PRODUCTS)
+
 
 def load_silver(
     warehouse: Warehouse,
@@ -37,13 +40,23 @@ def load_silver(
     With ``one_by_one``, each table starts only when the one before it is published.
     """
     bronze = bronze or stored_bronze(warehouse)
-    silver = cleanse(bronze, as_of, strict_dates)
+    read = {feed: Observation() for feed in feeds if feed not in _COUNTED_APART}
+
+    def counted(feed: Feed) -> DataFrame:
+        rows = bronze[feed]
+        return rows.observe(read[feed], F.expr("count(*) AS rows")) if feed in read else rows
+
+    silver = cleanse(Layer(bronze.spark, counted), as_of, strict_dates)
 
     def stage(feed: Feed) -> Staged:
         stamped = Observation()
         latest_stamp = F.expr(f"replace(string(max({LOAD_TIME})), ' ', 'T') AS load_time")
         write = partial(warehouse.stage, feed.silver, silver[feed].observe(stamped, latest_stamp))
-        change, rows_read = in_parallel(warehouse.spark, [write, bronze[feed].count])
+        if feed in read:
+            change = write()
+            rows_read = read[feed].get["rows"]
+        else:
+            change, rows_read = in_parallel(warehouse.spark, [write, bronze[feed].count])
         return Staged(change, counts={"rows_read": rows_read, **stamped.get})
 
     warehouse.define(*(feed.silver for feed in feeds))

@@ -366,7 +366,8 @@ class StoredStar(Star):
         return enrich(facts, *in_parallel(self._warehouse.spark, tasks)).selectExpr(*columns)
 
     def _lookup(self, dimension: Dimension, columns: list[str]) -> tuple[str, Lookup]:
-        return dimension.key, Lookup.scan(self.dimension(dimension), dimension.key, columns)
+        rows = self.dimension(dimension)
+        return dimension.key, Lookup.scan(rows, dimension.key, columns, growing=True)
 
 
 def _facts(dimensions: Sequence[Dimension]) -> Column:

@@ -8,11 +8,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.loads.audit import AuditLog
 from smeltery.loads.erasure import erase_dormant_customers
+from smeltery.loads.silver import load_silver
 from smeltery.models.recommendations import recommend_products
 from smeltery.plans.star import CUSTOMER, DIMENSIONS, customer_rows
 from smeltery.queries import deliveries, gold, marts, quality, streams
-from smeltery.queries.inputs import silver_of, star_of
+from smeltery.queries.inputs import EXTRACTED_AT, silver_of, star_of
 from smeltery.queries.reference_sql import reference_sql
 from smeltery.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, LOCATIONS, PRODUCTS, SALES, Table
 from smeltery.sources.layers import read_extract
@@ -111,6 +113,20 @@ def test_the_single_valued_star_shuffles_lines_only_to_describe_them(spark, shop
     assert shuffled_by(spark, gold.single_valued_star, shop) < 1.5 * LINES
 
 
+def test_a_silver_load_counts_the_lines_while_it_cleanses_them(spark, warehouse, tmp_path):
+    tables = {
+        SALES.name: [("SO1", "P1", 1, 20210105, 0, None, 6, 2, 3), [None] * 9] * 500,
+        CUSTOMERS.name: [[None] * 7] * 3,
+        LOCATIONS.name: [(None, None), ("C1", "DE"), ("C1", "DE")],
+    }
+    bronze = read_extract(spark, write_data_folder(tmp_path, tables))
+
+    _, read = measured(spark, lambda: load_silver(warehouse, EXTRACTED_AT, bronze), "inputRecords")
+    counts = dict(AuditLog(warehouse).status("silver").select("table_name", "rows_read").collect())
+    assert len(counts) == 6 and counts == {name: len(tables.get(name, [])) for name in counts}
+    assert read < 1.5 * len(tables[SALES.name])
+
+
 def test_origins_are_joined_only_to_lines_that_may_be_delivered(spark, shop):
     assert shuffled_by(spark, deliveries.merge_sales, shop) < LINES / 2
 
